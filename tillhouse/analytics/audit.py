@@ -213,6 +213,31 @@ def bronze_reuse(records: DataFrame) -> DataFrame:
     )
 
 
+def volume_drops(records: DataFrame, max_drop_pct: float) -> DataFrame:
+    """The loads that have over ``max_drop_pct`` percent fewer rows than the load before them.
+
+    A delivery is a full export, so one that was cut off passes its contract and silently replaces
+    the whole dataset.
+    """
+    loads = records.where(_in_stage(BRONZE) & _has_status(SUCCESS))
+    before = F.col("previous.input_rows")
+    lost = before - F.col("input_rows")
+    return (
+        OrderedGroups.of(loads.select(*_FEED, *_RUN_ORDER, "input_rows"), _FEED, _RUN_ORDER)
+        .with_previous("previous", F.struct("batch_id", "input_rows"))
+        .rows()
+        .where(exceeds_percentage(lost, before, max_drop_pct))
+        .select(
+            "batch_id",
+            *_FEED,
+            "input_rows",
+            F.col("previous.batch_id").alias("previous_batch_id"),
+            before.alias("previous_rows"),
+            percentage(lost, before).alias("drop_pct"),
+        )
+    )
+
+
 def daily_health(records: DataFrame) -> DataFrame:
     """Failures, checked rows and invalid rows per store, dataset and UTC day. Works on streams."""
     invalid = F.when(_in_stage(SILVER), F.col("details.invalid_rows"))

@@ -52,9 +52,13 @@ class Contract:
         """``lines`` with typed values in place of the delivered text."""
         return read_values(lines, self.readers)
 
+    def value(self, column: str) -> Column:
+        """The typed value of a delivered line's column."""
+        return self.readers[column](F.col(column))
+
     def lacks_key(self) -> Column:
         """Whether a delivered line has no key."""
-        return as_text(F.col(self.key)).isNull()
+        return self.value(self.key).isNull()
 
     def missing_columns(self, header: Iterable[str]) -> list[str]:
         """The required names that ``header`` lacks, sorted. Case and spaces matter."""

@@ -27,7 +27,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+    # array_compact takes a lambda, which would keep the whole projection out of generated code.
+    names = [F.when(test, name).otherwise("") for name, test in conditions.items()]
+    return F.array_remove(F.array(*names), "")
 
 
 def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:

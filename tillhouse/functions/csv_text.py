@@ -47,3 +47,8 @@ def unquote(field: Column) -> Column:
 def ends_in_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open, so the record goes on."""
     return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def holds_carriage_return(line: Column) -> Column:
+    """Whether a line has a carriage return before its end, which line readers take for a break."""
+    return line.contains("\r") & line.rlike(r"\r(?!\z)")

@@ -38,11 +38,9 @@ MISSING_TOKENS = (
 
 NUMBER_TYPE = "decimal(18,4)"
 
-# Years outside this range are placeholders such as 0000-00-00 and 9999-12-31, not real dates.
-FIRST_YEAR = "1678"
-LAST_YEAR = "2261"
-
-_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The years 1678 to 2261. Others are placeholders such as 0000-00-00 and 9999-12-31.
+_YEAR = r"(?:2[01][0-9]{2}|1[7-9][0-9]{2}|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
+_DAY = _YEAR + r"-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -56,8 +54,7 @@ def as_text(value: Column) -> Column:
 def as_date(value: Column) -> Column:
     """The day ``yyyy-mm-dd`` that the text starts with. What follows a space or ``T`` is ignored."""
     day = F.substring(F.ltrim(value), 1, 10)
-    well_formed = value.rlike(rf"^ *+{_DAY}(?:[ T]|\z)") & _has_plausible_year(day)
-    return F.when(well_formed, day.try_cast("date"))
+    return F.when(value.rlike(rf"^ *+{_DAY}(?:[ T]|\z)"), day.try_cast("date"))
 
 
 def as_number(value: Column) -> Column:
@@ -74,7 +71,7 @@ def as_number(value: Column) -> Column:
 def as_instant(value: Column) -> Column:
     """An ISO day or day and time, with an optional offset. No offset means UTC."""
     text = F.trim(value)
-    well_formed = text.rlike(rf"^{_DAY}(?:[ T]{_TIME}{_OFFSET}?)?\z") & _has_plausible_year(text)
+    well_formed = text.rlike(rf"^{_DAY}(?:[ T]{_TIME}{_OFFSET}?)?\z")
     implied = (
         F.when(F.length(text) == 10, "T00:00:00Z")
         .when(text.rlike(rf"{_OFFSET}\z"), "")
@@ -91,7 +88,3 @@ def as_flag(value: Column) -> Column:
 def fold_ascii(value: Column) -> Column:
     """The text without outer spaces and with ASCII letters, and no others, in lower case."""
     return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
-
-
-def _has_plausible_year(text: Column) -> Column:
-    return F.substring(text, 1, 4).between(FIRST_YEAR, LAST_YEAR)

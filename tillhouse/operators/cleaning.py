@@ -20,6 +20,8 @@ from tillhouse.operators.validation import (
     Parents,
     Rule,
     keep_valid,
+    look_up_parents,
+    name_failures,
     values_are_sound,
     with_reasons,
 )
@@ -53,7 +55,8 @@ class Cleaner:
     def counted_winners(self, lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """``winners``, each with the number of lines that had its key as ``COPIES``."""
         keys = [self.contract.key, *within]
-        return deduplicate(self.contract.typed(lines), keys, LINE_NO, self.keep)
+        tested = [rule.column for rule in self.rules]
+        return deduplicate(self.contract.typed(lines), keys, LINE_NO, self.keep, always_read=tested)
 
     def candidates(self, lines: DataFrame) -> DataFrame:
         """The winners with sound values, for callers that join the parents themselves."""
@@ -66,17 +69,21 @@ class Cleaner:
         return keep_valid(self.winners(lines, within), self.rules, parents or {})
 
     def classify(self, lines: DataFrame, parents: Parents | None = None) -> DataFrame:
-        """Every line with its verdict, to be split by ``kept`` and ``rejected``."""
-        typed = self.contract.typed(lines.withColumn(DELIVERED, F.struct(*self.contract.columns)))
-        flagged = flag_duplicates(typed, [self.contract.key], LINE_NO, self.keep)
+        """Every line with its verdict, to be split by ``kept`` and ``rejected``.
+
+        Lines are typed after the joins, so that no shuffle carries both text and values.
+        """
+        contract = self.contract
+        flagged = flag_duplicates(lines, [contract.value(contract.key)], LINE_NO, self.keep)
+        flagged = look_up_parents(flagged, self.rules, parents or {}, contract.value)
+        typed = contract.typed(flagged.withColumn(DELIVERED, F.struct(*contract.columns)))
         duplicate, reasons = F.col(IS_DUPLICATE), F.col(REJECT_REASONS)
         invalid = ~duplicate & (F.size(reasons) > 0)
         verdict = {
             REJECT_KIND: F.when(duplicate, DUPLICATE).when(invalid, INVALID),
             REJECT_REASONS: F.when(invalid, reasons),
         }
-        judged = with_reasons(flagged, self.rules, parents or {})
-        return judged.withColumns(verdict).drop(IS_DUPLICATE)
+        return name_failures(typed, self.rules).withColumns(verdict).drop(IS_DUPLICATE)
 
     def kept(self, classified: DataFrame) -> DataFrame:
         """The classified lines that are kept, with their typed values."""

@@ -7,7 +7,7 @@ Null keys form one group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -27,20 +27,28 @@ class Keep(Enum):
 
 
 def deduplicate(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, keep: Keep
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column | str,
+    keep: Keep,
+    always_read: Collection[str] = (),
 ) -> DataFrame:
     """The winning row of each key, with the number of rows that had the key as ``COPIES``.
 
-    ``order`` must not be null. Pass a struct to order by several columns.
+    ``order`` must not be null; a struct orders by several columns, or by one that may be null.
+    Columns are picked one by one, so those that nobody uses are pruned from the scan. The columns
+    in ``always_read`` are picked as one struct, which is cheaper.
     """
     pick = F.min_by if keep is Keep.FIRST else F.max_by
-    values = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
+    values = [name for name in rows.columns if name not in keys]
+    bundled = [name for name in values if name in always_read]
     winners = rows.groupBy(*keys).agg(
-        pick(values, order).alias("_winner"), F.count("*").alias(COPIES)
-    )
-    return winners.select(
-        *[name if name in keys else f"_winner.{quoted(name)}" for name in rows.columns], COPIES
+        pick(F.struct(*map(quoted, bundled)), order).alias("_bundle"),
+        *[pick(quoted(name), order).alias(name) for name in values if name not in bundled],
+        F.count("*").alias(COPIES),
     )
+    columns = [f"_bundle.{quoted(name)}" if name in bundled else quoted(name) for name in rows.columns]
+    return winners.select(*columns, COPIES)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -53,7 +61,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Data
     return deduplicate(rows, keys, order, Keep.LAST).drop(COPIES)
 
 
-def flag_duplicates(rows: DataFrame, keys: Sequence[str], position: str, keep: Keep) -> DataFrame:
+def flag_duplicates(
+    rows: DataFrame, keys: Sequence[Column | str], position: str, keep: Keep
+) -> DataFrame:
     """All rows, with ``IS_DUPLICATE`` true on every one but its key's winner.
 
     Only keys and positions are aggregated. The winners are joined back on ``position``, which must
@@ -61,8 +71,9 @@ def flag_duplicates(rows: DataFrame, keys: Sequence[str], position: str, keep: K
     """
     pick = F.min if keep is Keep.FIRST else F.max
     winners = rows.groupBy(*keys).agg(pick(position).alias("_winner")).select("_winner")
+    # There are nearly as many winners as rows, however small their compressed size makes them look.
     return (
-        rows.join(winners, F.col(position) == F.col("_winner"), "left")
+        rows.join(winners.hint("merge"), F.col(position) == F.col("_winner"), "left")
         .withColumn(IS_DUPLICATE, F.col("_winner").isNull())
         .drop("_winner")
     )

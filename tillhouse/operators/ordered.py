@@ -57,14 +57,19 @@ class OrderedGroups:
             rows = rows.withColumn(name, F.coalesce(name, _CARRIED)).drop(_CARRIED)
         return replace(self, _rows=rows)
 
-    def with_row_number(self, name: str) -> OrderedGroups:
-        """Add each row's place among its key's rows, counting from 1."""
-        rows = self._rows.withColumn(name, F.row_number().over(self._window()).cast("bigint"))
+    def with_running_count(self, name: str, condition: Column) -> OrderedGroups:
+        """Add how many of the key's rows up to and including this one meet ``condition``."""
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self._rows.withColumn(name, F.count_if(condition).over(so_far))
         if self._is_cut:
-            rows = self._carry(rows, F.count("*"), F.sum)
+            rows = self._carry(rows, F.count_if(condition), F.sum)
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull(_CARRIED)).drop(_CARRIED)
         return replace(self, _rows=rows)
 
+    def with_row_number(self, name: str) -> OrderedGroups:
+        """Add each row's place among its key's rows, counting from 1."""
+        return self.with_running_count(name, F.lit(True))
+
     @property
     def _is_cut(self) -> bool:
         return _STRETCH in self._rows.columns

@@ -57,8 +57,10 @@ def current_versions(dimension: DataFrame, key: str) -> DataFrame:
     without ``line_no``, the one that opened first.
     """
     current = dimension.where(F.col(IS_CURRENT) & F.col(key).isNotNull())
-    by_content = F.struct(F.col(EFFECTIVE_FROM).alias("_opened"), *map(quoted, dimension.columns))
-    return keep_first(current, [key], LINE_NO if LINE_NO in dimension.columns else by_content)
+    if LINE_NO in dimension.columns:
+        return keep_first(current, [key], F.struct(LINE_NO))
+    tie_break = F.xxhash64(*map(quoted, dimension.columns))
+    return keep_first(current, [key], F.struct(EFFECTIVE_FROM, tie_break))
 
 
 def classify(
@@ -173,6 +175,32 @@ def broken_histories(dimension: DataFrame, key: str) -> DataFrame:
     return report.where((F.col("current_rows") != 1) | any_of(F.col(name) > 0 for name in defects))
 
 
+def repair(dimension: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """A sound history made from nothing but the instants at which versions opened.
+
+    Each version lasts until the next one opens and the last is current, so gaps, overlaps and
+    wrong flags are gone. Of versions that open together the one on the earliest line counts, and
+    one that changes no tracked value is absorbed by the one before. Rows without a key or a start
+    cannot be placed and are left out.
+    """
+    placed = dimension.dropna(subset=[key, EFFECTIVE_FROM]).drop(EFFECTIVE_TO, IS_CURRENT)
+    values = F.struct(*tracked)
+    openings = (
+        OrderedGroups.of(keep_first(placed, [key, EFFECTIVE_FROM], LINE_NO), [key], [EFFECTIVE_FROM])
+        .with_previous("_before", values)
+        .rows()
+        .where(~values.eqNullSafe(F.col("_before")))
+        .withColumn("_latest_first", -F.unix_micros(EFFECTIVE_FROM))
+    )
+    return (
+        OrderedGroups.of(openings, [key], ["_latest_first"])
+        .with_previous(EFFECTIVE_TO, F.col(EFFECTIVE_FROM))
+        .rows()
+        .withColumn(IS_CURRENT, F.col(EFFECTIVE_TO).isNull())
+        .drop("_before", "_latest_first")
+    )
+
+
 def _opened(at: datetime) -> dict[str, Column]:
     return {
         EFFECTIVE_FROM: instant(at),

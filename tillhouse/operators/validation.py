@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,8 +68,22 @@ def keep_valid(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> Data
 
 def with_reasons(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> DataFrame:
     """All rows, with ``REJECT_REASONS`` naming their failing columns in the order of the rules."""
+    return name_failures(look_up_parents(rows, rules, parents), rules)
+
+
+def look_up_parents(
+    rows: DataFrame, rules: Sequence[Rule], parents: Parents, value: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """The first half of ``with_reasons``: the joins. ``value`` reads a column that is still text."""
     for rule in _parent_rules(rules):
-        rows = flag_match(rows, parents[rule.parent], [rule.column], rule.flag)
+        known = parents[rule.parent].select(F.col(rule.column).alias("_parent_key"))
+        keyed = rows.withColumn("_parent_key", value(rule.column))
+        rows = flag_match(keyed, known, ["_parent_key"], rule.flag).drop("_parent_key")
+    return rows
+
+
+def name_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The second half of ``with_reasons``, for typed rows whose parents have been looked up."""
     failing = {
         column: ~all_of(rule.holds() for rule in rules if rule.column == column)
         for column in dict.fromkeys(rule.column for rule in rules)

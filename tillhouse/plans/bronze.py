@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields
 from datetime import UTC, datetime
 from typing import Any
 
@@ -49,6 +49,18 @@ class Snapshot:
         return PARQUET.read(spark, [self.path], StructType.fromJson(self.schema))
 
 
+@dataclass(frozen=True)
+class Examination:
+    """What is known of a delivery before anything is written. ``lines`` is None if it is unchanged."""
+
+    dataset: str
+    started_at: datetime
+    export: CsvExport
+    checkpoint: Entry | None
+    lines: DataFrame | None = None
+    errors: list[str] = field(default_factory=list)
+
+
 class BronzeLayer:
     """Ingests deliveries under their contracts, each content only once."""
 
@@ -57,30 +69,34 @@ class BronzeLayer:
         self._folders = folders
         self._order_column = order_column
 
-    def ingest(self, run: Run, contract: Contract) -> Snapshot:
-        """Skip, refuse or load a dataset's delivery, and return the snapshot that stands for it.
+    def examine(self, contract: Contract) -> Examination:
+        """Compare a dataset's delivery with its checkpoint and, if it changed, with its contract."""
+        started_at = datetime.now(UTC)
+        export = CsvExport.open(self._spark, self._folders.delivery(contract.dataset))
+        checkpoint = self._checkpoints(contract.dataset).latest()
+        if checkpoint and checkpoint["fingerprint"] == export.fingerprint:
+            return Examination(contract.dataset, started_at, export, checkpoint)
+        lines = export.read(contract.columns, self._order_column)
+        errors = contract.violations(lines, export.header)
+        return Examination(contract.dataset, started_at, export, checkpoint, lines, errors)
+
+    def ingest(self, run: Run, delivery: Examination) -> Snapshot:
+        """Skip, refuse or load a delivery, and return the snapshot that stands for it.
 
         A refused delivery is dead-lettered and raises ContractViolation. The checkpoint is
         committed last, so a run that stops at any earlier point loads the delivery again.
         """
-        started_at = datetime.now(UTC)
-        dataset = contract.dataset
-        export = CsvExport.open(self._spark, self._folders.delivery(dataset))
-        checkpoints = self._checkpoints(dataset)
-        last = checkpoints.latest()
-        if last and last["fingerprint"] == export.fingerprint:
-            return self._reuse(run, Snapshot.from_entry(last), started_at)
-
-        lines = export.read(contract.columns, self._order_column)
-        errors = contract.violations(lines, export.header)
-        if errors:
-            self._dead_letter(run, dataset, lines, errors, started_at)
-            raise ContractViolation(dataset, errors)
-
-        snapshot = self._load(run, dataset, export, lines, started_at)
-        run.finished(f"bronze/{dataset}")
-        checkpoints.append(asdict(snapshot), after=last)
-        run.finished(f"checkpoint/{dataset}")
+        if delivery.lines is None:
+            snapshot = Snapshot.from_entry(delivery.checkpoint)
+            return self._reuse(run, snapshot, delivery.started_at, "no_changes_detected")
+        if delivery.errors:
+            self._dead_letter(run, delivery)
+            raise ContractViolation(delivery.dataset, delivery.errors)
+
+        snapshot = self._load(run, delivery)
+        run.finished(f"bronze/{delivery.dataset}")
+        self._checkpoints(delivery.dataset).append(asdict(snapshot), after=delivery.checkpoint)
+        run.finished(f"checkpoint/{delivery.dataset}")
         return snapshot
 
     def reuse_from(self, run: Run, batch_id: str, dataset: str) -> Snapshot:
@@ -89,15 +105,13 @@ class BronzeLayer:
         origin = run.audit_log.details_of(batch_id, dataset, BRONZE).get("bronze_batch_id")
         for entry in self._checkpoints(dataset).newest_first():
             if entry["batch_id"] == origin:
-                return self._reuse(run, Snapshot.from_entry(entry), started_at, reason="replay")
+                return self._reuse(run, Snapshot.from_entry(entry), started_at, "replay")
         raise LookupError(f"batch {batch_id} has no committed bronze snapshot of {dataset}")
 
     def _checkpoints(self, dataset: str) -> CommitLog:
         return CommitLog(self._spark, f"{self._folders.checkpoints}/{dataset}")
 
-    def _reuse(
-        self, run: Run, snapshot: Snapshot, started_at: datetime, reason: str = "no_changes_detected"
-    ) -> Snapshot:
+    def _reuse(self, run: Run, snapshot: Snapshot, started_at: datetime, reason: str) -> Snapshot:
         if not FileSystem(self._spark).exists(snapshot.path):
             raise FileNotFoundError(
                 f"the bronze snapshot {snapshot.path} is gone; "
@@ -115,33 +129,40 @@ class BronzeLayer:
         )
         return snapshot
 
-    def _dead_letter(
-        self, run: Run, dataset: str, lines: DataFrame, errors: list[str], started_at: datetime
-    ) -> None:
-        path = f"{self._folders.dead_letter}/{dataset}/{run.batch_id}"
-        rows = _write_counted(lines, path)
+    def _dead_letter(self, run: Run, delivery: Examination) -> None:
+        path = f"{self._folders.dead_letter}/{delivery.dataset}/{run.batch_id}"
         run.audit(
-            dataset, BRONZE, FAILED, started_at, rejected_rows=rows, errors=errors, quarantine_path=path
+            delivery.dataset,
+            BRONZE,
+            FAILED,
+            delivery.started_at,
+            rejected_rows=_write_counted(delivery.lines, path),
+            errors=delivery.errors,
+            quarantine_path=path,
         )
 
-    def _load(
-        self, run: Run, dataset: str, export: CsvExport, lines: DataFrame, started_at: datetime
-    ) -> Snapshot:
-        path = f"{self._folders.bronze}/{dataset}/{run.batch_id}"
-        stamped = to_bronze(lines, run.batch_id, run.at)
-        rows = _write_counted(stamped, path)
+    def _load(self, run: Run, delivery: Examination) -> Snapshot:
+        path = f"{self._folders.bronze}/{delivery.dataset}/{run.batch_id}"
+        stamped = to_bronze(delivery.lines, run.batch_id, run.at)
+        snapshot = Snapshot(
+            dataset=delivery.dataset,
+            batch_id=run.batch_id,
+            fingerprint=delivery.export.fingerprint,
+            path=path,
+            rows=_write_counted(stamped, path),
+            schema=stamped.schema.jsonValue(),
+        )
         run.audit(
-            dataset,
+            delivery.dataset,
             BRONZE,
             SUCCESS,
-            started_at,
-            output_rows=rows,
-            source_path=export.path,
+            delivery.started_at,
+            output_rows=snapshot.rows,
+            source_path=delivery.export.path,
             output_path=path,
             bronze_batch_id=run.batch_id,
         )
-        schema = stamped.schema.jsonValue()
-        return Snapshot(dataset, run.batch_id, export.fingerprint, path, rows, schema)
+        return snapshot
 
 
 def _write_counted(rows: DataFrame, path: str) -> int:

@@ -73,12 +73,15 @@ class RevenueLedger:
 
     def apply(self, tables: Transaction, states: DataFrame) -> None:
         """Store the states that are news, and rewrite the mart rows that they enter or leave."""
-        with cached(self.facts.newer_than_stored(tables, states, self.order)) as changes:
+        with (
+            cached(states, measured=True),
+            cached(self.facts.newer_than_stored(tables, states, self.order)) as changes,
+        ):
+            self.facts.upsert(tables, changes.drop(STORED))
             entries = F.array(self._entry(F.struct("*"), 1), self._entry(F.col(STORED), -1))
             movements = self._summed(changes.select(F.inline(entries)))
-            totals = self._summed(movements.unionByName(self.mart.matching(tables, movements)))
-            self.facts.upsert(tables, changes.drop(STORED))
-            self.mart.upsert(tables, totals)
+            standing = self.mart.matching(tables, movements)
+            self.mart.upsert(tables, self._summed(movements.unionByName(standing)))
 
     def read_facts(self, tables: Tables) -> DataFrame:
         return self.facts.read(tables).where(F.col("revenue").isNotNull())

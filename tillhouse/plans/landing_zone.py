@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.instants import utc_date
 from tillhouse.functions.money import total
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import union_all, with_match
@@ -81,6 +82,27 @@ class LandingZone:
         records = zone.read("bronze").where(of_dataset)
         return with_match(records, _checkpoints(zone).where(of_dataset), ["file_id"])
 
+    def freshness(self) -> DataFrame:
+        """Per source, its checkpoint and how far its last good file lags behind the whole zone.
+
+        A store whose files stop coming, or keep being refused, falls behind unnoticed otherwise:
+        its old snapshot is still served. A source that never had a good file has nulls.
+        """
+        audit = self.store.current().read("audit")
+        accepted = F.col("status") != FAILED
+        last_good = F.max(F.when(accepted, F.struct(*SIGHTING_ORDER, "bronze_file_id", "sha256")))
+        newest_day = audit.agg(utc_date(F.max("seen_at"))).scalar()
+        return (
+            audit.groupBy(*SOURCE)
+            .agg(
+                last_good["bronze_file_id"].alias("bronze_file_id"),
+                last_good["sha256"].alias("sha256"),
+                last_good["seen_at"].alias("last_good_at"),
+                F.max("seen_at").alias("last_seen_at"),
+            )
+            .withColumn("days_behind", F.datediff(newest_day, utc_date(F.col("last_good_at"))))
+        )
+
     def source_totals(self) -> DataFrame:
         """Per source, its loaded and refused files and its records in bronze."""
         zone = self.store.current()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_last
 from tillhouse.retail import SALES, STRICT
-from tillhouse.session import run_together
+from tillhouse.session import cached, run_together
 from tillhouse.sources.extracts import SCHEMAS
 from tillhouse.sources.keyed_table import STORED, KeyedTable
 from tillhouse.sources.table_store import TableStore, Transaction
@@ -73,13 +73,14 @@ class OrderBook:
 
     def apply(self, book: Transaction, feed: DataFrame) -> None:
         """Apply a feed within a transaction. Only the orders that it changes are written."""
-        changed = _ORDERS.newer_than_stored(book, latest_changes(feed), CHANGE_ORDER)
         keyless = feed.where(SALES.lacks_key()).dropDuplicates(["change_id"])
-        run_together(
-            book.spark,
-            partial(_ORDERS.upsert, book, changed.drop(STORED)),
-            partial(_QUARANTINE.upsert, book, keyless),
-        )
+        with cached(latest_changes(feed), measured=True) as states:
+            changed = _ORDERS.newer_than_stored(book, states, CHANGE_ORDER)
+            run_together(
+                book.spark,
+                partial(_ORDERS.upsert, book, changed.drop(STORED)),
+                partial(_QUARANTINE.upsert, book, keyless),
+            )
 
     def orders(self) -> DataFrame:
         """The orders that exist, each with the id of its last change if it had one."""

@@ -11,7 +11,7 @@ from tillhouse.functions.money import line_revenue
 from tillhouse.functions.parsing import as_text
 from tillhouse.operators import diff
 from tillhouse.operators.cleaning import REJECT_KIND
-from tillhouse.operators.dedup import COPIES, key_conflicts
+from tillhouse.operators.dedup import COPIES, IS_DUPLICATE, Keep, flag_duplicates, key_conflicts
 from tillhouse.operators.joins import lookup, union_labelled
 from tillhouse.operators.validation import REJECT_REASONS, values_are_sound
 from tillhouse.plans import late_parents, silver
@@ -26,6 +26,23 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES.typed(read_extract(spark, data_dir, "raw_sales"))
 
 
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first line of each order, typed but not validated. Missing ids are one id."""
+    return STRICT["sales"].winners(read_extract(spark, data_dir, "raw_sales"))
+
+
+def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last line of each order, typed but not validated. Missing ids are one id."""
+    return BASIC["sales"].winners(read_extract(spark, data_dir, "raw_sales"))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line after its order's first, as it was delivered."""
+    lines = read_extract(spark, data_dir, "raw_sales")
+    flagged = flag_duplicates(lines, [SALES.value(SALES.key)], LINE_NO, Keep.FIRST)
+    return flagged.where(IS_DUPLICATE).drop(IS_DUPLICATE)
+
+
 def strict_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of each customer, if it has an email and a readable signup date."""
     return STRICT["customers"].clean(read_extract(spark, data_dir, "raw_customers"))

@@ -25,6 +25,12 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.read_dimension(published, CUSTOMERS)
 
 
+def current_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name and state of every customer that has a current version in the published history."""
+    current = scd2.current_versions(dimension_load(spark, data_dir), CUSTOMERS.key)
+    return current.select(CUSTOMERS.key, *star.CUSTOMER_ATTRIBUTES)
+
+
 def scd2_initial_load(
     spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = DELIVERY_TIME
 ) -> DataFrame:
@@ -80,6 +86,11 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.broken_histories(dimension_load(spark, data_dir), CUSTOMERS.key)
 
 
+def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history made sound: adjoining versions, the last of which is current."""
+    return scd2.repair(dimension_load(spark, data_dir), CUSTOMERS.key, TRACKED_CUSTOMER_COLUMNS)
+
+
 def point_in_time_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strict fact with its customer's state on the order date, beside the state now."""
     facts = star.facts_of(read_delivery(spark, data_dir))

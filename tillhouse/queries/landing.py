@@ -77,6 +77,11 @@ def latest_bronze_snapshot(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+def source_freshness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the files, then show each source's checkpoint and how many days it has fallen behind."""
+    return _ingested(spark, data_dir, output).freshness()
+
+
 def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the files, then retry the refused ones with header case and padding forgiven."""
     zone = _ingested(spark, data_dir, output)

@@ -25,6 +25,16 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.revenue_by_category(_facts(spark, data_dir))
 
 
+def basic_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic job's revenue per order date, in date order. Undated sales are left out."""
+    return star.daily_revenue(_facts(spark, data_dir, BASIC))
+
+
+def basic_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic job's revenue per product category, greatest first."""
+    return star.revenue_by_category(_facts(spark, data_dir, BASIC))
+
+
 def strict_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job's total revenue, total orders and rejected lines."""
     delivery = read_delivery(spark, data_dir)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.contracts import Contract
+from tillhouse.functions.columns import comma_list
 from tillhouse.operators import checks, profiling
 from tillhouse.operators.joins import union_labelled
+from tillhouse.operators.validation import REJECT_REASONS, InParent, with_reasons
 from tillhouse.plans import silver
 from tillhouse.queries.workspace import basic_job
 from tillhouse.retail import BASIC, CONTRACTS, MAX_INVALID_PCT, MAX_NULL_PCT, QUALITY_CHECKS
@@ -32,6 +35,15 @@ def landing_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_datasets(typed, QUALITY_CHECKS)
 
 
+def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales behind the quality report's parent checks, with the keys that no parent line has."""
+    winners = _last_lines(spark, data_dir)
+    rules = [rule for rule in BASIC["sales"].rules if isinstance(rule, InParent)]
+    judged = with_reasons(winners["sales"], rules, winners)
+    orphans = judged.withColumn("unknown_keys", comma_list(F.col(REJECT_REASONS)))
+    return orphans.where(F.col("unknown_keys").isNotNull()).drop(REJECT_REASONS)
+
+
 def invalid_rate_gate(
     spark: SparkSession, data_dir: str, max_pct: float = MAX_INVALID_PCT
 ) -> DataFrame:

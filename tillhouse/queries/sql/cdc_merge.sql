@@ -9,6 +9,6 @@ FROM last_changes
 WHERE change_type <> 'D'
 UNION ALL
 SELECT * EXCLUDE (line_no), NULL
-FROM first_line_per_order
+FROM dedup_keep_first
 ANTI JOIN last_changes USING (order_id)
 WHERE order_id IS NOT NULL

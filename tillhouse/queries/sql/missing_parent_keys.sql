@@ -1,7 +1,7 @@
 WITH named AS (
-    SELECT 'customers' AS dataset, customer_id AS record_id, order_date FROM first_line_per_order
+    SELECT 'customers' AS dataset, customer_id AS record_id, order_date FROM dedup_keep_first
     UNION ALL
-    SELECT 'products', product_id, order_date FROM first_line_per_order
+    SELECT 'products', product_id, order_date FROM dedup_keep_first
 ), delivered AS (
     SELECT dataset, record_id, bool_or(verdict = 'kept') AS kept FROM judged_lines GROUP BY ALL
 )

@@ -16,7 +16,7 @@ WITH customer_files AS (
 ), sales_by_night AS (
     SELECT *, unnest((SELECT list({night: night, customers_at: customers_at,
                                    products_at: products_at}) FROM nights), recursive := true)
-    FROM first_line_per_order
+    FROM dedup_keep_first
     WHERE order_date IS NOT NULL AND quantity > 0 AND unit_price > 0
 ), facts AS (
     SELECT night, order_id, quantity::DECIMAL(38, 4) * s.unit_price AS revenue

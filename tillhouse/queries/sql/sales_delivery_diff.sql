@@ -10,7 +10,7 @@ WITH faulty AS (
                      if(o.quantity IS DISTINCT FROM n.quantity, 'quantity', NULL),
                      if(o.unit_price IS DISTINCT FROM n.unit_price, 'unit_price', NULL)) AS differing
     FROM faulty o
-    FULL JOIN first_line_per_order n USING (order_id)
+    FULL JOIN dedup_keep_first n USING (order_id)
 )
 SELECT order_id, difference, if(difference = 'changed', differing, NULL) AS changed_columns,
        old_line_no, new_line_no

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these settings. Adaptive execution sizes partitions, picks broadcasts by
-# measured size and splits the partitions of hot join keys.
+# Results never depend on these settings; speed and headroom at scale do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Size partitions, choose broadcasts and split hot join keys by what was actually shuffled.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state has no watermark to bound it, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -37,20 +44,32 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that don't depend on each other at once, so small ones leave no cores idle.
+@contextmanager
+def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start actions that don't depend on each other at once, so small ones leave no cores idle.
 
-    Returns their results in order. If one fails, its error is raised after all have ended.
+    They keep the caller's job group and tags. The block ends only when all of them have.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of running the actions ``in_background``, or the first one's error."""
+    with in_background(spark, *actions) as futures:
+        return [future.result() for future in futures]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions in the block. Lost blocks are recomputed."""
+def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several actions in the block. Lost blocks are recomputed.
+
+    With ``measured`` they are computed up front, so that joins are planned with their true size.
+    """
+    rows.persist()
     try:
-        yield rows.persist()
+        if measured:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()

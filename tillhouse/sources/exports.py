@@ -1,8 +1,8 @@
 """Reading a dataset that was delivered as a headered CSV file, or as a folder of such parts.
 
 Opening an export scans it once as plain lines, without a shuffle. That yields its fingerprint, each
-part's header and whether a part has line breaks inside quotes. Parts without them are then read in
-splits, so even one very large file is spread over the cluster.
+part's header and whether a part has line breaks inside quotes, which Spark's reader cannot split.
+Each part is then read in the cheapest way that still spreads a very large file over the cluster.
 """
 
 from __future__ import annotations
@@ -11,18 +11,20 @@ import csv
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, count
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.contracts import LINE_NO
-from tillhouse.functions.csv_text import ends_in_quotes
+from tillhouse.functions.columns import quoted
+from tillhouse.functions.csv_text import ends_in_quotes, holds_carriage_return
+from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import session_with
 from tillhouse.sources.filesystem import FileSystem
@@ -32,9 +34,14 @@ from tillhouse.sources.table_store import no_rows
 # or the same content would have another fingerprint on a cluster of another size.
 FINGERPRINT_SPLIT_BYTES = 128 * 1024 * 1024
 
+# The session setting for the largest part with quoted line breaks that one task reads on its own.
+MAX_UNSPLIT_BYTES_SETTING = "spark.tillhouse.maxUnsplitCsvBytes"
+DEFAULT_MAX_UNSPLIT_BYTES = 1024 * 1024 * 1024
+
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 _MAX_SLOTS = 1 << 29
+_PLACE = ("_uri", "_split_start", "_row")
 
 
 @dataclass(frozen=True)
@@ -85,27 +92,35 @@ class CsvExport:
             return no_rows(self.spark, f"{LINE_NO} bigint")
         layouts = defaultdict(list)
         for part in self.parts:
-            layouts[part.header, part.has_quoted_line_breaks].append(part)
-        reserved = () if order_column == LINE_NO else (LINE_NO,)
-        scans = [
-            self._scan(parts, _column_names(header, expected, reserved), multi_line)
-            for (header, multi_line), parts in layouts.items()
-        ]
+            layouts[part.header, self._reader_for(part)].append(_literal_path(part.uri))
+        reserved = (*_PLACE, *(() if order_column == LINE_NO else (LINE_NO,)))
+        records = union_all(
+            reader(self.spark, paths, _text_schema(header, expected, reserved))
+            for (header, reader), paths in layouts.items()
+        )
         if order_column is None:
-            return self._in_file_order(scans)
+            return self._in_file_order(records)
         number = F.coalesce(
             F.col(order_column).try_cast("bigint"),
             F.raise_error(f"{self.path} has a line without a whole number in {order_column}"),
         )
-        return union_all(scans).withColumn(LINE_NO, number)
+        return records.drop(*_PLACE).withColumn(LINE_NO, number)
+
+    def _reader_for(self, part: Part) -> Callable[[SparkSession, list[str], str], DataFrame]:
+        if not part.has_quoted_line_breaks:
+            return _read_in_splits
+        return _read_whole if part.size <= self._max_unsplit_bytes else _read_reassembled
 
-    def _scan(self, parts: Sequence[Part], names: Sequence[str], multi_line: bool) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in names])
-        paths = [_literal_path(part.uri) for part in parts]
-        return self.spark.read.csv(paths, schema, header=True, escape='"', multiLine=multi_line)
+    @cached_property
+    def _max_unsplit_bytes(self) -> int:
+        return int(self.spark.conf.get(MAX_UNSPLIT_BYTES_SETTING, str(DEFAULT_MAX_UNSPLIT_BYTES)))
 
-    def _in_file_order(self, scans: Sequence[DataFrame]) -> DataFrame:
-        """Number the records by where their split starts in the export, then by place in the task."""
+    def _in_file_order(self, records: DataFrame) -> DataFrame:
+        """Number the records without a shuffle, and so with gaps.
+
+        The export's bytes are divided into slots, each far smaller than a split. A record's number
+        is the slot in which its split starts, followed by its row in that split.
+        """
         slot_bytes = sum(part.size for part in self.parts) // _MAX_SLOTS + 1
         slots = [part.size // slot_bytes + 1 for part in self.parts]
         first_slots = pa.table(
@@ -114,20 +129,41 @@ class CsvExport:
                 "_first_slot": list(accumulate(slots[:-1], initial=0)),
             }
         )
-        place = {
-            "_uri": F.col("_metadata.file_path"),
-            "_slot": F.expr(f"_metadata.file_block_start div {slot_bytes}"),
-            LINE_NO: _row_in_task() + 1,
-        }
-        records = union_all(scan.withColumns(place) for scan in scans)
-        slot = F.col("_first_slot") + F.col("_slot")
+        slot = F.expr(f"_first_slot + _split_start div {slot_bytes}")
         return (
             lookup(records, self.spark.createDataFrame(first_slots), ["_uri"])
-            .withColumn(LINE_NO, F.shiftleft(slot, _ROW_BITS) + F.col(LINE_NO))
-            .drop("_uri", "_slot", "_first_slot")
+            .withColumn(LINE_NO, F.shiftleft(slot, _ROW_BITS) + F.col("_row"))
+            .drop(*_PLACE, "_first_slot")
         )
 
 
+def _read_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return _with_place(spark.read.csv(paths, schema, header=True, escape='"'))
+
+
+def _read_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return _with_place(spark.read.csv(paths, schema, header=True, escape='"', multiLine=True))
+
+
+def _read_reassembled(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    lines = _with_place(spark.read.text(paths, lineSep="\n"))
+    records = records_from_lines(lines, "value", ["_uri"], ["_split_start", "_row"])
+    values = F.from_csv("record", schema, {"escape": '"'})
+    return records.where(F.col("record_no") > 1).select(
+        F.inline(F.array(values)),
+        "_uri",
+        F.lit(0).alias("_split_start"),
+        (F.col("record_no") - 1).alias("_row"),
+    )
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    """Add each row's file, the offset of its split, and a number that rises within the split."""
+    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), row)
+    return scan.withColumns(dict(zip(_PLACE, place, strict=True)))
+
+
 def _inspect(spark: SparkSession, path: str) -> tuple[Part, ...]:
     """One summary per file that has a header, which is no more than Spark's own file listing."""
     split_size = str(FINGERPRINT_SPLIT_BYTES)
@@ -136,27 +172,31 @@ def _inspect(spark: SparkSession, path: str) -> tuple[Part, ...]:
         {
             "spark.sql.files.maxPartitionBytes": split_size,
             "spark.sql.files.openCostInBytes": split_size,
+            "spark.sql.files.maxPartitionNum": str(_MAX_SLOTS),
         },
     )
-    line, start, row = F.col("value"), F.col("file_block_start"), F.col("row")
-    lines = fixed_splits.read.text(path, lineSep="\n").select(
-        "_metadata.*", line, _row_in_task().alias("row")
-    )
+    line, start, row = F.col("value"), F.col("_split_start"), F.col("_row")
+    lines = _with_place(fixed_splits.read.text(path, lineSep="\n").select(line, "_metadata"))
     # The first line is made a grouping key so that the bulk of the work stays a hash aggregate.
     summaries = (
-        lines.groupBy("file_path", "file_size", F.when(start + row == 0, line).alias("first_line"))
+        lines.groupBy("_uri", "_metadata.file_size", F.when(start + row == 1, line).alias("first"))
         .agg(
             F.bit_xor(F.xxhash64(start, row, line)).alias("digest"),
-            F.bool_or(ends_in_quotes(line)).alias("breaks"),
+            F.bool_or(ends_in_quotes(line) | holds_carriage_return(line)).alias("breaks"),
         )
-        .groupBy("file_path", "file_size")
-        .agg(F.bit_xor("digest"), F.max("first_line"), F.bool_or("breaks"))
+        .groupBy("_uri", "file_size")
+        .agg(F.bit_xor("digest"), F.max("first"), F.bool_or("breaks"))
     )
-    parts = (
+    parts = [
         Part(uri, size, digest, _header(spark, uri, first_line), breaks)
-        for uri, size, digest, first_line, breaks in sorted(summaries.collect())
-    )
-    return tuple(part for part in parts if part.header)
+        for uri, size, digest, first_line, breaks in summaries.collect()
+    ]
+    return tuple(sorted((part for part in parts if part.header), key=_natural_order))
+
+
+def _natural_order(part: Part) -> tuple[str, str]:
+    """Sorts part-9 before part-10."""
+    return re.sub(r"[0-9]+", lambda digits: digits[0].zfill(20), part.uri), part.uri
 
 
 def _header(spark: SparkSession, uri: str, first_line: str) -> tuple[str, ...]:
@@ -166,10 +206,8 @@ def _header(spark: SparkSession, uri: str, first_line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([first_line.split("\r")[0]])))
 
 
-def _column_names(
-    header: Sequence[str], expected: Collection[str], reserved: Collection[str]
-) -> list[str]:
-    """Header names made distinct, as Spark needs them. Of a repeated name the first keeps it."""
+def _text_schema(header: Sequence[str], expected: Collection[str], reserved: Collection[str]) -> str:
+    """String columns under names made distinct. Of a repeated name the first keeps it."""
     taken = {name.lower() for name in reserved}
     names = list(header)
     for index in sorted(range(len(header)), key=lambda index: header[index] not in expected):
@@ -179,11 +217,7 @@ def _column_names(
             name = f"{stem}_{next(suffixes)}"
         taken.add(name.lower())
         names[index] = name
-    return names
-
-
-def _row_in_task() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 def _literal_path(uri: str) -> str:

@@ -45,7 +45,10 @@ class KeyedTable:
         return untouched.unionByName(self._newest(tables, changes))
 
     def matching(self, tables: Tables, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
+        """The stored rows whose key occurs in ``rows``.
+
+        If Spark knows ``rows`` to be few, it only scans the table and doesn't shuffle it.
+        """
         return with_match(self.read(tables), rows, self.keys)
 
     def newer_than_stored(self, tables: Tables, rows: DataFrame, order: Sequence[str]) -> DataFrame:
