@@ -29,7 +29,7 @@ ODD_TEXT = [
     " padded ",
     "back\\slash\\",
     "#hash",
-    "é é \U0001f33f",
+    "e\u0301 \u00e9 \U0001f33f",
     "na",
 ]
 ODD_DATES = [
@@ -46,7 +46,7 @@ ODD_DATES = [
     "2026-01-05\n",
 ]
 ODD_NUMBERS = ["0", "-1", "-0.5", "0.00004", "0.00005", "1e1", "+4.50", " 2 ", ".5", "3.", "inf"]
-ODD_NUMBERS += ["1,5", "$4", "1e14", "٣", "2\n"]
+ODD_NUMBERS += ["1,5", "$4", "1e14", "\u0663", "2\n"]
 INSTANTS = [
     "2025-12-01",
     "2026-01-05",
@@ -61,7 +61,10 @@ DAYS = ["2025-12-31", "2026-01-05", "2026-01-06", "2026-01-31", "2026-03-01", "2
 
 # For each column, its usual values and its odd ones.
 VALUES = {
-    "customer_id": ([f"C{n}" for n in range(25)] + ["C0"] * 10, ["c1", "C1 ", "～", "\U0001f33f"]),
+    "customer_id": (
+        [f"C{n}" for n in range(25)] + ["C0"] * 10,
+        ["c1", "C1 ", "\uff5e", "\U0001f33f"],
+    ),
     "product_id": ([f"P{n}" for n in range(12)], ["p1", " P1", "P,1"]),
     "order_id": ([f"O{n}" for n in range(200)] + ["O0"] * 100, ["o1", " ", 'O"1']),
     "customer_name": (["Ash", "Birch"], ODD_TEXT),
@@ -82,7 +85,7 @@ VALUES = {
 
 
 def extracts(seed: int, keyless_lines: bool = True) -> dict[str, list[tuple]]:
-    """Rows for every extract. Without ``keyless_lines`` the night's delivery passes its contracts."""
+    """Rows for every extract. Without ``keyless_lines`` the delivery passes its contracts."""
     random = Random(seed)
 
     def lines(columns: list[str], count: int, keyless: bool = keyless_lines) -> list[tuple]:
@@ -158,7 +161,7 @@ def _file_text(random: Random, columns: list[str]) -> str:
     records = [list(_line(random, columns, keyless=True)) for _ in range(random.randrange(5))]
     flaw = random.randrange(12)
     if flaw == 0:
-        return random.choice(["", "﻿", "\n\n"])
+        return random.choice(["", "\ufeff", "\n\n"])
     if flaw == 1:
         header = [name.upper() for name in header]
     elif flaw == 2:
@@ -176,7 +179,7 @@ def _file_text(random: Random, columns: list[str]) -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator=ending, quoting=quoting).writerows([header, *records])
     body = text.getvalue().removesuffix(random.choice(["", ending]))
-    return random.choice(["", "", "﻿", "﻿\r\n"]) + body
+    return random.choice(["", "", "\ufeff", "\ufeff\r\n"]) + body
 
 
 def _files(random: Random) -> list[tuple]:
@@ -185,10 +188,8 @@ def _files(random: Random) -> list[tuple]:
     for store in range(4):
         for dataset, columns in {**layouts, "returns": SALES.columns}.items():
             texts = [_file_text(random, columns) for _ in range(3)]
-            sightings += [
-                (f"store{store}.csv", dataset, START + timedelta(days=night // 2), random.choice(texts))
-                for night in range(10)
-            ]
+            times = [START + timedelta(days=turn // 2) for turn in range(10)]
+            sightings += [(f"store{store}.csv", dataset, at, random.choice(texts)) for at in times]
     random.shuffle(sightings)
     return [(file_id, *sighting) for file_id, sighting in enumerate(sightings)]
 

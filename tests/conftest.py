@@ -49,7 +49,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Makes small tables take the paths of huge ones: shuffled joins and groups cut into stretches."""
+    """Gives small tables the plans of huge ones: shuffled joins, and groups cut into stretches."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

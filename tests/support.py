@@ -46,7 +46,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def sort_key(row: tuple) -> list[tuple]:
-    """Nulls first. Doubles come last in the order, since equal ones may differ in the last digit."""
+    """Nulls first. Doubles only break ties, since equal ones may differ in the last digit."""
     exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
     return [*exact, tuple(value for value in row if isinstance(value, float))]
 

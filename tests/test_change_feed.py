@@ -31,11 +31,12 @@ def test_a_late_change_undoes_no_delete_but_a_newer_one_revives(spark, tmp_path)
     book.load(delivery(spark, tmp_path)["sales"])
     before = book.orders()
     keyless = change(9, "U", 0, "NA")
-    book.merge(feed(spark, change(5, "D", 10, "O1001"), change(6, "D", 10, "O1002"), keyless, keyless))
+    deletes = [change(5, "D", 10, "O1001"), change(6, "D", 10, "O1002")]
+    book.merge(feed(spark, *deletes, keyless, keyless))
     book.merge(feed(spark, change(8, "U", 9, "O1001"), change(7, "U", 10, "O1002"), keyless))
 
-    changed = book.orders().where("order_id <= 'O1003'").select("order_id", "quantity", "last_change_id")
-    assert rows_of(changed) == [("O1002", None, 7), ("O1003", 3, None)]
+    orders = book.orders().select("order_id", "quantity", "last_change_id")
+    assert rows_of(orders.where("order_id <= 'O1003'")) == [("O1002", None, 7), ("O1003", 3, None)]
     assert rows_of(book.quarantine().select("change_id", "order_id")) == [(9, "NA")]
     assert before.where("last_change_id IS NULL").count() == 6
 

@@ -1,4 +1,4 @@
-"""Reading and writing CSV. The hostile text is made up, and Python's csv module is the yardstick."""
+"""Reading and writing CSV, against Python's csv module. The hostile text is made up."""
 
 import csv
 import gzip
@@ -16,7 +16,7 @@ from tillhouse.sources.exports import MAX_UNSPLIT_BYTES_SETTING, CsvExport
 from tillhouse.sources.formats import CSV, overwrite
 from tillhouse.sources.store_files import sight_files, with_fingerprint
 
-ONE_LINE_PIECES = ["a", "b", ",", '"', '""', " ", "\\", "#", "$1", "\t", "é", "\U0001f33f"]
+ONE_LINE_PIECES = ["a", "b", ",", '"', '""', " ", "\\", "#", "$1", "\t", "\u00e9", "\U0001f33f"]
 PIECES = [*ONE_LINE_PIECES, "\n", "\n\n", "\r\n", "\r"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
 
@@ -42,7 +42,7 @@ def deliver(spark, path, text):
 
 
 def in_order(lines):
-    numbered = rows_of(lines.select("line_no", *[f"`{c}`" for c in lines.columns if c != "line_no"]))
+    numbered = rows_of(lines.select("line_no", *lines.drop("line_no").columns))
     assert len({row[0] for row in numbered}) == len(numbered)
     return [row[1:] for row in numbered]
 
@@ -64,10 +64,10 @@ def test_text_in_a_column_gives_back_what_was_written(spark, ending):
     ("text", "records"),
     [
         ("", []),
-        ("﻿\r\n \n", []),
-        ('﻿"a",b\r\n\r\n1,\r\n,', [["a", "b"], ["1", ""], ["", ""]]),
+        ("\ufeff\r\n \n", []),
+        ('\ufeff"a",b\r\n\r\n1,\r\n,', [["a", "b"], ["1", ""], ["", ""]]),
         ('a\n5" nail\n6" nail', [["a"], ['5" nail'], ['6" nail']]),
-        ('a\n""\n﻿x\ry', [["a"], [""], ["﻿x\ry"]]),
+        ('a\n""\n\ufeffx\ry', [["a"], [""], ["\ufeffx\ry"]]),
     ],
 )
 def test_marks_blank_lines_and_stray_quotes(spark, text, records):
@@ -81,8 +81,8 @@ def test_very_long_fields_and_records_do_not_overflow_the_stack(spark):
 
 def test_published_text_survives(spark, tmp_path):
     records = hostile_records(2, 400)
-    stored = overwrite(frame(spark, "x string, y string, z string", records), str(tmp_path / "t"), CSV)
-    assert rows_of(stored) == sorted(records)
+    table = frame(spark, "x string, y string, z string", records)
+    assert rows_of(overwrite(table, str(tmp_path / "t"), CSV)) == sorted(records)
 
 
 def test_a_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, configure, tmp_path):
@@ -108,14 +108,14 @@ def test_a_quoted_carriage_return_is_no_line_break(spark, tmp_path):
 def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, configure, tmp_path, ending):
     configure({**SMALL_SPLITS, MAX_UNSPLIT_BYTES_SETTING: "0"})
     records = hostile_records(5, 600)
-    text = "﻿\n" + as_csv(records, ending) + f'{ending}5" nail,"two\nlines",x'
+    text = "\ufeff\n" + as_csv(records, ending) + f'{ending}5" nail,"two\nlines",x'
     lines = deliver(spark, tmp_path / "t.csv", text).read()
     assert in_order(lines) == [*records, ('5" nail', "two\nlines", "x")]
 
 
 def test_parts_are_read_in_name_order_and_each_by_its_own_header(spark, tmp_path):
     parts = {
-        "part-10 [b].csv": "﻿\r\ny,x,note\r\n6,5,late\r\n",
+        "part-10 [b].csv": "\ufeff\r\ny,x,note\r\n6,5,late\r\n",
         "part-9%20.csv": 'x,y\n3,"4\n"\n',
         "part-1.csv": "x,y\n1,2\n",
         "part-2.csv": "",
@@ -156,12 +156,12 @@ def test_an_absent_delivery_is_an_error_and_an_empty_one_has_no_columns(spark, t
 
 def test_the_fingerprint_follows_content_and_line_order(spark, tmp_path):
     texts = ["h\nA\nB\nB\nA\n", "h\nB\nA\nA\nB\n", "h\nA\nB\nB\nA", "h\r\nA\r\nB\r\nB\r\nA\r\n"]
-    prints = [deliver(spark, tmp_path / f"{n}.csv", text).fingerprint for n, text in enumerate(texts)]
+    prints = [deliver(spark, tmp_path / "t.csv", text).fingerprint for text in texts]
     assert len(set(prints)) == len(texts)
     assert deliver(spark, tmp_path / "renamed.csv", texts[0]).fingerprint == prints[0]
 
 
-def test_the_fingerprint_does_not_depend_on_the_sessions_splits(spark, configure, monkeypatch, tmp_path):
+def test_the_fingerprint_ignores_the_sessions_split_size(spark, configure, monkeypatch, tmp_path):
     monkeypatch.setattr(exports, "FINGERPRINT_SPLIT_BYTES", 2000)
     text = as_csv(hostile_records(6, 600))
     before = deliver(spark, tmp_path / "t.csv", text).fingerprint
@@ -171,7 +171,7 @@ def test_the_fingerprint_does_not_depend_on_the_sessions_splits(spark, configure
 
 
 def test_store_files_are_sighted_with_their_exact_bytes_even_when_empty(spark, tmp_path):
-    contents = {"store 1/sales.csv": "﻿a\r\né".encode(), "store 2/products.csv": b""}
+    contents = {"store 1/sales.csv": "\ufeffa\r\n\u00e9".encode(), "store 2/products.csv": b""}
     for name, content in {**contents, "store 2/notes.txt": b"ignored"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content)

@@ -16,7 +16,8 @@ from tillhouse.queries.statements import statement
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def data_dir(request, test_data, awkward_dir, empty_dir):
-    return {"large": str(test_data / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"large": str(test_data / "sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def series(spark, revenues):
@@ -38,8 +39,8 @@ def suggestions(spark, *products):
     ],
 )
 def test_distinct_counts_are_within_five_percent(spark, data_dir, query, exact):
-    estimates, truths = rows_of(query(spark, data_dir)), rows_of(run_sql(statement(exact), data_dir))
-    for estimate, truth in zip(estimates, truths, strict=True):
+    truths = rows_of(run_sql(statement(exact), data_dir))
+    for estimate, truth in zip(rows_of(query(spark, data_dir)), truths, strict=True):
         assert estimate[:-1] == truth[:-1]
         assert estimate[-1] == pytest.approx(truth[-1], rel=0.05, abs=2)
 

@@ -30,7 +30,7 @@ NUMBERS = {
 }
 NOT_NUMBERS = ["99999999999999.99995", "1e14", "1e999999999", "1e99999999999999999999", "9" * 60]
 NOT_NUMBERS += [".", "-", "1e", "1.2.3", "1,000", "$4", "inf", "NaN", "1d", "0x1", "\t1", "1\n"]
-NOT_NUMBERS += ["1 2", "٣", "", None]
+NOT_NUMBERS += ["1 2", "\u0663", "", None]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -93,7 +93,7 @@ def test_flags(read):
 
 
 def test_folding_leaves_letters_beyond_ascii_alone(read):
-    assert read(parsing.fold_ascii, [" ÉMAIL\t "]) == {" ÉMAIL\t ": "Émail\t"}
+    assert read(parsing.fold_ascii, [" \u00c9MAIL\t "]) == {" \u00c9MAIL\t ": "\u00c9mail\t"}
 
 
 @pytest.mark.parametrize(

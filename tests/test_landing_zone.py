@@ -48,8 +48,8 @@ def test_a_failure_never_moves_the_checkpoint(spark, zone):
 
 def test_bronze_keeps_lineage_order_and_extra_columns(spark, zone):
     zone.ingest(nights(spark, A, B, B, KEYLESS), "first")
-    latest = zone.latest_snapshots("products")
-    assert rows_of(latest.select("file_id", "batch_id", "record_no", "category", "other_fields")) == [
+    columns = ["file_id", "batch_id", "record_no", "category", "other_fields"]
+    assert rows_of(zone.latest_snapshots("products").select(*columns)) == [
         (1, "first", 1, None, [{"name": "shelf", "value": "7,b"}]),
         (1, "first", 2, "Office", [{"name": "shelf", "value": "8"}]),
     ]
@@ -72,7 +72,8 @@ def test_a_replay_loads_what_it_can_once_and_displaces_no_newer_file(spark, zone
     bronze = tables.read("bronze").select("batch_id", "product_id")
     assert rows_of(bronze) == [("first", "P1"), ("replay", "P3")]
     assert rows_of(tables.read("dead_letter").select("file_id")) == [(1,)]
-    assert rows_of(tables.read("audit").where("contract_version = 2").select("batch_id", "status")) == [
+    replays = tables.read("audit").where("contract_version = 2")
+    assert rows_of(replays.select("batch_id", "status")) == [
         ("again", "FAILED"),
         ("replay", "FAILED"),
         ("replay", "SUCCESS"),

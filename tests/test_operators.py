@@ -35,7 +35,8 @@ def test_every_row_but_the_winner_is_a_duplicate(copies):
 
 
 def test_a_conflict_in_the_middle_does_not_make_the_winners_differ(spark):
-    rows = [("a", 1, None), ("a", 2, "x"), ("a", 3, None), ("b", 4, "x"), ("b", 5, "y"), ("c", 6, "x")]
+    rows = [("a", 1, None), ("a", 2, "x"), ("a", 3, None)]
+    rows += [("b", 4, "x"), ("b", 5, "y"), ("c", 6, "x")]
     table = frame(spark, "key string, place bigint, value string", rows)
     assert rows_of(dedup.key_conflicts(table, "key", ["value"], "place")) == [
         ("a", 3, 2, 1, 3, False),
@@ -74,8 +75,9 @@ def test_checks(spark, check, values, details, failed_rows):
 def test_looking_back_along_a_key(spark, configure, max_group_rows):
     configure({MAX_GROUP_ROWS_SETTING: max_group_rows, "spark.sql.shuffle.partitions": "23"})
     random = Random(1)
+    keys = ["hot"] * 6 + ["a", "z", None]
     rows = [
-        (random.choice(["hot"] * 6 + ["a", "z", None]), place, place if random.random() < 0.05 else None)
+        (random.choice(keys), place, place if random.random() < 0.05 else None)
         for place in range(500)
     ]
     expected, last, counts = [], {}, Counter()
@@ -85,7 +87,8 @@ def test_looking_back_along_a_key(spark, configure, max_group_rows):
         if value is not None:
             last[key] = value
 
-    groups = OrderedGroups.of(frame(spark, "key string, place int, value int", rows), ["key"], ["place"])
+    table = frame(spark, "key string, place int, value int", rows)
+    groups = OrderedGroups.of(table, ["key"], ["place"])
     result = groups.with_previous("previous", F.col("value")).with_row_number("number").rows()
     assert result.columns == ["key", "place", "value", "previous", "number"]
     assert rows_of(result.select("place", "previous", "number")) == expected
@@ -101,8 +104,12 @@ def test_the_greatest_covering_span_holds(spark):
     days = [(key, day) for key in ("tidy", "few", "many", "none") for day in range(-80, 130)]
 
     def value_on(key, day):
-        started = [span for span in spans if span[0] == key and span[1] is not None and span[1] <= day]
-        return max((value for _, _, end, value in started if end is None or day < end), default=None)
+        covering = [
+            value
+            for owner, start, end, value in spans
+            if owner == key and start is not None and start <= day and (end is None or day < end)
+        ]
+        return max(covering, default=None)
 
     schema = f"key string, {intervals.START} int, {intervals.END} int, {intervals.VALUE} int"
     found = intervals.with_value_on(

@@ -82,7 +82,8 @@ def test_the_marts_come_in_order(spark, sample_dir):
 
 
 def test_top_customers_are_cut_down_before_the_shuffle_by_state(spark, sample_dir, plan_of):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(marts.top_customers_by_state(spark, sample_dir)))
+    plan = plan_of(marts.top_customers_by_state(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_a_few_changes_never_shuffle_a_keyed_tables_base(spark, configure, tmp_path, plan_of):

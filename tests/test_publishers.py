@@ -10,7 +10,8 @@ from tests import shop
 from tests.support import frame, rows_of, utc
 from tillhouse.sources.audit_log import AuditLog
 from tillhouse.sources.extracts import SCHEMAS
-from tillhouse.sources.publishers import CatalogPublisher, JdbcPublisher, PartitionedTable
+from tillhouse.sources.jdbc import JdbcPublisher
+from tillhouse.sources.publishers import CatalogPublisher, PartitionedTable
 
 SCHEMA = "id string, day date, amount decimal(38,8)"
 MONDAY, TUESDAY = date(2026, 7, 6), date(2026, 7, 7)
@@ -24,7 +25,7 @@ def warehouse(spark):
 
 
 def test_replacing_a_partition_touches_no_other(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t"), "day", frame(spark, SCHEMA, []).schema)
+    table = PartitionedTable(spark, str(tmp_path), "t", "day", frame(spark, SCHEMA, []).schema)
     assert table.replace(frame(spark, SCHEMA, OLD)) == [MONDAY, TUESDAY]
     monday = shop.stored_files(tmp_path / "t" / f"day={MONDAY}")
     table.replace_partitions(frame(spark, SCHEMA, NEW))
@@ -56,11 +57,13 @@ def test_a_failed_load_leaves_all_warehouse_tables_as_they_were(spark, warehouse
 
 
 def test_rows_that_a_retried_task_sent_twice_are_never_published(spark, warehouse, monkeypatch):
+    append, doubled_sends = JdbcPublisher._append, iter([True, False, True, True, True])
+
+    def unreliable_append(self, table, rows):
+        append(self, table, rows.union(rows) if rows.count() and next(doubled_sends) else rows)
+
+    monkeypatch.setattr(JdbcPublisher, "_append", unreliable_append)
     warehouse.publish({"facts": frame(spark, SCHEMA, OLD)})
-    append = JdbcPublisher._append
-    monkeypatch.setattr(
-        JdbcPublisher, "_append", lambda self, rows, table: append(self, rows.union(rows), table)
-    )
     with pytest.raises(RuntimeError, match="holds 2 rows, but 1 were sent"):
         warehouse.publish({"facts": frame(spark, SCHEMA, NEW)})
     assert rows_of(warehouse.read("facts")) == OLD

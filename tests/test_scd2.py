@@ -99,7 +99,8 @@ def test_a_dimension_with_only_the_flag_keeps_it(spark):
 
 def test_columns_that_only_one_side_has(spark):
     before = [("a", "TX", "kept", T1, None, True), ("b", "TX", "kept", T1, None, True)]
-    incoming = frame(spark, "tier string, id string, state string", [("1", "a", "TX"), ("2", "b", "AZ")])
+    rows = [("1", "a", "TX"), ("2", "b", "AZ")]
+    incoming = frame(spark, "tier string, id string, state string", rows)
     merged = merge(frame(spark, VERSIONED, before), incoming)
     assert merged.columns[-1] == "tier"
     assert rows_of(merged.select("id", "is_current", "note", "tier")) == [
@@ -126,7 +127,8 @@ def test_building_history_at_once_equals_merging_night_by_night(spark):
     random, dimension, sightings = Random(4), None, []
     for night in range(5):
         at = T1 + timedelta(days=night)
-        rows = [(key, random.choice(["TX", "AZ", None]), str(night)) for key in random.sample("abcdefgh", 6)]
+        keys = random.sample("abcdefgh", 6)
+        rows = [(key, random.choice(["TX", "AZ", None]), str(night)) for key in keys]
         dimension = materialize(merge(dimension, frame(spark, INCOMING, rows), at))
         sightings += [(*row, at) for row in rows]
     series = frame(spark, f"{INCOMING}, at timestamp", sightings)

@@ -28,6 +28,13 @@ def test_of_two_writers_that_started_together_the_second_is_refused(spark, tmp_p
     assert [entry["writer"] for entry in log.newest_first()] == ["first"]
 
 
+def test_the_latest_entry_is_found_at_every_length(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path / "new"))
+    for length in range(1, 20):
+        log.append({}, after=log.latest())
+        assert log.latest() == {"commit": length}
+
+
 def test_a_failed_transaction_changes_no_table(spark, store):
     with store.transaction("first") as tables:
         tables.replace("a", spark.range(1))
@@ -50,6 +57,24 @@ def test_a_table_can_be_replaced_from_itself_and_restored(spark, store):
     assert rows_of(store.as_of("second").read("a")) == [(1,)]
 
 
+def test_only_folders_that_no_recent_commit_needs_are_expendable(spark, store):
+    for label in ("first", "second", "third"):
+        with store.transaction(label) as tables:
+            tables.replace("replaced", spark.range(1))
+            tables.append("appended", spark.range(1))
+    store.restore("first")
+    assert store.expendable_folders(keep_commits=2) == store.as_of("second").folders("replaced")
+
+
+def test_compaction_bounds_the_folders_and_keeps_every_row(spark, store):
+    for number in range(9):
+        with store.transaction(str(number)) as tables:
+            tables.append("t", spark.range(2))
+            tables.compact("t", max_folders=3)
+    assert len(store.current().folders("t")) <= 3
+    assert rows_of(store.current().read("t")) == [(0,)] * 9 + [(1,)] * 9
+
+
 def test_a_new_column_rewrites_no_older_batch_and_a_new_type_is_refused(spark, store):
     with store.transaction("first") as tables:
         tables.append("t", frame(spark, "a string, b string", [("a1", "b1")]))

@@ -59,7 +59,8 @@ def deliver(spark, tmp_path, monkeypatch):
     def run(start, rows, crash=None):
         rows.write.mode("append").parquet(inbox)
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            crashes = pytest.raises(StreamingQueryException, match="crash")
+            with monkeypatch.context() as patch, crashes:
                 patch.setattr(TableStore, "transaction", crash)
                 start(sink.arriving_files(spark, inbox, rows.schema)).awaitTermination()
         start(sink.arriving_files(spark, inbox, rows.schema)).awaitTermination()

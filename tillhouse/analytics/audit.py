@@ -77,7 +77,8 @@ def duration_histogram(records: DataFrame) -> DataFrame:
             return F.count("*")
         return F.count_if(F.col("micros") <= int(seconds * MICROS_PER_SECOND))
 
-    buckets = F.map_from_arrays(F.lit(list(DURATION_BOUNDS)), F.array(*map(within, DURATION_BOUNDS)))
+    bounds = list(DURATION_BOUNDS)
+    buckets = F.map_from_arrays(F.lit(bounds), F.array(*map(within, bounds)))
     return (
         records.withColumn("micros", _micros())
         .groupBy("dataset", "stage")
@@ -87,7 +88,7 @@ def duration_histogram(records: DataFrame) -> DataFrame:
 
 
 def runtime_model(records: DataFrame) -> DataFrame:
-    """Per dataset and stage, the least squares line of a successful stage's runtime on its input."""
+    """Per dataset and stage, the least squares line of successful runtimes on input rows."""
     seconds, rows = _micros() / MICROS_PER_SECOND, F.col("input_rows")
     sizes_vary, times_vary = F.min(rows) < F.max(rows), F.min(seconds) < F.max(seconds)
     slope = F.regr_slope(seconds, rows) * 1_000_000
@@ -163,6 +164,7 @@ def failure_episodes(records: DataFrame) -> DataFrame:
     failed = _has_status(FAILED)
     ingests = records.where(_in_stage(BRONZE)).select(*_FEED, *_RUN_ORDER, "status", "completed_at")
     first_failure = F.min(F.when(failed, F.struct(*_RUN_ORDER)))
+    outage = micros_between("failed_at", "recovered_at") / MICROS_PER_SECOND
     return (
         OrderedGroups.of(ingests, _FEED, _RUN_ORDER)
         .with_previous("last_sound_batch_id", F.when(~failed, F.col("batch_id")))
@@ -175,7 +177,7 @@ def failure_episodes(records: DataFrame) -> DataFrame:
             F.max(F.when(~failed, F.col("completed_at"))).alias("recovered_at"),
         )
         .where(F.col("attempts") > 0)
-        .withColumn("outage_seconds", micros_between("failed_at", "recovered_at") / MICROS_PER_SECOND)
+        .withColumn("outage_seconds", outage)
         .drop("last_sound_batch_id")
     )
 

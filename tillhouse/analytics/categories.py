@@ -32,9 +32,10 @@ def suggest_categories(products: DataFrame) -> DataFrame:
         "product_id", "category", F.explode(F.array_union(tokens, F.lit([_ANY_NAME]))).alias("word")
     )
     votes = lookup(words, _word_counts(words), ["word"], "left").withColumn("vote", _vote())
-    share = F.col("vote.share")
-    tallies = votes.groupBy("product_id", "category", F.col("vote.label").alias("predicted_category")).agg(
-        F.sum(F.ceil(F.pow(share, 3) * _VOTE_SCALE)).alias("votes"), F.max(share).alias("confidence")
+    label, share = F.col("vote.label"), F.col("vote.share")
+    tallies = votes.groupBy("product_id", "category", label.alias("predicted_category")).agg(
+        F.sum(F.ceil(F.pow(share, 3) * _VOTE_SCALE)).alias("votes"),
+        F.max(share).alias("confidence"),
     )
     most_votes = F.struct((-F.zeroifnull("votes")).alias("rank"), "predicted_category")
     return keep_first(tallies, ["product_id"], most_votes).drop("votes")
@@ -61,7 +62,7 @@ def _word_counts(words: DataFrame) -> DataFrame:
 
 
 def _vote() -> Column:
-    """The ``label`` a word votes for and its smoothed ``share``, without the product's own label."""
+    """The ``label`` a word votes for and its smoothed ``share``, among the other products."""
 
     def without_own(leader: Column) -> Column:
         others = leader["uses"] - leader["label"].eqNullSafe(F.col("category")).cast("int")

@@ -22,13 +22,17 @@ def customer_totals(facts: DataFrame, *attributes: str) -> DataFrame:
 
 def drilldown(facts: DataFrame) -> DataFrame:
     """Orders and revenue at the grains ``total``, ``state`` and ``customer``. Null is a state."""
-    grain = F.get(F.lit(["customer", "state", None, "total"]), F.grouping_id().cast("int"))
+    grain = (
+        F.when(F.grouping("state") == 1, "total")
+        .when(F.grouping("customer_id") == 1, "state")
+        .otherwise("customer")
+    )
     # A rollup of no rows has no grand total, so one row that counts for nothing is always there.
     placeholder = facts.sparkSession.range(1).select(F.lit(0).alias("orders"))
     return (
         union_all([customer_totals(facts, "state"), placeholder])
         .rollup("state", "customer_id")
-        .agg(grain.alias("grain"), total("orders").alias("orders"), total("revenue").alias("revenue"))
+        .agg(grain.alias("grain"), *[total(name).alias(name) for name in ("orders", "revenue")])
         .where((F.col("orders") > 0) | (F.col("grain") == "total"))
         .select("grain", "state", "customer_id", "orders", "revenue")
     )
@@ -84,9 +88,9 @@ def revenue_trend(facts: DataFrame) -> DataFrame:
 
 def monthly_cards(facts: DataFrame) -> DataFrame:
     """Revenue, orders, exact buyers, average order value and growth for each month with facts."""
-    dated = facts.where(F.col("order_date").isNotNull())
+    monthly = facts.withColumn("order_month", F.trunc("order_date", "month"))
     months = (
-        customer_totals(dated.withColumn("order_month", F.trunc("order_date", "month")), "order_month")
+        customer_totals(monthly.where(F.col("order_month").isNotNull()), "order_month")
         .groupBy("order_month")
         .agg(
             F.sum("revenue").alias("revenue"),

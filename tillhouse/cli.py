@@ -23,7 +23,8 @@ from tillhouse.plans.strict import StrictConfig, StrictJob
 from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
-from tillhouse.sources.publishers import CatalogPublisher, JdbcPublisher, PartitionedTable
+from tillhouse.sources.jdbc import JdbcPublisher
+from tillhouse.sources.publishers import CatalogPublisher, PartitionedTable
 from tillhouse.sources.store_files import sight_files
 
 LOGGER = logging.getLogger(__name__)
@@ -77,8 +78,8 @@ def _publish(spark: SparkSession, settings: Settings, _: argparse.Namespace) ->
     if not gold:
         raise LookupError("the strict job has not published any gold yet")
     if "partitioned_facts" in targets:
-        facts = gold["fact_sales"]
-        PartitionedTable(spark, targets["partitioned_facts"], "order_date", facts.schema).replace(facts)
+        facts, folder = gold["fact_sales"], targets["partitioned_facts"]
+        PartitionedTable(spark, folder, "fact_sales", "order_date", facts.schema).replace(facts)
     if "catalog" in targets:
         load_warehouse(CatalogPublisher(spark, **targets["catalog"]), gold).show()
     if "jdbc" in targets:

@@ -33,7 +33,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def differing_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
-    """The array of the ``fields`` in which two structs differ. Null equals null and nothing else."""
+    """The array of the ``fields`` in which two structs differ. Null equals only null."""
     return names_where({field: ~old[field].eqNullSafe(new[field]) for field in fields})
 
 

@@ -52,7 +52,7 @@ def as_text(value: Column) -> Column:
 
 
 def as_date(value: Column) -> Column:
-    """The day ``yyyy-mm-dd`` that the text starts with. What follows a space or ``T`` is ignored."""
+    """A day written ``yyyy-mm-dd``. Whatever follows it after a space or ``T`` is ignored."""
     day = F.substring(F.ltrim(value), 1, 10)
     return F.when(value.rlike(rf"^ *+{_DAY}(?:[ T]|\z)"), day.try_cast("date"))
 

@@ -43,7 +43,7 @@ def cluster_by_shared_value(rows: DataFrame, item: str, value: str) -> DataFrame
 
 
 def contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links (``high`` > ``low``) until each node points straight at its component's least."""
+    """Rewire links (``high`` > ``low``) until each node points at its component's least."""
     links = materialize(links.distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))

@@ -27,7 +27,8 @@ def records_from_lines(
         "_if_inside": ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line)),
     }
     setting = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("_flips"))
-    continues = (F.zeroifnull("_last_setting") + F.col("_flips") - F.col("_flip").cast("int")) % 2 != 0
+    flips_before = F.col("_flips") - F.col("_flip").cast("int")
+    continues = (F.zeroifnull("_last_setting") + flips_before) % 2 != 0
     starts_record = ~continues & line.rlike(r"[^ \t\r]")
     numbered = (
         OrderedGroups.of(

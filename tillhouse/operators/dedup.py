@@ -47,8 +47,7 @@ def deduplicate(
         *[pick(quoted(name), order).alias(name) for name in values if name not in bundled],
         F.count("*").alias(COPIES),
     )
-    columns = [f"_bundle.{quoted(name)}" if name in bundled else quoted(name) for name in rows.columns]
-    return winners.select(*columns, COPIES)
+    return winners.select("*", "_bundle.*").select(*map(quoted, rows.columns), COPIES)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

@@ -28,6 +28,6 @@ def content_digests(
 
 
 def flag_changes(digests: DataFrame, source: str, delivery: str) -> DataFrame:
-    """Replace ``digest`` by ``changed``: whether it differs from that of the source's last delivery."""
+    """Replace ``digest`` by ``changed``: whether it differs from the source's previous one."""
     previous = F.lag("digest").over(Window.partitionBy(source).orderBy(delivery))
     return digests.withColumn("changed", ~F.col("digest").eqNullSafe(previous)).drop("digest")

@@ -52,7 +52,7 @@ def flag_match(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames. Columns are matched by name, and are null where a frame lacks them."""
+    """All rows of all frames. Columns are matched by name, and null where a frame lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 

@@ -152,7 +152,7 @@ def with_version_on(
 
 
 def broken_histories(dimension: DataFrame, key: str) -> DataFrame:
-    """The keys without exactly one current row, or with bad intervals or flags, gaps or overlaps."""
+    """The keys without exactly one current row, or with a bad interval, flag, gap or overlap."""
     start, end, is_current = (F.col(name) for name in VERSION_COLUMNS)
     versions = dimension.where(F.col(key).isNotNull()).select(
         key, LINE_NO, *VERSION_COLUMNS, end.isNull().alias("_is_open")
@@ -184,9 +184,10 @@ def repair(dimension: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     cannot be placed and are left out.
     """
     placed = dimension.dropna(subset=[key, EFFECTIVE_FROM]).drop(EFFECTIVE_TO, IS_CURRENT)
+    versions = keep_first(placed, [key, EFFECTIVE_FROM], LINE_NO)
     values = F.struct(*tracked)
     openings = (
-        OrderedGroups.of(keep_first(placed, [key, EFFECTIVE_FROM], LINE_NO), [key], [EFFECTIVE_FROM])
+        OrderedGroups.of(versions, [key], [EFFECTIVE_FROM])
         .with_previous("_before", values)
         .rows()
         .where(~values.eqNullSafe(F.col("_before")))

@@ -74,7 +74,7 @@ def with_reasons(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> Da
 def look_up_parents(
     rows: DataFrame, rules: Sequence[Rule], parents: Parents, value: Callable[[str], Column] = F.col
 ) -> DataFrame:
-    """The first half of ``with_reasons``: the joins. ``value`` reads a column that is still text."""
+    """The joins of ``with_reasons``. Pass ``value`` to read keys that are still delivered text."""
     for rule in _parent_rules(rules):
         known = parents[rule.parent].select(F.col(rule.column).alias("_parent_key"))
         keyed = rows.withColumn("_parent_key", value(rule.column))
@@ -83,7 +83,7 @@ def look_up_parents(
 
 
 def name_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The second half of ``with_reasons``, for typed rows whose parents have been looked up."""
+    """The rest of ``with_reasons``, for typed rows whose parents have been looked up."""
     failing = {
         column: ~all_of(rule.holds() for rule in rules if rule.column == column)
         for column in dict.fromkeys(rule.column for rule in rules)

@@ -31,9 +31,8 @@ def nightly_kpis(snapshots: Mapping[str, DataFrame], sales: DataFrame) -> DataFr
     A night works from the latest snapshot of each dataset. It has failed, and has no figures, if
     one of those or the sales have a line without a key.
     """
-    verdicts = materialize(
-        union_labelled({name: _verdicts(name, snapshots[name]) for name in PARENT_DATASETS}, "dataset")
-    )
+    judged = {name: _verdicts(name, snapshots[name]) for name in PARENT_DATASETS}
+    verdicts = materialize(union_labelled(judged, "dataset"))
     nights = materialize(_nights(verdicts))
     masks = {name: _valid_nights(name, verdicts, nights) for name in PARENT_DATASETS}
     sales_lines, keyless_sales = sales.agg(F.count("*"), F.count_if(SALES.lacks_key())).first()
@@ -88,7 +87,7 @@ def _nights(verdicts: DataFrame) -> DataFrame:
 
 
 def _valid_nights(dataset: str, verdicts: DataFrame, nights: DataFrame) -> DataFrame:
-    """Per parent key and word, the mask of the nights on which it is kept, named after its dataset."""
+    """Per parent key and word, the mask of the nights that keep it, named after its dataset."""
     in_force = nights.groupBy(F.col(dataset)[SNAPSHOT_AT].alias(SNAPSHOT_AT), "word").agg(
         F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask")
     )

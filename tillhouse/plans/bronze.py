@@ -1,4 +1,4 @@
-"""Strict bronze: every accepted delivery, untyped and immutable, with its lineage."""
+"""Strict bronze: every accepted delivery as the text it came as, immutable and with its lineage."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.contracts import Contract, ContractViolation, read_values
+from tillhouse.contracts import Contract, ContractViolation
 from tillhouse.functions.instants import instant
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.run import Run
@@ -25,9 +25,9 @@ INGESTED_AT = "_ingested_at_utc"
 SOURCE_FILE = "_source_file"
 
 
-def to_bronze(lines: DataFrame, batch_id: str, at: datetime) -> DataFrame:
-    """Delivered lines with missing tokens as null, stamped with their batch and its time."""
-    return read_values(lines).withColumns({BATCH_ID: F.lit(batch_id), INGESTED_AT: instant(at)})
+def with_lineage(lines: DataFrame, batch_id: str, at: datetime) -> DataFrame:
+    """Delivered lines, stamped with their batch and its time."""
+    return lines.withColumns({BATCH_ID: F.lit(batch_id), INGESTED_AT: instant(at)})
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Examination:
-    """What is known of a delivery before anything is written. ``lines`` is None if it is unchanged."""
+    """What is known of a delivery before anything is written. An unchanged one has no ``lines``."""
 
     dataset: str
     started_at: datetime
@@ -70,7 +70,7 @@ class BronzeLayer:
         self._order_column = order_column
 
     def examine(self, contract: Contract) -> Examination:
-        """Compare a dataset's delivery with its checkpoint and, if it changed, with its contract."""
+        """Compare a delivery with its checkpoint and, if it changed, with its contract."""
         started_at = datetime.now(UTC)
         export = CsvExport.open(self._spark, self._folders.delivery(contract.dataset))
         checkpoint = self._checkpoints(contract.dataset).latest()
@@ -143,7 +143,7 @@ class BronzeLayer:
 
     def _load(self, run: Run, delivery: Examination) -> Snapshot:
         path = f"{self._folders.bronze}/{delivery.dataset}/{run.batch_id}"
-        stamped = to_bronze(delivery.lines, run.batch_id, run.at)
+        stamped = with_lineage(delivery.lines, run.batch_id, run.at)
         snapshot = Snapshot(
             dataset=delivery.dataset,
             batch_id=run.batch_id,

@@ -129,7 +129,7 @@ class IncrementalGold:
             _LEDGER.start(gold, fact_sales(sales, customers, products))
 
     def refresh(self, feed: DataFrame, label: str = "feed") -> None:
-        """Apply order changes in one commit. A change can add, repair, spoil, move or delete a fact."""
+        """Apply order changes in one commit. They can add, repair, spoil, move or delete facts."""
         with self.store.transaction(label) as gold:
             self.apply(gold, feed)
 

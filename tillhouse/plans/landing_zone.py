@@ -37,6 +37,7 @@ EXACT_HEADERS = FileContracts(CONTRACTS, version=1)
 LENIENT_HEADERS = FileContracts(CONTRACTS, version=2, lenient_headers=True)
 
 _FILE_SCHEMA = "file_id bigint, file_path string, dataset string, seen_at timestamp"
+_MAX_FOLDERS = 30
 
 
 class LandingZone:
@@ -107,7 +108,7 @@ class LandingZone:
         """Per source, its loaded and refused files and its records in bronze."""
         zone = self.store.current()
         stored = union_all(
-            zone.read_or_empty(table, _FILE_SCHEMA).select(*SOURCE, "seen_at", F.lit(1).alias(table))
+            zone.read_or_empty(table, _FILE_SCHEMA).select(*FILE_COLUMNS, F.lit(1).alias(table))
             for table in ("manifest", "dead_letter", "bronze")
         )
         return stored.groupBy(*SOURCE).agg(
@@ -133,11 +134,11 @@ def _served_by_itself(files: DataFrame, contracts: FileContracts) -> DataFrame:
 
 
 def _with_serving_file(checked: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Add ``bronze_file_id``, the loaded file whose records serve a sighting; null if it is refused.
+    """Add ``bronze_file_id``, the loaded file that serves a sighting; null if it is refused.
 
-    A refused file never moves the checkpoint and can never equal it. Among a source's good files
-    the checkpoint therefore always has the content of the one just before, which turns the
-    night-by-night rule into a comparison of neighbours.
+    A refused file never moves the checkpoint. Among a source's good files the checkpoint therefore
+    always has the content of the one just before, which turns the night-by-night rule into a
+    comparison of neighbours.
     """
     passed = F.col("error").isNull()
     good_files = union_all(
@@ -190,4 +191,6 @@ def _store(
         partial(zone.append, "dead_letter", texts.join(errors, "file_id")),
     )
     zone.append("manifest", audit.where(loaded).select(*FILE_COLUMNS, "sha256", "batch_id"))
+    for table in zone.names():
+        zone.compact(table, _MAX_FOLDERS)
     return audit

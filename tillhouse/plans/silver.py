@@ -17,10 +17,9 @@ from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.run import Run
 from tillhouse.retail import STRICT, Profile
-from tillhouse.session import cached, run_together
+from tillhouse.session import cached, no_rows, run_together
 from tillhouse.sources.audit_log import SILVER, SUCCESS
 from tillhouse.sources.formats import PARQUET
-from tillhouse.sources.table_store import no_rows
 
 Delivery = Mapping[str, DataFrame]
 
@@ -96,7 +95,7 @@ class SilverLayer:
         self._folders = folders
 
     def build(self, run: Run, bronze: Delivery) -> dict[str, SilverTable]:
-        """Clean, store and audit the three datasets. Sales are tested against the stored parents."""
+        """Clean, store and audit the datasets. Sales are tested against the stored parents."""
         builds = [partial(self._build, run, name, bronze[name], {}) for name in PARENT_DATASETS]
         silver = dict(zip(PARENT_DATASETS, run_together(self._spark, *builds), strict=True))
         parents = {name: table.rows for name, table in silver.items()}

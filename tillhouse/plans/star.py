@@ -98,7 +98,8 @@ def overview(gold: Mapping[str, DataFrame]) -> DataFrame:
         "revenue_by_category": (F.col("category"), revenue),
         "kpis": (F.col("metric"), F.col("value")),
     }
-    return union_labelled({name: figures(name, *each) for name, each in layout.items()}, "gold_table")
+    tables = {table: figures(table, label, value) for table, (label, value) in layout.items()}
+    return union_labelled(tables, "gold_table")
 
 
 def _order_measures(revenue: Column) -> list[Column]:
@@ -113,6 +114,6 @@ def _kpi_table(summary: DataFrame, **further: Column) -> DataFrame:
     """``further`` metrics may use the totals ``revenue``, ``orders`` and ``order_revenue``."""
     measures = ("revenue", "orders", "order_revenue")
     totals = summary.agg(*[total(name).alias(name) for name in measures])
-    metrics = {"total_revenue": to_cents(F.col("revenue")), "total_orders": F.col("orders"), **further}
-    values = totals.select(*[value.cast("decimal(32,2)").alias(name) for name, value in metrics.items()])
-    return values.unpivot([], list(metrics), "metric", "value")
+    common = {"total_revenue": to_cents(F.col("revenue")), "total_orders": F.col("orders")}
+    metrics = {name: value.cast("decimal(32,2)") for name, value in (common | further).items()}
+    return totals.withColumns(metrics).unpivot([], list(metrics), "metric", "value")

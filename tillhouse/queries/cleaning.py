@@ -16,7 +16,7 @@ from tillhouse.operators.joins import lookup, union_labelled
 from tillhouse.operators.validation import REJECT_REASONS, values_are_sound
 from tillhouse.plans import late_parents, silver
 from tillhouse.plans.history import latest_snapshot
-from tillhouse.queries.workspace import basic_job, output_folder, strict_job
+from tillhouse.queries.workspace import as_bronze, basic_job, output_folder, strict_job
 from tillhouse.retail import BASIC, CONTRACTS, CUSTOMERS, PRODUCTS, SALES, STRICT, Profile
 from tillhouse.sources.extracts import read_delivery, read_extract, read_snapshots
 
@@ -62,7 +62,7 @@ def strict_silver_build(spark: SparkSession, data_dir: str, output: str | None =
     """Store silver and quarantine for all three datasets, and return the audited line counts."""
     job = strict_job(spark, output)
     run = job.new_run()
-    job.silver.build(run, read_delivery(spark, data_dir))
+    job.silver.build(run, as_bronze(read_delivery(spark, data_dir), run))
     return (
         job.audit_log.read()
         .where(F.col("batch_id") == run.batch_id)
@@ -78,9 +78,10 @@ def strict_silver_build(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def strict_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the lines that strict cleaning rejects, and list each with its kind and reasons."""
+    """Quarantine the lines that strict cleaning rejects; list each with its kind and reasons."""
     job = strict_job(spark, output)
-    stored = job.silver.build(job.new_run(), read_delivery(spark, data_dir))
+    run = job.new_run()
+    stored = job.silver.build(run, as_bronze(read_delivery(spark, data_dir), run))
     listed = {
         dataset: table.quarantine.select(
             LINE_NO,
@@ -122,7 +123,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that the corrected sales delivery adds, removes or changes against the faulty one."""
+    """The orders that the corrected sales delivery adds to, removes from or changes in the old."""
 
     def orders_in(extract: str) -> DataFrame:
         lines = read_extract(spark, data_dir, extract).select(LINE_NO, *SALES.columns)
@@ -144,11 +145,12 @@ def sales_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_basic_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that only one job keeps, or that both keep with other values: why totals differ."""
+    """Why the jobs' totals differ: the orders that only one keeps, or both with other values."""
     delivery = read_delivery(spark, data_dir)
 
     def kept_by(profile: Profile) -> DataFrame:
-        return silver.clean_delivery(delivery, profile)["sales"].withColumn("revenue", line_revenue())
+        sales = silver.clean_delivery(delivery, profile)["sales"]
+        return sales.withColumn("revenue", line_revenue())
 
     difference = diff.outcome(only_old="only_strict", only_new="only_basic", changed="values")
     return (

@@ -20,7 +20,7 @@ from tillhouse.sources.extracts import read_delivery, read_extract, read_extract
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published customer history with typed values, instants and flags; empty if there is none."""
+    """The published customer history with its values, instants and flags typed; empty if none."""
     published = read_extract_or_empty(spark, data_dir, "prior_dim_customer")
     return scd2.read_dimension(published, CUSTOMERS)
 
@@ -55,7 +55,9 @@ def scd2_merge(
     return store_table("dim_customer", dimension.drop(LINE_NO), output)
 
 
-def scd2_upgrade_legacy(spark: SparkSession, data_dir: str, at: datetime = DELIVERY_TIME) -> DataFrame:
+def scd2_upgrade_legacy(
+    spark: SparkSession, data_dir: str, at: datetime = DELIVERY_TIME
+) -> DataFrame:
     """The basic job's plain customer dimension after the strict job has first run over it."""
     plain = basic_dim_customer(spark, data_dir)
     return merge_customers(plain, strict_silver_customers(spark, data_dir), at)
@@ -68,7 +70,9 @@ def scd2_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_customers(history, incoming, at or DELIVERY_TIME, ["loyalty_tier"]).drop(LINE_NO)
 
 
-def scd2_history_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scd2_history_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild and store the whole customer history from the nightly snapshots."""
     snapshots = read_extract(spark, data_dir, "customer_snapshots")
     dimension = rebuild_history(snapshots, STRICT["customers"], TRACKED_CUSTOMER_COLUMNS)

@@ -33,7 +33,8 @@ def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file has its dataset's required columns, and a key on every record."""
-    return EXACT_HEADERS.check(_files(spark, data_dir).select("file_id", "dataset", "file_text")).select(
+    files = _files(spark, data_dir).select("file_id", "dataset", "file_text")
+    return EXACT_HEADERS.check(files).select(
         "file_id",
         "dataset",
         F.col("error").isNull().alias("passed"),
@@ -62,7 +63,9 @@ def landing_zone_ingest(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def latest_bronze_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_bronze_snapshot(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Ingest the files, then read each store's latest sales from bronze with their lineage."""
     return (
         _ingested(spark, data_dir, output)
@@ -78,7 +81,7 @@ def latest_bronze_snapshot(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def source_freshness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest the files, then show each source's checkpoint and how many days it has fallen behind."""
+    """Ingest the files, then show each source's checkpoint and how many days it is behind."""
     return _ingested(spark, data_dir, output).freshness()
 
 
@@ -106,8 +109,10 @@ def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.flag_changes(union_labelled(digests, "dataset"), "dataset", SNAPSHOT_AT)
 
 
-def evolving_schema_union(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store two sales deliveries with different columns as bronze batches; read them as one table."""
+def evolving_schema_union(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store two sales deliveries with different columns as bronze batches; read them as one."""
     bronze = TableStore(spark, output_folder(spark, output))
     for delivery, extract in (("main", "raw_sales"), ("faulty", "raw_sales_faulty")):
         if delivery not in bronze.labels():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import categories, forecast, marts, sketches
+from tillhouse.functions.money import total
 from tillhouse.operators.joins import union_all, union_labelled
 from tillhouse.plans import backfill, star
 from tillhouse.plans.silver import PARENT_DATASETS, clean_delivery
@@ -42,8 +43,8 @@ def strict_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rejected is delivered less kept, and every kept sale is one of the orders.
     signed = [lines.select(F.lit(1).alias("lines")) for lines in delivery.values()]
     signed += [kept[name].select(F.lit(-1).alias("lines")) for name in PARENT_DATASETS]
-    balance = union_all(signed).agg(F.zeroifnull(F.sum("lines"))).scalar()
-    return _as_doubles(star.strict_kpis(star.sales_totals(kept["sales"]), balance - F.col("orders")))
+    rejected_rows = union_all(signed).agg(total("lines")).scalar() - F.col("orders")
+    return _as_doubles(star.strict_kpis(star.sales_totals(kept["sales"]), rejected_rows))
 
 
 def basic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,9 @@ def basic_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_revenue_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue under the basic rules with negative quantities allowed, and the returns in it."""
-    return marts.net_of_returns(_facts(spark, data_dir, basic_profile(allow_negative_quantity=True)))
+    """The basic job's daily revenue with negative quantities allowed, and the returns in it."""
+    profile = basic_profile(allow_negative_quantity=True)
+    return marts.net_of_returns(_facts(spark, data_dir, profile))
 
 
 def nightly_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +94,10 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(totals, "profile")
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each day's buyers, and estimate buyers per day, month and overall from it."""
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store a sketch of each day's buyers, and estimate buyers by day, month and in all."""
     daily = sketches.daily_buyer_sketches(_facts(spark, data_dir))
     return sketches.buyers_by_period(store_table("daily_buyer_sketches", daily, output))
 

@@ -65,7 +65,9 @@ def bronze_reuse_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.bronze_reuse(_records(spark, data_dir))
 
 
-def delivery_volume_drops(spark: SparkSession, data_dir: str, max_drop_pct: float = 20) -> DataFrame:
+def delivery_volume_drops(
+    spark: SparkSession, data_dir: str, max_drop_pct: float = 20
+) -> DataFrame:
     """The loads that are much smaller than the one before, as a cut-off export would be."""
     return audit.volume_drops(_records(spark, data_dir), max_drop_pct)
 

@@ -36,7 +36,7 @@ def landing_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales behind the quality report's parent checks, with the keys that no parent line has."""
+    """The sales that fail the quality report's parent checks, with the keys at fault."""
     winners = _last_lines(spark, data_dir)
     rules = [rule for rule in BASIC["sales"].rules if isinstance(rule, InParent)]
     judged = with_reasons(winners["sales"], rules, winners)
@@ -56,11 +56,11 @@ def invalid_rate_gate(
 
 def null_rate_gate(spark: SparkSession, data_dir: str, max_pct: float = MAX_NULL_PCT) -> DataFrame:
     """Each column's share of missing or unreadable values, and whether it is within ``max_pct``."""
-    return _per_dataset(
-        spark,
-        data_dir,
-        lambda lines, contract: profiling.null_rates(contract.typed(lines), contract.columns, max_pct),
-    )
+
+    def rates(lines: DataFrame, contract: Contract) -> DataFrame:
+        return profiling.null_rates(contract.typed(lines), contract.columns, max_pct)
+
+    return _per_dataset(spark, data_dir, rates)
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

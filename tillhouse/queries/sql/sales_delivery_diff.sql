@@ -8,7 +8,8 @@ WITH faulty AS (
                      if(o.customer_id IS DISTINCT FROM n.customer_id, 'customer_id', NULL),
                      if(o.product_id IS DISTINCT FROM n.product_id, 'product_id', NULL),
                      if(o.quantity IS DISTINCT FROM n.quantity, 'quantity', NULL),
-                     if(o.unit_price IS DISTINCT FROM n.unit_price, 'unit_price', NULL)) AS differing
+                     if(o.unit_price IS DISTINCT FROM n.unit_price, 'unit_price', NULL))
+               AS differing
     FROM faulty o
     FULL JOIN dedup_keep_first n USING (order_id)
 )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.basic import BasicConfig, BasicJob
+from tillhouse.plans.bronze import with_lineage
 from tillhouse.plans.folders import Folders
-from tillhouse.plans.run import new_batch_id
+from tillhouse.plans.run import Run, new_batch_id
+from tillhouse.plans.silver import Delivery
 from tillhouse.plans.strict import StrictConfig, StrictJob
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.table_store import TableStore
@@ -28,8 +30,13 @@ def basic_job(spark: SparkSession, output: str | None) -> BasicJob:
     return BasicJob(spark, BasicConfig(folders, new_batch_id("basic")))
 
 
+def as_bronze(delivery: Delivery, run: Run) -> dict[str, DataFrame]:
+    """Extracted datasets with the lineage that they would have if ``run`` had ingested them."""
+    return {name: with_lineage(lines, run.batch_id, run.at) for name, lines in delivery.items()}
+
+
 def store_table(name: str, rows: DataFrame, output: str | None) -> DataFrame:
     """Commit ``rows`` as the next version of a table in the output folder, and return it."""
-    spark = rows.sparkSession
-    with TableStore(spark, output_folder(spark, output)).transaction(new_batch_id("query")) as tables:
+    store = TableStore(rows.sparkSession, output_folder(rows.sparkSession, output))
+    with store.transaction(new_batch_id("query")) as tables:
         return tables.replace(name, rows)

@@ -1,14 +1,18 @@
-"""Creating a session, and running independent actions in it side by side."""
+"""Creating a session, and small conveniences for working in one."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Results never depend on these settings; speed and headroom at scale do.
 RECOMMENDED_SETTINGS = {
@@ -18,7 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streaming state has no watermark to bound it, so it is kept off the heap.
@@ -27,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+_SIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, which ``settings`` may add to or override."""
@@ -34,13 +40,20 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_jvm(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, as in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` that differs in ``settings``, so the caller's own stay untouched."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
-            sibling.conf.set(key, value)
+            # Settings that are fixed at start-up can't be set, and apply to every session anyway.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
     return sibling
 
 
@@ -66,10 +79,28 @@ def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
 
     With ``measured`` they are computed up front, so that joins are planned with their true size.
     """
-    rows.persist()
+    _persist_in_sized_partitions(rows)
     try:
         if measured:
             rows.count()
         yield rows
     finally:
         rows.unpersist()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def _persist_in_sized_partitions(rows: DataFrame) -> None:
+    """By default a cached plan keeps every shuffle partition, and each would become a tiny file."""
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        before = settings.get(_SIZE_CACHED_PARTITIONS)
+        settings.set(_SIZE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_SIZE_CACHED_PARTITIONS, before)

@@ -72,7 +72,9 @@ class AuditLog:
     def details_of(self, batch_id: str, dataset: str, stage: str) -> dict[str, Any]:
         """The details of one record that ``write`` added; empty if the stage never ended."""
         path = self._path(batch_id, dataset, stage)
-        return json.loads(self._files.read_text(path))["details"] if self._files.exists(path) else {}
+        if not self._files.exists(path):
+            return {}
+        return json.loads(self._files.read_text(path))["details"]
 
     def append(self, records: DataFrame) -> None:
         """Add a whole table of records, such as the trail of other installations."""

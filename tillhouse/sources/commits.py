@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import Any
 
@@ -14,7 +15,7 @@ Entry = dict[str, Any]
 
 
 class CommitLog:
-    """A folder of numbered one-line JSON files, which Spark can also read as a table.
+    """A folder of one-line JSON files, numbered from 1, which Spark can also read as a table.
 
     Data counts once an entry names it. Whatever a crashed job wrote before that is never read.
     """
@@ -24,8 +25,8 @@ class CommitLog:
         self._folder = folder
 
     def newest_first(self) -> Iterator[Entry]:
-        for name in reversed(self._files.names_in(self._folder)):
-            yield json.loads(self._files.read_text(f"{self._folder}/{name}"))
+        for number in range(self._length(), 0, -1):
+            yield json.loads(self._files.read_text(self._path(number)))
 
     def latest(self) -> Entry | None:
         return next(self.newest_first(), None)
@@ -36,5 +37,18 @@ class CommitLog:
         Raises FileExistsError if another writer has committed since.
         """
         number = after["commit"] + 1 if after else 1
-        text = json.dumps({**entry, "commit": number})
-        self._files.create_text(f"{self._folder}/{number:012d}.json", text + "\n")
+        self._files.create_text(self._path(number), json.dumps({**entry, "commit": number}) + "\n")
+
+    def _length(self) -> int:
+        """Searched for rather than listed, since a stream commits every batch for years."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._path(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_free)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

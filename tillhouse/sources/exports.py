@@ -26,9 +26,8 @@ from tillhouse.functions.columns import quoted
 from tillhouse.functions.csv_text import ends_in_quotes, holds_carriage_return
 from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.session import session_with
+from tillhouse.session import no_rows, session_with
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.table_store import no_rows
 
 # A line is hashed with its place in its split. Splits therefore get one fixed size and a task each,
 # or the same content would have another fingerprint on a cluster of another size.
@@ -38,6 +37,9 @@ FINGERPRINT_SPLIT_BYTES = 128 * 1024 * 1024
 MAX_UNSPLIT_BYTES_SETTING = "spark.tillhouse.maxUnsplitCsvBytes"
 DEFAULT_MAX_UNSPLIT_BYTES = 1024 * 1024 * 1024
 
+# Enough for the names of over a million parts. Beyond it they are joined like any other table.
+_MAX_BROADCAST_LISTING_BYTES = 256 * 1024 * 1024
+
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 _MAX_SLOTS = 1 << 29
@@ -123,15 +125,19 @@ class CsvExport:
         """
         slot_bytes = sum(part.size for part in self.parts) // _MAX_SLOTS + 1
         slots = [part.size // slot_bytes + 1 for part in self.parts]
-        first_slots = pa.table(
+        listing = pa.table(
             {
                 "_uri": [part.uri for part in self.parts],
                 "_first_slot": list(accumulate(slots[:-1], initial=0)),
             }
         )
-        slot = F.expr(f"_first_slot + _split_start div {slot_bytes}")
+        first_slots = self.spark.createDataFrame(listing)
+        if listing.nbytes <= _MAX_BROADCAST_LISTING_BYTES:
+            first_slots = F.broadcast(first_slots)
+        unlisted = F.raise_error(F.concat(F.lit("not a listed part: "), "_uri"))
+        slot = F.coalesce("_first_slot", unlisted) + F.expr(f"_split_start div {slot_bytes}")
         return (
-            lookup(records, self.spark.createDataFrame(first_slots), ["_uri"])
+            lookup(records, first_slots, ["_uri"], "left")
             .withColumn(LINE_NO, F.shiftleft(slot, _ROW_BITS) + F.col("_row"))
             .drop(*_PLACE, "_first_slot")
         )
@@ -206,7 +212,9 @@ def _header(spark: SparkSession, uri: str, first_line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([first_line.split("\r")[0]])))
 
 
-def _text_schema(header: Sequence[str], expected: Collection[str], reserved: Collection[str]) -> str:
+def _text_schema(
+    header: Sequence[str], expected: Collection[str], reserved: Collection[str]
+) -> str:
     """String columns under names made distinct. Of a repeated name the first keeps it."""
     taken = {name.lower() for name in reserved}
     names = list(header)

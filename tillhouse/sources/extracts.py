@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import no_rows
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.table_store import no_rows
 
-_CUSTOMER = "customer_id string, customer_name string, email string, state string, signup_date string"
+_CUSTOMER = (
+    "customer_id string, customer_name string, email string, state string, signup_date string"
+)
 _PRODUCT = "product_id string, product_name string, category string, unit_price string"
 _SALE = (
     "order_id string, order_date string, customer_id string, product_id string, "
@@ -24,11 +26,14 @@ SCHEMAS = {
     "raw_sales": f"line_no bigint, {_SALE}",
     "raw_sales_faulty": f"line_no bigint, {_SALE}, sales_channel string",
     # The full files of the following nights; the rows of one snapshot_at are one file.
-    "customer_snapshots": f"line_no bigint, snapshot_at timestamp, {_CUSTOMER}, loyalty_tier string",
+    "customer_snapshots": (
+        f"line_no bigint, snapshot_at timestamp, {_CUSTOMER}, loyalty_tier string"
+    ),
     "product_snapshots": f"line_no bigint, snapshot_at timestamp, {_PRODUCT}",
     # The customer history as earlier runs published it.
     "prior_dim_customer": (
-        f"line_no bigint, {_CUSTOMER}, effective_from string, effective_to string, is_current string"
+        f"line_no bigint, {_CUSTOMER}, "
+        "effective_from string, effective_to string, is_current string"
     ),
     # The order system's feed of inserts, updates and deletes.
     "order_changes": (

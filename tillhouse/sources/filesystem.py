@@ -24,13 +24,10 @@ class FileSystem:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder, hidden ones aside. An absent folder has none."""
+    def children(self, folder: str) -> list[str]:
+        """The paths of what lies directly in a folder."""
         system, location = self._resolve(folder)
-        if not system.exists(location):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return [f"{folder}/{child.getPath().getName()}" for child in system.listStatus(location)]
 
     def size_of(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""

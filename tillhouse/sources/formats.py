@@ -19,7 +19,9 @@ class FileFormat:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.name).options(**self.options)
 
-    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: Sequence[str], schema: StructType | str
+    ) -> DataFrame:
         """Read with a declared schema, so that neither text nor partition values are guessed at."""
         return spark.read.format(self.name).options(**self.options).schema(schema).load(list(paths))
 
@@ -45,6 +47,6 @@ FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
 
 def overwrite(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
-    """Store ``rows`` as the table at ``path``, in place of its old content, and return that table."""
+    """Store ``rows`` in place of the table at ``path``, and return the stored table."""
     file_format.writer(rows).mode("overwrite").save(path)
     return file_format.read(rows.sparkSession, [path], rows.schema)

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup, union_all, with_match, without_match
-from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.table_store import Tables, Transaction, no_rows
+from tillhouse.session import no_rows
+from tillhouse.sources.table_store import Tables, Transaction
 
 STORED = "_stored"
 
@@ -24,8 +25,7 @@ STORED = "_stored"
 class KeyedTable:
     """The declaration of a keyed table in a ``TableStore``.
 
-    ``max_folders`` bounds the work of a read. Beyond it the changes are folded into one folder, or
-    into the base table once they have grown to a quarter of its size.
+    ``max_folders`` bounds the work of a read: beyond it an upsert also compacts the table.
     """
 
     name: str
@@ -37,12 +37,7 @@ class KeyedTable:
         """The newest row of each key. While the changes are few, the base is not shuffled."""
         if self.name not in tables:
             return no_rows(tables.spark, self.schema)
-        base, *changes = tables.folders(self.name)
-        rows = tables.read(self.name, [base])
-        if not changes:
-            return rows
-        untouched = without_match(rows, tables.read(self.name, changes), self.keys)
-        return untouched.unionByName(self._newest(tables, changes))
+        return self._merged(tables, tables.folders(self.name))
 
     def matching(self, tables: Tables, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``.
@@ -64,14 +59,15 @@ class KeyedTable:
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         transaction.append(self.name, rows)
-        base, *changes = transaction.folders(self.name)
-        if len(changes) < self.max_folders:
-            return
-        files = FileSystem(transaction.spark)
-        if 4 * sum(files.size_of(folder) for folder in changes) < files.size_of(base):
-            transaction.replace(self.name, self._newest(transaction, changes), keep=1)
-        else:
-            transaction.replace(self.name, self.read(transaction))
+        transaction.compact(self.name, self.max_folders, partial(self._merged, transaction))
+
+    def _merged(self, tables: Tables, folders: Sequence[str]) -> DataFrame:
+        base, *changes = folders
+        rows = tables.read(self.name, [base])
+        if not changes:
+            return rows
+        untouched = without_match(rows, tables.read(self.name, changes), self.keys)
+        return untouched.unionByName(self._newest(tables, changes))
 
     def _newest(self, tables: Tables, folders: Sequence[str]) -> DataFrame:
         if len(folders) == 1:

@@ -6,7 +6,7 @@ Every file brings its own header, so its fields are found by name, file by file.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,13 +29,12 @@ SIGHTING_ORDER = ("seen_at", "file_id")
 
 
 def sight_files(spark: SparkSession, folder: str, at: datetime) -> DataFrame:
-    """The CSV files below ``folder`` as seen at ``at``. A file's name without suffix is its dataset."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    scan = reader.load(folder)
+    """The CSV files below ``folder`` as seen at ``at``. Each is named after its dataset."""
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
     filled = scan.select("_metadata.file_path", F.col("content").cast("string").alias("file_text"))
     # Spark lists empty files but doesn't scan them, and an emptied file must not go unnoticed.
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
-    path = F.regexp_replace("file_path", "^([a-z]+):///", "$1:/")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    path = F.regexp_replace("uri", "^([a-z]+):///", "$1:/")
     empty = listed.select(path.alias("file_path")).join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumn("file_text", F.lit(""))).select(
         F.xxhash64("file_path", instant(at)).alias("file_id"),
@@ -86,7 +85,8 @@ class FileContracts:
     @property
     def columns(self) -> list[str]:
         """The required columns of all datasets, each once."""
-        return list(dict.fromkeys(name for each in self.contracts.values() for name in each.columns))
+        required = (name for contract in self.contracts.values() for name in contract.columns)
+        return list(dict.fromkeys(required))
 
     def governed(self, files: DataFrame) -> DataFrame:
         """The files whose dataset has a contract."""
@@ -177,9 +177,9 @@ class FileContracts:
         return self._by_dataset(lambda contract: F.lit(sorted(contract.columns)))
 
     def _by_dataset(self, value: Callable[[Contract], Column]) -> Column:
-        return F.coalesce(
-            *[F.when(F.col("dataset") == name, value(each)) for name, each in self.contracts.items()]
-        )
+        dataset = F.col("dataset")
+        cases = [F.when(dataset == name, value(each)) for name, each in self.contracts.items()]
+        return F.coalesce(*cases)
 
 
 def _numbered_records() -> Column:

@@ -8,15 +8,19 @@ folders that make up each table. Earlier commits stay readable, which is what a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import no_rows
 from tillhouse.sources.commits import CommitLog, Entry
-from tillhouse.sources.formats import PARQUET, FileFormat
+from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.formats import FORMATS, PARQUET, FileFormat
+
+_COMMITS = "commits"
 
 
 class Tables:
@@ -24,7 +28,6 @@ class Tables:
 
     def __init__(self, store: TableStore, entry: Entry | None) -> None:
         self.spark = store.spark
-        self.label: str | None = entry["label"] if entry else None
         self._store = store
         self._tables: dict[str, Entry] = dict(entry["tables"]) if entry else {}
 
@@ -40,43 +43,84 @@ class Tables:
         return [f"{self._store.root}/{table}/{part}" for part in parts]
 
     def schema(self, table: str) -> StructType:
-        if table not in self:
-            raise LookupError(f"no table {table} has been committed in {self._store.root}")
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._described(table)["schema"])
+
+    def file_format(self, table: str) -> FileFormat:
+        """The format that a table was written in, which the store may since have moved on from."""
+        return FORMATS[self._described(table)["format"]]
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A table, or just the rows in some of its ``folders``."""
         paths = self.folders(table) if folders is None else folders
-        return self._store.file_format.read(self.spark, paths, self.schema(table))
+        return self.file_format(table).read(self.spark, paths, self.schema(table))
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """A table, or no rows with the given columns if it has not been written yet."""
         return self.read(table) if table in self else no_rows(self.spark, schema)
 
+    def _described(self, table: str) -> Entry:
+        if table not in self:
+            raise LookupError(f"no table {table} has been committed in {self._store.root}")
+        return self._tables[table]
+
 
 class Transaction(Tables):
-    """The tables as they will be once committed. Reads see the writes made so far."""
+    """The tables as they will be once committed. Reads see the writes made so far.
 
-    def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
-        """Make ``rows`` the table's content, apart from that of its ``keep`` oldest folders.
+    Different tables may be written from different threads.
+    """
 
-        Returns the rows as stored, so that using them again doesn't compute them again.
-        """
-        kept = self._tables[table]["parts"][:keep] if keep else []
-        schema = _widened(self.schema(table), rows.schema) if keep else rows.schema
-        part = f"{self.label}-{uuid.uuid4().hex[:8]}"
-        self._store.file_format.writer(rows).save(f"{self._store.root}/{table}/{part}")
-        self._tables[table] = {"parts": [*kept, part], "schema": schema.jsonValue()}
-        return self.read(table, self.folders(table)[-1:])
+    def __init__(self, store: TableStore, base: Entry | None, label: str) -> None:
+        super().__init__(store, base)
+        self.label = label
+
+    def entry(self) -> Entry:
+        return {"label": self.label, "tables": self._tables}
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content, and return them as stored."""
+        return self._write(table, rows, keep=0)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a Parquet table. A column that they introduce is null on older rows."""
-        return self.replace(table, rows, keep=len(self.folders(table)))
+        return self._write(table, rows, keep=len(self.folders(table)))
 
     def clear(self, table: str) -> None:
         """Start a table afresh. Its files stay, for the earlier commits that name them."""
         self._tables.pop(table, None)
 
+    def compact(
+        self, table: str, max_folders: int, merge: Callable[[list[str]], DataFrame] | None = None
+    ) -> None:
+        """Rewrite a table's newest folders as one, if it has more than ``max_folders``.
+
+        A folder is left alone until those after it add up to a quarter of its size, so a large
+        table is not rewritten for the sake of small batches. ``merge`` gives the rows to keep.
+        """
+        folders = self.folders(table)
+        if len(folders) <= max_folders:
+            return
+        sizes = list(map(FileSystem(self.spark).size_of, folders))
+        keep = 0
+        while keep < max_folders - 1 and sizes[keep] > 4 * sum(sizes[keep + 1 :]):
+            keep += 1
+        newest = folders[keep:]
+        self._write(table, merge(newest) if merge else self.read(table, newest), keep)
+
+    def _write(self, table: str, rows: DataFrame, keep: int) -> DataFrame:
+        """Store ``rows`` in a new folder, which follows the table's ``keep`` oldest ones."""
+        kept = self._tables[table]["parts"][:keep] if keep else []
+        schema = _widened(self.schema(table), rows.schema) if keep else rows.schema
+        part = f"{self.label}-{uuid.uuid4().hex[:8]}"
+        file_format = self._store.file_format
+        file_format.writer(rows).save(f"{self._store.root}/{table}/{part}")
+        self._tables[table] = {
+            "parts": [*kept, part],
+            "format": file_format.name,
+            "schema": schema.jsonValue(),
+        }
+        return self.read(table, self.folders(table)[-1:])
+
 
 class TableStore:
     """A folder of tables with a shared commit log. It expects one writer at a time."""
@@ -85,7 +129,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.file_format = file_format
-        self._log = CommitLog(spark, f"{root}/commits")
+        self._log = CommitLog(spark, f"{root}/{_COMMITS}")
 
     def current(self) -> Tables:
         """The tables of the latest commit."""
@@ -103,14 +147,26 @@ class TableStore:
     def transaction(self, label: str) -> Iterator[Transaction]:
         """Commit the writes made in the block when it ends, or none of them if it raises."""
         base = self._log.latest()
-        pending = Transaction(self, {"label": label, "tables": base["tables"] if base else {}})
+        pending = Transaction(self, base, label)
         yield pending
-        self._log.append({"label": label, "tables": pending._tables}, after=base)
+        self._log.append(pending.entry(), after=base)
 
     def restore(self, label: str) -> None:
         """Make an earlier commit's tables the current ones again. No data is copied."""
         self._log.append(self._find(label), after=self._log.latest())
 
+    def expendable_folders(self, keep_commits: int = 1) -> list[str]:
+        """The table folders that none of the latest commits needs, for a retention job to remove.
+
+        Those of crashed writes are among them, so ask only while nothing is being written.
+        """
+        recent = [Tables(self, entry) for entry in islice(self._log.newest_first(), keep_commits)]
+        names = {name for tables in recent for name in tables.names()}
+        needed = {folder for tables in recent for name in names for folder in tables.folders(name)}
+        files = FileSystem(self.spark)
+        stored = {path for name in names for path in files.children(f"{self.root}/{name}")}
+        return sorted(stored - needed)
+
     def _find(self, label: str) -> Entry:
         for entry in self._log.newest_first():
             if entry["label"] == label:
@@ -118,15 +174,9 @@ class TableStore:
         raise LookupError(f"{self.root} has no commit labelled {label}")
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
-
-
 def _widened(schema: StructType, other: StructType) -> StructType:
     known = {field.name: field.dataType.simpleString() for field in schema}
     for field in other:
-        if known.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString():
+        if field.name in known and known[field.name] != field.dataType.simpleString():
             raise TypeError(f"column {field.name} is stored as {known[field.name]}")
     return StructType([*schema, *(field for field in other if field.name not in known)])

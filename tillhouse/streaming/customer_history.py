@@ -63,6 +63,8 @@ def _apply(tables: Transaction, lines: DataFrame) -> None:
         partial(_VERSIONS.upsert, tables, _changed_versions(tables, accepted)),
         partial(tables.append, "dead_letter", lookup(lines, refused, [SNAPSHOT_AT])),
     )
+    for table in ("snapshots", "dead_letter"):
+        tables.compact(table, _VERSIONS.max_folders)
 
 
 def _log_snapshots(tables: Transaction, lines: DataFrame) -> DataFrame:

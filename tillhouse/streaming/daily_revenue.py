@@ -37,7 +37,9 @@ class DailyRevenueStream:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = TableStore(spark, root)
 
-    def start(self, lines: DataFrame, parents: Delivery, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, parents: Delivery, interval: str | None = None
+    ) -> StreamingQuery:
         """Book a stream of delivered lines, validated against the clean, static ``parents``."""
         cleaner = BASIC["sales"]
 

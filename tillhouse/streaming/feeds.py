@@ -11,7 +11,9 @@ from tillhouse.plans.orders import OrderBook
 from tillhouse.streaming import sink
 
 
-def ingest_files(files: DataFrame, zone: LandingZone, interval: str | None = None) -> StreamingQuery:
+def ingest_files(
+    files: DataFrame, zone: LandingZone, interval: str | None = None
+) -> StreamingQuery:
     """Load or dead-letter each newly arrived store file, exactly once. A bad file stops nothing."""
     return sink.start(files, zone.store, zone.load, interval)
 

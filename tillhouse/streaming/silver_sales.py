@@ -41,7 +41,9 @@ class SilverSalesStream:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.store = TableStore(spark, root)
 
-    def start(self, lines: DataFrame, parents: Delivery, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, parents: Delivery, interval: str | None = None
+    ) -> StreamingQuery:
         """Clean a stream of delivered lines against the clean, static ``parents``."""
         stream = lines.select(LINE_NO, *SALES.columns)
         return sink.start(stream, self.store, partial(_apply, parents=parents), interval)
@@ -59,8 +61,11 @@ class SilverSalesStream:
 def _apply(tables: Transaction, lines: DataFrame, parents: Delivery) -> None:
     """Let the new lines compete with the stored first lines of their orders."""
     stored = _CLEANER.as_delivered(_FIRST_LINES.matching(tables, SALES.typed(lines)))
-    contenders = union_all([lines.withColumn("_is_new", F.lit(True)), stored.select(*lines.columns)])
+    arrived = lines.withColumn("_is_new", F.lit(True))
+    contenders = union_all([arrived, stored.select(*lines.columns)])
     with cached(_CLEANER.classify(contenders, parents)) as classified:
         duplicate = F.col(REJECT_KIND).eqNullSafe(DUPLICATE)
-        _FIRST_LINES.upsert(tables, classified.where(~duplicate & F.col("_is_new")).drop("_is_new"))
-        _DUPLICATES.upsert(tables, _CLEANER.as_delivered(classified.where(duplicate)).drop("_is_new"))
+        new_first_lines = classified.where(~duplicate & F.col("_is_new"))
+        duplicates = _CLEANER.as_delivered(classified.where(duplicate))
+        _FIRST_LINES.upsert(tables, new_first_lines.drop("_is_new"))
+        _DUPLICATES.upsert(tables, duplicates.drop("_is_new"))

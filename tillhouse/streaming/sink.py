@@ -17,7 +17,10 @@ _LABEL_PREFIX = "batch-"
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: str | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, as a stream."""
     reader = spark.readStream.schema(schema)
