@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tillhouse.operators.ordered import MAX_GROUP_ROWS_SETTING
+from tillhouse.operators import ordered
+
+Configure = Callable[[dict[str, str]], None]
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -29,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+def configure(spark: SparkSession) -> Iterator[Configure]:
     """Changes session settings for one test."""
     before = spark.conf.getAll
     changed = set()
@@ -48,16 +52,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
+def as_if_large(configure: Configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Gives small tables the plans of huge ones: shuffled joins, and groups cut into stretches."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "5",
-            MAX_GROUP_ROWS_SETTING: "1",
         }
     )
+    monkeypatch.setattr(ordered, "_has_hot_key", lambda rows, keys: True)
 
 
 @pytest.fixture(scope="session")

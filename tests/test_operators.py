@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse.operators import checks, dedup, fingerprints, intervals, joins
 from tillhouse.operators.components import cluster_by_shared_value
-from tillhouse.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
+from tillhouse.operators.ordered import HOT_KEY_MIN_ROWS_SETTING, OrderedGroups
 
 
 @pytest.fixture
@@ -71,9 +71,9 @@ def test_checks(spark, check, values, details, failed_rows):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("max_group_rows", ["1", "1000"], ids=["cut", "whole"])
-def test_looking_back_along_a_key(spark, configure, max_group_rows):
-    configure({MAX_GROUP_ROWS_SETTING: max_group_rows, "spark.sql.shuffle.partitions": "23"})
+@pytest.mark.parametrize("hot_key_rows", ["1", "1000"], ids=["cut", "whole"])
+def test_looking_back_along_a_key(spark, configure, hot_key_rows):
+    configure({HOT_KEY_MIN_ROWS_SETTING: hot_key_rows, "spark.sql.shuffle.partitions": "23"})
     random = Random(1)
     keys = ["hot"] * 6 + ["a", "z", None]
     rows = [

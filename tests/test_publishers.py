@@ -24,6 +24,13 @@ def warehouse(spark):
     return JdbcPublisher.embedded(spark)
 
 
+@pytest.fixture(params=["catalog", "jdbc"])
+def publisher(request, spark, tmp_path):
+    if request.param == "jdbc":
+        return request.getfixturevalue("warehouse")
+    return CatalogPublisher(spark, "published", str(tmp_path / "the catalog"))
+
+
 def test_replacing_a_partition_touches_no_other(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "t", "day", frame(spark, SCHEMA, []).schema)
     assert table.replace(frame(spark, SCHEMA, OLD)) == [MONDAY, TUESDAY]
@@ -36,24 +43,24 @@ def test_replacing_a_partition_touches_no_other(spark, tmp_path):
     assert rows_of(table.read()) == NEW
 
 
-@pytest.mark.parametrize("destination", ["catalog", "jdbc"])
-def test_a_load_replaces_the_table_and_keeps_every_digit(spark, warehouse, destination):
-    publisher = CatalogPublisher(spark, "published") if destination == "catalog" else warehouse
+def test_a_load_replaces_the_table_and_keeps_every_digit(spark, publisher):
     publisher.publish({"facts": frame(spark, SCHEMA, NEW)})
     publisher.publish({"facts": frame(spark, SCHEMA, OLD).select("amount", "day", "id")})
     assert rows_of(publisher.read("facts").select("id", "day", "amount")) == OLD
     assert rows_of(publisher.control_totals("facts", "id", "amount")) == [(2, 2, OLD[0][2])]
 
 
-def test_a_failed_load_leaves_all_warehouse_tables_as_they_were(spark, warehouse):
-    warehouse.publish({"dims": frame(spark, SCHEMA, OLD), "facts": frame(spark, SCHEMA, OLD)})
-    too_large = frame(spark, SCHEMA, [("b", MONDAY, Decimal(10) ** 25)])
-    with pytest.raises(Exception, match="more than 31 digits"):
-        warehouse.publish({"dims": frame(spark, SCHEMA, NEW), "facts": too_large})
+def test_a_failed_load_leaves_all_tables_as_they_were(spark, publisher):
+    publisher.publish({"dims": frame(spark, SCHEMA, OLD), "facts": frame(spark, SCHEMA, OLD)})
+    broken = frame(spark, SCHEMA, NEW).where("raise_error('broken') IS NULL")
+    with pytest.raises(Exception, match="broken"):
+        publisher.publish({"dims": frame(spark, SCHEMA, NEW), "facts": broken})
+    assert rows_of(publisher.read("dims")) == rows_of(publisher.read("facts")) == OLD
 
-    assert rows_of(warehouse.read("dims")) == rows_of(warehouse.read("facts")) == OLD
-    tables = warehouse.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
-    assert rows_of(tables) == [("DIMS",), ("FACTS",)]
+
+def test_an_amount_too_large_for_the_warehouse_is_an_error(spark, warehouse):
+    with pytest.raises(Exception, match="more than 31 digits"):
+        warehouse.publish({"facts": frame(spark, SCHEMA, [("b", MONDAY, Decimal(10) ** 25)])})
 
 
 def test_rows_that_a_retried_task_sent_twice_are_never_published(spark, warehouse, monkeypatch):
@@ -67,6 +74,8 @@ def test_rows_that_a_retried_task_sent_twice_are_never_published(spark, warehous
     with pytest.raises(RuntimeError, match="holds 2 rows, but 1 were sent"):
         warehouse.publish({"facts": frame(spark, SCHEMA, NEW)})
     assert rows_of(warehouse.read("facts")) == OLD
+    tables = warehouse.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert rows_of(tables) == [("FACTS",)]
 
 
 def test_the_trail_is_json_lines_with_nested_details_and_utc_instants(spark, tmp_path):

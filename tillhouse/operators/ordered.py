@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-# The session setting for the most rows of one key that a single window task is given.
-MAX_GROUP_ROWS_SETTING = "spark.tillhouse.maxWindowGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+# The session setting for the rows that a key may have without ever counting as hot.
+HOT_KEY_MIN_ROWS_SETTING = "spark.tillhouse.hotKeyMinRows"
+DEFAULT_HOT_KEY_MIN_ROWS = 20_000
 
 _STRETCH = "_stretch"
 _CARRIED = "_carried"
@@ -34,10 +34,8 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the largest group, and cut the rows into stretches if it calls for that."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-        if (sizes.agg(F.max("_size")).first()[0] or 0) > limit:
+        """Measure the keys, and cut the rows into stretches if one of them is hot."""
+        if _has_hot_key(rows, keys):
             # Range bounds come from a sample, so the cut is stored for all its readers to agree on.
             ranged = rows.repartitionByRange(*keys, *order)
             rows = materialize(ranged.withColumn(_STRETCH, F.spark_partition_id()))
@@ -93,5 +91,15 @@ class OrderedGroups:
         return lookup(rows, F.broadcast(carried), [*self.keys, _STRETCH], "left")
 
 
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key alone has more rows than an evenly filled shuffle partition."""
+    settings = rows.sparkSession.conf
+    min_rows = int(settings.get(HOT_KEY_MIN_ROWS_SETTING, str(DEFAULT_HOT_KEY_MIN_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_size")).first()
+    return largest is not None and largest > max(min_rows, total / partitions)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -24,6 +24,11 @@ class FileSystem:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def children(self, folder: str) -> list[str]:
         """The paths of what lies directly in a folder."""
         system, location = self._resolve(folder)
