@@ -33,6 +33,7 @@ def test_running_refusing_rolling_back_and_publishing(spark, tillhouse, folders,
     assert tillhouse("strict", config) == (cli.REFUSED, "")
     assert tillhouse("roll-back", config, batch_id)[0] == 0
     assert tillhouse("publish", config)[0] == 0
+    assert spark.read.csv(str(tmp_path / "published/kpis.csv"), header=True).count() == 3
     assert spark.table("gold.fact_sales").count() == 4
     assert len(list(tmp_path.glob("published/fact_sales/order_date=*"))) == 3
 

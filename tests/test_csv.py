@@ -13,7 +13,7 @@ from tests.support import frame, rows_of, utc
 from tillhouse.functions import csv_text
 from tillhouse.sources import exports
 from tillhouse.sources.exports import MAX_UNSPLIT_BYTES_SETTING, CsvExport
-from tillhouse.sources.formats import CSV, overwrite
+from tillhouse.sources.formats import CSV, overwrite_tables
 from tillhouse.sources.store_files import sight_files, with_fingerprint
 
 ONE_LINE_PIECES = ["a", "b", ",", '"', '""', " ", "\\", "#", "$1", "\t", "\u00e9", "\U0001f33f"]
@@ -82,7 +82,7 @@ def test_very_long_fields_and_records_do_not_overflow_the_stack(spark):
 def test_published_text_survives(spark, tmp_path):
     records = hostile_records(2, 400)
     table = frame(spark, "x string, y string, z string", records)
-    assert rows_of(overwrite(table, str(tmp_path / "t"), CSV)) == sorted(records)
+    assert rows_of(overwrite_tables({"t": table}, str(tmp_path), CSV)["t"]) == sorted(records)
 
 
 def test_a_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, configure, tmp_path):

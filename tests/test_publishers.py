@@ -1,12 +1,13 @@
 """Partitioned files, the catalog, the SQL warehouse and the audit trail's files."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests import shop
+from tests import awkward, shop
 from tests.support import frame, rows_of, utc
 from tillhouse.sources.audit_log import AuditLog
 from tillhouse.sources.extracts import SCHEMAS
@@ -24,13 +25,21 @@ def warehouse(spark):
     return JdbcPublisher.embedded(spark)
 
 
-@pytest.fixture(params=["catalog", "jdbc"])
-def publisher(request, spark, tmp_path):
-    if request.param == "jdbc":
-        return request.getfixturevalue("warehouse")
+@pytest.fixture
+def warehouse_by_inserts(warehouse):
+    return replace(warehouse, bulk_load=None)
+
+
+@pytest.fixture
+def catalog(spark, tmp_path):
     return CatalogPublisher(spark, "published", str(tmp_path / "the catalog"))
 
 
+@pytest.fixture(params=["catalog", "warehouse", "warehouse_by_inserts"])
+def publisher(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_replacing_a_partition_touches_no_other(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "t", "day", frame(spark, SCHEMA, []).schema)
     assert table.replace(frame(spark, SCHEMA, OLD)) == [MONDAY, TUESDAY]
@@ -63,7 +72,17 @@ def test_an_amount_too_large_for_the_warehouse_is_an_error(spark, warehouse):
         warehouse.publish({"facts": frame(spark, SCHEMA, [("b", MONDAY, Decimal(10) ** 25)])})
 
 
-def test_rows_that_a_retried_task_sent_twice_are_never_published(spark, warehouse, monkeypatch):
+def test_a_bulk_load_keeps_odd_text_and_stores_instants_in_utc(spark, warehouse):
+    rows = [(text, utc("2026-03-08 02:30:00.000001")) for text in awkward.ODD_TEXT]
+    warehouse.publish({"t": frame(spark, "s string, at timestamp", rows)})
+    stored = warehouse.read('(SELECT "s", CAST("at" AS VARCHAR(26)) AS clock FROM t) texts')
+    assert rows_of(stored) == [(s, "2026-03-08 02:30:00.000001") for s in sorted(awkward.ODD_TEXT)]
+
+
+def test_rows_that_a_retried_task_sent_twice_are_never_published(
+    spark, warehouse_by_inserts, monkeypatch
+):
+    warehouse = warehouse_by_inserts
     append, doubled_sends = JdbcPublisher._append, iter([True, False, True, True, True])
 
     def unreliable_append(self, table, rows):
@@ -74,7 +93,7 @@ def test_rows_that_a_retried_task_sent_twice_are_never_published(spark, warehous
     with pytest.raises(RuntimeError, match="holds 2 rows, but 1 were sent"):
         warehouse.publish({"facts": frame(spark, SCHEMA, NEW)})
     assert rows_of(warehouse.read("facts")) == OLD
-    tables = warehouse.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    tables = warehouse.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
     assert rows_of(tables) == [("FACTS",)]
 
 

@@ -23,6 +23,7 @@ from tillhouse.plans.strict import StrictConfig, StrictJob
 from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
+from tillhouse.sources.formats import CSV, overwrite_tables
 from tillhouse.sources.jdbc import JdbcPublisher
 from tillhouse.sources.publishers import CatalogPublisher, PartitionedTable
 from tillhouse.sources.store_files import sight_files
@@ -77,6 +78,8 @@ def _publish(spark: SparkSession, settings: Settings, _: argparse.Namespace) ->
     gold, targets = _strict_job(spark, settings).gold.tables(), settings["publish"]
     if not gold:
         raise LookupError("the strict job has not published any gold yet")
+    if "csv_folder" in targets:
+        overwrite_tables(gold, targets["csv_folder"], CSV)
     if "partitioned_facts" in targets:
         facts, folder = gold["fact_sales"], targets["partitioned_facts"]
         PartitionedTable(spark, folder, "fact_sales", "order_date", facts.schema).replace(facts)

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -25,11 +24,15 @@ def from_micros(micros: int) -> datetime:
     return _EPOCH + timedelta(microseconds=micros)
 
 
+def utc_clock_time(at: Column) -> Column:
+    """What a UTC clock shows at an instant, as a timestamp without a time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("microsecond", F.unix_micros(at), epoch)
+
+
 def utc_date(at: Column) -> Column:
     """The UTC calendar day on which an instant falls."""
-    micros = F.unix_micros(at)
-    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
+    return utc_clock_time(at).cast("date")
 
 
 def first_midnight_from(at: Column) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field, fields
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from tillhouse.sources.audit_log import BRONZE, FAILED, SKIPPED, SUCCESS
 from tillhouse.sources.commits import CommitLog, Entry
 from tillhouse.sources.exports import CsvExport
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.formats import PARQUET
+from tillhouse.sources.formats import PARQUET, write_counted
 
 BATCH_ID = "_batch_id"
 INGESTED_AT = "_ingested_at_utc"
@@ -136,7 +136,7 @@ class BronzeLayer:
             BRONZE,
             FAILED,
             delivery.started_at,
-            rejected_rows=_write_counted(delivery.lines, path),
+            rejected_rows=write_counted(delivery.lines, path),
             errors=delivery.errors,
             quarantine_path=path,
         )
@@ -149,7 +149,7 @@ class BronzeLayer:
             batch_id=run.batch_id,
             fingerprint=delivery.export.fingerprint,
             path=path,
-            rows=_write_counted(stamped, path),
+            rows=write_counted(stamped, path),
             schema=stamped.schema.jsonValue(),
         )
         run.audit(
@@ -163,10 +163,3 @@ class BronzeLayer:
             bronze_batch_id=run.batch_id,
         )
         return snapshot
-
-
-def _write_counted(rows: DataFrame, path: str) -> int:
-    """Write a new Parquet table, counting its rows in the same pass."""
-    written = Observation()
-    PARQUET.writer(rows.observe(written, F.count("*").alias("rows"))).save(path)
-    return written.get["rows"]

@@ -7,7 +7,6 @@ is added. Amounts are exact decimals, so the result equals a full rebuild to the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tillhouse.plans.orders import (
 from tillhouse.plans.silver import PARENT_DATASETS, Delivery, clean_parents
 from tillhouse.plans.star import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES, fact_sales
 from tillhouse.retail import STRICT
-from tillhouse.session import cached, run_together
+from tillhouse.session import cached, for_each_table
 from tillhouse.sources.keyed_table import STORED, KeyedTable
 from tillhouse.sources.table_store import Tables, TableStore, Transaction
 
@@ -123,10 +122,9 @@ class IncrementalGold:
     def build(self, delivery: Delivery, label: str = "build") -> None:
         """Store the clean parents, the facts and the mart of a full delivery."""
         with self.store.transaction(label) as gold:
-            writes = [partial(gold.replace, *parent) for parent in clean_parents(delivery).items()]
-            customers, products = run_together(gold.spark, *writes)
+            parents = for_each_table(clean_parents(delivery), gold.replace)
             sales = never_changed(STRICT["sales"].candidates(delivery["sales"]))
-            _LEDGER.start(gold, fact_sales(sales, customers, products))
+            _LEDGER.start(gold, fact_sales(sales, parents["customers"], parents["products"]))
 
     def refresh(self, feed: DataFrame, label: str = "feed") -> None:
         """Apply order changes in one commit. They can add, repair, spoil, move or delete facts."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tillhouse.plans.history import SNAPSHOT_AT, clean_snapshots
 from tillhouse.plans.silver import PARENT_DATASETS, Delivery, clean_parents
 from tillhouse.plans.star import FACT_COLUMNS, fact_sales
 from tillhouse.retail import CONTRACTS, SALES, STRICT
-from tillhouse.session import run_together
+from tillhouse.session import for_each_table
 from tillhouse.sources.table_store import TableStore
 
 PARENT_KEY = ("parent", "parent_key")
@@ -95,14 +94,12 @@ class QuarantineRelease:
         this can be repeated whenever more parents arrive.
         """
         with self.store.transaction("release") as tables:
-            writes = [partial(tables.replace, *parent) for parent in clean_parents(parents).items()]
-            customers, products = run_together(tables.spark, *writes)
-
+            arrived = for_each_table(clean_parents(parents), tables.replace)
             held = tables.read("held")
             invalid = SALES.typed(held.where(F.col(REJECT_KIND) == INVALID))
             sound = invalid.where(values_are_sound(STRICT["sales"].rules))
-            facts = fact_sales(sound, customers, products).select(LINE_NO, *FACT_COLUMNS)
-            released = tables.append("released", facts)
+            facts = fact_sales(sound, arrived["customers"], arrived["products"])
+            released = tables.append("released", facts.select(LINE_NO, *FACT_COLUMNS))
             tables.replace("held", held.join(released, LINE_NO, "left_anti"))
 
     def released(self) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.run import Run
 from tillhouse.retail import STRICT, Profile
-from tillhouse.session import cached, no_rows, run_together
+from tillhouse.session import cached, for_each_table, no_rows, run_together
 from tillhouse.sources.audit_log import SILVER, SUCCESS
 from tillhouse.sources.formats import PARQUET
 
@@ -96,8 +96,8 @@ class SilverLayer:
 
     def build(self, run: Run, bronze: Delivery) -> dict[str, SilverTable]:
         """Clean, store and audit the datasets. Sales are tested against the stored parents."""
-        builds = [partial(self._build, run, name, bronze[name], {}) for name in PARENT_DATASETS]
-        silver = dict(zip(PARENT_DATASETS, run_together(self._spark, *builds), strict=True))
+        delivered = {name: bronze[name] for name in PARENT_DATASETS}
+        silver = for_each_table(delivered, partial(self._build, run, parents={}))
         parents = {name: table.rows for name, table in silver.items()}
         return {**silver, "sales": self._build(run, "sales", bronze["sales"], parents)}
 

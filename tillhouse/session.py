@@ -6,7 +6,8 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 # Results never depend on these settings; speed and headroom at scale do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,11 +45,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_single_jvm(spark: SparkSession) -> bool:
-    """Whether the session runs its tasks in its own process, as in local mode."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of ``spark`` that differs in ``settings``, so the caller's own stay untouched."""
     sibling = spark.newSession()
@@ -75,6 +73,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def for_each_table(
+    tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], Result]
+) -> dict[str, Result]:
+    """Run an action on each named table, all at once, and return the results by name."""
+    spark = next(iter(tables.values())).sparkSession
+    results = run_together(spark, *[partial(action, *table) for table in tables.items()])
+    return dict(zip(tables, results, strict=True))
+
+
 @contextmanager
 def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions in the block. Lost blocks are recomputed.

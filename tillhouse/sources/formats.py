@@ -1,13 +1,16 @@
-"""The file formats that tables are stored in."""
+"""The file formats that tables are stored in, and plain ways of writing them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import for_each_table
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -46,7 +49,21 @@ CSV = FileFormat(
 FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
 
-def overwrite(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
-    """Store ``rows`` in place of the table at ``path``, and return the stored table."""
-    file_format.writer(rows).mode("overwrite").save(path)
-    return file_format.read(rows.sparkSession, [path], rows.schema)
+def overwrite_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: FileFormat = PARQUET
+) -> dict[str, DataFrame]:
+    """Replace the tables ``<name>.<format>`` in ``folder``, and return them as stored."""
+
+    def overwrite(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}.{file_format.name}"
+        file_format.writer(rows).mode("overwrite").save(path)
+        return file_format.read(rows.sparkSession, [path], rows.schema)
+
+    return for_each_table(tables, overwrite)
+
+
+def write_counted(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> int:
+    """Write a new table, counting its rows in the same pass."""
+    written = Observation()
+    file_format.writer(rows.observe(written, F.count("*").alias("rows"))).save(path)
+    return written.get["rows"]

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import run_together
+from tillhouse.session import for_each_table
 from tillhouse.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -34,6 +33,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``materialize`` several tables side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    stored = run_together(spark, *[partial(materialize, rows) for rows in tables.values()])
-    return dict(zip(tables, stored, strict=True))
+    return for_each_table(tables, lambda _, rows: materialize(rows))
