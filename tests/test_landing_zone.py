@@ -1,4 +1,4 @@
-"""Ingesting store files over several runs."""
+"""Ingesting store files over several runs. The files, broken ones included, are made up."""
 
 from datetime import timedelta
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators import dedup
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.plans import star
 from tillhouse.queries import marts
+from tillhouse.retail import CUSTOMERS
+from tillhouse.sources.extracts import read_delivery
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.table_store import TableStore
 
@@ -86,6 +89,15 @@ def test_top_customers_are_cut_down_before_the_shuffle_by_state(spark, sample_di
     assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_totals_per_customer_meet_their_customers_without_a_further_shuffle(
+    spark, sample_dir, plan_of
+):
+    plan = plan_of(star.parent_totals_of(read_delivery(spark, sample_dir), CUSTOMERS))
+    keys = re.findall(r"Exchange hashpartitioning\(.*?([a-z]+_id)#", plan)
+    assert (keys.count("order_id"), keys.count("customer_id")) == (1, 2)
+
+
 def test_a_few_changes_never_shuffle_a_keyed_tables_base(spark, configure, tmp_path, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     store, table = TableStore(spark, str(tmp_path)), KeyedTable("t", ("id",), "id bigint")

@@ -48,5 +48,11 @@ def test_on_empty_tables(spark, name, empty_dir):
     compare(spark, name, empty_dir)
 
 
+def test_without_a_published_dimension_history_starts_empty(spark, sample_dir, tmp_path):
+    absent = QUERIES["dimension_load"](spark, str(tmp_path))
+    assert absent.isEmpty()
+    assert absent.dtypes == QUERIES["dimension_load"](spark, sample_dir).dtypes
+
+
 def test_estimates_have_no_statement_that_claims_to_be_exact():
     assert not [name for name in ESTIMATES if (SQL_FOLDER / f"{name}.sql").exists()]

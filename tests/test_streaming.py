@@ -165,3 +165,19 @@ def test_an_alert_is_withdrawn_when_its_day_comes_back_under_the_limit(spark, ro
         record = (batch_id, "north", "sales", "silver", "SUCCESS", 100, 80, 20, at, at, details)
         deliver(job.start, frame(spark, SCHEMAS["audit_records"], [record]))
         assert job.alerts().count() == alerts
+
+
+def test_a_running_stream_takes_files_in_bounded_batches(spark, root, tmp_path):
+    book, inbox, at = OrderBook(spark, root), tmp_path / "inbox", utc("2026-07-01")
+    inbox.mkdir()
+    schema = SCHEMAS["order_changes"]
+    changes = sink.arriving_files(spark, str(inbox), schema, max_bytes_per_batch=1)
+    query = feeds.apply_order_changes(changes, book, interval="100 milliseconds")
+    try:
+        inserts = frame(spark, schema, [(n, "I", at, at, f"O{n}", *[None] * 5) for n in range(2)])
+        inserts.write.option("maxRecordsPerFile", 1).mode("append").parquet(str(inbox))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(book.store.labels()) == ["batch-1", "batch-0"]
+    assert rows_of(book.orders().select("order_id")) == [("O0",), ("O1",)]

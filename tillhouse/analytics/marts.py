@@ -1,7 +1,7 @@
-"""Dashboard marts over sales facts.
+"""Dashboard marts.
 
-Each first reduces the facts with a partial aggregate, so the walk-in account or a peak day weighs
-no more in a shuffle than any other key. Windows only run over what is left.
+Each starts from a partial aggregate of the facts, so the walk-in account or a peak day weighs no
+more in a shuffle than any other key. Windows only run over what is left.
 """
 
 from __future__ import annotations
@@ -13,24 +13,17 @@ from tillhouse.functions.money import mean_to_cents, percentage, total
 from tillhouse.operators.joins import union_all
 
 
-def customer_totals(facts: DataFrame, *attributes: str) -> DataFrame:
-    """Orders and revenue per customer, with the named attributes of the customer."""
-    return facts.groupBy("customer_id", *attributes).agg(
-        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
-    )
-
-
-def drilldown(facts: DataFrame) -> DataFrame:
-    """Orders and revenue at the grains ``total``, ``state`` and ``customer``. Null is a state."""
+def drilldown(customers: DataFrame) -> DataFrame:
+    """Totals per customer at the grains ``total``, ``state`` and ``customer``. Null is a state."""
     grain = (
         F.when(F.grouping("state") == 1, "total")
         .when(F.grouping("customer_id") == 1, "state")
         .otherwise("customer")
     )
     # A rollup of no rows has no grand total, so one row that counts for nothing is always there.
-    placeholder = facts.sparkSession.range(1).select(F.lit(0).alias("orders"))
+    placeholder = customers.sparkSession.range(1).select(F.lit(0).alias("orders"))
     return (
-        union_all([customer_totals(facts, "state"), placeholder])
+        union_all([customers, placeholder])
         .rollup("state", "customer_id")
         .agg(grain.alias("grain"), *[total(name).alias(name) for name in ("orders", "revenue")])
         .where((F.col("orders") > 0) | (F.col("grain") == "total"))
@@ -38,15 +31,14 @@ def drilldown(facts: DataFrame) -> DataFrame:
     )
 
 
-def top_customers(facts: DataFrame, places: int = 10) -> DataFrame:
-    """The customers with the most revenue in each state; ties go to the lower id.
+def top_customers(customers: DataFrame, places: int = 10) -> DataFrame:
+    """Of totals per customer, those with the most revenue in each state; ties go to the lower id.
 
     Spark applies the limit in every task before the shuffle, so no state is ever sorted whole.
     """
     ranking = Window.partitionBy("state").orderBy(F.desc("revenue"), "customer_id")
     return (
-        customer_totals(facts, "state", "customer_name")
-        .withColumn("place", F.row_number().over(ranking))
+        customers.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("state", "place", "customer_id", "customer_name", "orders", "revenue")
     )
@@ -86,17 +78,15 @@ def revenue_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cards(facts: DataFrame) -> DataFrame:
-    """Revenue, orders, exact buyers, average order value and growth for each month with facts."""
-    monthly = facts.withColumn("order_month", F.trunc("order_date", "month"))
-    months = (
-        customer_totals(monthly.where(F.col("order_month").isNotNull()), "order_month")
-        .groupBy("order_month")
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("orders").alias("orders"),
-            F.count("*").alias("buyers"),
-        )
+def monthly_cards(customer_months: DataFrame) -> DataFrame:
+    """Each month's revenue, orders, exact buyers, average order value and growth.
+
+    ``customer_months`` has the totals per customer and ``order_month``.
+    """
+    months = customer_months.groupBy("order_month").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.count("*").alias("buyers"),
     )
     # This window sees one row per month.
     by_month = Window.orderBy("order_month")

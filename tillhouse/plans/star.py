@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.contracts import Contract
 from tillhouse.functions.money import MONEY_TYPE, line_revenue, mean_to_cents, to_cents, total
-from tillhouse.operators.joins import lookup, union_labelled
+from tillhouse.operators.joins import lookup, union_labelled, with_match
 from tillhouse.plans.silver import Delivery, clean_parents
-from tillhouse.retail import SALES, STRICT, Profile
+from tillhouse.retail import CONTRACTS, SALES, STRICT, Profile
 
 CUSTOMER_ATTRIBUTES = ("customer_name", "state")
 PRODUCT_ATTRIBUTES = ("product_name", "category")
@@ -37,22 +38,37 @@ def facts_of(delivery: Delivery, profile: Profile = STRICT) -> DataFrame:
     return fact_sales(sales, parents["customers"], parents["products"])
 
 
-def sales_summary(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and orders per date and category, nulls included.
+def sales_totals(sales: DataFrame, *by: Column | str) -> DataFrame:
+    """Per group, its ``revenue``, its ``orders`` and the ``order_revenue`` of sales with an id.
 
-    Both marts and the KPIs follow from it, so a job scans its clean sales once for all three.
-    Clean sales have one row per order, so counting their ids counts distinct orders.
+    Clean sales and facts have one row per order, so counting their ids counts distinct orders.
     """
-    return (
-        lookup(sales, products.select("product_id", "category"), ["product_id"])
-        .groupBy("order_date", "category")
-        .agg(*_order_measures(line_revenue()))
+    revenue = line_revenue()
+    return sales.groupBy(*by).agg(
+        F.sum(revenue).alias("revenue"),
+        F.count("order_id").alias("orders"),
+        F.sum(F.when(F.col("order_id").isNotNull(), revenue)).alias("order_revenue"),
     )
 
 
-def sales_totals(sales: DataFrame) -> DataFrame:
-    """The measures of ``sales_summary`` as a single row, for when only KPIs are wanted."""
-    return sales.agg(*_order_measures(line_revenue()))
+def totals_per_parent(sales: DataFrame, parents: DataFrame, key: str, *by: Column) -> DataFrame:
+    """``sales_totals`` for each of the ``parents`` that has sales, with that parent's columns.
+
+    Summing comes before the join, so the walk-in customer or a best seller enters it as one row,
+    and the join needs no shuffle of sales of its own.
+    """
+    return sales_totals(sales, key, *by).join(parents, key)
+
+
+def parent_totals_of(
+    delivery: Delivery, parent: Contract, *by: Column, profile: Profile = STRICT
+) -> DataFrame:
+    """``totals_per_parent`` straight from delivered lines, for marts that need no single fact."""
+    parents = clean_parents(delivery, profile)
+    sales = profile["sales"].candidates(delivery["sales"])
+    for other in parents.keys() - {parent.dataset}:
+        sales = with_match(sales, parents[other], [CONTRACTS[other].key])
+    return totals_per_parent(sales, parents[parent.dataset], parent.key, *by)
 
 
 def daily_revenue(facts: DataFrame) -> DataFrame:
@@ -66,20 +82,20 @@ def revenue_by_category(facts: DataFrame) -> DataFrame:
 
 
 def revenue_by(facts: DataFrame, column: str) -> DataFrame:
-    """Unrounded revenue per non-null value of ``column``, from facts or from their summary."""
+    """Unrounded revenue per non-null value of ``column``, from facts or from totals of them."""
     known = facts.where(F.col(column).isNotNull())
     return known.groupBy(column).agg(F.sum("revenue").alias("revenue"))
 
 
-def strict_kpis(summary: DataFrame, rejected_rows: Column) -> DataFrame:
+def strict_kpis(totals: DataFrame, rejected_rows: Column) -> DataFrame:
     """Total revenue, total orders and the rejected lines of all datasets."""
-    return _kpi_table(summary, rejected_rows=rejected_rows)
+    return _kpi_table(totals, rejected_rows=rejected_rows)
 
 
-def basic_kpis(summary: DataFrame) -> DataFrame:
+def basic_kpis(totals: DataFrame) -> DataFrame:
     """Total revenue, total orders and the average worth of the sales that have an order id."""
     average = mean_to_cents(F.col("order_revenue"), F.col("orders"))
-    return _kpi_table(summary, average_order_value=average)
+    return _kpi_table(totals, average_order_value=average)
 
 
 def overview(gold: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,18 +118,10 @@ def overview(gold: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(tables, "gold_table")
 
 
-def _order_measures(revenue: Column) -> list[Column]:
-    return [
-        F.sum(revenue).alias("revenue"),
-        F.count("order_id").alias("orders"),
-        F.sum(F.when(F.col("order_id").isNotNull(), revenue)).alias("order_revenue"),
-    ]
-
-
-def _kpi_table(summary: DataFrame, **further: Column) -> DataFrame:
-    """``further`` metrics may use the totals ``revenue``, ``orders`` and ``order_revenue``."""
+def _kpi_table(totals: DataFrame, **further: Column) -> DataFrame:
+    """KPIs from ``sales_totals`` at any grain. ``further`` metrics see their grand totals."""
     measures = ("revenue", "orders", "order_revenue")
-    totals = summary.agg(*[total(name).alias(name) for name in measures])
+    overall = totals.agg(*[total(name).alias(name) for name in measures])
     common = {"total_revenue": to_cents(F.col("revenue")), "total_orders": F.col("orders")}
     metrics = {name: value.cast("decimal(32,2)") for name, value in (common | further).items()}
-    return totals.withColumns(metrics).unpivot([], list(metrics), "metric", "value")
+    return overall.withColumns(metrics).unpivot([], list(metrics), "metric", "value")

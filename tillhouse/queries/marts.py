@@ -12,7 +12,7 @@ from tillhouse.plans import backfill, star
 from tillhouse.plans.silver import PARENT_DATASETS, clean_delivery
 from tillhouse.queries.cleaning import strict_silver_products
 from tillhouse.queries.workspace import store_table
-from tillhouse.retail import BASIC, STRICT, Profile, basic_profile
+from tillhouse.retail import BASIC, CUSTOMERS, PRODUCTS, STRICT, Profile, basic_profile
 from tillhouse.sources.extracts import read_delivery, read_extract, read_snapshots
 
 
@@ -23,7 +23,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict job's revenue per product category, greatest first."""
-    return star.revenue_by_category(_facts(spark, data_dir))
+    return star.revenue_by_category(star.parent_totals_of(read_delivery(spark, data_dir), PRODUCTS))
 
 
 def basic_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def basic_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic job's revenue per product category, greatest first."""
-    return star.revenue_by_category(_facts(spark, data_dir, BASIC))
+    delivery = read_delivery(spark, data_dir)
+    return star.revenue_by_category(star.parent_totals_of(delivery, PRODUCTS, profile=BASIC))
 
 
 def strict_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def nightly_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue in total, per state and per customer."""
-    return marts.drilldown(_facts(spark, data_dir))
+    return marts.drilldown(star.parent_totals_of(read_delivery(spark, data_dir), CUSTOMERS))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +78,14 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, buyers, average order value and growth per month."""
-    return marts.monthly_cards(_facts(spark, data_dir))
+    delivery, month = read_delivery(spark, data_dir), F.trunc("order_date", "month")
+    totals = star.parent_totals_of(delivery, CUSTOMERS, month.alias("order_month"))
+    return marts.monthly_cards(totals)
 
 
 def top_customers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each state."""
-    return marts.top_customers(_facts(spark, data_dir))
+    return marts.top_customers(star.parent_totals_of(read_delivery(spark, data_dir), CUSTOMERS))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

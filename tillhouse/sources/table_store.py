@@ -3,6 +3,9 @@
 A Spark job cannot overwrite a table that it reads, and a job that stops between two writes would
 leave readers with half a result. So every write goes to a new folder, and one commit then names the
 folders that make up each table. Earlier commits stay readable, which is what a rollback restores.
+
+Spark reads and writes all the data; only those lists of folders are kept here. Where a table format
+such as Delta Lake or Iceberg is available, it can take this module's place.
 """
 
 from __future__ import annotations

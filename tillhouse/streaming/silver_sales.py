@@ -60,10 +60,10 @@ class SilverSalesStream:
 
 def _apply(tables: Transaction, lines: DataFrame, parents: Delivery) -> None:
     """Let the new lines compete with the stored first lines of their orders."""
-    stored = _CLEANER.as_delivered(_FIRST_LINES.matching(tables, SALES.typed(lines)))
-    arrived = lines.withColumn("_is_new", F.lit(True))
-    contenders = union_all([arrived, stored.select(*lines.columns)])
-    with cached(_CLEANER.classify(contenders, parents)) as classified:
+    rivals = _CLEANER.as_delivered(_FIRST_LINES.matching(tables, SALES.typed(lines)))
+    stored = rivals.select(*lines.columns)
+    contenders = union_all([lines.withColumn("_is_new", F.lit(True)), stored])
+    with cached(stored), cached(_CLEANER.classify(contenders, parents)) as classified:
         duplicate = F.col(REJECT_KIND).eqNullSafe(DUPLICATE)
         new_first_lines = classified.where(~duplicate & F.col("_is_new"))
         duplicates = _CLEANER.as_delivered(classified.where(duplicate))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import cached
 from tillhouse.sources.table_store import TableStore, Transaction
 
 ApplyBatch = Callable[[Transaction, DataFrame], object]
@@ -44,8 +43,8 @@ def start(
             # Stateful operators only save their state when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(f"{_LABEL_PREFIX}{batch_id}") as tables, cached(batch) as rows:
-            apply(tables, rows)
+        with store.transaction(f"{_LABEL_PREFIX}{batch_id}") as tables:
+            apply(tables, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
