@@ -38,6 +38,17 @@ def test_running_refusing_rolling_back_and_publishing(spark, tillhouse, folders,
     assert len(list(tmp_path.glob("published/fact_sales/order_date=*"))) == 3
 
 
+def test_diagnosing_a_run_and_releasing_its_sales(tillhouse, folders, tmp_path):
+    config = tmp_path / "strict.toml"
+    _, batch_id = tillhouse("strict", config)
+    assert "C999|absent" in tillhouse("diagnose", config)[1].replace(" ", "")
+
+    shop.deliver(folders, customers=shop.CUSTOMERS.replace("C003", "C999"))
+    tillhouse("strict", config)
+    assert tillhouse("release", config, batch_id, tmp_path / "late") == (0, "1 released, 2 held")
+    assert tillhouse("runs", config)[1].count("complete|") == 2
+
+
 @pytest.mark.usefixtures("folders")
 def test_the_basic_job_shows_its_report(tillhouse, tmp_path):
     code, shown = tillhouse("basic", tmp_path / "basic.toml")

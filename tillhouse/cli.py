@@ -12,16 +12,22 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.analytics import audit
 from tillhouse.contracts import ContractViolation
+from tillhouse.operators.joins import union_labelled
+from tillhouse.operators.profiling import unreadable_values
 from tillhouse.plans.basic import BasicConfig, BasicJob
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.landing_zone import LandingZone
+from tillhouse.plans.late_parents import QuarantineRelease, missing_parents
 from tillhouse.plans.run import new_batch_id
-from tillhouse.plans.silver import QualityGateError
+from tillhouse.plans.silver import PARENT_DATASETS, QualityGateError, reason_counts
 from tillhouse.plans.strict import StrictConfig, StrictJob
 from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.catalog import all_queries
+from tillhouse.retail import CONTRACTS
 from tillhouse.session import build_session
 from tillhouse.sources.formats import CSV, overwrite_tables
 from tillhouse.sources.jdbc import JdbcPublisher
@@ -73,6 +79,38 @@ def _roll_back(spark: SparkSession, settings: Settings, arguments: argparse.Name
     print(job.roll_back(arguments.batch_id, job.new_run(arguments.at)).batch_id)
 
 
+def _show_runs(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Show the strict job's latest runs with their outcomes, and its metrics by stage."""
+    records = audit.distinct_records(_strict_job(spark, settings).audit_log.read())
+    audit.run_outcomes(records).orderBy(F.desc("started_at")).show(arguments.rows, truncate=False)
+    audit.stage_metrics(records).orderBy("stage", "dataset").show()
+
+
+def _diagnose(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Show why lines of the latest bronze are rejected, most frequent causes first."""
+    job = _strict_job(spark, settings)
+    bronze = {dataset: job.bronze.latest(dataset) for dataset in CONTRACTS}
+    unreadable = {name: unreadable_values(lines, CONTRACTS[name]) for name, lines in bronze.items()}
+    for report, weight in (
+        (reason_counts(bronze), "rejected_rows"),
+        (union_labelled(unreadable, "dataset"), "line_count"),
+        (missing_parents(bronze), "sale_rows"),
+    ):
+        report.orderBy(F.desc(weight)).show(arguments.rows, truncate=40)
+
+
+def _release(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
+    """Release a run's quarantined sales into a folder, if their parents have arrived since."""
+    job = _strict_job(spark, settings)
+    quarantine = job.silver.quarantine(arguments.batch_id, "sales")
+    if quarantine is None:
+        raise LookupError(f"batch {arguments.batch_id} has no quarantined sales")
+    release = QuarantineRelease(spark, f"{arguments.folder}/{arguments.batch_id}")
+    release.hold(quarantine)
+    release.reprocess({dataset: job.bronze.latest(dataset) for dataset in PARENT_DATASETS})
+    print(f"{release.released().count()} released, {release.held().count()} held")
+
+
 def _publish(spark: SparkSession, settings: Settings, _: argparse.Namespace) -> None:
     """Copy the strict job's current gold to the destinations in the [publish] section."""
     gold, targets = _strict_job(spark, settings).gold.tables(), settings["publish"]
@@ -143,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(
             "--at", type=_instant, default=datetime.now(UTC), help="the instant the load stands for"
         )
+    for report in (add("runs", _show_runs, "config"), add("diagnose", _diagnose, "config")):
+        report.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    add("release", _release, "config", "batch_id", "folder")
     add("publish", _publish, "config")
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

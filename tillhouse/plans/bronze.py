@@ -108,6 +108,13 @@ class BronzeLayer:
                 return self._reuse(run, Snapshot.from_entry(entry), started_at, "replay")
         raise LookupError(f"batch {batch_id} has no committed bronze snapshot of {dataset}")
 
+    def latest(self, dataset: str) -> DataFrame:
+        """The lines of a dataset's latest committed snapshot."""
+        checkpoint = self._checkpoints(dataset).latest()
+        if checkpoint is None:
+            raise LookupError(f"no delivery of {dataset} has been ingested yet")
+        return Snapshot.from_entry(checkpoint).read(self._spark)
+
     def _checkpoints(self, dataset: str) -> CommitLog:
         return CommitLog(self._spark, f"{self._folders.checkpoints}/{dataset}")
 

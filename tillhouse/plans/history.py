@@ -50,7 +50,8 @@ def snapshot_verdicts(snapshots: DataFrame, contract: Contract) -> DataFrame:
 
 def clean_snapshots(snapshots: DataFrame, cleaner: Cleaner) -> DataFrame:
     """The kept rows of every snapshot that passes its contract, each cleaned on its own."""
-    refused = snapshot_verdicts(snapshots, cleaner.contract).where("refused")
+    # At most one row per night. Without the hint all lines would first be shuffled by their night.
+    refused = F.broadcast(snapshot_verdicts(snapshots, cleaner.contract).where("refused"))
     return cleaner.clean(without_match(snapshots, refused, [SNAPSHOT_AT]), within=[SNAPSHOT_AT])
 
 

@@ -19,6 +19,7 @@ from tillhouse.plans.run import Run
 from tillhouse.retail import STRICT, Profile
 from tillhouse.session import cached, for_each_table, no_rows, run_together
 from tillhouse.sources.audit_log import SILVER, SUCCESS
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.formats import PARQUET
 
 Delivery = Mapping[str, DataFrame]
@@ -101,11 +102,19 @@ class SilverLayer:
         parents = {name: table.rows for name, table in silver.items()}
         return {**silver, "sales": self._build(run, "sales", bronze["sales"], parents)}
 
+    def quarantine(self, batch_id: str, dataset: str) -> DataFrame | None:
+        """The lines of a dataset that an earlier run rejected; None if it rejected none."""
+        path = self._quarantine_path(batch_id, dataset)
+        return self._spark.read.parquet(path) if FileSystem(self._spark).exists(path) else None
+
+    def _quarantine_path(self, batch_id: str, dataset: str) -> str:
+        return f"{self._folders.quarantine}/{dataset}/{batch_id}"
+
     def _build(self, run: Run, dataset: str, lines: DataFrame, parents: Delivery) -> SilverTable:
         started_at = datetime.now(UTC)
         cleaner = STRICT[dataset]
         path = f"{self._folders.silver}/{dataset}/{run.batch_id}"
-        quarantine_path = f"{self._folders.quarantine}/{dataset}/{run.batch_id}"
+        quarantine_path = self._quarantine_path(run.batch_id, dataset)
 
         with cached(cleaner.classify(lines, parents)) as classified:
             kept, rejected = cleaner.kept(classified), cleaner.rejected(classified)
