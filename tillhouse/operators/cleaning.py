@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts import LINE_NO, Contract
 from tillhouse.functions.money import percentage, total
-from tillhouse.operators.dedup import COPIES, IS_DUPLICATE, Keep, deduplicate, flag_duplicates
+from tillhouse.operators.dedup import COPIES, IS_DUPLICATE, Keep, deduplicate, join_winners
 from tillhouse.operators.validation import (
     REJECT_REASONS,
     Parents,
@@ -22,6 +22,7 @@ from tillhouse.operators.validation import (
     keep_valid,
     look_up_parents,
     name_failures,
+    parent_rules,
     values_are_sound,
     with_reasons,
 )
@@ -68,20 +69,28 @@ class Cleaner:
         """The typed lines that are kept."""
         return keep_valid(self.winners(lines, within), self.rules, parents or {})
 
-    def classify(self, lines: DataFrame, parents: Parents | None = None) -> DataFrame:
+    def classify(
+        self, lines: DataFrame, parents: Parents | None = None, provisional: bool = False
+    ) -> DataFrame:
         """Every line with its verdict, to be split by ``kept`` and ``rejected``.
 
-        Lines are typed after the joins, so that no shuffle carries both text and values.
+        Rejected lines also hold their delivered text. If verdicts are ``provisional``, all do.
+
+        Winners and their parents are found from the keys alone. Whole lines are shuffled just once,
+        evenly, to meet those findings, and are typed only then.
         """
         contract = self.contract
-        flagged = flag_duplicates(lines, [contract.value(contract.key)], LINE_NO, self.keep)
-        flagged = look_up_parents(flagged, self.rules, parents or {}, contract.value)
+        keys = dict.fromkeys([contract.key, *(rule.column for rule in parent_rules(self.rules))])
+        winners = self.winners(lines.select(LINE_NO, *keys))
+        findings = look_up_parents(winners, self.rules, parents or {}).drop(*keys)
+        flagged = join_winners(lines, findings, LINE_NO)
         typed = contract.typed(flagged.withColumn(DELIVERED, F.struct(*contract.columns)))
         duplicate, reasons = F.col(IS_DUPLICATE), F.col(REJECT_REASONS)
         invalid = ~duplicate & (F.size(reasons) > 0)
         verdict = {
             REJECT_KIND: F.when(duplicate, DUPLICATE).when(invalid, INVALID),
             REJECT_REASONS: F.when(invalid, reasons),
+            DELIVERED: F.when(duplicate | invalid | provisional, F.col(DELIVERED)),
         }
         return name_failures(typed, self.rules).withColumns(verdict).drop(IS_DUPLICATE)
 

@@ -63,19 +63,22 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Data
 def flag_duplicates(
     rows: DataFrame, keys: Sequence[Column | str], position: str, keep: Keep
 ) -> DataFrame:
-    """All rows, with ``IS_DUPLICATE`` true on every one but its key's winner.
+    """All rows, with ``IS_DUPLICATE`` true on every one but its key's winner."""
+    pick = F.min if keep is Keep.FIRST else F.max
+    winners = rows.groupBy(*keys).agg(pick(position).alias(position)).select(position)
+    return join_winners(rows, winners, position)
+
+
+def join_winners(rows: DataFrame, winners: DataFrame, position: str) -> DataFrame:
+    """All rows with the columns of ``winners``, and ``IS_DUPLICATE`` true on those that are none.
 
-    Only keys and positions are aggregated. The winners are joined back on ``position``, which must
-    be unique, so the copies of a hot key stay spread over all partitions.
+    The join is on ``position``, which must be unique, so the copies of a hot key stay spread over
+    all partitions.
     """
-    pick = F.min if keep is Keep.FIRST else F.max
-    winners = rows.groupBy(*keys).agg(pick(position).alias("_winner")).select("_winner")
     # There are nearly as many winners as rows, however small their compressed size makes them look.
-    return (
-        rows.join(winners.hint("merge"), F.col(position) == F.col("_winner"), "left")
-        .withColumn(IS_DUPLICATE, F.col("_winner").isNull())
-        .drop("_winner")
-    )
+    marked = winners.withColumnRenamed(position, "_winner").hint("merge")
+    joined = rows.join(marked, F.col(position) == F.col("_winner"), "left")
+    return joined.withColumn(IS_DUPLICATE, F.col("_winner").isNull()).drop("_winner")
 
 
 def key_conflicts(rows: DataFrame, key: str, values: Sequence[str], position: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ def values_are_sound(rules: Sequence[Rule]) -> Column:
 def keep_valid(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> DataFrame:
     """The rows that pass every rule. Values are tested first, so fewer rows reach the joins."""
     valid = rows.where(values_are_sound(rules))
-    for rule in _parent_rules(rules):
+    for rule in parent_rules(rules):
         valid = with_match(valid, parents[rule.parent], [rule.column])
     return valid
 
@@ -71,14 +71,10 @@ def with_reasons(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> Da
     return name_failures(look_up_parents(rows, rules, parents), rules)
 
 
-def look_up_parents(
-    rows: DataFrame, rules: Sequence[Rule], parents: Parents, value: Callable[[str], Column] = F.col
-) -> DataFrame:
-    """The joins of ``with_reasons``. Pass ``value`` to read keys that are still delivered text."""
-    for rule in _parent_rules(rules):
-        known = parents[rule.parent].select(F.col(rule.column).alias("_parent_key"))
-        keyed = rows.withColumn("_parent_key", value(rule.column))
-        rows = flag_match(keyed, known, ["_parent_key"], rule.flag).drop("_parent_key")
+def look_up_parents(rows: DataFrame, rules: Sequence[Rule], parents: Parents) -> DataFrame:
+    """The joins of ``with_reasons``, which need only the columns that name a parent."""
+    for rule in parent_rules(rules):
+        rows = flag_match(rows, parents[rule.parent], [rule.column], rule.flag)
     return rows
 
 
@@ -88,9 +84,9 @@ def name_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         column: ~all_of(rule.holds() for rule in rules if rule.column == column)
         for column in dict.fromkeys(rule.column for rule in rules)
     }
-    flags = [rule.flag for rule in _parent_rules(rules)]
+    flags = [rule.flag for rule in parent_rules(rules)]
     return rows.withColumn(REJECT_REASONS, names_where(failing)).drop(*flags)
 
 
-def _parent_rules(rules: Sequence[Rule]) -> list[InParent]:
+def parent_rules(rules: Sequence[Rule]) -> list[InParent]:
     return [rule for rule in rules if isinstance(rule, InParent)]

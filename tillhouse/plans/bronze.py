@@ -64,10 +64,9 @@ class Examination:
 class BronzeLayer:
     """Ingests deliveries under their contracts, each content only once."""
 
-    def __init__(self, spark: SparkSession, folders: Folders, order_column: str | None = None):
+    def __init__(self, spark: SparkSession, folders: Folders) -> None:
         self._spark = spark
         self._folders = folders
-        self._order_column = order_column
 
     def examine(self, contract: Contract) -> Examination:
         """Compare a delivery with its checkpoint and, if it changed, with its contract."""
@@ -76,7 +75,7 @@ class BronzeLayer:
         checkpoint = self._checkpoints(contract.dataset).latest()
         if checkpoint and checkpoint["fingerprint"] == export.fingerprint:
             return Examination(contract.dataset, started_at, export, checkpoint)
-        lines = export.read(contract.columns, self._order_column)
+        lines = export.read(contract.columns)
         errors = contract.violations(lines, export.header)
         return Examination(contract.dataset, started_at, export, checkpoint, lines, errors)
 

@@ -43,7 +43,9 @@ _MAX_FOLDERS = 30
 class LandingZone:
     """The stored state of ingestion, in the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, contracts: FileContracts = EXACT_HEADERS):
+    def __init__(
+        self, spark: SparkSession, root: str, contracts: FileContracts = EXACT_HEADERS
+    ) -> None:
         self.store = TableStore(spark, root)
         self._contracts = contracts
 

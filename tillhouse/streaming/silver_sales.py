@@ -63,7 +63,8 @@ def _apply(tables: Transaction, lines: DataFrame, parents: Delivery) -> None:
     rivals = _CLEANER.as_delivered(_FIRST_LINES.matching(tables, SALES.typed(lines)))
     stored = rivals.select(*lines.columns)
     contenders = union_all([lines.withColumn("_is_new", F.lit(True)), stored])
-    with cached(stored), cached(_CLEANER.classify(contenders, parents)) as classified:
+    classified = _CLEANER.classify(contenders, parents, provisional=True)
+    with cached(stored), cached(classified):
         duplicate = F.col(REJECT_KIND).eqNullSafe(DUPLICATE)
         new_first_lines = classified.where(~duplicate & F.col("_is_new"))
         duplicates = _CLEANER.as_delivered(classified.where(duplicate))
