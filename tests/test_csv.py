@@ -113,6 +113,17 @@ def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, configure, tmp
     assert in_order(lines) == [*records, ('5" nail', "two\nlines", "x")]
 
 
+def test_large_parts_with_quoted_line_breaks_are_reassembled_each_alone(spark, configure, tmp_path):
+    configure({MAX_UNSPLIT_BYTES_SETTING: "0"})
+    (tmp_path / "1.csv").write_text('file,text,number\n"a\nb",c,d\n')
+    (tmp_path / "2.csv").write_text('file,text,number\ne,f,g\nh,"i\n\n""j""",k')
+    assert in_order(CsvExport.open(spark, str(tmp_path)).read()) == [
+        ("a\nb", "c", "d"),
+        ("e", "f", "g"),
+        ("h", 'i\n\n"j"', "k"),
+    ]
+
+
 def test_parts_are_read_in_name_order_and_each_by_its_own_header(spark, tmp_path):
     parts = {
         "part-10 [b].csv": "\ufeff\r\ny,x,note\r\n6,5,late\r\n",

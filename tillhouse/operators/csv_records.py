@@ -2,44 +2,54 @@
 
 Whether a line starts inside quotes depends on all lines before it, but only through one bit. Each
 line leaves that bit alone, flips it, or sets it to a fixed value. The bit is therefore the value
-that was last set, flipped once for every flip since, and both are running figures along the file.
+that was last set, flipped once for every flip since, and both are running figures over just the
+lines that hold a quote. Only the lines of records that do span several are ever regrouped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_in_quotes
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.scratch import materialize
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Replace the lines of each record by one row, under the number of the first.
+
+    ``lines`` has the columns ``file``, ``text`` and ``number``, which has no gaps within a file.
+    """
+    members = materialize(_lines_of_long_records(lines))
+    pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
+    long_records = (
+        lines.join(members, ["file", "number"])
+        .groupBy("file", "first_number")
+        .agg(F.array_join(pieces, "\n").alias("text"))
+        .withColumnRenamed("first_number", "number")
+    )
+    return lines.join(members, ["file", "number"], "left_anti").unionByName(long_records)
 
 
-def records_from_lines(
-    lines: DataFrame, text: str, file: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Per ``file``, each non-blank ``record`` and its ``record_no``, counting from 1."""
-    line = F.col(text)
-    if_outside, if_inside = F.col("_if_outside"), F.col("_if_inside")
-    outcomes = {
-        "_if_outside": ends_in_quotes(line),
-        "_if_inside": ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line)),
-    }
-    setting = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("_flips"))
-    flips_before = F.col("_flips") - F.col("_flip").cast("int")
-    continues = (F.zeroifnull("_last_setting") + flips_before) % 2 != 0
-    starts_record = ~continues & line.rlike(r"[^ \t\r]")
-    numbered = (
-        OrderedGroups.of(
-            lines.withColumns(outcomes).withColumn("_flip", if_outside & ~if_inside), file, order
-        )
-        .with_running_count("_flips", F.col("_flip"))
-        .with_previous("_last_setting", setting)
-        .with_running_count("record_no", starts_record)
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
+    effects = lines.where(text.contains('"')).select(
+        "file",
+        "number",
+        ends_in_quotes(text).alias("if_outside"),
+        ends_in_quotes(F.concat(F.lit('"'), text)).alias("if_inside"),
+    )
+    flips = if_outside & ~if_inside
+    setting = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
+    starts_inside = (F.zeroifnull("last_setting") + F.col("flips") - flips.cast("int")) % 2 != 0
+    last_lines = (
+        OrderedGroups.of(effects, ["file"], ["number"])
+        .with_running_count("flips", flips)
+        .with_previous("last_setting", setting)
+        .with_previous("first_number", F.when(~starts_inside, F.col("number")))
         .rows()
+        .where(starts_inside & ~if_inside)
     )
-    pieces = F.sort_array(F.collect_list(F.struct(*order, text)))[text]
-    record = F.regexp_replace(F.array_join(pieces, "\n"), r"\r\z", "")
-    in_records = numbered.where(starts_record | continues)
-    return in_records.groupBy(*file, "record_no").agg(record.alias("record"))
+    numbers = F.explode(F.sequence("first_number", "number"))
+    return last_lines.select("file", "first_number", numbers.alias("number"))

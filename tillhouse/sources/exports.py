@@ -18,7 +18,7 @@ from itertools import accumulate, count
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import LINE_NO
@@ -28,6 +28,7 @@ from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import no_rows, session_with
 from tillhouse.sources.filesystem import FileSystem
+from tillhouse.sources.scratch import materialize
 
 # A line is hashed with its place in its split. Splits therefore get one fixed size and a task each,
 # or the same content would have another fingerprint on a cluster of another size.
@@ -152,17 +153,42 @@ def _read_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame
 
 
 def _read_reassembled(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    lines = _with_place(spark.read.text(paths, lineSep="\n"))
-    records = records_from_lines(lines, "value", ["_uri"], ["_split_start", "_row"])
-    values = F.from_csv("record", schema, {"escape": '"'})
-    return records.where(F.col("record_no") > 1).select(
+    # Spark may split the files differently from one scan to the next, so one scan is stored.
+    placed = materialize(_with_place(spark.read.text(paths, lineSep="\n")))
+    records = records_from_lines(_numbered_from_header(placed))
+    values = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
+    return records.where((F.col("number") > 0) & _is_filled("text")).select(
         F.inline(F.array(values)),
-        "_uri",
+        F.col("file").alias("_uri"),
         F.lit(0).alias("_split_start"),
-        (F.col("record_no") - 1).alias("_row"),
+        F.col("number").alias("_row"),
     )
 
 
+def _numbered_from_header(placed: DataFrame) -> DataFrame:
+    """Number each file's lines without gaps, from one count per split. The header gets 0."""
+    splits = placed.groupBy("_uri", "_split_start").agg(
+        F.count("*").alias("lines"),
+        F.max("_row").alias("last_row"),
+        F.min(F.when(_is_filled("value"), F.col("_row"))).alias("first_filled_row"),
+    )
+    in_file = Window.partitionBy("_uri")
+    lines_so_far = F.sum("lines").over(in_file.orderBy("_split_start"))
+    header = F.min(F.col("first_filled_row") + F.col("shift")).over(in_file)
+    shifts = splits.withColumn("shift", lines_so_far - F.col("last_row")).select(
+        "_uri", "_split_start", (F.col("shift") - header).alias("shift")
+    )
+    return lookup(placed, materialize(shifts), ["_uri", "_split_start"]).select(
+        F.col("_uri").alias("file"),
+        (F.col("_row") + F.col("shift")).alias("number"),
+        F.col("value").alias("text"),
+    )
+
+
+def _is_filled(line: str) -> Column:
+    return F.col(line).rlike(r"\S")
+
+
 def _with_place(scan: DataFrame) -> DataFrame:
     """Add each row's file, the offset of its split, and a number that rises within the split."""
     row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
@@ -207,7 +233,7 @@ def _natural_order(part: Part) -> tuple[str, str]:
 
 def _header(spark: SparkSession, uri: str, first_line: str) -> tuple[str, ...]:
     if not first_line.strip():
-        filled = spark.read.text(_literal_path(uri)).where(F.col("value").rlike(r"\S")).first()
+        filled = spark.read.text(_literal_path(uri)).where(_is_filled("value")).first()
         first_line = filled.value if filled else ""
     return tuple(next(csv.reader([first_line.split("\r")[0]])))
 
