@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -95,10 +96,11 @@ def test_file_ingest(spark, root, awkward_dir, expected, deliver, deliver_with_c
     assert rows_of(totals) == [(len(loaded), len(verdicts) - len(loaded), sum(loaded))]
 
 
-def test_silver_sales(spark, root, awkward_dir, expected, deliver_with_crashes):
+def test_silver_sales(spark, root, awkward_dir, expected, deliver, deliver_with_crashes):
     job, delivery = SilverSalesStream(spark, root), read_delivery(spark, awkward_dir)
     start = partial(job.start, parents=clean_parents(delivery))
     deliver_with_crashes(start, delivery["sales"], scattered("line_no"))
+    deliver(start, delivery["sales"])
 
     assert_same_rows(job.silver(), expected("strict_silver_sales"))
     quarantine = job.quarantine()
@@ -108,10 +110,11 @@ def test_silver_sales(spark, root, awkward_dir, expected, deliver_with_crashes):
     assert quarantine.select(*delivery["sales"].columns).exceptAll(delivery["sales"]).isEmpty()
 
 
-def test_daily_revenue(spark, root, awkward_dir, expected, deliver_with_crashes):
+def test_daily_revenue(spark, root, awkward_dir, expected, deliver, deliver_with_crashes):
     job, delivery = DailyRevenueStream(spark, root), read_delivery(spark, awkward_dir)
     start = partial(job.start, parents=clean_parents(delivery, BASIC))
     deliver_with_crashes(start, delivery["sales"], scattered("line_no"))
+    deliver(start, delivery["sales"])
     assert_same_rows(job.mart().drop("fact_rows"), expected("basic_daily_revenue"))
 
 
@@ -179,5 +182,14 @@ def test_a_running_stream_takes_files_in_bounded_batches(spark, root, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert list(book.store.labels()) == ["batch-1", "batch-0"]
+    assert list(book.store.labels()) == [f"{query.id}-batch-1", f"{query.id}-batch-0"]
+    assert rows_of(book.orders().select("order_id")) == [("O0",), ("O1",)]
+
+
+def test_batches_of_a_lost_checkpoint_do_not_hide_new_ones(spark, root, deliver):
+    book, at = OrderBook(spark, root), utc("2026-07-01")
+    old, new = [(n, "I", at, at, f"O{n}", *[None] * 5) for n in range(2)]
+    book.merge(frame(spark, SCHEMAS["order_changes"], [old]), label=f"{uuid4()}-batch-7")
+    start = partial(feeds.apply_order_changes, target=book)
+    deliver(start, frame(spark, SCHEMAS["order_changes"], [old, new]))
     assert rows_of(book.orders().select("order_id")) == [("O0",), ("O1",)]

@@ -12,8 +12,6 @@ from tillhouse.sources.table_store import TableStore, Transaction
 
 ApplyBatch = Callable[[Transaction, DataFrame], object]
 
-_LABEL_PREFIX = "batch-"
-
 
 def arriving_files(
     spark: SparkSession,
@@ -34,16 +32,19 @@ def start(
     """Feed ``stream`` to ``apply``, one commit per batch.
 
     Without an ``interval`` the query works off what has arrived and then stops. Its checkpoint is
-    kept in the store's folder, as neither is of any use without the other. If the query dies
-    between the store's commit and its own, Spark delivers that batch again and it is recognized.
+    kept in the store's folder. If the query dies between the store's commit and its own, Spark
+    delivers that batch again and it is recognized. Batches are known by the id of their checkpoint
+    too: after losing it the query reads everything again, rather than taking new batches for old.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= _last_batch_id(store):
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        prefix = f"{query_id}-batch-"
+        if batch_id <= _last_batch_id(store, prefix):
             # Stateful operators only save their state when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(f"{_LABEL_PREFIX}{batch_id}") as tables:
+        with store.transaction(f"{prefix}{batch_id}") as tables:
             apply(tables, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -56,6 +57,6 @@ def start(
     )
 
 
-def _last_batch_id(store: TableStore) -> int:
-    batches = (label for label in store.labels() if label.startswith(_LABEL_PREFIX))
-    return int(next(batches, f"{_LABEL_PREFIX}-1").removeprefix(_LABEL_PREFIX))
+def _last_batch_id(store: TableStore, prefix: str) -> int:
+    own = (label for label in store.labels() if label.startswith(prefix))
+    return int(next(own, f"{prefix}-1").removeprefix(prefix))
