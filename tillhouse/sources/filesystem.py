@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,12 +50,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         system, location = self._resolve(path)
         draft = self._path_class(posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}"))
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
@@ -67,6 +72,17 @@ class FileSystem:
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name in ``parent``, which lasts until the block ends."""
+        path = self.create_temporary_folder(parent, prefix)
+        try:
+            yield path
+        finally:
+            system, location = self._resolve(path)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
     def _resolve(self, path: str) -> tuple[Any, Any]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location

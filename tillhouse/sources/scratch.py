@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,12 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the session's checkpoint directory, for this application only."""
-    root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return FileSystem(spark).create_temporary_folder(root, f"tillhouse-{purpose}")
+    return FileSystem(spark).create_temporary_folder(_scratch_root(spark), f"tillhouse-{purpose}")
+
+
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, but removed as soon as the block ends."""
+    return FileSystem(spark).temporary_folder(_scratch_root(spark), f"tillhouse-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,3 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``materialize`` several tables side by side."""
     return for_each_table(tables, lambda _, rows: materialize(rows))
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
