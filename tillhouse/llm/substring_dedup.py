@@ -16,7 +16,7 @@ Fingerprints only choose the references. Factors are matched on the words themse
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.support.arrays import mix, mix_pair, opens_run, ranges, sort_fingerprints
 from tillhouse.llm.support.corpus import Corpus
@@ -39,6 +40,7 @@ BLOCK_WORDS = 256
 _SEQUENCES, _REFERENCES = range(2)
 _REFERENCE_COLUMNS = ("doc_id", "block", "source_doc_id", "source_block")
 _FACTOR_COLUMNS = ("doc_id", "start", "length", "source_doc_id", "source_start")
+_REMOVAL = "n_words long, n_removed long, spans array<struct<start: long, length: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
@@ -52,7 +54,9 @@ def long_factors(docs: DataFrame, min_words: int = 20) -> DataFrame:
     return _long_factors(Corpus.of(docs), min_words)
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 20, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every document without the words that lie in a repeat of ``min_words`` earlier words.
 
     Columns: doc_id, text, n_words, n_removed, and spans of start and length in words. Repeats are
@@ -60,19 +64,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A null, empty or short text loses nothing. Of equal texts the one with the least id is the
     original. Rows without an id are left out, and rows that share one count once, with the
-    greatest text. Other columns are ignored, and no rows give no rows.
+    greatest text. Of other columns only those in ``carry`` are kept, and no rows give no rows.
     """
-    corpus = Corpus.of(docs)
+    corpus = Corpus.of(docs, carry)
     factors = (
         _long_factors(corpus, min_words)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("factors"))
     )
-    return corpus.rows.join(factors, "doc_id", "left").mapInArrow(
-        _cut_spans,
-        "doc_id long, text string, n_words long, n_removed long, "
-        "spans array<struct<start: long, length: long>>",
-    )
+    schema = StructType([*corpus.rows.schema, *StructType.fromDDL(_REMOVAL)])
+    return corpus.rows.join(factors, "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
 def factorize(text: bytes, begin: int, min_words: int) -> Iterator[tuple[int, int, int]]:
@@ -221,7 +222,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [_without(words, bounds, row, own) for row, own in enumerate(spans)]
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                **{name: chunk[name] for name in chunk.column_names[:-1]},
                 "text": pa.array(texts, pa.binary()).view(pa.string()),
                 "n_words": words.counts,
                 "n_removed": [sum(length for _, length in own) for own in spans],

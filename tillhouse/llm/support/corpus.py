@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Sequence
 from dataclasses import dataclass
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -38,17 +39,18 @@ class Corpus:
     n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> Corpus:
-        """Measure ``docs`` in one narrow job, by which the operators size their partitions."""
+    def of(cls, docs: DataFrame, carry: Sequence[str] = ()) -> Corpus:
+        """Measure ``docs``, to size partitions by. Only the other columns in ``carry`` stay."""
         texts = docs.select(
             F.col("doc_id").cast("long"),
             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+            *carry,
         ).where(F.col("doc_id").isNotNull())
         n_rows, n_ids, n_bytes = texts.agg(
             F.count("*"), F.count_distinct("doc_id"), F.zeroifnull(F.sum(F.octet_length("text")))
         ).first()
         if n_ids < n_rows:
-            texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+            texts = one_row_per_id(texts, "doc_id", "text")
         ship_library(docs.sparkSession)
         return cls(_spread_if_small(texts, n_bytes), n_bytes + n_rows)
 
