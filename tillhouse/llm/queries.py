@@ -12,13 +12,15 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import quality, substring_dedup
+from tillhouse.llm import decontamination, jaccard_join, packing, quality, substring_dedup, warc
+from tillhouse.llm.katz import KatzModel
 from tillhouse.llm.support.corpus import words_of
 from tillhouse.llm.support.tokenizer import tokenizer_file
 from tillhouse.llm.token_store import TokenStore, ids_crc32
 from tillhouse.sources.scratch import scratch_folder
 
 END_ID = 2
+SEQUENCE_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +39,22 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = KatzModel.train(docs.where(~held_out), output or scratch_folder(spark, "model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main statistics, its probability of being good, and whether it is kept."""
     verdicts, _ = quality.judge_quality(read_table(spark, folder, "documents"))
@@ -58,3 +76,31 @@ def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None
     store = TokenStore(spark, output or scratch_folder(spark, "tokens"))
     store.write(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), END_ID)
     return store.read().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document has 13 tokens of a benchmark item, but for two substitutions."""
+    return decontamination.flag_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, and read back each one's record."""
+    output = output or scratch_folder(spark, "archive")
+    warc.write_warc(read_table(spark, folder, "pages"), output)
+    return warc.read_warc(spark, output).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents, each with its place in a sequence of at most 1,024 tokens."""
+    docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")
+    return packing.pack_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of each document, by five-word shingles and 80 percent."""
+    components = jaccard_join.near_duplicate_components(read_table(spark, folder, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id")
