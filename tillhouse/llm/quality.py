@@ -29,7 +29,7 @@ REPEAT_WINDOW = 8
 # share of the corpus, so a corpus without junk doesn't get its mildest oddities declared junk.
 _BELIEVED_IF_GOOD = {GOOD: 0.85, ABSTAIN: 0.14, BAD: 0.01}
 _BELIEVED_IF_BAD = {GOOD: 0.5, ABSTAIN: 0.15, BAD: 0.35}
-_WEIGHT_OF_BELIEF = 0.02
+_WEIGHT_OF_BELIEF = 0.005
 
 VoteRates = Mapping[int, float]
 
@@ -50,6 +50,17 @@ RULES = (
     Rule("symbols", bad="n_symbols > 0.25 * n_words", good="n_symbols < 0.05 * n_words"),
     Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.85 * word_chars"),
     Rule("capitals", bad="n_capitals > 0.5 * n_letters", good="n_capitals < 0.15 * n_letters"),
+    Rule(
+        "real_words",
+        bad="n_letterless_words > 0.2 * n_words",
+        good="n_letterless_words < 0.1 * n_words",
+    ),
+    # In most languages the words that hold a sentence together are the short ones.
+    Rule(
+        "function_words",
+        bad="n_short_words < 0.05 * n_words",
+        good="n_short_words > 0.12 * n_words",
+    ),
     Rule(
         "word_length",
         bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
@@ -183,6 +194,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         {
             "windows": _windows(words),
             "word_chars": F.length(F.array_join(words, "")),
+            "spaced": F.concat_ws(" ", F.lit(""), words, F.lit("")),
             # Most of a text is lower case, so counting characters in what remains is cheap.
             "unusual": F.regexp_replace(text, rf"[\p{{Ll}}{SPACE}]+", ""),
         }
@@ -196,7 +208,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_letters": F.col("word_chars") - _matches("unusual", r"[^\p{L}\p{M}]"),
         "n_capitals": _matches("unusual", r"\p{Lu}"),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_sentences": _matches("text", f"[.!?](?![^{SPACE}])"),
+        "n_letterless_words": _whole_words(r"[^\p{L} ]++"),
+        "n_short_words": _whole_words(r"\p{L}{1,3}+"),
+        "n_sentences": _matches("spaced", "[.!?] "),
         "n_lines": F.size(lines),
         "n_closed_lines": F.size(F.filter(lines, _is_closed)),
     }
@@ -214,6 +228,10 @@ def _matches(column: str, pattern: str) -> Column:
     return F.regexp_count(column, F.lit(pattern))
 
 
+def _whole_words(pattern: str) -> Column:
+    return _matches("spaced", f" {pattern}(?= )")
+
+
 def _is_closed(line: Column) -> Column:
     last = F.substring(F.rtrim(line, F.lit(" \t\r")), -1, 1)
     return last.isin(*".!?:\"')”»。")
