@@ -30,7 +30,7 @@ NUMBERS = {
 }
 NOT_NUMBERS = ["99999999999999.99995", "1e14", "1e999999999", "1e99999999999999999999", "9" * 60]
 NOT_NUMBERS += [".", "-", "1e", "1.2.3", "1,000", "$4", "inf", "NaN", "1d", "0x1", "\t1", "1\n"]
-NOT_NUMBERS += ["1 2", "\u0663", "", None]
+NOT_NUMBERS += ["1e2147483647", "12e2147483646", "-1e2147483647", "1 2", "\u0663", "", None]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

@@ -18,6 +18,13 @@ def line_revenue(quantity: str = "quantity", unit_price: str = "unit_price") ->
     return (F.col(quantity) * F.col(unit_price)).cast(MONEY_TYPE)
 
 
+def negated(amount: Column) -> Column:
+    """An amount with the other sign. Spark's own minus would round it to 34 digits."""
+    digits = amount.cast("string")
+    flipped = F.when(amount < 0, F.substr(digits, F.lit(2))).otherwise(F.concat(F.lit("-"), digits))
+    return flipped.cast(MONEY_TYPE)
+
+
 def total(amount: Column | str) -> Column:
     """The sum of an amount or a count, which is zero rather than null over no rows."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -60,9 +60,9 @@ def as_date(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A plain or scientific number below 1e14, to four places with halves away from zero."""
     number = value.try_cast(NUMBER_TYPE)
-    # Rescaling 1e-999999999 as a decimal would stall the task; as a double it is simply zero.
-    negligible = F.abs(value.try_cast("double")) < 1e-5
-    scientific = F.when(negligible, F.lit(0).cast(NUMBER_TYPE)).otherwise(number)
+    # Rescaling 1e-999999999 or 1e999999999 as a decimal would stall or fail the task.
+    magnitude = F.abs(value.try_cast("double"))
+    scientific = F.when(magnitude < 1e-5, F.lit(0).cast(NUMBER_TYPE)).when(magnitude < 1e15, number)
     return F.when(value.rlike(rf"^ *+{_DIGITS} *+\z"), number).when(
         value.rlike(rf"^ *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"), scientific
     )
