@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY_TYPE, line_revenue
+from tillhouse.functions.money import MONEY_TYPE, line_revenue, negated
 from tillhouse.operators.cleaning import Cleaner
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import values_are_sound
@@ -66,14 +66,14 @@ class RevenueLedger:
 
     def start(self, tables: Transaction, states: DataFrame) -> None:
         """Store the first facts, and build the mart from them."""
-        stored = tables.replace(self.facts.name, states)
+        stored = self.facts.replace(tables, states)
         entries = stored.select(F.inline(F.array(self._entry(F.struct("*"), 1))))
-        tables.replace(self.mart.name, self._summed(entries))
+        self.mart.replace(tables, self._summed(entries))
 
     def apply(self, tables: Transaction, states: DataFrame) -> None:
         """Store the states that are news, and rewrite the mart rows that they enter or leave."""
         with (
-            cached(states, measured=True),
+            cached(states),
             cached(self.facts.newer_than_stored(tables, states, self.order)) as changes,
         ):
             self.facts.upsert(tables, changes.drop(STORED))
@@ -90,7 +90,7 @@ class RevenueLedger:
         return self.mart.read(tables).where(F.col("orders") > 0)
 
     def _entry(self, state: Column, sign: int) -> Column:
-        revenue = state["revenue"] if sign > 0 else -state["revenue"]
+        revenue = state["revenue"] if sign > 0 else negated(state["revenue"])
         group = [state[key].alias(key) for key in self.mart.keys]
         return F.struct(*group, F.lit(sign).alias("orders"), revenue.alias("revenue"))
 

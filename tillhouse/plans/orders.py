@@ -64,7 +64,7 @@ class OrderBook:
         """Start from a full sales delivery: the first line of each order, valid or not."""
         orders = STRICT["sales"].winners(lines.where(~SALES.lacks_key()))
         with self.store.transaction(label) as book:
-            book.replace(_ORDERS.name, never_changed(orders))
+            _ORDERS.replace(book, never_changed(orders))
 
     def merge(self, feed: DataFrame, label: str = "feed") -> None:
         """Apply a feed in one commit. Until then readers see the orders as they were."""
@@ -74,7 +74,7 @@ class OrderBook:
     def apply(self, book: Transaction, feed: DataFrame) -> None:
         """Apply a feed within a transaction. Only the orders that it changes are written."""
         keyless = feed.where(SALES.lacks_key()).dropDuplicates(["change_id"])
-        with cached(latest_changes(feed), measured=True) as states:
+        with cached(latest_changes(feed)) as states:
             changed = _ORDERS.newer_than_stored(book, states, CHANGE_ORDER)
             run_together(
                 book.spark,

@@ -83,20 +83,20 @@ def for_each_table(
 
 
 @contextmanager
-def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions in the block. Lost blocks are recomputed.
-
-    With ``measured`` they are computed up front, so that joins are planned with their true size.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several actions in the block. Lost blocks are recomputed."""
     _persist_in_sized_partitions(rows)
     try:
-        if measured:
-            rows.count()
         yield rows
     finally:
         rows.unpersist()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts in a join; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,20 +6,22 @@ Changes are appended instead, and reading lets each key's newest row win.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import all_of
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup, union_all, with_match, without_match
-from tillhouse.session import no_rows
+from tillhouse.session import broadcast_limit, no_rows
 from tillhouse.sources.table_store import Tables, Transaction
 
 STORED = "_stored"
 
+_ROW_OVERHEAD_BYTES = 16
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -42,9 +44,18 @@ class KeyedTable:
     def matching(self, tables: Tables, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``.
 
-        If Spark knows ``rows`` to be few, it only scans the table and doesn't shuffle it.
+        Each folder is narrowed to those keys before their newest rows are picked, and the range of
+        the keys is pushed into its scan. If the keys measure less than the broadcast threshold, no
+        other stored row is shuffled, however many changes have accumulated.
         """
-        return with_match(self.read(tables), rows, self.keys)
+        if self.name not in tables:
+            return no_rows(tables.spark, self.schema)
+        wanted, in_range = self._measured_keys(rows)
+        return self._newest(
+            tables,
+            tables.folders(self.name),
+            lambda stored: with_match(stored.where(in_range), wanted, self.keys),
+        )
 
     def newer_than_stored(self, tables: Tables, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Those of ``rows``, one per key, that come later in ``order`` than their key's stored row.
@@ -56,10 +67,33 @@ class KeyedTable:
         paired = lookup(rows, stored, self.keys, "left")
         return paired.where(F.col(STORED).isNull() | (F.struct(*order) > stored_order))
 
+    def replace(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, one per key, the table's content, and return them as stored."""
+        return transaction.replace(self.name, self._sorted(rows))
+
     def upsert(self, transaction: Transaction, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
-        transaction.append(self.name, rows)
-        transaction.compact(self.name, self.max_folders, partial(self._merged, transaction))
+        transaction.append(self.name, self._sorted(rows))
+        transaction.compact(
+            self.name, self.max_folders, lambda old: self._sorted(self._merged(transaction, old))
+        )
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        """In key order, a file's row groups and pages can be skipped by a range of keys."""
+        return rows.sortWithinPartitions(*self.keys)
+
+    def _measured_keys(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The distinct keys, to be broadcast if they are few, and a test of their range."""
+        keys = rows.select(*self.keys).distinct()
+        size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + _ROW_OVERHEAD_BYTES)
+        ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in self.keys]
+        n_bytes, *ranges = keys.agg(F.zeroifnull(size), *ends).first()
+        in_range = all_of(
+            F.col(key).isNull() | F.col(key).between(*[F.lit(end).cast(kind) for end in both])
+            for (key, kind), both in zip(keys.dtypes, ranges, strict=True)
+        )
+        are_few = n_bytes <= broadcast_limit(rows.sparkSession)
+        return F.broadcast(keys) if are_few else keys, in_range
 
     def _merged(self, tables: Tables, folders: Sequence[str]) -> DataFrame:
         base, *changes = folders
@@ -69,11 +103,14 @@ class KeyedTable:
         untouched = without_match(rows, tables.read(self.name, changes), self.keys)
         return untouched.unionByName(self._newest(tables, changes))
 
-    def _newest(self, tables: Tables, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return tables.read(self.name, folders)
-        numbered = union_all(
-            tables.read(self.name, [folder]).withColumn("_folder", F.lit(number))
-            for number, folder in enumerate(folders)
-        )
+    def _newest(
+        self,
+        tables: Tables,
+        folders: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> DataFrame:
+        parts = [narrow(tables.read(self.name, [folder])) for folder in folders]
+        if len(parts) == 1:
+            return parts[0]
+        numbered = union_all(part.withColumn("_folder", F.lit(n)) for n, part in enumerate(parts))
         return keep_last(numbered, self.keys, "_folder").drop("_folder")

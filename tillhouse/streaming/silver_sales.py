@@ -59,7 +59,7 @@ class SilverSalesStream:
 
 
 def _apply(tables: Transaction, lines: DataFrame, parents: Delivery) -> None:
-    """Let the new lines compete with the stored first lines of their orders."""
+    """Let the new lines compete with the stored first lines of their distinct orders."""
     rivals = _CLEANER.as_delivered(_FIRST_LINES.matching(tables, SALES.typed(lines)))
     stored = rivals.select(*lines.columns)
     contenders = union_all([lines.withColumn("_is_new", F.lit(True)), stored])
