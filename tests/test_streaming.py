@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
 from tillhouse.functions.columns import comma_list
+from tillhouse.operators.joins import with_match
 from tillhouse.plans.incremental import IncrementalGold
 from tillhouse.plans.landing_zone import LandingZone
 from tillhouse.plans.orders import OrderBook
@@ -17,6 +18,7 @@ from tillhouse.plans.silver import clean_parents
 from tillhouse.queries.statements import statement
 from tillhouse.retail import BASIC
 from tillhouse.session import RECOMMENDED_SETTINGS
+from tillhouse.sources import keyed_table
 from tillhouse.sources.extracts import SCHEMAS, read_delivery, read_extract
 from tillhouse.sources.table_store import TableStore
 from tillhouse.streaming import feeds, sink
@@ -168,6 +170,8 @@ def test_an_alert_is_withdrawn_when_its_day_comes_back_under_the_limit(spark, ro
         record = (batch_id, "north", "sales", "silver", "SUCCESS", 100, 80, 20, at, at, details)
         deliver(job.start, frame(spark, SCHEMAS["audit_records"], [record]))
         assert job.alerts().count() == alerts
+        stored = spark.read.parquet(job.store.current().folders("daily_health")[-1])
+        assert rows_of(stored.select("over_limit", "is_alert")) == [(bool(alerts), bool(alerts))]
 
 
 def test_a_running_stream_takes_files_in_bounded_batches(spark, root, tmp_path):
@@ -193,3 +197,45 @@ def test_batches_of_a_lost_checkpoint_do_not_hide_new_ones(spark, root, deliver)
     start = partial(feeds.apply_order_changes, target=book)
     deliver(start, frame(spark, SCHEMAS["order_changes"], [old, new]))
     assert rows_of(book.orders().select("order_id")) == [("O0",), ("O1",)]
+
+
+def test_correcting_a_sale_of_36_digits_leaves_no_residue(spark, tmp_path):
+    huge, at, sale = "99999999999999.9999", utc("2026-07-01"), ("O1", "2026-06-01", "C1", "P1")
+    rows = {
+        "customers": (1, "C1", "Ada", "ada@shop.example", "TX", "2025-01-01"),
+        "products": (1, "P1", "Pen", "Office", "1"),
+        "sales": (1, *sale, huge, huge),
+    }
+    delivery = {name: frame(spark, SCHEMAS[f"raw_{name}"], [row]) for name, row in rows.items()}
+    correction = frame(spark, SCHEMAS["order_changes"], [(1, "U", at, at, *sale, "1", "5")])
+
+    def stream(start, name, rows):
+        rows.write.mode("append").parquet(str(tmp_path / name))
+        start(sink.arriving_files(spark, str(tmp_path / name), rows.schema)).awaitTermination()
+
+    batch, streamed = (IncrementalGold(spark, str(tmp_path / name)) for name in "ab")
+    batch.build(delivery)
+    batch.refresh(correction)
+    streamed.build(delivery)
+    stream(partial(feeds.apply_order_changes, target=streamed), "changes", correction)
+    daily = DailyRevenueStream(spark, str(tmp_path / "c"))
+    for lines in (delivery["sales"], frame(spark, SCHEMAS["raw_sales"], [(2, *sale, "1", "5")])):
+        stream(partial(daily.start, parents=clean_parents(delivery, BASIC)), "lines", lines)
+    assert {str(job.mart().first().revenue) for job in (batch, streamed, daily)} == {"5.00000000"}
+
+
+def test_a_batch_is_reduced_to_distinct_orders_before_it_meets_stored_lines(
+    spark, root, awkward_dir, deliver, monkeypatch
+):
+    job, joined_keys = SilverSalesStream(spark, root), []
+    start = partial(job.start, parents=clean_parents(read_delivery(spark, awkward_dir)))
+
+    def recorded_join(stored, keys, names):
+        joined_keys.append(rows_of(keys))
+        return with_match(stored, keys, names)
+
+    monkeypatch.setattr(keyed_table, "with_match", recorded_join)
+    lines = [(n, ["O0", "NA", None][n % 3], *[None] * 5) for n in range(300)]
+    for batch in (lines[:1], lines[1:]):
+        deliver(start, frame(spark, SCHEMAS["raw_sales"], batch))
+    assert joined_keys == [[(None,), ("O0",)]]

@@ -250,10 +250,11 @@ def daily_health(records: DataFrame) -> DataFrame:
     )
 
 
-def alerts(health: DataFrame, max_invalid_pct: float = MAX_INVALID_PCT) -> DataFrame:
-    """The rows of ``daily_health`` that have a failure or too great a share of invalid rows."""
+def flag_alerts(health: DataFrame, max_invalid_pct: float = MAX_INVALID_PCT) -> DataFrame:
+    """``daily_health`` with ``is_alert`` for a failure or too great a share of invalid rows."""
     over_limit = exceeds_percentage(F.col("invalid_rows"), F.col("checked_rows"), max_invalid_pct)
-    return health.withColumn("over_limit", over_limit).where("over_limit OR failed_records > 0")
+    is_alert = over_limit | (F.col("failed_records") > 0)
+    return health.withColumns({"over_limit": over_limit, "is_alert": is_alert})
 
 
 def _has_status(status: str) -> Column:

@@ -20,21 +20,26 @@ _HEALTH = KeyedTable(
     "daily_health",
     ("job_name", "dataset", "alert_date"),
     "job_name string, dataset string, alert_date date, "
-    "failed_records bigint, checked_rows bigint, invalid_rows bigint",
+    "failed_records bigint, checked_rows bigint, invalid_rows bigint, "
+    "over_limit boolean, is_alert boolean",
 )
 
 
 class AuditAlertStream:
-    """The stored daily figures of every store's datasets, in the folder ``root``."""
+    """The stored daily figures of every store's datasets and their alerts, in ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_invalid_pct: float = MAX_INVALID_PCT
+    ) -> None:
         self.store = TableStore(spark, root)
+        self._max_invalid_pct = max_invalid_pct
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of audit records. Each batch rewrites only the days that it touches."""
+        """Follow a stream of audit records. Each batch judges the days that it touches afresh."""
         health = audit.daily_health(audit.distinct_records(records))
-        return sink.start(health, self.store, _HEALTH.upsert, interval)
+        judged = audit.flag_alerts(health, self._max_invalid_pct)
+        return sink.start(judged, self.store, _HEALTH.upsert, interval)
 
-    def alerts(self, max_invalid_pct: float = MAX_INVALID_PCT) -> DataFrame:
+    def alerts(self) -> DataFrame:
         """The standing alerts. One is withdrawn if later records bring its day under the limit."""
-        return audit.alerts(_HEALTH.read(self.store.current()), max_invalid_pct)
+        return _HEALTH.read(self.store.current()).where("is_alert").drop("is_alert")
