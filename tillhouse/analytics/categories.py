@@ -12,10 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import lookup
-
-# Every name also holds this word, so one without a known word gets the commonest category.
-_ANY_NAME = ""
+from tillhouse.operators.joins import lookup, union_all
 
 # Votes are summed as integers, so the result doesn't depend on the order of rows.
 _VOTE_SCALE = 1e12
@@ -28,10 +25,14 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     Both are null only if no other product has a category.
     """
     tokens = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    words = products.where(F.col("product_name").isNotNull()).select(
-        "product_id", "category", F.explode(F.array_union(tokens, F.lit([_ANY_NAME]))).alias("word")
-    )
-    votes = lookup(words, _word_counts(words), ["word"], "left").withColumn("vote", _vote())
+    named = products.where(F.col("product_name").isNotNull())
+    word = F.explode(F.array_distinct(tokens)).alias("word")
+    words = named.select("product_id", "category", word)
+    # All names together vote like one more word, so a name without a known word has a prediction.
+    overall = _word_counts(named.withColumn("word", F.lit(""))).select(F.struct("leaders", "uses"))
+    fallback = named.select("product_id", "category", F.inline_outer(F.array(overall.scalar())))
+    counted = union_all([lookup(words, _word_counts(words), ["word"], "left"), fallback])
+    votes = counted.withColumn("vote", _vote())
     label, share = F.col("vote.label"), F.col("vote.share")
     tallies = votes.groupBy("product_id", "category", label.alias("predicted_category")).agg(
         F.sum(F.ceil(F.pow(share, 3) * _VOTE_SCALE)).alias("votes"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 
 START = "_start_day"
 END = "_end_day"
@@ -20,10 +20,24 @@ _TOP_LEVEL = 22
 _NEVER = 1 << _TOP_LEVEL
 
 
-def with_value_on(rows: DataFrame, spans: DataFrame, key: str, day: Column) -> DataFrame:
-    """Add the ``VALUE`` that holds for each row's key on its ``day``; null if none does."""
-    covers = (F.col(START) <= day) & (day < F.col(END))
-    return lookup(rows, timeline(spans, key), [key], "left", where=covers).drop(START, END)
+def with_value_on(
+    rows: DataFrame, spans: DataFrame, key: str, day: Column, asked: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``VALUE`` that holds for each row's key on its ``day``; null if none does.
+
+    The value is resolved once per distinct key and day, by sorting those days among the spans, so
+    the rows meet only an equi-join. ``asked`` may be a cheaper table with all their keys and days.
+    """
+    days = (rows if asked is None else asked).select(key, day.alias(START)).distinct()
+    starts = timeline(spans, key).select(key, START, F.struct(END, VALUE).alias("_span"))
+    so_far = Window.partitionBy(key).orderBy(START)
+    resolved = (
+        union_all([starts, days])
+        .withColumn("_latest", F.last("_span", ignorenulls=True).over(so_far))
+        .where(F.col("_span").isNull() & (F.col(START) < F.col("_latest")[END]))
+        .select(key, START, F.col("_latest")[VALUE].alias(VALUE))
+    )
+    return lookup(rows.withColumn(START, day), resolved, [key, START], "left").drop(START)
 
 
 def timeline(spans: DataFrame, key: str) -> DataFrame:

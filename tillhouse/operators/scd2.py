@@ -131,12 +131,18 @@ def build_history(sightings: DataFrame, key: str, tracked: Sequence[str], at: st
 
 
 def with_version_on(
-    rows: DataFrame, dimension: DataFrame, key: str, date: str, columns: Sequence[str]
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    date: str,
+    columns: Sequence[str],
+    asked: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``version``: the ``columns`` of the version valid as a row's UTC day began.
 
     It is null where the history has no such version. Of overlapping versions the one that opened
-    last wins, then the one on the earliest line. No row is lost or doubled.
+    last wins, then the one on the earliest line. No row is lost or doubled. ``asked`` may be a
+    cheaper table that has all the rows' keys and dates.
     """
     earliest_line = F.bitwise_not(LINE_NO).alias("earliest_line")
     spans = dimension.where(F.col(key).isNotNull()).select(
@@ -147,7 +153,7 @@ def with_version_on(
             intervals.VALUE
         ),
     )
-    found = intervals.with_value_on(rows, spans, key, F.unix_date(date))
+    found = intervals.with_value_on(rows, spans, key, F.unix_date(date), asked)
     return found.withColumn("version", F.col(intervals.VALUE)["version"]).drop(intervals.VALUE)
 
 

@@ -15,7 +15,13 @@ from tillhouse.plans.history import latest_snapshot, merge_customers, rebuild_hi
 from tillhouse.queries import DELIVERY_TIME
 from tillhouse.queries.cleaning import basic_dim_customer, strict_silver_customers
 from tillhouse.queries.workspace import store_table
-from tillhouse.retail import CUSTOMERS, STRICT, TRACKED_CUSTOMER_COLUMNS, TRACKED_PRODUCT_COLUMNS
+from tillhouse.retail import (
+    CUSTOMERS,
+    SALES,
+    STRICT,
+    TRACKED_CUSTOMER_COLUMNS,
+    TRACKED_PRODUCT_COLUMNS,
+)
 from tillhouse.sources.extracts import read_delivery, read_extract, read_extract_or_empty
 
 
@@ -97,9 +103,15 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strict fact with its customer's state on the order date, beside the state now."""
-    facts = star.facts_of(read_delivery(spark, data_dir))
-    history = dimension_load(spark, data_dir)
-    dated = scd2.with_version_on(facts, history, CUSTOMERS.key, "order_date", [LINE_NO, "state"])
+    delivery = read_delivery(spark, data_dir)
+    dated = scd2.with_version_on(
+        star.facts_of(delivery),
+        dimension_load(spark, data_dir),
+        CUSTOMERS.key,
+        "order_date",
+        [LINE_NO, "state"],
+        asked=SALES.typed(delivery["sales"]),
+    )
     return dated.select(
         "order_id",
         "order_date",
