@@ -67,6 +67,28 @@ def test_a_failed_load_leaves_all_tables_as_they_were(spark, publisher):
     assert rows_of(publisher.read("dims")) == rows_of(publisher.read("facts")) == OLD
 
 
+def test_keys_are_counted_whole(spark, publisher):
+    rows = [("k" * 5000 + end, None, None) for end in "ab"]
+    publisher.publish({"long": frame(spark, SCHEMA, rows)})
+    assert rows_of(publisher.control_totals("long", "id", None)) == [(2, 2, None)]
+
+
+def test_a_catalog_table_exists_at_every_step_of_a_reload(spark, catalog, monkeypatch):
+    catalog.publish({"steady": frame(spark, SCHEMA, OLD)})
+    run = spark.sql
+
+    def run_and_read(*arguments):
+        result = run(*arguments)
+        assert catalog.read("steady").count() in (len(OLD), len(NEW))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    catalog.publish({"steady": frame(spark, SCHEMA, NEW).selectExpr("day", "7 AS added")})
+    assert rows_of(catalog.read("steady")) == [(None, TUESDAY, None, 7)]
+    with pytest.raises(TypeError, match="day is stored as date"):
+        catalog.publish({"steady": frame(spark, "day string", [("Monday",)])})
+
+
 def test_an_amount_too_large_for_the_warehouse_is_an_error(spark, warehouse):
     with pytest.raises(Exception, match="more than 31 digits"):
         warehouse.publish({"facts": frame(spark, SCHEMA, [("b", MONDAY, Decimal(10) ** 25)])})

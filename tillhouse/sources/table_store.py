@@ -18,6 +18,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import quoted
+from tillhouse.operators.joins import union_all
 from tillhouse.session import no_rows
 from tillhouse.sources.commits import CommitLog, Entry
 from tillhouse.sources.filesystem import FileSystem
@@ -55,7 +57,12 @@ class Tables:
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A table, or just the rows in some of its ``folders``."""
         paths = self.folders(table) if folders is None else folders
-        return self.file_format(table).read(self.spark, paths, self.schema(table))
+        read, schema = self.file_format(table).read, self.schema(table)
+        if not self._described(table).get("partition_by"):
+            return read(self.spark, paths, schema)
+        # Spark discovers the partitions of one folder at a time.
+        rows = union_all(read(self.spark, [path], schema) for path in paths)
+        return rows.select(*map(quoted, schema.names))
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """A table, or no rows with the given columns if it has not been written yet."""
@@ -84,9 +91,9 @@ class Transaction(Tables):
         """Make ``rows`` the table's content, and return them as stored."""
         return self._write(table, rows, keep=0)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to a Parquet table. A column that they introduce is null on older rows."""
-        return self._write(table, rows, keep=len(self.folders(table)))
+        return self._write(table, rows, len(self.folders(table)), partition_by)
 
     def clear(self, table: str) -> None:
         """Start a table afresh. Its files stay, for the earlier commits that name them."""
@@ -108,19 +115,24 @@ class Transaction(Tables):
         while keep < max_folders - 1 and sizes[keep] > 4 * sum(sizes[keep + 1 :]):
             keep += 1
         newest = folders[keep:]
-        self._write(table, merge(newest) if merge else self.read(table, newest), keep)
+        rows = merge(newest) if merge else self.read(table, newest)
+        self._write(table, rows, keep, self._described(table).get("partition_by", ()))
 
-    def _write(self, table: str, rows: DataFrame, keep: int) -> DataFrame:
+    def _write(
+        self, table: str, rows: DataFrame, keep: int, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store ``rows`` in a new folder, which follows the table's ``keep`` oldest ones."""
         kept = self._tables[table]["parts"][:keep] if keep else []
-        schema = _widened(self.schema(table), rows.schema) if keep else rows.schema
+        schema = widened(self.schema(table), rows.schema) if keep else rows.schema
         part = f"{self.label}-{uuid.uuid4().hex[:8]}"
         file_format = self._store.file_format
-        file_format.writer(rows).save(f"{self._store.root}/{table}/{part}")
+        writer = file_format.writer(rows).partitionBy(*partition_by)
+        writer.save(f"{self._store.root}/{table}/{part}")
         self._tables[table] = {
             "parts": [*kept, part],
             "format": file_format.name,
             "schema": schema.jsonValue(),
+            "partition_by": list(partition_by),
         }
         return self.read(table, self.folders(table)[-1:])
 
@@ -177,7 +189,8 @@ class TableStore:
         raise LookupError(f"{self.root} has no commit labelled {label}")
 
 
-def _widened(schema: StructType, other: StructType) -> StructType:
+def widened(schema: StructType, other: StructType) -> StructType:
+    """``schema`` followed by the columns that only ``other`` has. Types must not change."""
     known = {field.name: field.dataType.simpleString() for field in schema}
     for field in other:
         if field.name in known and known[field.name] != field.dataType.simpleString():
