@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of, utc
 from tillhouse.functions import csv_text
 from tillhouse.sources import exports
-from tillhouse.sources.exports import MAX_UNSPLIT_BYTES_SETTING, CsvExport
+from tillhouse.sources.exports import CsvExport, MalformedFile
 from tillhouse.sources.formats import CSV, overwrite_tables
 from tillhouse.sources.store_files import sight_files, with_fingerprint
 
@@ -21,6 +21,11 @@ PIECES = [*ONE_LINE_PIECES, "\n", "\n\n", "\r\n", "\r"]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
 
 
+@pytest.fixture
+def small_splits(monkeypatch):
+    monkeypatch.setattr(exports, "SPLIT_BYTES", 900)
+
+
 def hostile_records(seed, count, pieces=PIECES):
     random = Random(seed)
     return [
@@ -48,9 +53,7 @@ def in_order(lines):
 
 
 def parse_in_column(spark, text):
-    values = F.transform(
-        csv_text.records(F.col("text")), lambda r: F.transform(csv_text.fields(r), csv_text.unquote)
-    )
+    values = F.transform(csv_text.records(F.col("text"), lone_cr_is_text=True), csv_text.values)
     return frame(spark, "text string", [(text,)]).select(values).first()[0]
 
 
@@ -85,8 +88,8 @@ def test_published_text_survives(spark, tmp_path):
     assert rows_of(overwrite_tables({"t": table}, str(tmp_path), CSV)["t"]) == sorted(records)
 
 
-def test_a_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, configure, tmp_path):
-    configure(SMALL_SPLITS)
+@pytest.mark.usefixtures("small_splits")
+def test_a_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
     records = hostile_records(3, 600, ONE_LINE_PIECES)
     lines = deliver(spark, tmp_path / "t.csv", as_csv(records, "\r\n")).read()
     assert lines.select(F.spark_partition_id()).distinct().count() > 8
@@ -103,18 +106,40 @@ def test_a_quoted_carriage_return_is_no_line_break(spark, tmp_path):
     assert in_order(deliver(spark, tmp_path / "t.csv", as_csv(records)).read()) == records
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("as_if_large", "small_splits")
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, configure, tmp_path, ending):
-    configure({**SMALL_SPLITS, MAX_UNSPLIT_BYTES_SETTING: "0"})
+def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, tmp_path, ending):
     records = hostile_records(5, 600)
     text = "\ufeff\n" + as_csv(records, ending) + f'{ending}5" nail,"two\nlines",x'
     lines = deliver(spark, tmp_path / "t.csv", text).read()
     assert in_order(lines) == [*records, ('5" nail', "two\nlines", "x")]
 
 
-def test_large_parts_with_quoted_line_breaks_are_reassembled_each_alone(spark, configure, tmp_path):
-    configure({MAX_UNSPLIT_BYTES_SETTING: "0"})
+@pytest.mark.parametrize("split_bytes", [16, exports.SPLIT_BYTES])
+def test_any_text_is_read_like_pythons_reader_or_refused(spark, monkeypatch, tmp_path, split_bytes):
+    monkeypatch.setattr(exports, "SPLIT_BYTES", split_bytes)
+    random, defects, records = Random(7), [], []
+    for folder in ("all", "sound"):
+        (tmp_path / folder).mkdir()
+    for number in range(50):
+        pieces = random.choices(["a", "a", ",", ",", '"', "\n", "\r", "\r\n"], k=14)
+        text = "x,y,z" + random.choice(["\n", "\r", "\r\n"]) + "".join(pieces)
+        _, *rows, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
+        too_wide = "surplus_fields" if any(len(row) > 3 for row in rows) else None
+        defects.append(too_wide if last == ["end"] else "unclosed_quote")
+        (tmp_path / f"all/{number}.csv").write_bytes(text.encode())
+        if not defects[-1]:
+            (tmp_path / f"sound/{number}.csv").write_bytes(text.encode())
+            records += [tuple(value or None for value in [*row, "", ""][:3]) for row in rows]
+
+    export = CsvExport.open(spark, str(tmp_path / "all"))
+    assert [part.defect for part in export.parts] == defects and len(set(defects)) == 3
+    with pytest.raises(MalformedFile, match="surplus_fields, unclosed_quote"):
+        export.read()
+    assert in_order(CsvExport.open(spark, str(tmp_path / "sound")).read()) == records
+
+
+def test_parts_with_quoted_line_breaks_are_reassembled_each_alone(spark, tmp_path):
     (tmp_path / "1.csv").write_text('file,text,number\n"a\nb",c,d\n')
     (tmp_path / "2.csv").write_text('file,text,number\ne,f,g\nh,"i\n\n""j""",k')
     assert in_order(CsvExport.open(spark, str(tmp_path)).read()) == [
@@ -134,8 +159,9 @@ def test_parts_are_read_in_name_order_and_each_by_its_own_header(spark, tmp_path
     for name, text in parts.items():
         (tmp_path / name).write_bytes(text.encode())
     (tmp_path / "part-11.csv.gz").write_bytes(gzip.compress(b"x,y\n7,8\n"))
+    (tmp_path / "part-12.csv.gz").write_bytes(gzip.compress(b""))
     export = CsvExport.open(spark, str(tmp_path))
-    assert export.header == {"x", "y"}
+    assert export.header == {"x", "y"} and not export.has_changed()
     assert in_order(export.read()) == [
         ("1", "2", None),
         ("3", "4\n", None),
@@ -173,7 +199,7 @@ def test_the_fingerprint_follows_content_and_line_order(spark, tmp_path):
 
 
 def test_the_fingerprint_ignores_the_sessions_split_size(spark, configure, monkeypatch, tmp_path):
-    monkeypatch.setattr(exports, "FINGERPRINT_SPLIT_BYTES", 2000)
+    monkeypatch.setattr(exports, "SPLIT_BYTES", 2000)
     text = as_csv(hostile_records(6, 600))
     before = deliver(spark, tmp_path / "t.csv", text).fingerprint
     configure(SMALL_SPLITS)

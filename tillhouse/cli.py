@@ -29,6 +29,7 @@ from tillhouse.plans.warehouse import load_warehouse
 from tillhouse.queries.catalog import all_queries
 from tillhouse.retail import CONTRACTS
 from tillhouse.session import build_session
+from tillhouse.sources.exports import MalformedFile
 from tillhouse.sources.formats import CSV, overwrite_tables
 from tillhouse.sources.jdbc import JdbcPublisher
 from tillhouse.sources.publishers import CatalogPublisher, PartitionedTable
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session("tillhouse", settings.get("spark"))
     try:
         arguments.command(spark, settings, arguments)
-    except (ContractViolation, QualityGateError) as refusal:
+    except (ContractViolation, MalformedFile, QualityGateError) as refusal:
         LOGGER.error("%s", refusal)
         return REFUSED
     return 0

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import any_of, quoted
 from tillhouse.functions.parsing import as_text
 
 # A line's place in its delivery: unique, lower is earlier, gaps allowed.
@@ -35,9 +35,15 @@ class Contract:
     """What a producer promises about a dataset. Extra columns and any column order are allowed."""
 
     dataset: str
-    key: str
+    keys: tuple[str, ...]
     readers: Mapping[str, Reader]
 
+    @property
+    def key(self) -> str:
+        """The column of a primary key that has only one."""
+        [key] = self.keys
+        return key
+
     @property
     def columns(self) -> list[str]:
         """The required columns, in their declared order."""
@@ -46,7 +52,7 @@ class Contract:
     @property
     def attributes(self) -> list[str]:
         """The required columns other than the key."""
-        return [name for name in self.readers if name != self.key]
+        return [name for name in self.readers if name not in self.keys]
 
     def typed(self, lines: DataFrame) -> DataFrame:
         """``lines`` with typed values in place of the delivered text."""
@@ -57,23 +63,20 @@ class Contract:
         return self.readers[column](F.col(column))
 
     def lacks_key(self) -> Column:
-        """Whether a delivered line has no key."""
-        return self.value(self.key).isNull()
+        """Whether a delivered line lacks any part of its key."""
+        return any_of(self.value(key).isNull() for key in self.keys)
 
     def missing_columns(self, header: Iterable[str]) -> list[str]:
         """The required names that ``header`` lacks, sorted. Case and spaces matter."""
         return sorted(set(self.readers) - set(header))
 
-    def violations(self, lines: DataFrame, header: Iterable[str] | None = None) -> list[str]:
-        """Why a delivery must be refused; empty if it may be loaded.
+    def header_violations(self, header: Iterable[str]) -> list[str]:
+        """Why a delivery with this header must be refused; empty if its keys may be looked at.
 
-        Keys are only looked at once all columns are there. Repeated keys are not a violation:
-        cleaning deals with them.
+        Repeated keys are never a violation: cleaning deals with them.
         """
-        missing = self.missing_columns(lines.columns if header is None else header)
-        if missing:
-            return [f"{MISSING_COLUMNS}={missing}"]
-        return [NULL_PRIMARY_KEY] if lines.where(self.lacks_key()).count() else []
+        missing = self.missing_columns(header)
+        return [f"{MISSING_COLUMNS}={missing}"] if missing else []
 
 
 def read_values(lines: DataFrame, readers: Mapping[str, Reader] | None = None) -> DataFrame:

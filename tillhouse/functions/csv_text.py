@@ -1,9 +1,12 @@
-"""Records and fields of CSV text that is held in a column.
+"""The one CSV grammar of the library, for text that is held in a column.
 
-Spark's CSV source binds one header to all of its files, and ``from_csv`` reads a single record.
-Files that each bring their own header are therefore cut up with regular expressions. A quote opens
-a quoted field only at the start of a field. Every repetition is possessive, so matching takes
-linear time and constant stack however long a field is.
+* A quote opens a quoted field only at the start of a field. Text after its closing quote joins it.
+* Outside quotes a record ends in LF, CRLF or a lone CR, and lines of spaces and tabs are blank.
+* A file is malformed if it ends inside quotes, or if a record has more fields than the header.
+
+Spark's CSV source binds one header and one kind of line end to all of its files, and silently cuts
+or merges malformed records. Text is therefore cut up with regular expressions. Every repetition is
+possessive, so matching takes linear time and constant stack however long a field is.
 """
 
 from __future__ import annotations
@@ -11,44 +14,74 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNCLOSED_QUOTE = "unclosed_quote"
+SURPLUS_FIELDS = "surplus_fields"
+
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
-_FIELD_IN_FILE = rf'(?:"{_QUOTED_BODY}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BLANK_LINES = r"(?:[ \t]*+(?:\r?\n|\z))*+"
+_OPENING = rf'(?:"{_QUOTED_BODY}"?)?+'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}(?!\z)({_RECORD})"
-_FIELD_IN_RECORD = rf',((?:"{_QUOTED_BODY}"?)?+[^,]*+)'
-_CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
-_ENDS_IN_QUOTES = rf'^(?:{_CLOSED_FIELD},)*+"{_QUOTED_BODY}\z'
+_FIELD_IN_RECORD = rf",({_OPENING}[^,]*+)"
+_CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,\r]*+'
+_ENDS_IN_QUOTES = rf'^(?:{_CLOSED_FIELD}[,\r])*+"{_QUOTED_BODY}\z'
 
 
-def records(text: Column) -> Column:
-    """The array of a file's records, header first, without a byte-order mark or blank lines."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+def records(text: Column, lone_cr_is_text: bool = False, starts_file: bool = True) -> Column:
+    """The array of the records in a text, without a file's byte-order mark or blank lines."""
+    return F.regexp_extract_all(text, F.lit(_next_record(lone_cr_is_text, starts_file)), 1)
 
 
-def header(text: Column) -> Column:
+def header(text: Column, lone_cr_is_text: bool = False) -> Column:
     """The array of a file's column names. The rest of the file is not looked at."""
-    return F.transform(fields(F.regexp_extract(text, _NEXT_RECORD, 1)), unquote)
+    return values(F.regexp_extract(text, _next_record(lone_cr_is_text, True), 1))
+
+
+def values(record: Column) -> Column:
+    """The array of a record's values."""
+    return F.transform(fields(record), unquote)
 
 
 def fields(record: Column) -> Column:
     """The array of a record's fields, each still in its quotes if it has any."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_IN_RECORD), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+
+
+def field_count(record: Column) -> Column:
+    """How many fields a record has."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(commas + 1)
 
 
 def unquote(field: Column) -> Column:
     """The value of a field: enclosing quotes removed and doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'^"({_QUOTED_BODY})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    body = F.regexp_extract(field, rf'^"({_QUOTED_BODY})', 1)
+    rest = F.substr(field, F.length(body) + 3)
+    value = F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open, so the record goes on."""
-    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that starts a record, and has no LF outside quotes, leaves a field open."""
+    return text.contains('"') & text.rlike(_ENDS_IN_QUOTES)
 
 
 def holds_carriage_return(line: Column) -> Column:
-    """Whether a line has a carriage return before its end, which line readers take for a break."""
+    """Whether a line has a carriage return before its end, which may end a record."""
     return line.contains("\r") & line.rlike(r"\r(?!\z)")
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line that starts outside quotes holds no record."""
+    return ~line.contains(",") & line.rlike(r"\A[ \t\r]*+\z")
+
+
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_IN_RECORD), 1)
+
+
+def _next_record(lone_cr_is_text: bool, starts_file: bool) -> str:
+    plain = r"(?:[^,\r\n]++|\r(?!\n))" if lone_cr_is_text else r"[^,\r\n]"
+    end = r"\r?\n" if lone_cr_is_text else r"\r|\n"
+    field = f"{_OPENING}{plain}*+"
+    blank_lines = rf"(?:[ \t]*+(?:{end}|\z))*+"
+    mark = _BYTE_ORDER_MARK if starts_file else ""
+    return rf"\G{mark}{blank_lines}(?!\z)({field}(?:,{field})*+)"

@@ -55,7 +55,7 @@ class Cleaner:
 
     def counted_winners(self, lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """``winners``, each with the number of lines that had its key as ``COPIES``."""
-        keys = [self.contract.key, *within]
+        keys = [*self.contract.keys, *within]
         tested = [rule.column for rule in self.rules]
         return deduplicate(self.contract.typed(lines), keys, LINE_NO, self.keep, always_read=tested)
 
@@ -80,7 +80,7 @@ class Cleaner:
         evenly, to meet those findings, and are typed only then.
         """
         contract = self.contract
-        keys = dict.fromkeys([contract.key, *(rule.column for rule in parent_rules(self.rules))])
+        keys = dict.fromkeys([*contract.keys, *(rule.column for rule in parent_rules(self.rules))])
         winners = self.winners(lines.select(LINE_NO, *keys))
         findings = look_up_parents(winners, self.rules, parents or {}).drop(*keys)
         flagged = join_winners(lines, findings, LINE_NO)

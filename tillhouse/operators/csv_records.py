@@ -1,4 +1,4 @@
-"""Joining the lines of a large CSV file into records, when quoted fields hold line breaks.
+"""Joining the lines of a CSV file into records, when quoted fields hold line breaks.
 
 Whether a line starts inside quotes depends on all lines before it, but only through one bit. Each
 line leaves that bit alone, flips it, or sets it to a fixed value. The bit is therefore the value
@@ -16,12 +16,17 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.sources.scratch import materialize
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
+def records_from_lines(lines: DataFrame, split: Column | None) -> DataFrame:
     """Replace the lines of each record by one row, under the number of the first.
 
     ``lines`` has the columns ``file``, ``text`` and ``number``, which has no gaps within a file.
+    ``split`` tells the splits of a file apart, unless each file is a single one.
+
+    If a file ends inside quotes, the lines of its last record stay apart, and the first of them
+    still ends in quotes.
     """
-    members = materialize(_lines_of_long_records(lines))
+    members = materialize(_lines_of_long_records(lines, split))
+    lines = lines.select("file", "number", "text")
     pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
     long_records = (
         lines.join(members, ["file", "number"])
@@ -32,19 +37,19 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     return lines.join(members, ["file", "number"], "left_anti").unionByName(long_records)
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+def _lines_of_long_records(lines: DataFrame, split: Column | None) -> DataFrame:
     text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
-    effects = lines.where(text.contains('"')).select(
-        "file",
-        "number",
-        ends_in_quotes(text).alias("if_outside"),
-        ends_in_quotes(F.concat(F.lit('"'), text)).alias("if_inside"),
+    effects = lines.where(text.contains('"')).withColumns(
+        {
+            "if_outside": ends_in_quotes(text),
+            "if_inside": ends_in_quotes(F.concat(F.lit('"'), text)),
+        }
     )
     flips = if_outside & ~if_inside
     setting = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
     starts_inside = (F.zeroifnull("last_setting") + F.col("flips") - flips.cast("int")) % 2 != 0
     last_lines = (
-        OrderedGroups.of(effects, ["file"], ["number"])
+        OrderedGroups.already_cut(effects, ["file"], ["number"], split)
         .with_running_count("flips", flips)
         .with_previous("last_setting", setting)
         .with_previous("first_number", F.when(~starts_inside, F.col("number")))

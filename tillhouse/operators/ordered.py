@@ -41,6 +41,13 @@ class OrderedGroups:
             rows = materialize(ranged.withColumn(_STRETCH, F.spark_partition_id()))
         return cls(rows, keys, order)
 
+    @classmethod
+    def already_cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column | None
+    ) -> OrderedGroups:
+        """Rows in stretches of bounded size that rise with their order; None if keys are small."""
+        return cls(rows if stretch is None else rows.withColumn(_STRETCH, stretch), keys, order)
+
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
         return self._rows.drop(_STRETCH)
@@ -87,7 +94,7 @@ class OrderedGroups:
             .select(*self.keys, _STRETCH, combine("_summary").over(earlier).alias(_CARRIED))
             .where(F.col(_CARRIED).isNotNull())
         )
-        # Only a stretch's first key can have begun earlier: at most one row per shuffle partition.
+        # Only a stretch's first key can have begun earlier: at most one row per stretch.
         return lookup(rows, F.broadcast(carried), [*self.keys, _STRETCH], "left")
 
 

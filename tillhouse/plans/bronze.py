@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field, fields
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.contracts import Contract, ContractViolation
+from tillhouse.contracts import NULL_PRIMARY_KEY, Contract, ContractViolation
 from tillhouse.functions.instants import instant
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.run import Run
@@ -18,7 +19,7 @@ from tillhouse.sources.audit_log import BRONZE, FAILED, SKIPPED, SUCCESS
 from tillhouse.sources.commits import CommitLog, Entry
 from tillhouse.sources.exports import CsvExport
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.formats import PARQUET, write_counted
+from tillhouse.sources.formats import PARQUET, write_observed
 
 BATCH_ID = "_batch_id"
 INGESTED_AT = "_ingested_at_utc"
@@ -49,16 +50,28 @@ class Snapshot:
         return PARQUET.read(spark, [self.path], StructType.fromJson(self.schema))
 
 
+class DeliveryChanged(RuntimeError):
+    """A producer overwrote its file while it was being ingested. The next run takes the new one."""
+
+
 @dataclass(frozen=True)
 class Examination:
-    """What is known of a delivery before anything is written. An unchanged one has no ``lines``."""
+    """What is known of a delivery before it counts. ``staged`` is its uncommitted snapshot."""
 
-    dataset: str
+    contract: Contract
     started_at: datetime
     export: CsvExport
     checkpoint: Entry | None
-    lines: DataFrame | None = None
     errors: list[str] = field(default_factory=list)
+    staged: Snapshot | None = None
+
+    @property
+    def dataset(self) -> str:
+        return self.contract.dataset
+
+    @property
+    def is_unchanged(self) -> bool:
+        return bool(self.checkpoint) and self.checkpoint["fingerprint"] == self.export.fingerprint
 
 
 class BronzeLayer:
@@ -69,25 +82,52 @@ class BronzeLayer:
         self._folders = folders
 
     def examine(self, contract: Contract) -> Examination:
-        """Compare a delivery with its checkpoint and, if it changed, with its contract."""
+        """Fingerprint a delivery, and test its form and its header. This is its first scan."""
         started_at = datetime.now(UTC)
         export = CsvExport.open(self._spark, self._folders.delivery(contract.dataset))
         checkpoint = self._checkpoints(contract.dataset).latest()
-        if checkpoint and checkpoint["fingerprint"] == export.fingerprint:
-            return Examination(contract.dataset, started_at, export, checkpoint)
-        lines = export.read(contract.columns)
-        errors = contract.violations(lines, export.header)
-        return Examination(contract.dataset, started_at, export, checkpoint, lines, errors)
+        errors = export.defects or contract.header_violations(export.header)
+        return Examination(contract, started_at, export, checkpoint, errors)
+
+    def staging_folder(self) -> AbstractContextManager[str]:
+        """A folder for ``stage``. What has not been ingested when the block ends goes with it."""
+        return FileSystem(self._spark).temporary_folder(self._folders.bronze, "_staged")
+
+    def stage(self, run: Run, delivery: Examination, folder: str) -> Examination:
+        """Write a changed delivery's snapshot, and test the keys of exactly what was written."""
+        if delivery.is_unchanged or delivery.errors:
+            return delivery
+        contract, path = delivery.contract, f"{folder}/{delivery.dataset}"
+        stamped = with_lineage(delivery.export.read(contract.columns), run.batch_id, run.at)
+        counts = {"rows": F.count("*"), "keyless": F.count(F.when(contract.lacks_key(), 1))}
+        written = write_observed(stamped, path, counts)
+        if written["keyless"]:
+            return replace(delivery, errors=[NULL_PRIMARY_KEY])
+        snapshot = Snapshot(
+            dataset=delivery.dataset,
+            batch_id=run.batch_id,
+            fingerprint=delivery.export.fingerprint,
+            path=path,
+            rows=written["rows"],
+            schema=stamped.schema.jsonValue(),
+        )
+        return replace(delivery, staged=snapshot)
 
     def ingest(self, run: Run, delivery: Examination) -> Snapshot:
         """Skip, refuse or load a delivery, and return the snapshot that stands for it.
 
-        A refused delivery is dead-lettered and raises ContractViolation. The checkpoint is
-        committed last, so a run that stops at any earlier point loads the delivery again.
+        A refused delivery is dead-lettered and raises ContractViolation, and one that was
+        overwritten since it was examined raises DeliveryChanged. The checkpoint is committed last,
+        so a run that stops at any earlier point loads the delivery again.
         """
-        if delivery.lines is None:
+        if delivery.is_unchanged:
             snapshot = Snapshot.from_entry(delivery.checkpoint)
             return self._reuse(run, snapshot, delivery.started_at, "no_changes_detected")
+        if not delivery.errors and delivery.staged is None:
+            with self.staging_folder() as folder:
+                return self.ingest(run, self.stage(run, delivery, folder))
+        if delivery.export.has_changed():
+            raise DeliveryChanged(f"{delivery.export.path} was overwritten during its ingest")
         if delivery.errors:
             self._dead_letter(run, delivery)
             raise ContractViolation(delivery.dataset, delivery.errors)
@@ -137,27 +177,22 @@ class BronzeLayer:
 
     def _dead_letter(self, run: Run, delivery: Examination) -> None:
         path = f"{self._folders.dead_letter}/{delivery.dataset}/{run.batch_id}"
+        lines = delivery.export.delivered_lines().withColumn("errors", F.lit(delivery.errors))
+        PARQUET.writer(lines).save(path)
         run.audit(
             delivery.dataset,
             BRONZE,
             FAILED,
             delivery.started_at,
-            rejected_rows=write_counted(delivery.lines, path),
+            rejected_rows=delivery.export.records,
             errors=delivery.errors,
             quarantine_path=path,
         )
 
     def _load(self, run: Run, delivery: Examination) -> Snapshot:
         path = f"{self._folders.bronze}/{delivery.dataset}/{run.batch_id}"
-        stamped = with_lineage(delivery.lines, run.batch_id, run.at)
-        snapshot = Snapshot(
-            dataset=delivery.dataset,
-            batch_id=run.batch_id,
-            fingerprint=delivery.export.fingerprint,
-            path=path,
-            rows=write_counted(stamped, path),
-            schema=stamped.schema.jsonValue(),
-        )
+        FileSystem(self._spark).move(delivery.staged.path, path)
+        snapshot = replace(delivery.staged, path=path)
         run.audit(
             delivery.dataset,
             BRONZE,

@@ -6,26 +6,27 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exceeds_percentage, percentage
-from tillhouse.operators.cleaning import DUPLICATE, INVALID, REJECT_KIND
+from tillhouse.operators.cleaning import DUPLICATE, INVALID, REJECT_KIND, Cleaner
 from tillhouse.operators.joins import union_labelled
 from tillhouse.plans.folders import Folders
 from tillhouse.plans.run import Run
 from tillhouse.retail import STRICT, Profile
-from tillhouse.session import cached, for_each_table, no_rows, run_together
+from tillhouse.session import for_each_table, no_rows
 from tillhouse.sources.audit_log import SILVER, SUCCESS
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.formats import PARQUET
+from tillhouse.sources.formats import PARQUET, write_observed
 
 Delivery = Mapping[str, DataFrame]
 
 PARENT_DATASETS = ("customers", "products")
 
+_KEPT = "kept"
+
 
 class QualityGateError(RuntimeError):
     """A dataset has a greater share of invalid lines than the job accepts."""
@@ -97,46 +98,25 @@ class SilverLayer:
 
     def build(self, run: Run, bronze: Delivery) -> dict[str, SilverTable]:
         """Clean, store and audit the datasets. Sales are tested against the stored parents."""
-        delivered = {name: bronze[name] for name in PARENT_DATASETS}
-        silver = for_each_table(delivered, partial(self._build, run, parents={}))
+        silver = for_each_table(
+            {name: bronze[name] for name in PARENT_DATASETS},
+            lambda name, lines: self.build_dataset(run, STRICT[name], lines, {}),
+        )
         parents = {name: table.rows for name, table in silver.items()}
-        return {**silver, "sales": self._build(run, "sales", bronze["sales"], parents)}
+        sales = self.build_dataset(run, STRICT["sales"], bronze["sales"], parents)
+        return {**silver, "sales": sales}
 
     def quarantine(self, batch_id: str, dataset: str) -> DataFrame | None:
         """The lines of a dataset that an earlier run rejected; None if it rejected none."""
         path = self._quarantine_path(batch_id, dataset)
         return self._spark.read.parquet(path) if FileSystem(self._spark).exists(path) else None
 
-    def _quarantine_path(self, batch_id: str, dataset: str) -> str:
-        return f"{self._folders.quarantine}/{dataset}/{batch_id}"
-
-    def _build(self, run: Run, dataset: str, lines: DataFrame, parents: Delivery) -> SilverTable:
-        started_at = datetime.now(UTC)
-        cleaner = STRICT[dataset]
-        path = f"{self._folders.silver}/{dataset}/{run.batch_id}"
-        quarantine_path = self._quarantine_path(run.batch_id, dataset)
-
-        with cached(cleaner.classify(lines, parents)) as classified:
-            kept, rejected = cleaner.kept(classified), cleaner.rejected(classified)
-            counts = dict(classified.groupBy(REJECT_KIND).count().collect())
-            has_rejects = INVALID in counts or DUPLICATE in counts
-            writes = [partial(PARQUET.writer(kept).save, path)]
-            if has_rejects:
-                by_kind = PARQUET.writer(rejected).partitionBy(REJECT_KIND)
-                writes.append(partial(by_kind.save, quarantine_path))
-            run_together(self._spark, *writes)
-
-        table = SilverTable(
-            rows=PARQUET.read(self._spark, [path], kept.schema),
-            quarantine=(
-                PARQUET.read(self._spark, [quarantine_path], rejected.schema)
-                if has_rejects
-                else no_rows(self._spark, rejected.schema)
-            ),
-            output_rows=counts.get(None, 0),
-            invalid_rows=counts.get(INVALID, 0),
-            duplicate_rows=counts.get(DUPLICATE, 0),
-        )
+    def build_dataset(
+        self, run: Run, cleaner: Cleaner, lines: DataFrame, parents: Delivery
+    ) -> SilverTable:
+        """Clean, store and audit one dataset."""
+        started_at, dataset = datetime.now(UTC), cleaner.contract.dataset
+        table = self.store(run, cleaner, cleaner.classify(lines, parents))
         run.audit(
             dataset,
             SILVER,
@@ -146,8 +126,40 @@ class SilverLayer:
             rejected_rows=table.rejected_rows,
             invalid_rows=table.invalid_rows,
             duplicate_rows=table.duplicate_rows,
-            output_path=path,
+            output_path=self._path(run.batch_id, dataset),
             quality_validation="completed",
         )
         run.finished(f"silver/{dataset}")
         return table
+
+    def store(self, run: Run, cleaner: Cleaner, classified: DataFrame) -> SilverTable:
+        """Write classified lines once, by verdict. Only the rejected few are then rewritten."""
+        spark, files, dataset = self._spark, FileSystem(self._spark), cleaner.contract.dataset
+        path = self._path(run.batch_id, dataset)
+        quarantine_path = self._quarantine_path(run.batch_id, dataset)
+        kept = no_rows(spark, cleaner.kept(classified).schema)
+        rejected = no_rows(spark, cleaner.rejected(classified).schema)
+
+        verdict = F.col(REJECT_KIND)
+        kinds = (_KEPT, INVALID, DUPLICATE)
+        tallies = {kind: F.count(F.when(verdict == kind, 1)) for kind in kinds}
+        judged = classified.withColumn(REJECT_KIND, F.coalesce(verdict, F.lit(_KEPT)))
+        with files.temporary_folder(self._folders.silver, "_staged") as folder:
+            staged = f"{folder}/lines"
+            counts = write_observed(judged, staged, tallies, partition_by=[REJECT_KIND])
+            if counts[_KEPT]:
+                files.move(f"{staged}/{REJECT_KIND}={_KEPT}", path)
+            else:
+                PARQUET.writer(kept).save(path)
+            if counts[INVALID] or counts[DUPLICATE]:
+                others = cleaner.rejected(PARQUET.read(spark, [staged], classified.schema))
+                PARQUET.writer(others).partitionBy(REJECT_KIND).save(quarantine_path)
+                rejected = PARQUET.read(spark, [quarantine_path], rejected.schema)
+        kept = PARQUET.read(spark, [path], kept.schema)
+        return SilverTable(kept, rejected, counts[_KEPT], counts[INVALID], counts[DUPLICATE])
+
+    def _path(self, batch_id: str, dataset: str) -> str:
+        return f"{self._folders.silver}/{dataset}/{batch_id}"
+
+    def _quarantine_path(self, batch_id: str, dataset: str) -> str:
+        return f"{self._folders.quarantine}/{dataset}/{batch_id}"

@@ -11,7 +11,7 @@ from tillhouse.operators.validation import InParent, Positive, Required
 
 CUSTOMERS = Contract(
     dataset="customers",
-    key="customer_id",
+    keys=("customer_id",),
     readers={
         "customer_id": as_text,
         "customer_name": as_text,
@@ -22,7 +22,7 @@ CUSTOMERS = Contract(
 )
 PRODUCTS = Contract(
     dataset="products",
-    key="product_id",
+    keys=("product_id",),
     readers={
         "product_id": as_text,
         "product_name": as_text,
@@ -32,7 +32,7 @@ PRODUCTS = Contract(
 )
 SALES = Contract(
     dataset="sales",
-    key="order_id",
+    keys=("order_id",),
     readers={
         "order_id": as_text,
         "order_date": as_date,

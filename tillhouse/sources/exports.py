@@ -1,29 +1,31 @@
 """Reading a dataset that was delivered as a headered CSV file, or as a folder of such parts.
 
-Opening an export scans it once as plain lines, without a shuffle. That yields its fingerprint, each
-part's header and whether a part has line breaks inside quotes, which Spark's reader cannot split.
-Each part is then read in the cheapest way that still spreads a very large file over the cluster.
+Files are read in splits, as lines that end in LF, and parsed by the grammar of ``csv_text``.
+No result depends on a file's size, and a malformed file is refused rather than cut.
+
+Opening an export scans it once, without a shuffle. That yields its fingerprint and tells whether
+each line of a part is one record. If so, reading it is one more such scan. Otherwise its lines are
+reassembled into records, which are stored.
 """
 
 from __future__ import annotations
 
-import csv
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, count
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import accumulate, count, groupby
+from operator import itemgetter, xor
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.contracts import LINE_NO
-from tillhouse.functions.columns import quoted
-from tillhouse.functions.csv_text import ends_in_quotes, holds_carriage_return
+from tillhouse.functions import csv_text
 from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import no_rows, session_with
@@ -32,11 +34,7 @@ from tillhouse.sources.scratch import materialize
 
 # A line is hashed with its place in its split. Splits therefore get one fixed size and a task each,
 # or the same content would have another fingerprint on a cluster of another size.
-FINGERPRINT_SPLIT_BYTES = 128 * 1024 * 1024
-
-# The session setting for the largest part with quoted line breaks that one task reads on its own.
-MAX_UNSPLIT_BYTES_SETTING = "spark.tillhouse.maxUnsplitCsvBytes"
-DEFAULT_MAX_UNSPLIT_BYTES = 1024 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
 
 # Enough for the names of over a million parts. Beyond it they are joined like any other table.
 _MAX_BROADCAST_LISTING_BYTES = 256 * 1024 * 1024
@@ -44,18 +42,27 @@ _MAX_BROADCAST_LISTING_BYTES = 256 * 1024 * 1024
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_BITS = 33
 _MAX_SLOTS = 1 << 29
-_PLACE = ("_uri", "_split_start", "_row")
+_FILE = ("_uri", "_size", "_modified")
+
+
+class MalformedFile(ValueError):
+    """A delivery can't be read without losing or merging some of its values."""
 
 
 @dataclass(frozen=True)
 class Part:
-    """One file of an export."""
+    """One file of an export that has a header."""
 
     uri: str
     size: int
     digest: int
     header: tuple[str, ...]
-    has_quoted_line_breaks: bool
+    records: int
+    defect: str | None
+    # Whether its lines are not simply a header followed by one record each.
+    is_irregular: bool
+    header_line: int = 0
+    records_per_line: int = 1
 
 
 @dataclass(frozen=True)
@@ -65,13 +72,28 @@ class CsvExport:
     spark: SparkSession
     path: str
     parts: tuple[Part, ...]
+    _files: frozenset[tuple]
+    _reassembled: DataFrame | None
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> CsvExport:
-        """Inspect the file or folder at ``path``. Raises FileNotFoundError if there is none."""
+    def open(cls, spark: SparkSession, path: str, hashed: bool = True) -> CsvExport:
+        """Inspect the file or folder at ``path``. Raises FileNotFoundError if there is none.
+
+        Unless the export is ``hashed``, its fingerprint reflects only the sizes of its parts.
+        """
         if not FileSystem(spark).exists(path):
             raise FileNotFoundError(f"nothing has been delivered at {path}")
-        return cls(spark, path, _inspect(spark, path))
+        spark = _with_fixed_splits(spark)
+        splits = _inspect_splits(_lines(spark, [path]), hashed)
+        parts = [_part(list(own)) for _, own in groupby(splits, itemgetter("_uri"))]
+        irregular = {part.uri: part for part in parts if part.is_irregular}
+        reassembled = None
+        if irregular:
+            reassembled = _reassemble(spark, [own for own in splits if own["_uri"] in irregular])
+            parts = [part for part in parts if not part.is_irregular]
+            parts += [_reshaped(irregular[own["_uri"]], own) for own in _inspect_files(reassembled)]
+        listing = frozenset(split[: len(_FILE)] for split in splits)
+        return cls(spark, path, tuple(sorted(parts, key=_natural_order)), listing, reassembled)
 
     @property
     def fingerprint(self) -> str:
@@ -85,145 +107,220 @@ class CsvExport:
         headers = [set(part.header) for part in self.parts]
         return set.intersection(*headers) if headers else set()
 
+    @property
+    def records(self) -> int:
+        """The number of data records."""
+        return sum(part.records for part in self.parts)
+
+    @property
+    def defects(self) -> list[str]:
+        """The ways in which parts are malformed; empty if the export can be read."""
+        return sorted({part.defect for part in self.parts if part.defect})
+
+    def has_changed(self) -> bool:
+        """Whether a file was added, removed or written since the export was opened."""
+        listing = _with_file(self.spark.read.load(self.path, "binaryFile")).select(*_FILE)
+        now = {tuple(file) for file in listing.collect()}
+        added = [_literal_path(uri) for uri, *_ in now - self._files]
+        # A compressed part without lines is listed here, but went unseen by the first scan.
+        return not self._files <= now or bool(added) and not _lines(self.spark, added).isEmpty()
+
+    def delivered_lines(self) -> DataFrame:
+        """The unparsed ``text`` of all lines, headers too, by ``file``, ``split`` and ``line``."""
+        names = {"_uri": "file", "_split_start": "split", "_row": "line", "value": "text"}
+        return _lines(self.spark, [self.path]).select(*names).withColumnsRenamed(names)
+
     def read(self, expected: Collection[str] = (), order_column: str | None = None) -> DataFrame:
         """All records as text under their header names, with their place in the export.
 
-        ``line_no`` follows file order, unless the producer numbers its own lines in
-        ``order_column``. Of names that differ only in case, one in ``expected`` stays as it is.
+        An empty or absent field is null. ``line_no`` follows file order, unless the producer
+        numbers its own lines in ``order_column``. Of names that differ only in case, one in
+        ``expected`` stays as it is. Raises MalformedFile if the export has ``defects``.
         """
+        if self.defects:
+            raise MalformedFile(f"{self.path} is malformed: {', '.join(self.defects)}")
         if not self.parts:
             return no_rows(self.spark, f"{LINE_NO} bigint")
         layouts = defaultdict(list)
         for part in self.parts:
-            layouts[part.header, self._reader_for(part)].append(_literal_path(part.uri))
-        reserved = (*_PLACE, *(() if order_column == LINE_NO else (LINE_NO,)))
+            layouts[part.header, part.is_irregular].append(part.uri)
+        reserved = ("_place", *(() if order_column == LINE_NO else (LINE_NO,)))
         records = union_all(
-            reader(self.spark, paths, _text_schema(header, expected, reserved))
-            for (header, reader), paths in layouts.items()
-        )
-        if order_column is None:
-            return self._in_file_order(records)
-        number = F.coalesce(
-            F.col(order_column).try_cast("bigint"),
-            F.raise_error(f"{self.path} has a line without a whole number in {order_column}"),
+            _parsed(self._placed(uris, reassembled), _distinct_names(header, expected, reserved))
+            for (header, reassembled), uris in layouts.items()
         )
-        return records.drop(*_PLACE).withColumn(LINE_NO, number)
-
-    def _reader_for(self, part: Part) -> Callable[[SparkSession, list[str], str], DataFrame]:
-        if not part.has_quoted_line_breaks:
-            return _read_in_splits
-        return _read_whole if part.size <= self._max_unsplit_bytes else _read_reassembled
+        number = F.col("_place")
+        if order_column is not None:
+            unnumbered = f"{self.path} has a line without a whole number in {order_column}"
+            number = F.coalesce(F.col(order_column).try_cast("bigint"), F.raise_error(unnumbered))
+        return records.withColumn(LINE_NO, number).drop("_place")
 
-    @cached_property
-    def _max_unsplit_bytes(self) -> int:
-        return int(self.spark.conf.get(MAX_UNSPLIT_BYTES_SETTING, str(DEFAULT_MAX_UNSPLIT_BYTES)))
-
-    def _in_file_order(self, records: DataFrame) -> DataFrame:
-        """Number the records without a shuffle, and so with gaps.
+    def _placed(self, uris: list[str], reassembled: bool) -> DataFrame:
+        """The data records of some parts, numbered without a shuffle, and so with gaps.
 
         The export's bytes are divided into slots, each far smaller than a split. A record's number
         is the slot in which its split starts, followed by its row in that split.
         """
         slot_bytes = sum(part.size for part in self.parts) // _MAX_SLOTS + 1
+        if reassembled:
+            records = self._reassembled.where(F.col("_uri").isin(uris))
+            line = F.col("number") - F.col("_header_line")
+            in_part = line * F.col("_records_per_line") + F.col("index")
+        else:
+            lines = _lines(self.spark, list(map(_literal_path, uris)))
+            records = lines.where(~csv_text.is_blank(lines.value)).withColumn("record", _record())
+            slot = F.expr(f"_split_start div {slot_bytes}")
+            in_part = F.shiftleft(slot, _ROW_BITS) + F.col("_row")
+
         slots = [part.size // slot_bytes + 1 for part in self.parts]
-        listing = pa.table(
-            {
-                "_uri": [part.uri for part in self.parts],
-                "_first_slot": list(accumulate(slots[:-1], initial=0)),
-            }
+        listing = _listing(
+            self.spark,
+            _uri=[part.uri for part in self.parts],
+            _first_slot=list(accumulate(slots[:-1], initial=0)),
+            _header_line=[part.header_line for part in self.parts],
+            _records_per_line=[part.records_per_line for part in self.parts],
         )
-        first_slots = self.spark.createDataFrame(listing)
-        if listing.nbytes <= _MAX_BROADCAST_LISTING_BYTES:
-            first_slots = F.broadcast(first_slots)
         unlisted = F.raise_error(F.concat(F.lit("not a listed part: "), "_uri"))
-        slot = F.coalesce("_first_slot", unlisted) + F.expr(f"_split_start div {slot_bytes}")
-        return (
-            lookup(records, first_slots, ["_uri"], "left")
-            .withColumn(LINE_NO, F.shiftleft(slot, _ROW_BITS) + F.col("_row"))
-            .drop(*_PLACE, "_first_slot")
-        )
+        place = F.shiftleft(F.coalesce("_first_slot", unlisted), _ROW_BITS) + in_part
+        data = lookup(records, listing, ["_uri"], "left").where(in_part > 0)
+        return data.select("record", place.alias("_place"))
 
 
-def _read_in_splits(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return _with_place(spark.read.csv(paths, schema, header=True, escape='"'))
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    settings = {
+        "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
+        "spark.sql.files.openCostInBytes": SPLIT_BYTES,
+        "spark.sql.files.maxPartitionNum": _MAX_SLOTS,
+        # A session with a class loader of its own would compile all generated code again.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    return session_with(spark, {key: str(value) for key, value in settings.items()})
 
 
-def _read_whole(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    return _with_place(spark.read.csv(paths, schema, header=True, escape='"', multiLine=True))
+def _listing(spark: SparkSession, **columns: list) -> DataFrame:
+    table = pa.table(columns)
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.nbytes <= _MAX_BROADCAST_LISTING_BYTES else rows
 
 
-def _read_reassembled(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    # Spark may split the files differently from one scan to the next, so one scan is stored.
-    placed = materialize(_with_place(spark.read.text(paths, lineSep="\n")))
-    records = records_from_lines(_numbered_from_header(placed))
-    values = F.from_csv(F.regexp_replace("text", r"\r\z", ""), schema, {"escape": '"'})
-    return records.where((F.col("number") > 0) & _is_filled("text")).select(
-        F.inline(F.array(values)),
-        F.col("file").alias("_uri"),
-        F.lit(0).alias("_split_start"),
-        F.col("number").alias("_row"),
-    )
+def _with_file(scan: DataFrame) -> DataFrame:
+    modified = F.unix_millis("_metadata.file_modification_time")
+    identity = (F.col("_metadata.file_path"), F.col("_metadata.file_size"), modified)
+    return scan.withColumns(dict(zip(_FILE, identity, strict=True)))
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with its file, the offset of its split, and its row in that split from 0."""
+    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    scan = spark.read.text(paths, lineSep="\n").select("value", "_metadata")
+    place = {"_split_start": F.col("_metadata.file_block_start"), "_row": row}
+    return _with_file(scan).withColumns(place).drop("_metadata")
 
 
-def _numbered_from_header(placed: DataFrame) -> DataFrame:
-    """Number each file's lines without gaps, from one count per split. The header gets 0."""
-    splits = placed.groupBy("_uri", "_split_start").agg(
+def _record() -> Column:
+    """The record on a line that holds just one."""
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.substring_index(line, "\r", 1)).otherwise(line)
+
+
+def _inspect_splits(lines: DataFrame, hashed: bool) -> list[Row]:
+    """One summary per split, in order, which is no more than Spark's own list of its tasks."""
+    line, start, row = F.col("value"), F.col("_split_start"), F.col("_row")
+    is_first, is_blank = start + row == 0, csv_text.is_blank(line)
+    is_irregular = (
+        csv_text.ends_in_quotes(line) | csv_text.holds_carriage_return(line) | (is_first & is_blank)
+    )
+    # As a grouping key the header gets a summary of its own, but the work stays a hash aggregate.
+    header = F.when(is_first & ~is_irregular, _record()).alias("header")
+    summaries = lines.groupBy(*_FILE, start, header).agg(
+        F.bit_xor(F.xxhash64(start, row, line) if hashed else F.lit(0)).alias("digest"),
+        F.bool_or(is_irregular).alias("is_irregular"),
         F.count("*").alias("lines"),
-        F.max("_row").alias("last_row"),
-        F.min(F.when(_is_filled("value"), F.col("_row"))).alias("first_filled_row"),
+        F.count_if(~is_blank).alias("records"),
+        F.max(csv_text.field_count(line)).alias("widest"),
     )
-    in_file = Window.partitionBy("_uri")
-    lines_so_far = F.sum("lines").over(in_file.orderBy("_split_start"))
-    header = F.min(F.col("first_filled_row") + F.col("shift")).over(in_file)
-    shifts = splits.withColumn("shift", lines_so_far - F.col("last_row")).select(
-        "_uri", "_split_start", (F.col("shift") - header).alias("shift")
+    splits = summaries.withColumn("header", csv_text.values(F.col("header"))).collect()
+    return sorted(splits, key=itemgetter("_uri", "_split_start"))
+
+
+def _part(splits: list[Row]) -> Part:
+    """A file as its lines describe it, which is right unless it is irregular."""
+    header = tuple(name for split in splits for name in split["header"] or ())
+    return Part(
+        uri=splits[0]["_uri"],
+        size=splits[0]["_size"],
+        digest=reduce(xor, (split["digest"] for split in splits)),
+        header=header,
+        records=sum(split["records"] for split in splits) - 1,
+        defect=_width_defect(header, max(split["widest"] for split in splits)),
+        is_irregular=any(split["is_irregular"] for split in splits),
     )
-    return lookup(placed, materialize(shifts), ["_uri", "_split_start"]).select(
+
+
+def _reassemble(spark: SparkSession, splits: list[Row]) -> DataFrame:
+    """Each ``record`` with the ``number`` of the line it starts on and its ``index`` there."""
+    first_numbers, n_lines = {}, 0
+    for split in splits:
+        first_numbers.setdefault((split["_uri"], split["_split_start"]), n_lines)
+        n_lines += split["lines"]
+    uris, starts = map(list, zip(*first_numbers, strict=True))
+    listing = _listing(spark, _uri=uris, _split_start=starts, first=list(first_numbers.values()))
+    lines = _lines(spark, [_literal_path(uri) for uri in set(uris)])
+    numbered = lookup(lines, listing, ["_uri", "_split_start"]).select(
         F.col("_uri").alias("file"),
-        (F.col("_row") + F.col("shift")).alias("number"),
+        "_split_start",
+        (F.col("first") + F.col("_row")).alias("number"),
         F.col("value").alias("text"),
     )
+    runs = records_from_lines(materialize(numbered), F.col("_split_start") if any(starts) else None)
+    records = F.posexplode(csv_text.records(F.col("text"), starts_file=False))
+    return materialize(
+        runs.select(F.col("file").alias("_uri"), "number", records.alias("index", "record"))
+    )
 
 
-def _is_filled(line: str) -> Column:
-    return F.col(line).rlike(r"\S")
+def _inspect_files(records: DataFrame) -> list[Row]:
+    record = F.col("record")
+    per_file = records.groupBy("_uri").agg(
+        csv_text.values(F.min_by(record, F.struct("number", "index"))).alias("header"),
+        F.min("number").alias("header_line"),
+        F.count("*").alias("records"),
+        F.max(csv_text.field_count(record)).alias("widest"),
+        F.bool_or(csv_text.ends_in_quotes(record)).alias("is_unclosed"),
+        F.max("index").alias("last_index"),
+    )
+    return per_file.collect()
+
+
+def _reshaped(part: Part, shape: Row) -> Part:
+    """An irregular file as its reassembled records describe it."""
+    too_wide = _width_defect(shape["header"], shape["widest"])
+    return replace(
+        part,
+        header=tuple(shape["header"]),
+        records=shape["records"] - 1,
+        defect=csv_text.UNCLOSED_QUOTE if shape["is_unclosed"] else too_wide,
+        header_line=shape["header_line"],
+        records_per_line=shape["last_index"] + 1,
+    )
 
 
-def _with_place(scan: DataFrame) -> DataFrame:
-    """Add each row's file, the offset of its split, and a number that rises within the split."""
-    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
-    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), row)
-    return scan.withColumns(dict(zip(_PLACE, place, strict=True)))
+def _width_defect(header: Sequence[str], widest: int) -> str | None:
+    return csv_text.SURPLUS_FIELDS if widest > len(header) else None
 
 
-def _inspect(spark: SparkSession, path: str) -> tuple[Part, ...]:
-    """One summary per file that has a header, which is no more than Spark's own file listing."""
-    split_size = str(FINGERPRINT_SPLIT_BYTES)
-    fixed_splits = session_with(
-        spark,
-        {
-            "spark.sql.files.maxPartitionBytes": split_size,
-            "spark.sql.files.openCostInBytes": split_size,
-            "spark.sql.files.maxPartitionNum": str(_MAX_SLOTS),
-        },
-    )
-    line, start, row = F.col("value"), F.col("_split_start"), F.col("_row")
-    lines = _with_place(fixed_splits.read.text(path, lineSep="\n").select(line, "_metadata"))
-    # The first line is made a grouping key so that the bulk of the work stays a hash aggregate.
-    summaries = (
-        lines.groupBy("_uri", "_metadata.file_size", F.when(start + row == 1, line).alias("first"))
-        .agg(
-            F.bit_xor(F.xxhash64(start, row, line)).alias("digest"),
-            F.bool_or(ends_in_quotes(line) | holds_carriage_return(line)).alias("breaks"),
-        )
-        .groupBy("_uri", "file_size")
-        .agg(F.bit_xor("digest"), F.max("first"), F.bool_or("breaks"))
-    )
-    parts = [
-        Part(uri, size, digest, _header(spark, uri, first_line), breaks)
-        for uri, size, digest, first_line, breaks in summaries.collect()
-    ]
-    return tuple(sorted((part for part in parts if part.header), key=_natural_order))
+def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The file may have been overwritten since it was inspected, so the width is tested again."""
+    fields = F.col("fields")
+    surplus = F.raise_error(f"a record has {csv_text.SURPLUS_FIELDS}")
+    place = F.when(F.size(fields) <= len(names), F.col("_place")).otherwise(surplus)
+    split = records.select(csv_text.fields(F.col("record")).alias("fields"), "_place")
+
+    def value(field: Column) -> Column:
+        return F.when(~field.isin("", '""'), csv_text.unquote(field))
+
+    values = [value(F.get(fields, index)).alias(name) for index, name in enumerate(names)]
+    return split.select(*values, place.alias("_place"))
 
 
 def _natural_order(part: Part) -> tuple[str, str]:
@@ -231,17 +328,10 @@ def _natural_order(part: Part) -> tuple[str, str]:
     return re.sub(r"[0-9]+", lambda digits: digits[0].zfill(20), part.uri), part.uri
 
 
-def _header(spark: SparkSession, uri: str, first_line: str) -> tuple[str, ...]:
-    if not first_line.strip():
-        filled = spark.read.text(_literal_path(uri)).where(_is_filled("value")).first()
-        first_line = filled.value if filled else ""
-    return tuple(next(csv.reader([first_line.split("\r")[0]])))
-
-
-def _text_schema(
+def _distinct_names(
     header: Sequence[str], expected: Collection[str], reserved: Collection[str]
-) -> str:
-    """String columns under names made distinct. Of a repeated name the first keeps it."""
+) -> list[str]:
+    """The header's names made distinct. Of a repeated name the first keeps it."""
     taken = {name.lower() for name in reserved}
     names = list(header)
     for index in sorted(range(len(header)), key=lambda index: header[index] not in expected):
@@ -251,7 +341,7 @@ def _text_schema(
             name = f"{stem}_{next(suffixes)}"
         taken.add(name.lower())
         names[index] = name
-    return ", ".join(f"{quoted(name)} string" for name in names)
+    return names
 
 
 def _literal_path(uri: str) -> str:

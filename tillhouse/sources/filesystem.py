@@ -64,6 +64,13 @@ class FileSystem:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder within one file system. An existing target is never replaced."""
+        system, location = self._resolve(target)
+        system.mkdirs(location.getParent())
+        if system.exists(location) or not system.rename(self._path_class(source), location):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name in ``parent``, which lasts until the application ends."""
         path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,20 +51,38 @@ FORMATS = {file_format.name: file_format for file_format in (PARQUET, CSV)}
 
 
 def overwrite_tables(
-    tables: Mapping[str, DataFrame], folder: str, file_format: FileFormat = PARQUET
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    file_format: FileFormat = PARQUET,
+    spark: SparkSession | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the tables ``<name>.<format>`` in ``folder``, and return them as stored."""
+    """Replace the tables ``<name>.<format>`` in ``folder``, and return them as stored.
+
+    They are read back in ``spark``, or else in the session that wrote them.
+    """
 
     def overwrite(name: str, rows: DataFrame) -> DataFrame:
         path = f"{folder}/{name}.{file_format.name}"
         file_format.writer(rows).mode("overwrite").save(path)
-        return file_format.read(rows.sparkSession, [path], rows.schema)
+        return file_format.read(spark or rows.sparkSession, [path], rows.schema)
 
     return for_each_table(tables, overwrite)
 
 
 def write_counted(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> int:
     """Write a new table, counting its rows in the same pass."""
+    return write_observed(rows, path, {"rows": F.count("*")}, file_format)["rows"]
+
+
+def write_observed(
+    rows: DataFrame,
+    path: str,
+    aggregates: Mapping[str, Column],
+    file_format: FileFormat = PARQUET,
+    partition_by: Sequence[str] = (),
+) -> dict[str, Any]:
+    """Write a new table, and return aggregates of exactly the rows that were written."""
     written = Observation()
-    file_format.writer(rows.observe(written, F.count("*").alias("rows"))).save(path)
-    return written.get["rows"]
+    observed = rows.observe(written, *[value.alias(name) for name, value in aggregates.items()])
+    file_format.writer(observed).partitionBy(*partition_by).save(path)
+    return written.get

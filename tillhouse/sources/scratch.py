@@ -16,12 +16,14 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the session's checkpoint directory, for this application only."""
-    return FileSystem(spark).create_temporary_folder(_scratch_root(spark), f"tillhouse-{purpose}")
+    root = _scratch_root(spark)
+    return FileSystem(spark).create_temporary_folder(root, f"tillhouse-{purpose}")
 
 
 def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """Like ``scratch_folder``, but removed as soon as the block ends."""
-    return FileSystem(spark).temporary_folder(_scratch_root(spark), f"tillhouse-{purpose}")
+    root = _scratch_root(spark)
+    return FileSystem(spark).temporary_folder(root, f"tillhouse-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.contracts import MISSING_COLUMNS, NULL_PRIMARY_KEY, Contract
 from tillhouse.functions import csv_text
-from tillhouse.functions.columns import comma_list
+from tillhouse.functions.columns import any_of, comma_list
 from tillhouse.functions.instants import instant
 from tillhouse.functions.parsing import as_text, fold_ascii
 from tillhouse.operators.ordered import OrderedGroups
@@ -76,11 +76,14 @@ class FileContracts:
     """One version of the contracts that store files are read under.
 
     With ``lenient_headers``, outer spaces and ASCII letter case in header names don't matter.
+    With ``refuses_malformed``, files are held to the grammar of the nightly jobs. Otherwise fields
+    beyond the header are ignored, broken quoting is left open, and a lone CR is ordinary text.
     """
 
     contracts: Mapping[str, Contract]
     version: int = 1
     lenient_headers: bool = False
+    refuses_malformed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -107,7 +110,7 @@ class FileContracts:
             files.withColumn("_header", self._header())
             .withColumns(places)
             .withColumn("_other_places", other_places)
-            .select("*", _numbered_records())
+            .select("*", self._numbered_records())
             .where(F.col("record_no") > 0)
             .withColumn("_fields", csv_text.fields(F.col("_record")))
             .select(
@@ -126,24 +129,37 @@ class FileContracts:
     def check(self, files: DataFrame) -> DataFrame:
         """Each governed file without its text, with ``record_count`` and its verdict.
 
-        ``error`` is null if the file passes. Keys are only looked at if no column is missing.
+        ``error`` is null if the file passes. Its form is looked at first, then its columns, then
+        its keys. ``bad_record_no`` is the first record with surplus fields, if those are the error.
         """
-        header = F.col("_header")
-        key = self._by_dataset(lambda contract: F.lit(contract.key))
-        missing = comma_list(F.array_except(self._required(), header))
-        is_data = F.col("record_no") > 0
-        lacks_key = _value(csv_text.fields(F.col("_record")), F.col("_key_place")).isNull()
-        file_columns = [name for name in files.columns if name != "file_text"]
-        error = F.when(F.col("missing_columns").isNotNull(), MISSING_COLUMNS).when(
-            F.bool_or(is_data & lacks_key), NULL_PRIMARY_KEY
+        header, record, record_no = F.col("_header"), F.col("_record"), F.col("record_no")
+        fields = F.col("_fields")
+        keys = self._by_dataset(lambda contract: F.lit(list(contract.keys)))
+        n_parts = max(len(contract.keys) for contract in self.contracts.values())
+        key_places = [F.get("_key_places", part) for part in range(n_parts)]
+        lacks_key = any_of(at.isNotNull() & _value(fields, at).isNull() for at in key_places)
+        strict = F.lit(self.refuses_malformed)
+        first_overlong = F.min(F.when(strict & (F.size(fields) > F.size(header)), record_no))
+        error = (
+            F.when(F.bool_or(strict & csv_text.ends_in_quotes(record)), csv_text.UNCLOSED_QUOTE)
+            .when(first_overlong.isNotNull(), csv_text.SURPLUS_FIELDS)
+            .when(F.col("missing_columns").isNotNull(), MISSING_COLUMNS)
+            .when(F.bool_or((record_no > 0) & lacks_key), NULL_PRIMARY_KEY)
         )
+        bad_record_no = F.when(error == csv_text.SURPLUS_FIELDS, first_overlong).cast("bigint")
         return (
             self.governed(files)
             .withColumn("_header", self._header())
-            .withColumns({"missing_columns": missing, "_key_place": _place(header, key)})
-            .select("*", _numbered_records())
-            .groupBy(*file_columns, "missing_columns")
-            .agg(F.count_if(is_data).alias("record_count"), error.alias("error"))
+            .withColumn("missing_columns", comma_list(F.array_except(self._required(), header)))
+            .withColumn("_key_places", F.transform(keys, lambda key: _place(header, key)))
+            .select("*", self._numbered_records())
+            .withColumn("_fields", csv_text.fields(record))
+            .groupBy(*[name for name in files.columns if name != "file_text"], "missing_columns")
+            .agg(
+                F.count_if(record_no > 0).alias("record_count"),
+                error.alias("error"),
+                bad_record_no.alias("bad_record_no"),
+            )
         )
 
     def header_drift(self, files: DataFrame) -> DataFrame:
@@ -170,9 +186,14 @@ class FileContracts:
         )
 
     def _header(self) -> Column:
-        names = csv_text.header(F.col("file_text"))
+        names = csv_text.header(F.col("file_text"), lone_cr_is_text=not self.refuses_malformed)
         return F.transform(names, fold_ascii) if self.lenient_headers else names
 
+    def _numbered_records(self) -> Column:
+        """The header as record 0, then the data records. An empty file gives a row of nulls."""
+        records = csv_text.records(F.col("file_text"), lone_cr_is_text=not self.refuses_malformed)
+        return F.posexplode_outer(records).alias("record_no", "_record")
+
     def _required(self) -> Column:
         return self._by_dataset(lambda contract: F.lit(sorted(contract.columns)))
 
@@ -182,11 +203,6 @@ class FileContracts:
         return F.coalesce(*cases)
 
 
-def _numbered_records() -> Column:
-    """The header as record 0, then the data records. A file without any gives one row of nulls."""
-    return F.posexplode_outer(csv_text.records(F.col("file_text"))).alias("record_no", "_record")
-
-
 def _place(header: Column, name: Column) -> Column:
     return F.array_position(header, name) - 1
 
