@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
+from tillhouse.plans.folders import Folders
 from tillhouse.plans.landing_zone import LENIENT_HEADERS, LandingZone
+from tillhouse.plans.silver import clean_parents
+from tillhouse.plans.store_sales import StoreSalesJob
 from tillhouse.queries.statements import statement
-from tillhouse.sources.extracts import SCHEMAS, read_extract
+from tillhouse.sources.extracts import SCHEMAS, read_delivery, read_extract
 
 HEADER = "product_id,product_name,category,unit_price"
 A = f"{HEADER}\nP1,Pen,Office,1\n"
@@ -79,3 +82,21 @@ def test_a_replay_loads_what_it_can_once_and_displaces_no_newer_file(spark, zone
         ("replay", "SUCCESS"),
     ]
     assert rows_of(zone.latest_snapshots("products").select("product_id")) == [("P1",)]
+
+
+def test_every_record_of_the_stores_is_a_fact_or_quarantined(spark, sample_dir, tmp_path):
+    job = StoreSalesJob(spark, Folders.under(str(tmp_path)))
+    files = read_extract(spark, sample_dir, "landing_files")
+    gold = job.run(files, clean_parents(read_delivery(spark, sample_dir)))
+
+    place = ["file_path", "record_no"]
+    quarantine = job.silver.quarantine(next(job.gold.labels()), "sales")
+    accounted = gold["fact_sales"].select(place).union(quarantine.select(place))
+    assert_same_rows(accounted, job.zone.latest_snapshots("sales").select(place))
+    audited = job.audit_log.read().selectExpr(
+        "count(*)", "sum(output_rows)", "sum(details.invalid_rows + details.duplicate_rows)"
+    )
+    stored = (job.zone.latest_files("sales"), gold["fact_sales"], quarantine)
+    assert list(audited.first()) == [table.count() for table in stored]
+    revenue = F.sum("revenue")
+    assert gold["daily_revenue"].agg(revenue).first() == gold["fact_sales"].agg(revenue).first()

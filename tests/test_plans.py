@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators import dedup
+from tests.support import rows_of
+from tillhouse.operators import dedup, intervals
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans import star
-from tillhouse.queries import marts
+from tillhouse.queries import landing, marts
 from tillhouse.retail import CUSTOMERS
 from tillhouse.sources.extracts import read_delivery
 from tillhouse.sources.keyed_table import KeyedTable
@@ -105,4 +106,42 @@ def test_a_few_changes_never_shuffle_a_keyed_tables_base(spark, configure, tmp_p
         with store.transaction(label) as tables:
             table.upsert(tables, spark.range(rows))
     assert "Exchange hash" not in plan_of(table.read(store.current()))
-    assert "Exchange hash" not in plan_of(table.matching(store.current(), spark.range(20)))
+
+
+def test_a_tiny_batch_shuffles_no_stored_rows_however_many_changes_there_are(
+    spark, configure, tmp_path, plan_of
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    store = TableStore(spark, str(tmp_path))
+    table = KeyedTable("t", ("id",), "id bigint, origin string")
+    for label, rows in (("base", ROWS), ("changes", ROWS // 5)):
+        with store.transaction(label) as tables:
+            keys = spark.range(rows).select(F.nullif("id", F.lit(0)).alias("id"))
+            table.upsert(tables, keys.withColumn("origin", F.lit(label)))
+    matched = table.matching(store.current(), spark.sql("VALUES 7L, 7L, 99999L, NULL").toDF("id"))
+    plan = plan_of(matched)
+
+    assert rows_of(matched) == [(None, "changes"), (7, "changes"), (99_999, "base")]
+    above_scans = re.findall(r"BroadcastHashJoin.*LeftSemi(?s:(.*?))FileScan", plan)
+    assert len(above_scans) == plan.count("FileScan") == 2
+    assert all("Exchange" not in steps and "<= 99999" in steps for steps in above_scans)
+
+
+def test_the_latest_bronze_is_read_from_its_partitions_only(spark, configure, sample_dir, plan_of):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(landing.latest_bronze_snapshot(spark, sample_dir))
+    assert re.search(r"PartitionFilters: \[.*dataset#\d+ = sales.*night#\d+ (IN|=)", plan)
+
+
+def test_a_hot_keys_rows_meet_its_thousands_of_versions_in_an_equi_join(spark, skewed, plan_of):
+    spans = spark.range(3000).selectExpr(
+        "0L AS key",
+        f"int(2 * id) AS {intervals.START}",
+        f"int(2 * id + 1) AS {intervals.END}",
+        f"id AS {intervals.VALUE}",
+    )
+    day = (F.col("id") % 7000).cast("int")
+    found = intervals.with_value_on(skewed, spans, "key", day)
+    expected = F.when((F.col("key") == 0) & (day < 6000) & (day % 2 == 0), day / 2)
+    assert found.where(~F.col(intervals.VALUE).eqNullSafe(expected)).isEmpty()
+    assert not re.search(r"Join.* [<>]=? |NestedLoop", plan_of(found))

@@ -3,7 +3,7 @@
 What the strict job does for a single delivery is here done for all files at once, and one source's
 bad file never holds up another's. A zone keeps four tables, which are committed together:
 
-``bronze``       the records of the loaded files, with their file and their order
+``bronze``       the records of the loaded files, by dataset and night, with their order
 ``dead_letter``  the refused files, whole, with their errors
 ``audit``        what became of each file
 ``manifest``     the hash of each loaded file; a source's latest entry is its checkpoint
@@ -24,6 +24,7 @@ from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.retail import CONTRACTS
 from tillhouse.session import cached, run_together
 from tillhouse.sources.audit_log import FAILED, SKIPPED, SUCCESS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store_files import (
     FILE_COLUMNS,
     SIGHTING_ORDER,
@@ -35,9 +36,11 @@ from tillhouse.sources.table_store import Tables, TableStore, Transaction
 
 EXACT_HEADERS = FileContracts(CONTRACTS, version=1)
 LENIENT_HEADERS = FileContracts(CONTRACTS, version=2, lenient_headers=True)
+WELL_FORMED = FileContracts(CONTRACTS, version=3, refuses_malformed=True)
 
 _FILE_SCHEMA = "file_id bigint, file_path string, dataset string, seen_at timestamp"
 _MAX_FOLDERS = 30
+_NIGHT = "night"
 
 
 class LandingZone:
@@ -79,11 +82,19 @@ class LandingZone:
         return audit.join(refused.select("file_id", F.col("error").alias("first_error")), "file_id")
 
     def latest_snapshots(self, dataset: str) -> DataFrame:
-        """The bronze records of the last file loaded from each of a dataset's sources."""
-        zone = self.store.current()
-        of_dataset = F.col("dataset") == dataset
-        records = zone.read("bronze").where(of_dataset)
-        return with_match(records, _checkpoints(zone).where(of_dataset), ["file_id"])
+        """The bronze records of the last file loaded from each of a dataset's sources.
+
+        Only the partitions of the nights on which those files came are read.
+        """
+        latest = self.latest_files(dataset)
+        nights = latest.select(F.collect_set(utc_date(F.col("seen_at")))).first()[0]
+        in_partitions = (F.col("dataset") == dataset) & F.col(_NIGHT).isin(nights)
+        records = self.store.current().read("bronze").where(in_partitions).drop(_NIGHT)
+        return with_match(records, latest, ["file_id"])
+
+    def latest_files(self, dataset: str) -> DataFrame:
+        """The last file loaded from each of a dataset's sources, even one without records."""
+        return _checkpoints(self.store.current()).where(F.col("dataset") == dataset)
 
     def freshness(self) -> DataFrame:
         """Per source, its checkpoint and how far its last good file lags behind the whole zone.
@@ -122,7 +133,12 @@ class LandingZone:
 
 
 def _unseen(zone: Tables, files: DataFrame) -> DataFrame:
-    return files.join(zone.read_or_empty("audit", _FILE_SCHEMA), "file_id", "left_anti")
+    """The audit trail is searched once, by ids alone. Usually it has none of the files."""
+    if "audit" not in zone:
+        return files
+    ids = files.select("file_id")
+    seen = materialize(zone.read("audit").select("file_id").join(ids, "file_id", "left_semi"))
+    return files if seen.isEmpty() else files.join(seen, "file_id", "left_anti")
 
 
 def _checkpoints(zone: Tables) -> DataFrame:
@@ -182,17 +198,20 @@ def _store(
             serving,
             "error",
             "missing_columns",
+            "bad_record_no",
         ),
     )
     texts = files.select(*FILE_COLUMNS, batch_id, "file_text")
     bronze = contracts.records(texts.join(audit.where(loaded), "file_id", "left_semi"))
-    errors = audit.where(refused).select("file_id", "error", "missing_columns")
+    bronze = bronze.withColumn(_NIGHT, utc_date(F.col("seen_at")))
+    errors = audit.where(refused).select("file_id", "error", "missing_columns", "bad_record_no")
+    manifest = audit.where(loaded).select(*FILE_COLUMNS, "sha256", "batch_id")
     run_together(
         zone.spark,
-        partial(zone.append, "bronze", bronze),
+        partial(zone.append, "bronze", bronze, partition_by=("dataset", _NIGHT)),
         partial(zone.append, "dead_letter", texts.join(errors, "file_id")),
+        partial(zone.append, "manifest", manifest),
     )
-    zone.append("manifest", audit.where(loaded).select(*FILE_COLUMNS, "sha256", "batch_id"))
     for table in zone.names():
         zone.compact(table, _MAX_FOLDERS)
     return audit

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.contracts import LINE_NO, read_values
+from tillhouse.contracts import LINE_NO, Contract, read_values
 from tillhouse.operators import fingerprints
 from tillhouse.operators.joins import union_labelled
+from tillhouse.plans.folders import Folders
 from tillhouse.plans.history import SNAPSHOT_AT
-from tillhouse.plans.landing_zone import EXACT_HEADERS, LENIENT_HEADERS, LandingZone
+from tillhouse.plans.landing_zone import EXACT_HEADERS, LENIENT_HEADERS, WELL_FORMED, LandingZone
 from tillhouse.plans.run import new_batch_id
+from tillhouse.plans.silver import clean_parents
+from tillhouse.plans.store_sales import StoreSalesJob
+from tillhouse.plans.table_ingest import TableIngest
 from tillhouse.queries.workspace import output_folder
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES
 from tillhouse.sources import store_files
-from tillhouse.sources.extracts import read_extract, read_snapshots
+from tillhouse.sources.extracts import read_delivery, read_extract, read_snapshots
 from tillhouse.sources.table_store import TableStore
 
 
@@ -98,6 +102,52 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def malformed_file_refusal(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load every file whole or refuse it, and show what was stored of it and why."""
+    zone = LandingZone(spark, output_folder(spark, output), WELL_FORMED)
+    with zone.store.transaction(new_batch_id("ingest")) as tables:
+        audit = zone.load(tables, _files(spark, data_dir))
+    loaded = tables.read("bronze").groupBy("file_id").count()
+    refused = tables.read("dead_letter").select("file_id", F.sha2("file_text", 256).alias("hash"))
+    return (
+        audit.join(loaded, "file_id", "left")
+        .join(refused, "file_id", "left")
+        .select(
+            "file_id",
+            "dataset",
+            "error",
+            "bad_record_no",
+            F.zeroifnull("count").alias("bronze_rows"),
+            F.col("hash").alias("dead_letter_sha256"),
+        )
+    )
+
+
+def store_sales_consolidation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take each store's latest good sales file to chain-wide facts and marts; return the facts."""
+    job = StoreSalesJob(spark, Folders.under(output_folder(spark, output)))
+    parents = clean_parents(read_delivery(spark, data_dir))
+    return job.run(_files(spark, data_dir), parents)["fact_sales"]
+
+
+def composite_key_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Ingest order lines and nightly snapshots under two-column keys, and return their outcomes."""
+    order_lines = Contract("order_lines", (SALES.key, PRODUCTS.key), SALES.readers)
+    deliveries = [(order_lines, read_extract(spark, data_dir, "raw_sales"))]
+    for dataset, nightly in (("customer_snapshots", CUSTOMERS), ("product_snapshots", PRODUCTS)):
+        readers = {SNAPSHOT_AT: lambda instant: instant, **nightly.readers}
+        contract = Contract(dataset, (SNAPSHOT_AT, nightly.key), readers)
+        deliveries.append((contract, read_extract(spark, data_dir, dataset)))
+    job = TableIngest(spark, Folders.under(output_folder(spark, output)))
+    return job.outcomes(job.run(deliveries))
+
+
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each nightly export differs from the one before, the order of its lines included."""
     digests = {
