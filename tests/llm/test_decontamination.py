@@ -27,7 +27,8 @@ def covered_by(own, item):
 
 
 def benchmark(spark, items):
-    return frame(spark, "item_id long, text string", items).selectExpr("*", "0 AS seed", "0 AS doc_id")
+    table = frame(spark, "item_id long, text string", items)
+    return table.selectExpr("*", "0 AS seed", "0 AS doc_id")
 
 
 @pytest.mark.usefixtures("as_if_large")

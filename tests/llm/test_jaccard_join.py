@@ -73,7 +73,7 @@ def test_all_links_between_different_sets(spark, texts, monkeypatch):
     links, members = similar_sets(documents(spark, texts))
     assert rows_of(links) == links_of({doc_id: own for own, doc_id in least.items()})
     assert dict(rows_of(members.select("doc_id", "set_id"))) == {
-        doc_id: least[shingles(text)] if shingles(text) else doc_id for doc_id, text in texts.items()
+        own: least[shingles(text)] if shingles(text) else own for own, text in texts.items()
     }
 
 
@@ -105,5 +105,5 @@ def test_entries_that_lie_too_late_in_their_sets_are_skipped():
 
 def test_no_documents_and_no_links(spark, no_docs):
     assert near_duplicate_components(no_docs).collect() == []
-    unrelated = documents(spark, {1: "a", 2: None, 3: None})
-    assert rows_of(near_duplicate_components(unrelated).select("component_id")) == [(1,), (2,), (3,)]
+    unrelated = near_duplicate_components(documents(spark, {1: "a", 2: None, 3: None}))
+    assert rows_of(unrelated.select("component_id")) == [(1,), (2,), (3,)]

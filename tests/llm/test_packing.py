@@ -45,7 +45,8 @@ def test_documents_can_be_put_together_again(make_docs):
     sequences = {s.sequence_id: s.ids for s in assemble_sequences(packed).collect()}
     restored = defaultdict(list)
     for piece in pieces:
-        assert piece.start == len(restored[piece.doc_id]) and (piece.length == 16 or not piece.piece)
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.length == 16 or piece.piece == 0
         ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
         restored[piece.doc_id] += ids[piece.offset :][: piece.length].tolist()
     assert restored == {

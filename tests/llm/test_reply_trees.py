@@ -73,8 +73,8 @@ def test_no_text_or_role_can_break_out(spark):
 
 
 def test_flat_conversations_with_nulls_ties_and_repeats(spark):
-    rows = [(1, None, "z", "last"), (1, 5, None, None), *[(1, 5, "a", "twice")] * 2, (1, -1, "b", "")]
-    turns = frame(spark, TURNS, [*rows, (None, 0, "a", "no id")]).selectExpr(*CLASHES)
+    rows = [(1, None, "z", "last"), (1, 5, None, None), (1, 5, "a", "twice"), (1, -1, "b", "")]
+    turns = frame(spark, TURNS, [*rows, rows[2], (None, 0, "a", "no id")]).selectExpr(*CLASHES)
     [row] = read_back(format_best_paths(threads_as_trees(turns))).collect()
     assert (row.roles, row.texts) == (["b", "a", "a", "", "z"], ["", "twice", "twice", "", "last"])
     assert row.loss == []

@@ -19,7 +19,8 @@ from tillhouse.llm.support.staging import staging, with_total_before
 from tillhouse.llm.support.words import Words
 
 TRICKY = [*" \t\n\r.,'aZs1é́  　\x85\x1c\x00", "'ll", "<|endoftext|>", "x" * 45]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(), min_size=1)
+TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
+TEXTS = st.lists(TRICKY_TEXT | st.text(), min_size=1)
 
 
 @given(TEXTS)
