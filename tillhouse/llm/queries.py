@@ -80,9 +80,10 @@ def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document has 13 tokens of a benchmark item, but for two substitutions."""
-    return decontamination.flag_contamination(
+    flags = decontamination.flag_contamination(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+    return flags.withColumn("n_items", F.size("item_ids")).drop("item_ids")
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
