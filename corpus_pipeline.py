@@ -18,7 +18,7 @@ from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.support.corpus import one_row_per_id
-from tillhouse.llm.support.staging import keep, staging
+from tillhouse.llm.support.staging import staging
 from tillhouse.llm.support.tokenizer import tokenizer_file
 
 
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with staging(spark, "pipeline") as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+        return last_stage(spark, docs, sf_dir)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
