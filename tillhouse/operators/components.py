@@ -8,11 +8,13 @@ cluster, and a value shared by n items makes n links rather than n squared.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 
 def cluster_by_shared_value(rows: DataFrame, item: str, value: str) -> DataFrame:
@@ -44,10 +46,13 @@ def cluster_by_shared_value(rows: DataFrame, item: str, value: str) -> DataFrame
 
 def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links (``high`` > ``low``) until each node points at its component's least."""
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    with ExitStack() as stored:
+        links = stored.enter_context(materialized(links.distinct()))
+        while not _are_stars(links):
+            # The links of one pass are removed as soon as those of the next are stored.
+            with stored.pop_all():
+                links = stored.enter_context(materialized(_small_star(_large_star(links))))
+        return materialize(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
