@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -192,27 +192,22 @@ def _count_locally(
     """Send words, and longest n-grams by their last two words, where they meet their suffixes."""
     for chunk in text_chunks(batches):
         tokens, depths = _tokens(chunk["text"])
-        for length, routes in ((1, tokens), (order, mix_pair(np.roll(tokens, 1), tokens))):
-            ends = np.flatnonzero((routes.astype(np.uint16) % n_passes == number) & (depths > 0))
-            counts = np.full((order + 1, len(ends)), _NO_WORD)
-            counts[-1] = 1
-            for back in range(length):
-                earlier = tokens.take(ends - back, mode="clip")
-                counts[-2 - back] = np.where(depths[ends] >= back, earlier, _NO_WORD)
-            counts = _summed(counts)
+        for length, lots in ((1, tokens), (order, tokens + np.roll(tokens, 1))):
+            ends = np.flatnonzero((lots.astype(np.uint16) % n_passes == number) & (depths > 0))
+            back = np.arange(length)[::-1, None]
+            words = np.where(depths[ends] >= back, tokens.take(ends - back, mode="clip"), _NO_WORD)
+            counts = _summed(np.vstack([words, np.ones_like(ends)]))
+            counts = np.vstack([np.full((order - length, counts.shape[1]), _NO_WORD), counts])
             yield Records(_COUNTS, _key(counts[-3:-1]), counts)
 
 
 def _count_ngrams(min_count: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     """A row for each n-gram to be stored, and for the rarer ones a row per order and count."""
-    totals: list[np.ndarray] = []
-    for load in in_loads(parcel.open() for parcel in parcels):
-        totals = [_summed(np.hstack([*totals, load]))]
-    is_word = totals[0][-3] == _NO_WORD
-    words, counts = totals[0][-2:, is_word]
+    loads = in_loads(parcel.open() for parcel in parcels)
+    records = reduce(lambda so_far, load: np.hstack([_summed(so_far), load]), loads)
+    words, counts = _summed(records[-2:].compress(records[-3] == _NO_WORD, axis=1))
     yield _counted_rows(1, _NO_WORD, words, counts, 0, 1)
 
-    records = totals[0]
     suffix_counts = np.zeros_like(records[0])
     for order in range(2, len(records)):
         is_long_enough = records[-1 - order] != _NO_WORD

@@ -14,17 +14,20 @@ _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that each bit depends on all the others."""
     bits = values.view(np.uint64) + GOLDEN_RATIO
-    bits ^= bits >> np.uint64(30)
+    shifted = bits >> np.uint64(30)
+    bits ^= shifted
     bits *= _MIX_FIRST
-    bits ^= bits >> np.uint64(27)
+    bits ^= np.right_shift(bits, np.uint64(27), out=shifted)
     bits *= _MIX_SECOND
-    bits ^= bits >> np.uint64(31)
+    bits ^= np.right_shift(bits, np.uint64(31), out=shifted)
     return bits.view(np.int64)
 
 
 def mix_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The fingerprints of ordered pairs of fingerprints."""
-    return mix(first.view(np.uint64) * GOLDEN_RATIO + second.view(np.uint64))
+    combined = first.view(np.uint64) * GOLDEN_RATIO
+    combined += second.view(np.uint64)
+    return mix(combined)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -180,18 +180,16 @@ def _hop(
         kind, fields = ~kind, np.vstack([fields, buckets])
     settled = buckets >> open_bits
     order = np.argsort(settled.astype(np.uint16), kind="stable")
-    stops = (settled[order] << open_bits) | (origin & ((1 << open_bits) - 1))
-    fields = fields.take(order, axis=1)
+    settled, fields = settled[order], fields.take(order, axis=1)
 
     # Byte by byte, ids and counts compress well, and bytes that never vary need not be sent.
-    first = fields[:, :1]
-    varying = np.bitwise_or.reduce(fields ^ first, axis=1, keepdims=True)
-    planes = _byte_planes(fields)[varying.view(np.uint8) != 0]
-    layout = first.tobytes() + varying.tobytes()
-    for start, end in pairwise([*np.flatnonzero(opens_run(stops)).tolist(), len(stops)]):
+    varying = np.bitwise_or.reduce(fields, axis=1) ^ np.bitwise_and.reduce(fields, axis=1)
+    planes = _byte_planes(fields)[varying.view(np.uint8).reshape(-1, 8) != 0]
+    layout = fields[:, 0].tobytes() + varying.tobytes()
+    for start, end in pairwise([*np.flatnonzero(opens_run(settled)).tolist(), len(settled)]):
         shape = np.array([len(fields), end - start], np.int64).tobytes()
-        content = _COMPRESSOR.compress(shape + layout + planes[:, start:end].tobytes())
-        yield Parcel(int(stops[start]), kind, content)
+        content = _COMPRESSOR.compress(b"".join([shape, layout, planes[:, start:end].copy()]))
+        yield Parcel(int(settled[start]) << open_bits | origin % (1 << open_bits), kind, content)
 
 
 def _byte_planes(fields: np.ndarray) -> np.ndarray:
