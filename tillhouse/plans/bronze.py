@@ -101,6 +101,7 @@ class BronzeLayer:
         stamped = with_lineage(delivery.export.read(contract.columns), run.batch_id, run.at)
         counts = {"rows": F.count("*"), "keyless": F.count(F.when(contract.lacks_key(), 1))}
         written = write_observed(stamped, path, counts)
+        _require_unchanged(delivery.export)
         if written["keyless"]:
             return replace(delivery, errors=[NULL_PRIMARY_KEY])
         snapshot = Snapshot(
@@ -126,9 +127,8 @@ class BronzeLayer:
         if not delivery.errors and delivery.staged is None:
             with self.staging_folder() as folder:
                 return self.ingest(run, self.stage(run, delivery, folder))
-        if delivery.export.has_changed():
-            raise DeliveryChanged(f"{delivery.export.path} was overwritten during its ingest")
         if delivery.errors:
+            _require_unchanged(delivery.export)
             self._dead_letter(run, delivery)
             raise ContractViolation(delivery.dataset, delivery.errors)
 
@@ -204,3 +204,8 @@ class BronzeLayer:
             bronze_batch_id=run.batch_id,
         )
         return snapshot
+
+
+def _require_unchanged(export: CsvExport) -> None:
+    if export.has_changed():
+        raise DeliveryChanged(f"{export.path} was overwritten during its ingest")
