@@ -4,22 +4,27 @@ Each stage takes a session, the documents that its predecessor kept, and the fol
 tables. All but the last return the columns that they were given, extra ones included. Rows without
 an id are dropped, and of rows that share one only that with the greatest text goes on. Other null
 values pass through, and a stage that is given no rows returns none.
+
+    spark-submit corpus_pipeline.py <folder of tables> <new folder for the sequences>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.jaccard_join import near_duplicate_components
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
 from tillhouse.llm.substring_dedup import remove_repeated_passages
 from tillhouse.llm.support.corpus import one_row_per_id
 from tillhouse.llm.support.staging import staging
 from tillhouse.llm.support.tokenizer import tokenizer_file
+from tillhouse.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,7 +81,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last_stage(spark, docs, sf_dir)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that doesn't exist yet")
+    arguments = parser.parse_args()
+    pieces = run(build_session("corpus_pipeline"), arguments.tables)
+    assemble_sequences(pieces).write.parquet(arguments.output)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     docs = one_row_per_id(docs, "doc_id", "text")
     ids = rejected.select(F.col("doc_id").alias("rejected_id"))
     return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
