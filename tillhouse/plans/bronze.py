@@ -82,12 +82,14 @@ class BronzeLayer:
         self._folders = folders
 
     def examine(self, contract: Contract) -> Examination:
-        """Fingerprint a delivery, and test its form and its header. This is its first scan."""
+        """Compare a delivery with its checkpoint and, if it changed, test its form and header."""
         started_at = datetime.now(UTC)
         export = CsvExport.open(self._spark, self._folders.delivery(contract.dataset))
         checkpoint = self._checkpoints(contract.dataset).latest()
-        errors = export.defects or contract.header_violations(export.header)
-        return Examination(contract, started_at, export, checkpoint, errors)
+        delivery = Examination(contract, started_at, export, checkpoint)
+        if delivery.is_unchanged:
+            return delivery
+        return replace(delivery, errors=export.defects or contract.header_violations(export.header))
 
     def staging_folder(self) -> AbstractContextManager[str]:
         """A folder for ``stage``. What has not been ingested when the block ends goes with it."""

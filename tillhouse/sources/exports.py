@@ -15,7 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate, count, groupby
 from operator import itemgetter, xor
 from urllib.parse import unquote
@@ -30,7 +30,7 @@ from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import no_rows, session_with
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 # A line is hashed with its place in its split. Splits therefore get one fixed size and a task each,
 # or the same content would have another fingerprint on a cluster of another size.
@@ -71,9 +71,7 @@ class CsvExport:
 
     spark: SparkSession
     path: str
-    parts: tuple[Part, ...]
-    _files: frozenset[tuple]
-    _reassembled: DataFrame | None
+    _splits: list[Row]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, hashed: bool = True) -> CsvExport:
@@ -84,23 +82,24 @@ class CsvExport:
         if not FileSystem(spark).exists(path):
             raise FileNotFoundError(f"nothing has been delivered at {path}")
         spark = _with_fixed_splits(spark)
-        splits = _inspect_splits(_lines(spark, [path]), hashed)
-        parts = [_part(list(own)) for _, own in groupby(splits, itemgetter("_uri"))]
-        irregular = {part.uri: part for part in parts if part.is_irregular}
-        reassembled = None
-        if irregular:
-            reassembled = _reassemble(spark, [own for own in splits if own["_uri"] in irregular])
-            parts = [part for part in parts if not part.is_irregular]
-            parts += [_reshaped(irregular[own["_uri"]], own) for own in _inspect_files(reassembled)]
-        listing = frozenset(split[: len(_FILE)] for split in splits)
-        return cls(spark, path, tuple(sorted(parts, key=_natural_order)), listing, reassembled)
+        return cls(spark, path, _inspect_splits(_lines(spark, [path]), hashed))
 
-    @property
+    @cached_property
     def fingerprint(self) -> str:
         """A digest of the content, line order included. The names of the parts don't count."""
-        content = ",".join(f"{part.size}:{part.digest}" for part in self.parts)
+        content = ",".join(f"{part.size}:{part.digest}" for part in self._scanned_parts)
         return hashlib.sha256(content.encode()).hexdigest()
 
+    @cached_property
+    def parts(self) -> tuple[Part, ...]:
+        """The files that have a header. Irregular ones are reassembled when this is first asked."""
+        shapes = {} if self._reassembled is None else _inspect_files(self._reassembled)
+        return tuple(
+            _reshaped(part, shapes[part.uri]) if part.is_irregular else part
+            for part in self._scanned_parts
+            if part.uri in shapes or not part.is_irregular
+        )
+
     @property
     def header(self) -> set[str]:
         """The column names that every part has."""
@@ -121,9 +120,10 @@ class CsvExport:
         """Whether a file was added, removed or written since the export was opened."""
         listing = _with_file(self.spark.read.load(self.path, "binaryFile")).select(*_FILE)
         now = {tuple(file) for file in listing.collect()}
-        added = [_literal_path(uri) for uri, *_ in now - self._files]
+        before = {split[: len(_FILE)] for split in self._splits}
+        added = [_literal_path(uri) for uri, *_ in now - before]
         # A compressed part without lines is listed here, but went unseen by the first scan.
-        return not self._files <= now or bool(added) and not _lines(self.spark, added).isEmpty()
+        return bool(before - now) or (bool(added) and not _lines(self.spark, added).isEmpty())
 
     def delivered_lines(self) -> DataFrame:
         """The unparsed ``text`` of all lines, headers too, by ``file``, ``split`` and ``line``."""
@@ -155,6 +155,17 @@ class CsvExport:
             number = F.coalesce(F.col(order_column).try_cast("bigint"), F.raise_error(unnumbered))
         return records.withColumn(LINE_NO, number).drop("_place")
 
+    @cached_property
+    def _scanned_parts(self) -> list[Part]:
+        files = groupby(self._splits, itemgetter("_uri"))
+        return sorted((_part(list(splits)) for _, splits in files), key=_natural_order)
+
+    @cached_property
+    def _reassembled(self) -> DataFrame | None:
+        irregular = {part.uri for part in self._scanned_parts if part.is_irregular}
+        splits = [split for split in self._splits if split["_uri"] in irregular]
+        return _reassemble(self.spark, splits) if splits else None
+
     def _placed(self, uris: list[str], reassembled: bool) -> DataFrame:
         """The data records of some parts, numbered without a shuffle, and so with gaps.
 
@@ -272,14 +283,15 @@ def _reassemble(spark: SparkSession, splits: list[Row]) -> DataFrame:
         (F.col("first") + F.col("_row")).alias("number"),
         F.col("value").alias("text"),
     )
-    runs = records_from_lines(materialize(numbered), F.col("_split_start") if any(starts) else None)
     records = F.posexplode(csv_text.records(F.col("text"), starts_file=False))
-    return materialize(
-        runs.select(F.col("file").alias("_uri"), "number", records.alias("index", "record"))
-    )
+    with materialized(numbered) as stored:
+        runs = records_from_lines(stored, F.col("_split_start") if any(starts) else None)
+        return materialize(
+            runs.select(F.col("file").alias("_uri"), "number", records.alias("index", "record"))
+        )
 
 
-def _inspect_files(records: DataFrame) -> list[Row]:
+def _inspect_files(records: DataFrame) -> dict[str, Row]:
     record = F.col("record")
     per_file = records.groupBy("_uri").agg(
         csv_text.values(F.min_by(record, F.struct("number", "index"))).alias("header"),
@@ -289,7 +301,7 @@ def _inspect_files(records: DataFrame) -> list[Row]:
         F.bool_or(csv_text.ends_in_quotes(record)).alias("is_unclosed"),
         F.max("index").alias("last_index"),
     )
-    return per_file.collect()
+    return {shape["_uri"]: shape for shape in per_file.collect()}
 
 
 def _reshaped(part: Part, shape: Row) -> Part:
