@@ -30,7 +30,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -116,8 +116,8 @@ def write_warc(pages: DataFrame, folder: str, layout: WarcLayout | None = None)
         )
         # Revisits meet their pages inside the shard, which saves shuffling the payloads twice.
         rows = union_all([pages, _revisits(summaries, layout.min_revisit_bytes)])
-        shard = _shard_number(summaries, layout.shard_payload_bytes, store)
-        shards = rows.withColumn("shard", shard).groupBy("shard")
+        first_ids = _first_ids_of_shards(summaries, layout.shard_payload_bytes, store)
+        shards = _one_shard_per_task(rows, first_ids).groupBy("shard")
         manifest = shards.applyInArrow(write_shard, from_arrow_schema(_MANIFEST))
         return write_table(manifest, f"{folder}/manifest")
 
@@ -149,19 +149,24 @@ def _revisits(summaries: DataFrame, min_bytes: int) -> DataFrame:
     return copies.where(F.col("page_id") != F.col("original.page_id")).select("page_id", "original")
 
 
-def _shard_number(summaries: DataFrame, shard_bytes: int, store: Store) -> Column:
-    """The shard of ``page_id``. Only the first id of each shard is collected and shared."""
+def _first_ids_of_shards(summaries: DataFrame, shard_bytes: int, store: Store) -> np.ndarray:
+    """Where the ranges begin. This one number per shard is all that is collected."""
     header_allowance = 512
     size = F.col("size") + header_allowance
     placed = with_total_before(summaries.select("page_id", "size"), ["page_id"], size, "at", store)
     firsts = placed.groupBy(F.floor(F.col("at") / shard_bytes)).agg(F.min("page_id").alias("id"))
-    bounds = summaries.sparkSession.sparkContext.broadcast(np.sort(firsts.toArrow()["id"]))
+    return np.sort(firsts.toArrow()["id"])
 
-    @F.arrow_udf("long")
+
+def _one_shard_per_task(rows: DataFrame, first_ids: np.ndarray) -> DataFrame:
+    bounds = rows.sparkSession.sparkContext.broadcast(first_ids)
+
+    @F.arrow_udf("int")
     def shard_of(page_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds.value, page_ids, "right") - 1)
+        return pa.array(np.searchsorted(bounds.value, page_ids, "right") - 1, pa.int32())
 
-    return shard_of("page_id")
+    sharded = rows.withColumn("shard", shard_of("page_id"))
+    return sharded.repartitionById(max(len(first_ids), 1), "shard")
 
 
 def _members(rows: pa.Table, layout: WarcLayout) -> Iterator[tuple[int, bytes]]:
