@@ -26,7 +26,7 @@ ODD_TEXTS: Texts = {
     -3: " \t\r\n\x0b\x0c ",
     -2: "one",
     -1: "ONE",
-    2**40: "no break   \x85 \x00 \x1c \U0001f33f É é é İ ΣΑΣ <|endoftext|> it's",
+    2**40: "a\u00a0b \u2028 \x85 \x00 \x1c \U0001f33f É é e\u0301 İ ΣΑΣ <|endoftext|> it's",
     2**40 + 1: "x" * 5000 + " y" * 3 + " " + "x" * 4999 + "z",
     2**63 - 1: "  The greatest id\r\n\r\ncomes last.  \n",
 }

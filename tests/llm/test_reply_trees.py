@@ -55,7 +55,8 @@ def test_the_template_and_its_mask_by_hand(spark):
 
 def test_no_text_or_role_can_break_out(spark):
     random = Random(16)
-    pieces = ["\\", "#", "### ", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "$1", "é", " "]
+    pieces = ["\\", "#", "### ", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "$1", "é"]
+    pieces.append("\u2028")
 
     def hostile():
         return "".join(random.choices(pieces, k=random.randrange(6)))

@@ -18,7 +18,7 @@ from tillhouse.llm.support.parcels import Parcels, Records
 from tillhouse.llm.support.staging import staging, with_total_before
 from tillhouse.llm.support.words import Words
 
-TRICKY = [*" \t\n\r.,'aZs1é́  　\x85\x1c\x00", "'ll", "<|endoftext|>", "x" * 45]
+TRICKY = [*" \t\n\r.,'aZs1é\u0301\u00a0\u2003\u3000\x85\x1c\x00", "'ll", "<|endoftext|>", "x" * 45]
 TRICKY_TEXT = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 TEXTS = st.lists(TRICKY_TEXT | st.text(), min_size=1)
 

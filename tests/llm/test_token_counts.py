@@ -10,7 +10,7 @@ from tillhouse.llm.support.tokenizer import tokenizer_file
 from tillhouse.llm.token_counts import LEAF_BYTES, apply_edits, index_token_counts
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
-INSERTIONS = ["", " ", "\n\n", "'s", "x", ".", " ", "é\U0001f33f", " long insertion" * 300]
+INSERTIONS = ["", " ", "\n\n", "'s", "x", ".", "\u00a0", "é\U0001f33f", " long insertion" * 300]
 
 
 def edit_table(spark, rows):
@@ -47,7 +47,8 @@ def test_counts_follow_one_batch_of_edits_after_another(spark, make_docs):
 def test_an_edit_at_every_place_of_a_text(spark):
     plain, text = Tokenizer.from_file(TOKENIZER), "in to,  the re\n\nview. it 's " * 25
     changes = [(at, *change) for at in range(len(text)) for change in ((1, ""), (0, " "), (0, "x"))]
-    index = index_token_counts(documents(spark, dict.fromkeys(range(len(changes)), text)), TOKENIZER)
+    copies = dict.fromkeys(range(len(changes)), text)
+    index = index_token_counts(documents(spark, copies), TOKENIZER)
     edits = edit_table(spark, [(n, 0, *change) for n, change in enumerate(changes)])
     assert rows_of(apply_edits(index, edits, TOKENIZER).select("doc_id", "n_tokens")) == [
         (n, len(plain.encode(text[:at] + inserted + text[at + cut :], add_special_tokens=False)))

@@ -27,7 +27,7 @@ _SEGMENTS_PER_CALL = 4096
 _TWO_BYTE_SPACES = b"\xc2"
 _THREE_BYTE_SPACES = b"\xe1\xe2\xe3"
 
-_TRIAL_TEXT = "It's  a trial, e.g.\n\n of 12,5 words .\t  É́tat ,\r\nend. "
+_TRIAL_TEXT = "It's  a trial, e.g.\n\n of 12,5 words .\t\u00a0 É\u0301tat ,\r\nend. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
