@@ -2,59 +2,69 @@
 
 Whether a line starts inside quotes depends on all lines before it, but only through one bit. Each
 line leaves that bit alone, flips it, or sets it to a fixed value. The bit is therefore the value
-that was last set, flipped once for every flip since, and both are running figures over just the
-lines that hold a quote. Only the lines of records that do span several are ever regrouped.
+that was last set, flipped once for every flip since, and both are running figures over the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import ends_in_quotes
+from tillhouse.functions.csv_text import ends_in_quotes, records
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialized
 
 
 def records_from_lines(lines: DataFrame, split: Column | None) -> DataFrame:
-    """Replace the lines of each record by one row, under the number of the first.
+    """Store each ``record`` with its ``file``, its first line's ``number`` and its ``index`` there.
 
-    ``lines`` has the columns ``file``, ``text`` and ``number``, which has no gaps within a file.
-    ``split`` tells the splits of a file apart, unless each file is a single one.
+    ``lines`` has the columns ``file``, ``text`` and ``number``, which has no gaps within a file. It
+    is scanned once. ``split`` tells the splits of a file apart, unless each file is a single one.
 
-    If a file ends inside quotes, the lines of its last record stay apart, and the first of them
-    still ends in quotes.
+    If a file ends inside quotes, one of its records does too.
     """
-    members = materialize(_lines_of_long_records(lines, split))
-    lines = lines.select("file", "number", "text")
-    pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
-    long_records = (
-        lines.join(members, ["file", "number"])
-        .groupBy("file", "first_number")
-        .agg(F.array_join(pieces, "\n").alias("text"))
-        .withColumnRenamed("first_number", "number")
-    )
-    return lines.join(members, ["file", "number"], "left_anti").unionByName(long_records)
+    if split is None:
+        return _stored_records(_joined(_with_first_numbers(lines, None)))
+    # Carrying the bit across splits takes several passes, so those see only the lines with a quote.
+    with materialized(lines) as stored:
+        last_lines = _with_first_numbers(stored.where(F.col("text").contains('"')), split).where(
+            F.col("starts_inside") & ~F.col("if_inside")
+        )
+        numbers = F.explode(F.sequence("first_number", "number")).alias("number")
+        with materialized(last_lines.select("file", "first_number", numbers)) as members:
+            long_records = _joined(stored.join(members, ["file", "number"]))
+            others = stored.join(members, ["file", "number"], "left_anti")
+            return _stored_records(long_records.unionByName(others.select(long_records.columns)))
 
 
-def _lines_of_long_records(lines: DataFrame, split: Column | None) -> DataFrame:
+def _with_first_numbers(lines: DataFrame, split: Column | None) -> DataFrame:
+    """Add the number of the last line so far that starts outside quotes."""
     text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
-    effects = lines.where(text.contains('"')).withColumns(
-        {
-            "if_outside": ends_in_quotes(text),
-            "if_inside": ends_in_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
+    stays_inside = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))
+    effects = lines.withColumns({"if_outside": ends_in_quotes(text), "if_inside": stays_inside})
     flips = if_outside & ~if_inside
     setting = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
     starts_inside = (F.zeroifnull("last_setting") + F.col("flips") - flips.cast("int")) % 2 != 0
-    last_lines = (
+    own_number = F.when(~starts_inside, F.col("number"))
+    return (
         OrderedGroups.already_cut(effects, ["file"], ["number"], split)
         .with_running_count("flips", flips)
         .with_previous("last_setting", setting)
-        .with_previous("first_number", F.when(~starts_inside, F.col("number")))
+        .with_previous("first_number", own_number)
         .rows()
-        .where(starts_inside & ~if_inside)
+        .withColumns(
+            {"starts_inside": starts_inside, "first_number": F.coalesce(own_number, "first_number")}
+        )
     )
-    numbers = F.explode(F.sequence("first_number", "number"))
-    return last_lines.select("file", "first_number", numbers.alias("number"))
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
+    runs = lines.groupBy("file", "first_number").agg(F.array_join(pieces, "\n").alias("text"))
+    return runs.withColumnRenamed("first_number", "number")
+
+
+def _stored_records(runs: DataFrame) -> DataFrame:
+    """Lone carriage returns can put several records into one run of lines."""
+    parts = F.posexplode(records(F.col("text"), starts_file=False)).alias("index", "record")
+    return materialize(runs.select("file", "number", parts))

@@ -29,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One run has more stages than the default cache holds, so reruns and batches would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state has no watermark to bound it, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

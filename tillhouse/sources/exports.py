@@ -30,7 +30,6 @@ from tillhouse.operators.csv_records import records_from_lines
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import no_rows, session_with
 from tillhouse.sources.filesystem import FileSystem
-from tillhouse.sources.scratch import materialize, materialized
 
 # A line is hashed with its place in its split. Splits therefore get one fixed size and a task each,
 # or the same content would have another fingerprint on a cluster of another size.
@@ -283,12 +282,8 @@ def _reassemble(spark: SparkSession, splits: list[Row]) -> DataFrame:
         (F.col("first") + F.col("_row")).alias("number"),
         F.col("value").alias("text"),
     )
-    records = F.posexplode(csv_text.records(F.col("text"), starts_file=False))
-    with materialized(numbered) as stored:
-        runs = records_from_lines(stored, F.col("_split_start") if any(starts) else None)
-        return materialize(
-            runs.select(F.col("file").alias("_uri"), "number", records.alias("index", "record"))
-        )
+    records = records_from_lines(numbered, F.col("_split_start") if any(starts) else None)
+    return records.withColumnRenamed("file", "_uri")
 
 
 def _inspect_files(records: DataFrame) -> dict[str, Row]:
