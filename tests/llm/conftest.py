@@ -1,10 +1,15 @@
 from functools import partial
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm import samples
 from tillhouse.llm.support import parcels
 
+# The properties are about results. Timings vary too much beside a running Spark session.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(params=[samples.documents, samples.awkward_documents], ids=["plain", "awkward"])
 def make_docs(spark, request):
