@@ -115,7 +115,7 @@ def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, tmp_path, endi
     assert in_order(lines) == [*records, ('5" nail', "two\nlines", "x")]
 
 
-@pytest.mark.parametrize("split_bytes", [16, exports.SPLIT_BYTES])
+@pytest.mark.parametrize("split_bytes", [4016, exports.SPLIT_BYTES])
 def test_any_text_is_read_like_pythons_reader_or_refused(spark, monkeypatch, tmp_path, split_bytes):
     monkeypatch.setattr(exports, "SPLIT_BYTES", split_bytes)
     random, defects, records = Random(7), [], []
@@ -123,7 +123,8 @@ def test_any_text_is_read_like_pythons_reader_or_refused(spark, monkeypatch, tmp
         (tmp_path / folder).mkdir()
     for number in range(50):
         pieces = random.choices(["a", "a", ",", ",", '"', "\n", "\r", "\r\n"], k=14)
-        text = "x,y,z" + random.choice(["\n", "\r", "\r\n"]) + "".join(pieces)
+        # The long name makes a small split end among the random pieces.
+        text = "x" * 4000 + "x,y,z" + random.choice(["\n", "\r", "\r\n"]) + "".join(pieces)
         _, *rows, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
         too_wide = "surplus_fields" if any(len(row) > 3 for row in rows) else None
         defects.append(too_wide if last == ["end"] else "unclosed_quote")
