@@ -36,7 +36,7 @@ from tillhouse.llm.support.arrays import (
     sort_fingerprints,
     to_lists,
 )
-from tillhouse.llm.support.corpus import Corpus
+from tillhouse.llm.support.corpus import Corpus, never_broadcast
 from tillhouse.llm.support.parcels import Outgoing, Parcel, Parcels, Records, open_kind
 from tillhouse.llm.support.repeats import Repeats, split_sightings, stream_repeats
 from tillhouse.llm.support.skip_index import SkipIndex
@@ -69,7 +69,7 @@ def near_duplicate_components(
         families = _families(sets, min_percent, store)
 
         def links_in(tiles: DataFrame) -> DataFrame:
-            tiled = tiles.join(sets, "set_id").groupBy("family", "tile")
+            tiled = never_broadcast(tiles).join(sets, "set_id").groupBy("family", "tile")
             return tiled.applyInArrow(
                 lambda tile: _spanning_links(tile, min_percent), "high long, low long"
             )

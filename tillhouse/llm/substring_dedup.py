@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.support.arrays import mix, mix_pair, opens_run, ranges, sort_fingerprints
-from tillhouse.llm.support.corpus import Corpus
+from tillhouse.llm.support.corpus import Corpus, never_broadcast
 from tillhouse.llm.support.parcels import Outgoing, Parcel, Parcels, Records, in_loads, open_kind
 from tillhouse.llm.support.repeats import Repeats, split_sightings, stream_repeats
 from tillhouse.llm.support.staging import keep, staging
@@ -73,7 +73,8 @@ def remove_repeated_passages(
         .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("factors"))
     )
     schema = StructType([*corpus.rows.schema, *StructType.fromDDL(_REMOVAL)])
-    return corpus.rows.join(factors, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    with_factors = corpus.rows.join(never_broadcast(factors), "doc_id", "left")
+    return with_factors.mapInArrow(_cut_spans, schema)
 
 
 def factorize(text: bytes, begin: int, min_words: int) -> Iterator[tuple[int, int, int]]:
@@ -117,7 +118,7 @@ def _long_factors(corpus: Corpus, min_words: int) -> DataFrame:
     with staging(corpus.rows.sparkSession, "factors") as store:
         sources = F.sort_array(F.collect_list(F.struct("source_doc_id", "source_block", "words")))
         return keep(
-            store(_references(corpus, min_words))
+            never_broadcast(store(_references(corpus, min_words)))
             .join(blocks, ["source_doc_id", "source_block"])
             .groupBy("doc_id", "block")
             .agg(sources.alias("sources"))

@@ -69,6 +69,11 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     return rows.groupBy(key).agg(chosen).select("_row.*")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. Its compressed size would understate it."""
+    return rows.hint("merge")
+
+
 def words_of(text: Column) -> Column:
     """The array of a text's words, which ASCII white space separates."""
     return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
