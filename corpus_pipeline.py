@@ -21,7 +21,7 @@ from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
 from tillhouse.llm.substring_dedup import remove_repeated_passages
-from tillhouse.llm.support.corpus import one_row_per_id
+from tillhouse.llm.support.corpus import never_broadcast, one_row_per_id
 from tillhouse.llm.support.staging import staging
 from tillhouse.llm.support.tokenizer import tokenizer_file
 from tillhouse.session import build_session
@@ -92,7 +92,7 @@ def main() -> None:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     docs = one_row_per_id(docs, "doc_id", "text")
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
+    ids = never_broadcast(rejected.select(F.col("doc_id").alias("rejected_id")))
     return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
 
 
