@@ -51,7 +51,10 @@ def test_streamed_repeats_are_all_but_the_first_sighting_in_any_order(monkeypatc
 
 
 @pytest.mark.parametrize("bits", [0, 3, 12, 23])
-def test_parcels_bring_equal_routes_together_in_any_number_of_hops(spark, bits):
+def test_parcels_bring_equal_routes_together_in_any_number_of_hops(spark, monkeypatch, bits):
+    # The size below is feigned, so a few tasks can take all of its nearly empty buckets.
+    monkeypatch.setattr(parcels, "_MAX_BUCKETS_PER_TASK", 1 << bits)
+
     def produce(batches):
         for batch in batches:
             ids = batch["id"].to_numpy()

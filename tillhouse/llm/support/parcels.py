@@ -24,11 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.support.arrays import opens_run
+from tillhouse.llm.support.corpus import ship_library
 
 BUCKET_RECORDS = 1 << 19
 HOP_BITS = 10
 
-_SCHEMA = "bucket long, kind long, content binary"
+_SCHEMA = "bucket int, kind int, content binary"
+_ARROW_SCHEMA = pa.schema({"bucket": pa.int32(), "kind": pa.int32(), "content": pa.binary()})
+_MAX_BUCKETS_PER_TASK = 64
 _BATCH_BYTES = 4 << 20
 _COMPRESSOR = zstandard.ZstdCompressor(level=1)
 _DECOMPRESSOR = zstandard.ZstdDecompressor()
@@ -60,6 +63,7 @@ class Parcel(NamedTuple):
 
 
 Outgoing = Iterable[Records | Parcel]
+BucketStep = Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,7 @@ class Parcels:
         A task may be repeated after some of its parcels were read. If the records depend on the
         order of the rows, that order must therefore be fixed.
         """
+        ship_library(rows.sparkSession)
         bits = (size // BUCKET_RECORDS).bit_length()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,22 +97,37 @@ class Parcels:
     def resend(self, step: Callable[[Iterator[Parcel]], Outgoing]) -> Parcels:
         """The records that ``step`` makes of each bucket."""
         bits = self.bits
-        rows = _each_bucket(
-            self._delivered(), lambda bucket, parcels: _pack(step(parcels), bits, bucket), _SCHEMA
-        )
+        rows = self._delivered()._each_bucket(lambda at, parcels: _pack(step(parcels), bits, at))
         return replace(self, rows=rows)
 
     def receive(
         self, step: Callable[[Iterator[Parcel]], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
         """The rows that ``step`` makes of each bucket."""
-        return _each_bucket(self._delivered(), lambda _, parcels: step(parcels), schema)
+        return self._delivered()._each_bucket(lambda _, parcels: step(parcels), schema)
 
-    def _delivered(self) -> DataFrame:
-        rows = self.rows
+    def _delivered(self) -> Parcels:
+        parcels = self
         for open_bits in range(self.bits - HOP_BITS, 0, -HOP_BITS):
-            rows = _each_bucket(rows, partial(_relay, max(open_bits - HOP_BITS, 0)), _SCHEMA)
-        return rows
+            relayed = parcels._each_bucket(partial(_relay, max(open_bits - HOP_BITS, 0)))
+            parcels = replace(self, rows=relayed)
+        return parcels
+
+    def _each_bucket(self, step: BucketStep, schema: str = _SCHEMA) -> DataFrame:
+        """Buckets are dealt to the tasks in turn, which is more even than hashing their numbers."""
+
+        def apply(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            columns = (batch.to_pydict().values() for batch in batches)
+            parcels = (parcel for values in columns for parcel in map(Parcel, *values))
+            yield from step(key[0].as_py(), parcels)
+
+        n_buckets = 1 << self.bits
+        usual = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = max(min(usual, n_buckets), n_buckets // _MAX_BUCKETS_PER_TASK)
+        dealt = self.rows.repartitionById(n_tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(apply, schema)
 
 
 def in_loads(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -132,19 +152,6 @@ def open_kind(parcels: Iterable[Parcel], kind: int, others: list[Parcel]) -> Ite
             others.append(parcel)
 
 
-def _each_bucket(
-    rows: DataFrame, step: Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    def apply(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        columns = (batch.to_pydict().values() for batch in batches)
-        parcels = (parcel for values in columns for parcel in map(Parcel, *values))
-        yield from step(key[0].as_py(), parcels)
-
-    return rows.groupBy("bucket").applyInArrow(apply, schema)
-
-
 def _pack(outgoing: Outgoing, bits: int, origin: int) -> Iterator[pa.RecordBatch]:
     def parcels() -> Iterator[Parcel]:
         for item in outgoing:
@@ -199,7 +206,7 @@ def _byte_planes(fields: np.ndarray) -> np.ndarray:
 
 def _as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     for load in _in_loads_of_bytes(parcels):
-        yield pa.record_batch(list(zip(*load, strict=True)), names=Parcel._fields)
+        yield pa.record_batch(list(zip(*load, strict=True)), schema=_ARROW_SCHEMA)
 
 
 def _in_loads_of_bytes(parcels: Iterable[Parcel]) -> Iterator[list[Parcel]]:
