@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -14,8 +13,12 @@ from tillhouse.sources.scratch import scratch_folder, working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
+_STEP_SETTINGS = {
+    # Spark otherwise keeps the shuffle files of every step until it happens to collect garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, off the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 @contextmanager
@@ -34,7 +37,7 @@ def keep(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new folder and read them back. Their shuffle files are freed at once."""
     spark = rows.sparkSession
-    with _shuffles_released(spark):
+    with _step_settings(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -65,13 +68,13 @@ def with_total_before(
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps the shuffle files of every step until it happens to collect garbage."""
-    with _SETTING_LOCK:
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    changed = [key for key, value in _STEP_SETTINGS.items() if before[key] != value]
+    for key in changed:
+        spark.conf.set(key, _STEP_SETTINGS[key])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key in changed:
+            spark.conf.set(key, before[key])
