@@ -63,8 +63,9 @@ def test_documents_can_be_put_together_again(make_docs):
         lambda random: min(int(random.lognormvariate(5.7, 0.7)) + 1, 1024),
         lambda random: random.choice([1] * 200 + [600]),
         lambda random: 300,
+        lambda random: random.randint(5, 70),
     ],
-    ids=["uniform", "natural", "mostly empty", "all equal"],
+    ids=["uniform", "natural", "mostly empty", "all equal", "all short"],
 )
 def test_packing_is_as_tight_as_sequential_best_fit(spark, draw):
     random = Random(13)

@@ -14,11 +14,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.support.arrays import offsets_of, ranges
@@ -76,12 +76,11 @@ def best_fit(pieces: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame
             waiting, gaps = sizes
             if min(waiting) < 1 or max(waiting) > capacity:
                 raise ValueError(f"lengths must lie between 1 and {capacity}")
-            n_new = _sequences_to_open(waiting, gaps, capacity)
-            opened = pieces.sparkSession.range(n_sequences, n_sequences + n_new).select(
-                F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("length")
-            )
-            n_sequences += n_new
-            offered = _cut_into_slots(union_all([state, opened]), max(waiting), min(waiting))
+            to_open = _sequences_to_open(waiting, gaps, capacity)
+            opened = _empty_sequences(pieces.sparkSession, n_sequences, to_open, capacity)
+            n_sequences += sum(to_open.values())
+            usable = state.where(F.col("length") >= min(waiting))
+            offered = _in_slots(union_all([usable.withColumn("slot", F.lit(max(waiting))), opened]))
             swept = store(_sweep(offered, keys, store))
             placed.append(swept.where("is_piece AND sequence_id IS NOT NULL"))
             state = _after_sweep(swept)
@@ -104,33 +103,49 @@ def _histograms(state: DataFrame) -> tuple[Histogram, Histogram]:
     )
 
 
-def _sequences_to_open(waiting: Histogram, gaps: Histogram, capacity: int) -> int:
-    """Enough sequences for those of the longest pieces that the gaps can't take.
+def _sequences_to_open(waiting: Histogram, gaps: Histogram, capacity: int) -> Histogram:
+    """By slot size, enough sequences for those of the longest pieces that the gaps can't take.
 
-    The longest pieces are those of which equally few fit into an empty sequence. Shorter ones wait
-    for the gaps that these will leave, as they would in sequential best fit.
+    Pieces are classed by how many of them fit into an empty sequence. Later classes wait for the
+    gaps that the first will leave, as in sequential best fit. Short pieces leave little, so among
+    them several classes go together, and the supersteps grow with the capacity's logarithm.
     """
     longest = max(waiting)
-    per_sequence = capacity // longest
-    shortfall = worst = 0
-    for length in range(capacity, capacity // (per_sequence + 1), -1):
-        shortfall += waiting.get(length, 0) - gaps.get(length, 0) * max(length // longest, 1)
-        worst = max(worst, shortfall)
-    return -(-worst // per_sequence)
+    first_class = capacity // longest
+    last_class = max(first_class, 2 * first_class - 3)
+    lengths = range(capacity, capacity // (last_class + 1), -1)
+    to_open, shortfall = {}, 0
+    for per_sequence, of_class in groupby(lengths, lambda n: max(capacity // n, first_class)):
+        worst = 0
+        for length in of_class:
+            shortfall += waiting.get(length, 0) - gaps.get(length, 0) * max(length // longest, 1)
+            worst = max(worst, shortfall)
+        # Only the first class may leave slots empty. The rest of a later one can still wait.
+        n_new = -(-worst // per_sequence) if per_sequence == first_class else worst // per_sequence
+        to_open[min(capacity // per_sequence, longest)] = n_new
+        shortfall -= n_new * per_sequence
+    return to_open
+
+
+def _empty_sequences(
+    spark: SparkSession, first_id: int, by_slot: Histogram, capacity: int
+) -> DataFrame:
+    _, *ends = accumulate(by_slot.values(), initial=first_id)
+    slots = [F.when(F.col("id") < end, slot) for slot, end in zip(by_slot, ends, strict=True)]
+    return spark.range(first_id, ends[-1]).select(
+        F.col("id").alias("sequence_id"),
+        F.lit(capacity).cast("long").alias("length"),
+        F.coalesce(*slots).alias("slot"),
+    )
 
 
-def _cut_into_slots(state: DataFrame, longest: int, shortest: int) -> DataFrame:
+def _in_slots(state: DataFrame) -> DataFrame:
     """Offer a large gap as several slots, so that it can take several pieces in one superstep."""
-    length = F.col("length")
-    n_further = F.greatest(F.floor(length / longest) - 1, F.lit(0)).cast("int")
-    slots = F.array_append(
-        F.array_repeat(F.lit(longest).cast("long"), n_further), length - n_further * longest
-    )
-    return (
-        state.where(length >= shortest)
-        .withColumn("is_piece", F.col("sequence_id").isNull())
-        .withColumn("length", F.explode(slots))
-    )
+    length, slot = F.col("length"), F.col("slot").cast("long")
+    n_further = F.greatest(F.floor(length / slot) - 1, F.lit(0)).cast("int")
+    slots = F.array_append(F.array_repeat(slot, n_further), length - n_further * slot)
+    marked = state.withColumn("is_piece", F.col("sequence_id").isNull())
+    return marked.withColumn("length", F.explode(slots)).drop("slot")
 
 
 def _sweep(offered: DataFrame, keys: Sequence[str], store: Store) -> DataFrame:
