@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.llm import chat_template
+from tillhouse.llm import chat_template, reply_trees
 from tillhouse.llm.reply_trees import format_best_paths, threads_as_trees
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -26,7 +26,9 @@ def read_back(formatted):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_best_paths_are_those_of_a_walk_from_every_leaf(spark):
+@pytest.mark.parametrize("large_bytes", [reply_trees.LARGE_TREE_BYTES, 1000])
+def test_the_best_paths_are_those_of_a_walk_from_every_leaf(spark, monkeypatch, large_bytes):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE_BYTES", large_bytes)
     random, rows, expected = Random(15), [], []
     for tree_id, (size, spread) in enumerate([(1, 1), (9, 1), (60, 60), (60, 4), (70, 2)]):
         parents = {n: random.randrange(max(n - spread, 0), n) if n else None for n in range(size)}
@@ -89,5 +91,20 @@ def test_cycles_orphans_and_repeated_ids(spark):
     assert rows_of(formatted.select("texts")) == [(["m7", "better"],)]
 
 
+def test_the_parent_and_the_text_of_a_repeated_id_come_from_one_row(spark):
+    rows = [(1, 1, None, "user", "one", 0.0), (1, 2, None, "user", "two", 0.0)]
+    rows += [(1, 3, 1, "user", "z, under one", 1.0), (1, 3, 2, "user", "a, under two", 1.0)]
+    formatted = read_back(format_best_paths(messages(spark, rows)))
+    assert rows_of(formatted.select("texts")) == [(["two", "a, under two"],)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_texts_of_flat_conversations_are_shuffled_once(spark, capsys):
+    turns = frame(spark, TURNS, [(n // 3, n, "user", f"m{n}") for n in range(9)])
+    format_best_paths(threads_as_trees(turns)).explain()
+    # One exchange is that of the texts, and the other that of the chosen paths' ids.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_messages(spark):
     assert format_best_paths(messages(spark, [])).collect() == []

@@ -3,6 +3,8 @@
 Messages have a tree_id, a message_id that is unique in their tree, a parent_id, a role, a text and
 a score. Every path from a root to a leaf is a candidate conversation. Self-joins enumerate the
 paths, doubling their length each time, so the number of joins is the logarithm of the depth.
+They see ids and scores alone. Texts are shuffled once, by tree, to meet the chosen paths; a large
+tree is first reduced, across many tasks, to the messages on those paths.
 
 A message whose parent is null or absent is a root. One without a tree or an id is left out, and so
 is one that hangs on a cycle and reaches no root. Of rows that repeat an id, the one with the best
@@ -18,21 +20,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import chat_template
+from tillhouse.llm.support.corpus import never_broadcast
 from tillhouse.llm.support.staging import Store, keep, staging
 from tillhouse.operators.joins import union_all
 
+# A tree of more bytes than this is never gathered whole in one task.
+LARGE_TREE_BYTES = 4 << 20
+
+_BYTES_PER_ROW = 64
+_KEY = ["tree_id", "message_id"]
+
 
 def threads_as_trees(turns: DataFrame) -> DataFrame:
     """Flat conversations (conv_id, turn, role, text) as trees with one reply to each message.
 
     Every row is a message, also a repeated one. Null turns come last, and ties go by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(
+    in_order = Window.partitionBy("tree_id").orderBy(
         *map(F.asc_nulls_last, ("turn", "role", "text"))
     )
     number = F.row_number().over(in_order)
-    return turns.select("conv_id", "turn", "role", "text").select(
-        F.col("conv_id").alias("tree_id"),
+    return turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text").select(
+        "tree_id",
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
         "role",
@@ -48,53 +57,64 @@ def format_best_paths(
 
     Paths rank by the mean score of their messages, unscored ones last, then the longer first, then
     by the id of the leaf. Columns: tree_id, leaf_id, rank, score, n_turns, text, and loss_spans,
-    the start and length in characters of every text of the ``trained_roles``.
+    the start and length in characters of every text of the ``trained_roles``. Odd rows are treated
+    as the module describes. The result is lazy, and reads its texts from ``messages``.
     """
+    messages = _with_defaults(messages)
     with staging(messages.sparkSession, "replies") as store:
-        messages = store(_one_row_per_message(messages))
-        paths = _root_to_leaf_paths(messages, store)
-        chosen = paths.drop("score").join(_ranked(paths, paths_per_tree), ["tree_id", "leaf_id"])
-        texts = messages.select("tree_id", "message_id", "role", "text")
-        return keep(_formatted(chosen.join(texts, ["tree_id", "message_id"]), trained_roles))
-
-
-def _one_row_per_message(messages: DataFrame) -> DataFrame:
-    content = F.struct(
+        nodes = store(_nodes(messages))
+        paths = _root_to_leaf_paths(nodes, store)
+        best = _ranked(paths, paths_per_tree)
+        chosen = keep(paths.drop("score").join(never_broadcast(best), ["tree_id", "leaf_id"]))
+        sizes = nodes.groupBy("tree_id").agg(F.sum("n_bytes").alias("n_bytes"))
+        large_trees = keep(sizes.where(F.col("n_bytes") > LARGE_TREE_BYTES).select("tree_id"))
+    texts = _texts_by_tree(_thinned(messages, large_trees, chosen))
+    return _formatted(_turns(chosen, texts), trained_roles)
+
+
+def _with_defaults(messages: DataFrame) -> DataFrame:
+    return messages.dropna(subset=_KEY).select(
+        *_KEY,
         F.col("score").cast("double").alias("score"),
+        "parent_id",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        "parent_id",
-    )
-    return (
-        messages.dropna(subset=["tree_id", "message_id"])
-        .groupBy("tree_id", "message_id")
-        .agg(F.max(content).alias("content"))
-        .select("tree_id", "message_id", "content.*")
     )
 
 
-def _root_to_leaf_paths(messages: DataFrame, store: Store) -> DataFrame:
+def _nodes(messages: DataFrame) -> DataFrame:
+    """The score and parent that ``_one_row_per_message`` keeps, and the size of all rows."""
+    n_bytes = F.octet_length("text").cast("long") + F.octet_length("role") + _BYTES_PER_ROW
+    best = F.max(F.struct("score", "parent_id")).alias("best")
+    nodes = messages.groupBy(_KEY).agg(best, F.sum(n_bytes).alias("n_bytes"))
+    return nodes.select(*_KEY, "best.*", "n_bytes")
+
+
+def _one_row_per_message(messages: DataFrame) -> DataFrame:
+    best = F.max(F.struct("score", "parent_id", "role", "text")).alias("best")
+    return messages.groupBy(_KEY).agg(best).select(*_KEY, "best.*")
+
+
+def _root_to_leaf_paths(nodes: DataFrame, store: Store) -> DataFrame:
     """One row per leaf and message on its path: tree_id, leaf_id, message_id, height and score.
 
     Before each doubling, the paths hold the lowest ``reach`` messages of every leaf, and ``jumps``
     leads from a message to its ancestor ``reach`` levels up, if it has one.
     """
-    key = ["tree_id", "message_id"]
-    nodes = messages.select(*key, "parent_id", "score")
     ancestors = nodes.select("tree_id", F.col("message_id").alias("ancestor"))
     links = store(
-        nodes.select(*key, F.col("parent_id").alias("ancestor")).join(
+        nodes.select(*_KEY, F.col("parent_id").alias("ancestor")).join(
             ancestors, ["tree_id", "ancestor"], "left_semi"
         )
     )
     parents = links.select("tree_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = nodes.join(parents, key, "left_anti").withColumn("leaf_id", F.col("message_id"))
-    stretches = [store(leaves.select(*key, "leaf_id", F.lit(0).cast("long").alias("height")))]
+    leaves = nodes.join(parents, _KEY, "left_anti").withColumn("leaf_id", F.col("message_id"))
+    stretches = [store(leaves.select(*_KEY, "leaf_id", F.lit(0).cast("long").alias("height")))]
 
     # Without a cycle, each doubling leaves fewer jumps than there were before.
     jumps, reach, n_jumps = links, 1, None
     while (remaining := jumps.count()) not in (0, n_jumps):
-        higher = union_all(stretches).join(jumps, key)
+        higher = union_all(stretches).join(jumps, _KEY)
         moved = {"message_id": F.col("ancestor"), "height": F.col("height") + reach}
         stretches.append(store(higher.withColumns(moved).drop("ancestor")))
         first_half = jumps.withColumnRenamed("ancestor", "halfway")
@@ -104,7 +124,7 @@ def _root_to_leaf_paths(messages: DataFrame, store: Store) -> DataFrame:
 
     rootless = jumps.select("tree_id", F.col("message_id").alias("leaf_id"))
     paths = union_all(stretches).join(rootless, ["tree_id", "leaf_id"], "left_anti")
-    return store(paths.join(nodes.drop("parent_id"), key))
+    return store(paths.join(nodes.select(*_KEY, "score"), _KEY))
 
 
 def _ranked(paths: DataFrame, paths_per_tree: int) -> DataFrame:
@@ -119,6 +139,32 @@ def _ranked(paths: DataFrame, paths_per_tree: int) -> DataFrame:
     )
 
 
+def _thinned(messages: DataFrame, large_trees: DataFrame, chosen: DataFrame) -> DataFrame:
+    """All rows of the other trees, and of the large ones a row for each message that is chosen."""
+    if large_trees.isEmpty():
+        return messages
+    of_large = _one_row_per_message(messages.join(large_trees, "tree_id", "left_semi"))
+    on_paths = of_large.join(never_broadcast(chosen), _KEY, "left_semi")
+    return messages.join(large_trees, "tree_id", "left_anti").unionByName(on_paths)
+
+
+def _texts_by_tree(messages: DataFrame) -> DataFrame:
+    """A map from message to role and text per tree. Input already dealt by tree stays in place."""
+    entry = F.struct("message_id", F.struct("role", "text"))
+    trees = _one_row_per_message(messages.repartition("tree_id")).groupBy("tree_id")
+    return trees.agg(F.map_from_entries(F.collect_list(entry)).alias("texts"))
+
+
+def _turns(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """The role and text at each height of each chosen path, joined by tree to save a shuffle."""
+    path = ["tree_id", "leaf_id", "rank", "score", "n_turns"]
+    heights = F.map_from_entries(F.collect_list(F.struct("message_id", "height"))).alias("heights")
+    paths = chosen.repartition("tree_id").groupBy(path).agg(heights)
+    placed = F.map_zip_with("heights", "texts", lambda _, at, said: said.withField("height", at))
+    turns = F.filter(F.map_values(placed), lambda turn: turn["height"].isNotNull())
+    return never_broadcast(paths).join(texts, "tree_id").select(*path, F.inline(turns))
+
+
 def _formatted(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     turns = turns.withColumns(
         {
