@@ -58,7 +58,7 @@ def test_the_template_and_its_mask_by_hand(spark):
 def test_no_text_or_role_can_break_out(spark):
     random = Random(16)
     pieces = ["\\", "#", "### ", "</turn>", "<", "/turn>", "\n", ": ", ":", " ", "$1", "é"]
-    pieces.append("\u2028")
+    pieces += ["\u2028", "\ufeff", "\ufffe", "\x00", "\U0001f33f"]
 
     def hostile():
         return "".join(random.choices(pieces, k=random.randrange(6)))
@@ -75,6 +75,15 @@ def test_no_text_or_role_can_break_out(spark):
     ]
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back(spark):
+    n_spans, said = 100_000, "é" * 99
+    starts = F.sequence(F.lit(1), F.lit(100 * n_spans), F.lit(100))
+    spans = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(99).alias("length")))
+    talk = frame(spark, "text string", [(f">{said}" * n_spans,)])
+    [[masked]] = talk.select(chat_template.masked_texts(F.col("text"), spans)).collect()
+    assert masked == [said] * n_spans
+
+
 def test_flat_conversations_with_nulls_ties_and_repeats(spark):
     rows = [(1, None, "z", "last"), (1, 5, None, None), (1, 5, "a", "twice"), (1, -1, "b", "")]
     turns = frame(spark, TURNS, [*rows, rows[2], (None, 0, "a", "no id")]).selectExpr(*CLASHES)

@@ -7,7 +7,9 @@ strings in the output are therefore all real, and dropping each escaping backsla
 
 from __future__ import annotations
 
+import codecs
 import re
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,10 +45,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped text under each span of a loss mask."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
-    )
+    """The unescaped text under each span of a loss mask.
+
+    Spans are cut from UTF-32. In UTF-8, each would have to be sought from the start of the text.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, 4 * span["start"] + 1, 4 * span["length"])
+        # The decoder drops one leading byte-order mark, which must not be the text's own.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    # As the only element of an array, the text is encoded once for all of its spans.
+    encoded = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(encoded, lambda wide: F.transform(loss_spans, partial(cut, wide)))[0]
 
 
 def _escape(text: Column, control_strings: tuple[str, ...]) -> Column:
