@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose
-from tillhouse.llm import katz
+from tillhouse.llm import katz, queries
 from tillhouse.llm.katz import KatzModel
 
 END = None
@@ -87,6 +87,19 @@ def test_scores_equal_the_textbook_models(make_docs, tmp_path, monkeypatch, orde
     assert sum(row.score for row in held_out) > 0.8 * sum(row.unigram_score for row in held_out)
 
 
+def test_the_ready_made_query_keeps_ngrams_seen_once(spark, tmp_path):
+    texts = dict(enumerate(phrases(Random(5), 60)))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    folder = str(tmp_path / "model")
+    rows = queries.language_model_scores(spark, str(tmp_path), folder).collect()
+    counts, score = textbook_model([texts[row.doc_id] for row in rows if not row.held_out], 3, 1)
+
+    stored = sum(len(row["keys"]) for row in KatzModel(spark, folder).table.collect())
+    assert stored == sum(map(bool, counts))
+    expected = {doc_id: score(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-4)
+
+
 def test_the_probabilities_after_a_context_sum_to_one(spark, tmp_path):
     random = Random(4)
     texts = [" ".join(prose(random, random.randrange(12), 30)) for _ in range(300)]

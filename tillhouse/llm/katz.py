@@ -91,11 +91,11 @@ class KatzModel:
         self.table = spark.read.schema(_TABLE).parquet(f"{folder}/ngrams")
 
     @classmethod
-    def train(cls, docs: DataFrame, folder: str, order: int = 3, min_count: int = 2) -> KatzModel:
+    def train(cls, docs: DataFrame, folder: str, order: int = 3, min_count: int = 1) -> KatzModel:
         """Learn from all of ``docs``, and store the model in a folder that has none yet.
 
-        As in Katz's paper, longer n-grams that occur only once are counted for the discounts but
-        give their whole mass to backing off. A ``min_count`` of 1 stores them too.
+        Every n-gram is stored, unless ``min_count`` is raised to prune the model: rarer n-grams of
+        several words are then counted for the discounts but give their whole mass to backing off.
 
         A null or empty text is just an end. Rows without an id are left out, and rows that share
         one count once, with the greatest text. Other columns are ignored. After training on no
