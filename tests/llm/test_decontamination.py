@@ -60,18 +60,47 @@ def test_any_two_substitutions_are_seen_through_and_no_three(spark):
     assert {changes[row.doc_id] for row in found} == set(combinations(range(13), 2))
 
 
+@pytest.mark.parametrize(
+    ("seeds", "allowed"),
+    [
+        (SpacedSeeds(), [0, 0, 0, 0, 0, 0, 1, 1, 1, 1, 1, 1, 2]),
+        (SpacedSeeds(8, 3, ("11",)), [0, 0, 1, 1, 1, 2, 2, 3]),
+    ],
+)
+def test_items_of_every_length_allow_their_share_of_substitutions(spark, seeds, allowed):
+    # The items and their corrupted copies are made up for the test.
+    items, cases = [], []
+    for length, most in enumerate(allowed, 1):
+        item = [f"i{length}t{place}" for place in range(length)]
+        items.append((length, " ".join(item)))
+        cases += [(item[1:], (False, 0, [])), (item[:-1], (False, 0, []))]
+        for n_changed in range(most + 2):
+            for same in combinations(range(length), length - n_changed):
+                copy = [item[n] if n in same else "x" for n in range(length)]
+                is_close = n_changed <= most
+                flags = (True, same[-1] - same[0] + 1, [length]) if is_close else (False, 0, [])
+                cases += [(copy, flags), (["y"] * 9 + copy + ["y"] * 15, flags)]
+
+    docs = documents(spark, {n: " ".join(text) for n, (text, _) in enumerate(cases)})
+    found = flag_contamination(docs, benchmark(spark, items), seeds)
+    assert rows_of(found) == [(n, *flags) for n, (_, flags) in enumerate(cases)]
+
+
 def test_case_punctuation_short_items_and_odd_benchmark_rows(spark):
+    # The question and its altered copies are made up for the test.
     question = "Which of the élan rivers runs north of the old mill"
     items = [(1, question), (1, question), (2, None), (3, "yes"), (None, "a b c d e f g h")]
     texts = {
         1: 'Quiz:\n"WHICH of the ÉLAN rivers, runs north-of the old mill?" Answer: yes',
         2: question.replace("mill", "well"),
         3: "z a b c d e f g h",
+        4: question.replace("old mill", "new well"),
     }
     assert rows_of(flag_contamination(documents(spark, texts), benchmark(spark, items))) == [
-        (1, True, 11, [1]),
-        (2, False, 0, []),
+        (1, True, 12, [1, 3]),
+        (2, True, 10, [1]),
         (3, True, 8, []),
+        (4, False, 0, []),
     ]
 
 

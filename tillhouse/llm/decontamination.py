@@ -5,13 +5,14 @@ ignored, so a seed survives a substitution there. Seeds of the documents are joi
 the benchmark, and the tokens around each hit are then compared one by one.
 
 The masks are lossless: wherever the allowed substitutions fall in a window, some mask avoids them
-all. A Bloom filter of bounded size keeps nearly all other seeds out of the join.
+all. An item shorter than the window is its own window, with masks that are lossless for its length.
+A Bloom filter of bounded size keeps nearly all other seeds out of the join.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -48,13 +49,8 @@ class SpacedSeeds:
     def __post_init__(self) -> None:
         if not all(mask[0] == mask[-1] == "1" and len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask must begin and end with 1 and fit into the window")
-        placements = [
-            {shift + place for place in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
         for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
+            if not _can_avoid(self.masks, self.window, changed):
                 raise ValueError(f"no mask avoids substitutions at {changed}")
 
     @property
@@ -62,6 +58,27 @@ class SpacedSeeds:
         """How many tokens before a seed can lie in one window with it."""
         return self.window - min(map(len, self.masks))
 
+    def substitutions_in(self, length: np.ndarray | int) -> np.ndarray | int:
+        """How many of ``length`` tokens may differ: the same share as in a window, rounded down."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> list[str]:
+        """The masks that fit into ``length`` tokens, and as many more as make them lossless."""
+        masks = [mask for mask in self.masks if len(mask) <= length]
+        for changed in combinations(range(length), self.substitutions_in(length)):
+            if not _can_avoid(masks, length, changed):
+                digits = ("0" if place in changed else "1" for place in range(length))
+                masks.append("".join(digits).strip("0"))
+        return masks
+
+    def lengths_by_mask(self) -> dict[str, list[int]]:
+        """The item lengths that each mask serves. The window's stands for all longer ones too."""
+        lengths: dict[str, list[int]] = {}
+        for length in range(1, self.window + 1):
+            for mask in self.masks_for(length):
+                lengths.setdefault(mask, []).append(length)
+        return lengths
+
 
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
@@ -80,8 +97,9 @@ def flag_contamination(
     """Every document: doc_id, contaminated, n_overlap_tokens and the sorted item_ids it overlaps.
 
     Every benchmark row counts, also one with a repeated or null item_id, though null isn't listed.
-    An item shorter than the window must be found whole and exactly. One shorter than every mask
-    is too slight to prove anything, and like a null text matches nothing.
+    An item shorter than the window is compared over its whole length, with proportionately fewer
+    substitutions: by default one in 7 to 12 tokens, and none in fewer. So an item that is just a
+    common word flags every document with that word. A null text or one without tokens flags none.
 
     A null or empty document is clean. Rows without an id are left out, and rows that share one
     count once, with the greatest text. Other columns are ignored. No documents give no rows, and
@@ -109,19 +127,30 @@ def _overlaps(corpus: Corpus, benchmark: DataFrame, seeds: SpacedSeeds) -> DataF
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text")
     spark = corpus.rows.sparkSession
     with staging(spark, "seeds") as store:
-        wanted = store(_seeded(items, "item_id", seeds).drop("position").distinct())
+        item_seeds = _seeded(items, "item_id", seeds, seeds.lengths_by_mask())
+        wanted = store(item_seeds.drop("position").distinct())
         bloom_filter = spark.sparkContext.broadcast(_bloom_filter(wanted))
-        hits = _seeded(corpus.rows, "doc_id", seeds, bloom_filter).join(
-            wanted.withColumnRenamed("context", "item_context"), "seed"
+        # Documents of any length are searched, but only with the masks that some item needs.
+        needed = wanted.select("mask").distinct().collect()
+        masks = {row.mask: range(seeds.window + 1) for row in needed}
+        hits = _seeded(corpus.rows, "doc_id", seeds, masks, bloom_filter).join(
+            wanted.withColumnRenamed("context", "item_context"), ["seed", "mask"]
         )
         schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, start long, end long"
         return keep(hits.mapInArrow(partial(_verify, seeds), schema).distinct())
 
 
 def _seeded(
-    texts: DataFrame, key: str, seeds: SpacedSeeds, bloom_filter: Broadcast | None = None
+    texts: DataFrame,
+    key: str,
+    seeds: SpacedSeeds,
+    masks: Mapping[str, Sequence[int]],
+    bloom_filter: Broadcast | None = None,
 ) -> DataFrame:
-    """One row per seed, with its position and the fingerprints of the tokens around it."""
+    """One row per seed, with its mask, its position and the fingerprints of the tokens around it.
+
+    ``masks`` gives the lengths of the texts that each mask is laid over, counted up to a window.
+    """
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = seeds.lead + seeds.window
@@ -132,9 +161,11 @@ def _seeded(
             places = np.arange(len(rows)) + (rows + 1) * seeds.window
             tokens = np.full(len(rows) + (chunk.num_rows + 1) * seeds.window, _NO_TOKEN)
             tokens[places] = words.fingerprints()
-            for mask in seeds.masks:
+            for mask, lengths in masks.items():
+                is_served = np.isin(np.minimum(words.counts, seeds.window), lengths)
                 keys = _masked_fingerprints(tokens, mask)[places]
-                chosen = np.flatnonzero(tokens[places + len(mask) - 1] != _NO_TOKEN)
+                fits = tokens[places + len(mask) - 1] != _NO_TOKEN
+                chosen = np.flatnonzero(fits & is_served[rows])
                 for shift in _PROBE_SHIFTS if bloom_filter else ():
                     chosen = chosen[_has_bit(bloom_filter.value, keys[chosen] >> shift)]
                 contexts = sliding_window_view(tokens, width)[places[chosen] - seeds.lead]
@@ -142,12 +173,14 @@ def _seeded(
                     {
                         key: chunk[key].take(rows[chosen]),
                         "seed": keys[chosen],
+                        "mask": pa.repeat(mask, len(chosen)),
                         "position": chosen - words.offsets[rows[chosen]],
                         "context": to_lists(np.arange(len(chosen) + 1) * width, contexts.ravel()),
                     }
                 )
 
-    schema = f"{key} {dict(texts.dtypes)[key]}, seed long, position long, context array<long>"
+    columns = "seed long, mask string, position long, context array<long>"
+    schema = f"{key} {dict(texts.dtypes)[key]}, {columns}"
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(find_seeds, schema)
 
 
@@ -155,6 +188,15 @@ def _ones(mask: str) -> list[int]:
     return [place for place, digit in enumerate(mask) if digit == "1"]
 
 
+def _can_avoid(masks: Sequence[str], length: int, changed: Sequence[int]) -> bool:
+    """Whether some mask lies somewhere in ``length`` tokens with its ones off ``changed``."""
+    return any(
+        all(shift + place not in changed for place in _ones(mask))
+        for mask in masks
+        for shift in range(length - len(mask) + 1)
+    )
+
+
 def _masked_fingerprints(tokens: np.ndarray, mask: str) -> np.ndarray:
     keys = np.full(len(tokens) - len(mask) + 1, int(mask, 2) % (1 << 64), np.uint64)
     for place in _ones(mask):
@@ -192,8 +234,10 @@ def _verify(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         in_item = item != _NO_TOKEN
         in_both, equal = in_item & (own != _NO_TOKEN), in_item & (own == item)
 
-        is_whole_item = in_item.sum(axis=1) < seeds.window
-        matched = equal & (is_whole_item & (equal == in_item).all(axis=1))[:, None]
+        lengths = in_item.sum(axis=1)
+        is_whole_item = (lengths < seeds.window) & (in_both == in_item).all(axis=1)
+        is_close = equal.sum(axis=1) >= lengths - seeds.substitutions_in(lengths)
+        matched = equal & (is_whole_item & is_close)[:, None]
         for first in range(seeds.lead + 1):
             window = np.s_[:, first : first + seeds.window]
             is_close = equal[window].sum(axis=1) >= seeds.window - seeds.substitutions
