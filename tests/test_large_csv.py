@@ -1,12 +1,14 @@
 """CSV work that must stay bounded however large a table is. All notes are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.workload import measured
 from tillhouse.contracts import LINE_NO
 from tillhouse.sources import exports
 from tillhouse.sources.exports import CsvExport
+from tillhouse.sources.formats import CSV, overwrite_tables
 
 
 @pytest.mark.parametrize("split_bytes", [10_000, exports.SPLIT_BYTES])
@@ -27,3 +29,13 @@ def test_quoted_line_breaks_are_joined_without_shuffling_the_lines(
 
     assert [row[1:] for row in found] == [(str(number), note) for number, note in enumerate(notes)]
     assert workload.shuffled_rows < len(notes) / 10
+
+
+def test_what_one_task_wrote_as_csv_is_read_by_several_and_in_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    rows = spark.range(250_000, numPartitions=1)
+    stored = overwrite_tables({"numbers": rows}, str(tmp_path), CSV)["numbers"]
+    per_task = stored.groupBy(F.spark_partition_id()).count().select("count")
+    assert rows_of(per_task) == [(50_000,), (100_000,), (100_000,)]
+    lines = CsvExport.open(spark, str(tmp_path / "numbers.csv")).read().toArrow()
+    assert lines.sort_by(LINE_NO)["id"].to_pylist() == list(map(str, range(250_000)))

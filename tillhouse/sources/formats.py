@@ -45,6 +45,8 @@ CSV = FileFormat(
         "ignoreTrailingWhiteSpace": "false",
         "timeZone": "UTC",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+        # Such a file can't be split, so whoever reads it gives it to one task.
+        "maxRecordsPerFile": "100000",
     },
 )
 
