@@ -11,7 +11,9 @@ from tillhouse.plans.silver import clean_parents
 from tillhouse.queries import workspace
 from tillhouse.retail import STRICT
 from tillhouse.sources.extracts import read_delivery
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize_all
+from tillhouse.sources.table_store import TableStore
 
 SALES = 10_000
 PADDING_BYTES = 640
@@ -63,6 +65,17 @@ def awkward_sales(spark, awkward_dir):
     return delivery["sales"], materialize_all(clean_parents(delivery))
 
 
+@pytest.fixture
+def remarks(spark, tmp_path):
+    """A store and its keyed table of long remarks, one of them under a null key."""
+    store = TableStore(spark, str(tmp_path))
+    table = KeyedTable("remarks", ("id",), "id bigint, remark string")
+    rows = spark.range(SALES).withColumns({"id": F.nullif("id", F.lit(0)), "remark": padding()})
+    with store.transaction("base") as tables:
+        table.replace(tables, rows)
+    return store, table
+
+
 @pytest.mark.parametrize("words", [2, screening.FILTER_WORDS])
 @pytest.mark.parametrize("kind", ["bigint", "int"])
 def test_a_screen_misses_no_key_and_loses_no_row(spark, monkeypatch, words, kind):
@@ -91,3 +104,13 @@ def test_strict_silver_shuffles_only_the_lines_in_doubt(spark, delivery, tmp_pat
         sales = job.silver.build(job.new_run(), delivery)["sales"]
     assert (sales.rows.count(), sales.duplicate_rows, sales.invalid_rows) == (9800, 100, 100)
     assert workload.shuffled_bytes < ALL_BYTES / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_too_many_to_broadcast_shuffle_only_their_own_stored_rows(spark, remarks):
+    store, table = remarks
+    keys = spark.range(0, SALES, 50).select(F.nullif("id", F.lit(0)).alias("id"))
+    with measured(spark) as workload:
+        matched = rows_of(table.matching(store.current(), keys.union(keys)))
+    assert matched == rows_of(table.read(store.current()).where("id IS NULL OR id % 50 = 0"))
+    assert workload.shuffled_bytes < ALL_BYTES / 4

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_of
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup, union_all, with_match, without_match
+from tillhouse.operators.screening import Screen, screen
 from tillhouse.session import broadcast_limit, no_rows
 from tillhouse.sources.table_store import Tables, Transaction
 
@@ -46,16 +47,22 @@ class KeyedTable:
 
         Each folder is narrowed to those keys before their newest rows are picked, and the range of
         the keys is pushed into its scan. If the keys measure less than the broadcast threshold, no
-        other stored row is shuffled, however many changes have accumulated.
+        other stored row is shuffled, however many changes have accumulated. If they measure more,
+        the stored rows are screened for them before the shuffle.
         """
         if self.name not in tables:
             return no_rows(tables.spark, self.schema)
-        wanted, in_range = self._measured_keys(rows)
-        return self._newest(
-            tables,
-            tables.folders(self.name),
-            lambda stored: with_match(stored.where(in_range), wanted, self.keys),
-        )
+        keys = rows.select(*self.keys)
+        wanted = keys.distinct()
+        are_few, in_range = self._measure(wanted)
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            if are_few:
+                return with_match(stored.where(in_range), F.broadcast(wanted), self.keys)
+            likely, _ = screen(stored.where(in_range), [Screen(self.keys, keys)])
+            return with_match(likely, wanted, self.keys)
+
+        return self._newest(tables, tables.folders(self.name), narrow)
 
     def newer_than_stored(self, tables: Tables, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Those of ``rows``, one per key, that come later in ``order`` than their key's stored row.
@@ -82,9 +89,8 @@ class KeyedTable:
         """In key order, a file's row groups and pages can be skipped by a range of keys."""
         return rows.sortWithinPartitions(*self.keys)
 
-    def _measured_keys(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The distinct keys, to be broadcast if they are few, and a test of their range."""
-        keys = rows.select(*self.keys).distinct()
+    def _measure(self, keys: DataFrame) -> tuple[bool, Column]:
+        """Whether distinct keys are few enough to broadcast, and a test of their range."""
         size = F.sum(F.octet_length(F.concat_ws("", *self.keys)) + _ROW_OVERHEAD_BYTES)
         ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in self.keys]
         n_bytes, *ranges = keys.agg(F.zeroifnull(size), *ends).first()
@@ -92,8 +98,7 @@ class KeyedTable:
             F.col(key).isNull() | F.col(key).between(*[F.lit(end).cast(kind) for end in both])
             for (key, kind), both in zip(keys.dtypes, ranges, strict=True)
         )
-        are_few = n_bytes <= broadcast_limit(rows.sparkSession)
-        return F.broadcast(keys) if are_few else keys, in_range
+        return n_bytes <= broadcast_limit(keys.sparkSession), in_range
 
     def _merged(self, tables: Tables, folders: Sequence[str]) -> DataFrame:
         base, *changes = folders
