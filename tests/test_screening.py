@@ -9,7 +9,7 @@ from tillhouse.operators import screening
 from tillhouse.operators.screening import Screen, screen
 from tillhouse.plans.silver import clean_parents
 from tillhouse.queries import workspace
-from tillhouse.retail import STRICT
+from tillhouse.retail import BASIC, STRICT
 from tillhouse.sources.extracts import read_delivery
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize_all
@@ -114,3 +114,25 @@ def test_keys_too_many_to_broadcast_shuffle_only_their_own_stored_rows(spark, re
         matched = rows_of(table.matching(store.current(), keys.union(keys)))
     assert matched == rows_of(table.read(store.current()).where("id IS NULL OR id % 50 = 0"))
     assert workload.shuffled_bytes < ALL_BYTES / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_screening_changes_no_winner(awkward_sales):
+    lines, parents = awkward_sales
+    cleaner = BASIC["sales"]
+    assert_same_rows(cleaner.screening().counted_winners(lines), cleaner.counted_winners(lines))
+    assert_same_rows(
+        cleaner.screening().valid(cleaner.winners(lines), parents), cleaner.clean(lines, parents)
+    )
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_basic_silver_and_its_checks_shuffle_only_the_lines_in_doubt(spark, delivery, tmp_path):
+    with measured(spark) as workload:
+        silver, report = workspace.basic_job(spark, str(tmp_path)).build_silver(delivery)
+    assert silver["sales"].count() == 9800
+    failed = report.where(~F.col("passed")).select("details", "failed_rows")
+    assert rows_of(failed) == [("customer_id->customer_id", 100)]
+    assert workload.shuffled_bytes < ALL_BYTES / 4
+    # The order ids go twice: to find the repeated ones, and for the uniqueness check.
+    assert workload.shuffled_rows < 2.5 * SALES
