@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, rows_of
 from tests.workload import measured
 from tillhouse.operators import screening
 from tillhouse.operators.screening import Screen, screen
+from tillhouse.plans.incremental import IncrementalGold
 from tillhouse.plans.silver import clean_parents
 from tillhouse.queries import workspace
 from tillhouse.retail import BASIC, STRICT
@@ -136,3 +137,17 @@ def test_basic_silver_and_its_checks_shuffle_only_the_lines_in_doubt(spark, deli
     assert workload.shuffled_bytes < ALL_BYTES / 4
     # The order ids go twice: to find the repeated ones, and for the uniqueness check.
     assert workload.shuffled_rows < 2.5 * SALES
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_first_facts_are_deduplicated_without_shuffling_whole_sales(spark, delivery, tmp_path):
+    returned = F.col("line_no") >= 100
+    returns = {"quantity": F.lit("-1"), "product_id": F.col("remark")}
+    sales = delivery["sales"].withColumns(
+        {name: F.when(returned, value).otherwise(F.col(name)) for name, value in returns.items()}
+    )
+    gold = IncrementalGold(spark, str(tmp_path))
+    with measured(spark) as workload:
+        gold.build({**delivery, "sales": sales})
+    assert rows_of(gold.mart().select("orders", "revenue")) == [(98, 490)]
+    assert workload.shuffled_bytes < ALL_BYTES / 4

@@ -123,7 +123,7 @@ class IncrementalGold:
         """Store the clean parents, the facts and the mart of a full delivery."""
         with self.store.transaction(label) as gold:
             parents = for_each_table(clean_parents(delivery), gold.replace)
-            sales = never_changed(STRICT["sales"].candidates(delivery["sales"]))
+            sales = never_changed(STRICT["sales"].screening().candidates(delivery["sales"]))
             _LEDGER.start(gold, fact_sales(sales, parents["customers"], parents["products"]))
 
     def refresh(self, feed: DataFrame, label: str = "feed") -> None:
