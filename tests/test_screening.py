@@ -15,6 +15,8 @@ from tillhouse.sources.extracts import read_delivery
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import materialize_all
 from tillhouse.sources.table_store import TableStore
+from tillhouse.streaming import sink
+from tillhouse.streaming.silver_sales import SilverSalesStream
 
 SALES = 10_000
 PADDING_BYTES = 640
@@ -151,3 +153,17 @@ def test_the_first_facts_are_deduplicated_without_shuffling_whole_sales(spark, d
         gold.build({**delivery, "sales": sales})
     assert rows_of(gold.mart().select("orders", "revenue")) == [(98, 490)]
     assert workload.shuffled_bytes < ALL_BYTES / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_silver_stream_shuffles_only_the_lines_in_doubt(spark, delivery, tmp_path):
+    lines, inbox = delivery["sales"], str(tmp_path / "inbox")
+    parents = materialize_all(clean_parents(delivery))
+    job = SilverSalesStream(spark, str(tmp_path / "silver"))
+    with measured(spark) as workload:
+        for wave in ("line_no % 2 = 1", "line_no % 2 = 0"):
+            lines.where(wave).write.mode("append").parquet(inbox)
+            job.start(sink.arriving_files(spark, inbox, lines.schema), parents).awaitTermination()
+    assert_same_rows(job.silver(), STRICT["sales"].clean(lines.drop("remark"), parents))
+    assert job.quarantine().count() == 200
+    assert workload.shuffled_bytes < ALL_BYTES / 4
