@@ -167,3 +167,16 @@ def test_the_silver_stream_shuffles_only_the_lines_in_doubt(spark, delivery, tmp
     assert_same_rows(job.silver(), STRICT["sales"].clean(lines.drop("remark"), parents))
     assert job.quarantine().count() == 200
     assert workload.shuffled_bytes < ALL_BYTES / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_changes_too_many_to_broadcast_leave_the_rest_of_the_base_unshuffled(spark, remarks):
+    store, table = remarks
+    base, is_changed = table.read(store.current()), F.expr("id IS NULL OR id % 50 = 0")
+    expected = base.withColumn("remark", F.when(is_changed, "new").otherwise(F.col("remark")))
+    with store.transaction("changes") as tables:
+        table.upsert(tables, expected.where(is_changed))
+    with measured(spark) as workload:
+        merged = rows_of(table.read(store.current()))
+    assert merged == rows_of(expected)
+    assert workload.shuffled_bytes < ALL_BYTES / 4

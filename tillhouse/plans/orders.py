@@ -62,7 +62,7 @@ class OrderBook:
 
     def load(self, lines: DataFrame, label: str = "load") -> None:
         """Start from a full sales delivery: the first line of each order, valid or not."""
-        orders = STRICT["sales"].winners(lines.where(~SALES.lacks_key()))
+        orders = STRICT["sales"].screening().winners(lines.where(~SALES.lacks_key()))
         with self.store.transaction(label) as book:
             _ORDERS.replace(book, never_changed(orders))
 

@@ -16,7 +16,7 @@ from tillhouse.functions.columns import all_of
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup, union_all, with_match, without_match
 from tillhouse.operators.screening import Screen, screen
-from tillhouse.session import broadcast_limit, no_rows
+from tillhouse.session import broadcast_limit, is_small, no_rows
 from tillhouse.sources.table_store import Tables, Transaction
 
 STORED = "_stored"
@@ -37,7 +37,7 @@ class KeyedTable:
     max_folders: int = 16
 
     def read(self, tables: Tables) -> DataFrame:
-        """The newest row of each key. While the changes are few, the base is not shuffled."""
+        """The newest row of each key. Of the base, only what may have changed is shuffled."""
         if self.name not in tables:
             return no_rows(tables.spark, self.schema)
         return self._merged(tables, tables.folders(self.name))
@@ -105,8 +105,12 @@ class KeyedTable:
         rows = tables.read(self.name, [base])
         if not changes:
             return rows
-        untouched = without_match(rows, tables.read(self.name, changes), self.keys)
-        return untouched.unionByName(self._newest(tables, changes))
+        changed = tables.read(self.name, changes).select(*self.keys)
+        newest = self._newest(tables, changes)
+        if is_small(changed):
+            return without_match(rows, changed, self.keys).unionByName(newest)
+        doubtful, untouched = screen(rows, [Screen(self.keys, changed)])
+        return union_all([untouched, without_match(doubtful, changed, self.keys), newest])
 
     def _newest(
         self,
