@@ -180,3 +180,15 @@ def test_changes_too_many_to_broadcast_leave_the_rest_of_the_base_unshuffled(spa
         merged = rows_of(table.read(store.current()))
     assert merged == rows_of(expected)
     assert workload.shuffled_bytes < ALL_BYTES / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("profile", [STRICT, BASIC], ids=["strict", "basic"])
+def test_clean_sales_are_the_same_with_only_the_lines_in_doubt_shuffled(
+    spark, delivery, awkward_sales, profile
+):
+    cleaner = profile["sales"]
+    assert_same_rows(cleaner.screening().clean(*awkward_sales), cleaner.clean(*awkward_sales))
+    with measured(spark) as workload:
+        kept = cleaner.screening().clean(delivery["sales"], clean_parents(delivery)).toArrow()
+    assert len(kept) == 9800 and workload.shuffled_bytes < ALL_BYTES / 4
