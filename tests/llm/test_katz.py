@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose
+from tests.workload import measured
 from tillhouse.llm import katz, queries
 from tillhouse.llm.katz import KatzModel
 
@@ -100,6 +101,39 @@ def test_the_ready_made_query_keeps_ngrams_seen_once(spark, tmp_path):
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-4)
 
 
+def test_the_whole_table_is_compact_and_scoring_leaves_it_where_it_is(spark, tmp_path):
+    random = Random(6)
+    texts = {number: " ".join(prose(random, 1000, 10**5)) for number in range(60)}
+    model = KatzModel.train(documents(spark, texts), str(tmp_path))
+    with measured(spark) as workload:
+        [row] = model.score(documents(spark, {0: texts[0][:200]})).collect()
+
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert row.score > row.unigram_score
+    assert workload.shuffled_bytes < stored_bytes / 20
+    assert stored_bytes < 9 * model.summary.n_entries
+
+
+@pytest.mark.usefixtures("many_buckets")
+@pytest.mark.parametrize("n_scored", [10, 400])
+def test_spreading_frequent_words_changes_no_score(spark, tmp_path, monkeypatch, n_scored):
+    monkeypatch.setattr(katz, "_BYTES_WORTH_A_PASS", 25_000)
+    monkeypatch.setattr(katz, "_FREQUENT_COUNT", 3)
+    monkeypatch.setattr(katz, "_MAX_FREQUENT_WORDS", 20)
+    random, folder = Random(7), str(tmp_path / "the shop's model")
+    training, scored = phrases(random, 150), dict(enumerate(phrases(random, n_scored)))
+    tables = spark.catalog.listTables()
+    model = KatzModel.train(documents(spark, dict(enumerate(training))), folder)
+    rows = model.score(documents(spark, scored)).collect()
+
+    _, score = textbook_model(training, 3, 1)
+    expected = {doc_id: score(text) for doc_id, text in scored.items()}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-4)
+    assert spark.catalog.listTables() == tables
+    with pytest.raises(FileExistsError):
+        KatzModel.train(documents(spark, scored), folder)
+
+
 def test_the_probabilities_after_a_context_sum_to_one(spark, tmp_path):
     random = Random(4)
     texts = [" ".join(prose(random, random.randrange(12), 30)) for _ in range(300)]

@@ -2,9 +2,13 @@
 
 Training counts every n-gram of every text. Low counts are discounted by Good-Turing, and each
 context gets the backoff weight that makes its probabilities sum to one. The result is one table,
-partitioned by the fingerprint of the n-gram: its count, and its weight as a context.
+bucketed by the fingerprint of the n-gram: its count, and the two masses whose ratio is its weight
+as a context. Those are whole numbers, which take far less room than the weight itself.
 
-Scoring sends the distinct n-grams of a bundle of documents to their partitions and gets their
+A census of fingerprints gives the discounts first. The table is then built in passes, each for the
+contexts that end in a share of the words, so that a pass leaves nothing but finished entries.
+
+Scoring sends the distinct n-grams of a bundle of documents to their buckets and gets their
 entries back, so a frequent n-gram costs one request per bundle. Each token is then evaluated as
 
     P(w | h) = discounted(count(h w)) / count(h)      if h w is in the table
@@ -17,9 +21,11 @@ of a text's first word. Unseen words are one class, which gets what the unigrams
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +44,20 @@ from tillhouse.llm.support.arrays import (
     sum_by_fingerprint,
     to_lists,
 )
-from tillhouse.llm.support.corpus import Corpus
-from tillhouse.llm.support.parcels import Outgoing, Parcel, Parcels, Records, in_loads, open_kind
-from tillhouse.llm.support.staging import keep, staging, write_table
+from tillhouse.llm.support.corpus import Corpus, ship_library
+from tillhouse.llm.support.parcels import (
+    SCHEMA,
+    Outgoing,
+    Parcel,
+    Parcels,
+    Records,
+    Staying,
+    bucket_bits,
+    in_loads,
+    open_kind,
+    parcels_in,
+)
+from tillhouse.llm.support.staging import append_to_table, bucketed_table, keep, staging
 from tillhouse.llm.support.words import Words, text_chunks
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.filesystem import FileSystem
@@ -54,13 +71,19 @@ _UNIT = 1 << 16
 _TOKEN_DISCOUNT = _UNIT // 256
 
 # Large inputs are worked through in passes, each of which frees its shuffle space for the next.
-_MAX_COUNTING_PASSES, _MAX_SCORING_PASSES = 3, 6
+_MAX_PASSES = 6
 _BYTES_WORTH_A_PASS = 32 << 20
 
+# A bucket of the table is filled and read a parcel at a time, so it may be this many usual ones.
+_TABLE_BUCKET_SIZE = 8
+_BUCKETS_PER_PARTITION, _MAX_PARTITIONS = 4, 1 << 16
+
+# N-grams that end in one of the most frequent words are spread over the buckets by their last two.
+_FREQUENT_COUNT, _MAX_FREQUENT_WORDS = 1 << 14, 1 << 16
+
 _NO_WORD, _END = 0, int(mix(np.array([1]))[0])
-_COUNTS, _ENTRIES, _REQUESTS, _REPLIES, _TOKENS = range(5)
-_COUNTED = "order long, context long, suffix long, count long, suffix_count long, n_ngrams long"
-_TABLE = "keys array<long>, counts array<long>, backoffs array<double>"
+_WORDS, _CONTEXTS, _LEAVES, _SPECTRUM, _FREQUENT, _COUNTS, _REQUESTS, _REPLIES, _TOKENS = range(9)
+_ENTRY_FIELDS = ("keys", "counts", "left_overs", "lower_masses")
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -73,6 +96,8 @@ class Summary:
     n_entries: int
     unknown_probability: float
     discounts: list[list[int]]
+    bucket_bits: int
+    n_partitions: int
 
     @property
     def order(self) -> int:
@@ -88,7 +113,19 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.summary = Summary(**json.loads(FileSystem(spark).read_text(f"{folder}/summary.json")))
-        self.table = spark.read.schema(_TABLE).parquet(f"{folder}/ngrams")
+        self._folder = folder
+        self._stored = spark.read.schema(SCHEMA).parquet(f"{folder}/ngrams")
+
+    @property
+    def table(self) -> DataFrame:
+        """All entries, as rows of arrays that are sorted by ``keys``, the n-grams' fingerprints.
+
+        A context has what it leaves for backing off in ``left_overs``, and what its continuations
+        take at the next lower order in ``lower_masses``. Both are discounted counts in ``_UNIT``.
+        """
+        ship_library(self._stored.sparkSession)
+        schema = ", ".join(f"{name} array<long>" for name in _ENTRY_FIELDS)
+        return self._stored.mapInArrow(_entry_arrays, schema)
 
     @classmethod
     def train(cls, docs: DataFrame, folder: str, order: int = 3, min_count: int = 1) -> KatzModel:
@@ -104,20 +141,21 @@ class KatzModel:
         if order < 2 or not 1 <= min_count <= GOOD_TURING_RANGE:
             raise ValueError(f"order must be 2 or more, and min_count 1 to {GOOD_TURING_RANGE}")
         spark, corpus = docs.sparkSession, Corpus.of(docs)
-        n_passes = _passes(corpus, _MAX_COUNTING_PASSES)
+        if FileSystem(spark).exists(f"{folder}/ngrams"):
+            raise FileExistsError(f"{folder} holds a model already")
+        bits = bucket_bits(order * corpus.estimated_words // _TABLE_BUCKET_SIZE)
+        n_passes = _passes(corpus)
         with staging(spark, "ngrams") as store:
-            counted = union_all(
-                store(
-                    Parcels.send(
-                        corpus.rows,
-                        partial(_count_locally, order, number, n_passes),
-                        corpus.estimated_words // n_passes,
-                    ).receive(partial(_count_ngrams, min_count), _COUNTED)
-                )
-                for number in range(n_passes)
-            )
-            summary = _summarize(counted, order, min_count)
-            write_table(_with_backoffs(counted, summary, min_count), f"{folder}/ngrams")
+            tallies = Parcels.send_to(corpus.rows, partial(_tally, order), bits)
+            census = store(tallies.settle(partial(_take_census, _FREQUENT_COUNT)).rows)
+            summary, frequent = _summarize(census, order, min_count, bits), _frequent_words(census)
+            words = Parcels(census.where(F.col("kind") == _WORDS), bits)
+            report = partial(_report_to_contexts, summary, min_count, frequent)
+            with _open_table(spark, folder, summary) as table:
+                for number in range(n_passes):
+                    count = partial(_count_locally, order, number, n_passes, frequent[0])
+                    shares = Parcels.send_to(corpus.rows, count, bits).union(words).resend(report)
+                    append_to_table(shares.settle(partial(_entries, min_count)).rows, table)
         FileSystem(spark).create_text(f"{folder}/summary.json", json.dumps(asdict(summary)))
         return cls(spark, folder)
 
@@ -128,18 +166,25 @@ class KatzModel:
         and n_known, those seen in training. Odd rows are treated as in ``train``.
         """
         corpus = Corpus.of(docs)
-        n_passes = _passes(corpus, _MAX_SCORING_PASSES)
-        size = self.summary.order * corpus.estimated_words // n_passes + self.summary.n_entries
-        entries = Parcels.send(self.table, _table_entries, size)
-
-        def scores(number: int) -> DataFrame:
+        n_passes = _passes(corpus)
+        size = self.summary.order * corpus.estimated_words // n_passes
+        request, bits = partial(_request, self.summary.order), self.summary.bucket_bits
+
+        def answered(rows: DataFrame, stored: DataFrame) -> Parcels:
+            if bucket_bits(size) <= bits + 1:
+                return Parcels.send_to(rows, request, bits).resend_beside(stored, _reply)
+            # The requests would overfill the buckets of a model that is small beside them.
+            entries = Parcels.send(stored, _table_entries, size)
+            return Parcels.send(rows, request, size).union(entries).resend(_reply)
+
+        def scores(number: int, stored: DataFrame) -> DataFrame:
             share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
-            in_order = share.sortWithinPartitions("doc_id")
-            requests = Parcels.send(in_order, partial(_request, self.summary.order), size)
-            answered = requests.union(entries).resend(_reply)
-            return keep(answered.receive(partial(_evaluate, self.summary), _SCORES))
+            replies = answered(share.sortWithinPartitions("doc_id"), stored)
+            return keep(replies.receive(partial(_evaluate, self.summary), _SCORES))
 
-        return union_all(map(scores, range(n_passes)))
+        with _open_table(docs.sparkSession, self._folder, self.summary) as table:
+            stored = docs.sparkSession.table(table)
+            return union_all(scores(number, stored) for number in range(n_passes))
 
 
 def good_turing_discounts(n_ngrams: Mapping[int, int]) -> list[int]:
@@ -160,8 +205,12 @@ def good_turing_discounts(n_ngrams: Mapping[int, int]) -> list[int]:
     return [*discounts, _TOKEN_DISCOUNT]
 
 
-def _passes(corpus: Corpus, most: int) -> int:
-    return min(corpus.n_bytes // _BYTES_WORTH_A_PASS + 1, most)
+def _passes(corpus: Corpus) -> int:
+    return min(corpus.n_bytes // _BYTES_WORTH_A_PASS + 1, _MAX_PASSES)
+
+
+def _open_table(spark: SparkSession, folder: str, summary: Summary) -> AbstractContextManager[str]:
+    return bucketed_table(spark, f"{folder}/ngrams", SCHEMA, "bucket", summary.n_partitions)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -186,122 +235,172 @@ def _summed(counts: np.ndarray) -> np.ndarray:
     return np.vstack([counts[:-1].take(firsts, axis=1), sums])
 
 
-def _count_locally(
-    order: int, number: int, n_passes: int, batches: Iterator[pa.RecordBatch]
-) -> Outgoing:
-    """Send words, and longest n-grams by their last two words, where they meet their suffixes."""
+def _summed_by_key(records: np.ndarray) -> np.ndarray:
+    """Merge records that have the same first field, and sort them by it."""
+    firsts, sums = sum_by_fingerprint(records[0], records[1:])
+    return np.vstack([records[0, firsts], sums])
+
+
+def _totals(parcels: Iterator[Parcel]) -> Staying:
+    """A bucket's records of each kind, summed by key."""
+    by_kind = defaultdict(list)
+    for parcel in parcels:
+        by_kind[parcel.kind].append(parcel)
+    for kind, arrived in by_kind.items():
+        loads = in_loads(map(Parcel.open, arrived))
+        totals = _summed_by_key(next(loads))
+        for load in loads:
+            totals = _summed_by_key(np.hstack([totals, load]))
+        yield kind, totals
+
+
+def _ngram_keys(tokens: np.ndarray, depths: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length, the n-gram that ends at each token, if its text has one there."""
+    ngrams = [tokens]
+    for back in range(1, order):
+        longer = mix_pair(np.roll(ngrams[-1], 1), ngrams[-1])
+        ngrams.append(np.where(depths >= back, longer, _NO_WORD))
+    return ngrams
+
+
+def _tally(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
+    """Send the fingerprint and count of every n-gram, with its length as the kind."""
     for chunk in text_chunks(batches):
         tokens, depths = _tokens(chunk["text"])
-        for length, lots in ((1, tokens), (order, tokens + np.roll(tokens, 1))):
-            ends = np.flatnonzero((lots.astype(np.uint16) % n_passes == number) & (depths > 0))
-            back = np.arange(length)[::-1, None]
-            words = np.where(depths[ends] >= back, tokens.take(ends - back, mode="clip"), _NO_WORD)
-            counts = _summed(np.vstack([words, np.ones_like(ends)]))
-            counts = np.vstack([np.full((order - length, counts.shape[1]), _NO_WORD), counts])
-            yield Records(_COUNTS, _key(counts[-3:-1]), counts)
-
-
-def _count_ngrams(min_count: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    """A row for each n-gram to be stored, and for the rarer ones a row per order and count."""
-    loads = in_loads(parcel.open() for parcel in parcels)
-    records = reduce(lambda so_far, load: np.hstack([_summed(so_far), load]), loads)
-    words, counts = _summed(records[-2:].compress(records[-3] == _NO_WORD, axis=1))
-    yield _counted_rows(1, _NO_WORD, words, counts, 0, 1)
-
-    suffix_counts = np.zeros_like(records[0])
-    for order in range(2, len(records)):
-        is_long_enough = records[-1 - order] != _NO_WORD
-        records, suffix_counts = records.compress(is_long_enough, 1), suffix_counts[is_long_enough]
-        contexts, suffixes = _key(records[-1 - order : -2]), _key(records[-order:-1])
-        keys, places = distinct_fingerprints(mix_pair(contexts, suffixes))
-        counts = np.bincount(places, records[-1]).astype(np.int64)
-        examples = np.empty(len(keys), np.int64)
-        examples[places] = np.arange(len(places))
+        for length, ngrams in enumerate(_ngram_keys(tokens, depths, order), 1):
+            keys, counts = np.unique(ngrams[depths >= max(length - 1, 1)], return_counts=True)
+            yield Records(length, keys, np.stack([keys, counts]))
 
-        kept = examples[counts >= min_count]
-        yield _counted_rows(
-            order, contexts[kept], suffixes[kept], counts[places[kept]], suffix_counts[kept], 1
-        )
-        n_rare = np.bincount(counts[counts < min_count])
-        yield _counted_rows(order, _NO_WORD, _NO_WORD, np.arange(len(n_rare)), 0, n_rare)
-        suffix_counts = counts[places]
+
+def _take_census(frequent_count: int, parcels: Iterator[Parcel]) -> Staying:
+    """The words' counts, and for each length and level of count its n-grams and their total."""
+    for length, totals in _totals(parcels):
+        levels = np.minimum(totals[1], GOOD_TURING_RANGE + 2)
+        n_ngrams, sums = np.bincount(levels), np.bincount(levels, totals[1]).astype(np.int64)
+        yield _SPECTRUM, np.stack(np.broadcast_arrays(length, np.arange(len(sums)), n_ngrams, sums))
+        if length == 1:
+            yield _WORDS, totals
+            yield _FREQUENT, totals.compress(totals[1] >= frequent_count, axis=1)
 
 
-def _counted_rows(*columns: np.ndarray | int) -> pa.RecordBatch:
-    names = [field.split()[0] for field in _COUNTED.split(",")]
-    return pa.record_batch(list(np.stack(np.broadcast_arrays(*columns))), names=names)
+def _as_rows(census: DataFrame, kind: int, *names: str) -> DataFrame:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in parcels_in(batches):
+            yield pa.record_batch(list(parcel.open()), names=names)
 
+    schema = ", ".join(f"{name} long" for name in names)
+    return census.where(F.col("kind") == kind).mapInArrow(opened, schema)
 
-def _summarize(counted: DataFrame, order: int, min_count: int) -> Summary:
-    level = F.least("count", F.lit(GOOD_TURING_RANGE + 2))
-    totals = counted.groupBy("order", level).agg(F.sum("n_ngrams"), F.sum("count")).collect()
+
+def _summarize(census: DataFrame, order: int, min_count: int, bits: int) -> Summary:
+    levels = _as_rows(census, _SPECTRUM, "order", "level", "n_ngrams", "count")
+    totals = levels.groupBy("order", "level").agg(F.sum("n_ngrams"), F.sum("count")).collect()
     spectra = [{row[1]: row[2] for row in totals if row[0] == n} for n in range(1, order + 1)]
     discounts = [good_turing_discounts(spectrum) for spectrum in spectra]
     n_tokens = sum(row[3] for row in totals if row[0] == 1)
     left_over = sum(n * discounts[0][min(c, GOOD_TURING_RANGE + 1)] for c, n in spectra[0].items())
+    usual = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = max(min(usual, 1 << bits), (1 << bits) // _BUCKETS_PER_PARTITION)
     return Summary(
         n_tokens=n_tokens,
         n_distinct_tokens=sum(spectra[0].values()),
         n_entries=sum(row[2] for row in totals if row[0] == 1 or row[1] >= min_count),
         unknown_probability=left_over / (n_tokens * _UNIT) if n_tokens else 1.0,
         discounts=discounts,
+        bucket_bits=bits,
+        n_partitions=min(n_partitions, _MAX_PARTITIONS),
     )
 
 
-def _with_backoffs(counted: DataFrame, summary: Summary, min_count: int) -> DataFrame:
-    """The model's table, with one row of sorted arrays for each partition of the n-grams."""
-    words = counted.where("order = 1").withColumn("suffix_count", F.lit(summary.n_tokens))
-    stored = counted.where(F.col("count") >= min_count)
-    pairs = stored.where("order = 2").drop("suffix_count")
-    pairs = pairs.join(words.select("suffix", F.col("count").alias("suffix_count")), "suffix")
-    ngrams = union_all([words, pairs, stored.where("order > 2")]).drop("n_ngrams")
-    shares = Parcels.send(ngrams, partial(_report_to_contexts, summary), 2 * summary.n_entries)
-    return shares.receive(_normalize, _TABLE)
+def _frequent_words(census: DataFrame) -> np.ndarray:
+    """The fingerprints, in order, and the counts of a bounded number of the most frequent words."""
+    words = _as_rows(census, _FREQUENT, "word", "count").orderBy(F.desc("count"), "word")
+    found = sorted(map(tuple, words.limit(_MAX_FREQUENT_WORDS).collect()))
+    return np.array(found, np.int64).reshape(-1, 2).T.copy()
 
 
-def _report_to_contexts(summary: Summary, batches: Iterator[pa.RecordBatch]) -> Outgoing:
-    """Each n-gram's own counts, and for its context the mass that it and its suffix take."""
-    matrices = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-    for orders, contexts, suffixes, counts, suffix_counts in in_loads(matrices):
-        longer = orders > 1
-        keys = np.where(longer, mix_pair(contexts, suffixes), suffixes)
-        yield Records(_ENTRIES, keys, np.stack([keys, counts, suffix_counts]))
+def _count_locally(
+    order: int, number: int, n_passes: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Outgoing:
+    """Send a pass's longest n-grams to where they meet their suffixes and last word's count."""
+    for chunk in text_chunks(batches):
+        tokens, depths = _tokens(chunk["text"])
+        lots = np.roll(tokens.astype(np.uint16), 1) % n_passes
+        ends = np.flatnonzero((lots == number) & (depths > 0))
+        back = np.arange(order)[::-1, None]
+        words = np.where(depths[ends] >= back, tokens.take(ends - back, mode="clip"), _NO_WORD)
+        counts = _summed(np.vstack([words, np.ones_like(ends)]))
+        # Runs of one last word compress well.
+        counts = counts.take(sort_fingerprints(counts[-2])[0], axis=1)
+        last = counts[-2]
+        is_frequent = np.searchsorted(frequent, last) < np.searchsorted(frequent, last, "right")
+        yield Records(_COUNTS, np.where(is_frequent, _key(counts[-3:-1]), last), counts)
+
+
+def _report_to_contexts(
+    summary: Summary, min_count: int, frequent: np.ndarray, parcels: Iterator[Parcel]
+) -> Outgoing:
+    """Count the n-grams, and send each one's share of its context's entry.
 
-        orders, contexts = orders[longer], contexts[longer]
-        own = summary.discounted(orders, counts[longer])
-        lower = summary.discounted(orders - 1, suffix_counts[longer])
-        firsts, masses = sum_by_fingerprint(contexts, np.stack([own, lower]))
-        yield Records(_COUNTS, contexts[firsts], np.vstack([contexts[firsts], masses]))
+    A context's count is that of its continuations. Only the leaves, which nothing continues, send
+    an entry of their own.
+    """
+    vocabulary: list[Parcel] = []
+    records = np.empty((summary.order + 1, 0), np.int64)
+    for load in in_loads(open_kind(parcels, _COUNTS, vocabulary)):
+        records = np.hstack([_summed(records), load])
+    if not records.size:
+        return
+    words = np.hstack([frequent, *map(Parcel.open, vocabulary)])
+    suffix_counts = _look_up(records[-2], [words], 1)[0]
+
+    for order in range(2, summary.order + 1):
+        is_long_enough = records[-1 - order] != _NO_WORD
+        records, suffix_counts = records.compress(is_long_enough, 1), suffix_counts[is_long_enough]
+        contexts, suffixes = _key(records[-1 - order : -2]), _key(records[-order:-1])
+        keys, places = distinct_fingerprints(mix_pair(contexts, suffixes))
+        counts = np.bincount(places, records[-1]).astype(np.int64)
+        examples = np.empty(len(keys), np.int64)
+        examples[places] = np.arange(len(places))
 
+        is_leaf = (records[-2, examples] == _END) | (order == summary.order)
+        leaves = np.stack(np.broadcast_arrays(keys[is_leaf], counts[is_leaf], 0, 0))
+        yield Records(_LEAVES, leaves[0], leaves)
+
+        is_kept = counts >= min_count
+        left_over = counts * _UNIT - is_kept * summary.discounted(order, counts)
+        lower = is_kept * summary.discounted(order - 1, suffix_counts[examples])
+        shares = _summed_by_key(np.stack([contexts[examples], counts, left_over, lower]))
+        yield Records(_WORDS if order == 2 else _CONTEXTS, shares[0], shares)
+        suffix_counts = counts[places]
+
+
+def _entries(min_count: int, parcels: Iterator[Parcel]) -> Staying:
+    for kind, entries in _totals(parcels):
+        yield kind, entries.compress((entries[1] >= min_count) | (kind == _WORDS), axis=1)
 
-def _normalize(parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    """A backoff weight is the mass that a context leaves over that which its suffix has left."""
-    entries: list[Parcel] = []
-    masses = np.empty((3, 0), np.int64)
-    for load in in_loads(open_kind(parcels, _COUNTS, entries)):
-        masses = np.hstack([masses, load])
-        firsts, sums = sum_by_fingerprint(masses[0], masses[1:])
-        masses = np.vstack([masses[0, firsts], sums])
 
-    keys, counts, suffix_counts = _sorted_records(entries, 3)
-    at = np.searchsorted(keys, masses[0])
-    total, lower_total = counts[at] * _UNIT, suffix_counts[at] * _UNIT
-    backoffs = np.ones(len(keys))
-    backoffs[at] = ((total - masses[1]) / total) / ((lower_total - masses[2]) / lower_total)
-    columns = [to_lists(np.array([0, len(keys)]), values) for values in (keys, counts, backoffs)]
-    yield pa.record_batch(columns, names=["keys", "counts", "backoffs"])
+def _look_up(wanted: np.ndarray, tables: Iterable[np.ndarray], n_values: int) -> np.ndarray:
+    """The values that follow each wanted key in one of the tables, or zeros if none has it."""
+    keys, places = distinct_fingerprints(wanted)
+    values = np.zeros((n_values, len(keys)), np.int64)
+    for records in tables:
+        at = np.searchsorted(keys[:-1], records[0])
+        found = np.flatnonzero(keys[at] == records[0])
+        values[:, at[found]] = records[1:].take(found, axis=1)
+    return values.take(places, axis=1)
 
 
-def _sorted_records(parcels: list[Parcel], n_fields: int) -> np.ndarray:
-    records = np.hstack([np.empty((n_fields, 0), np.int64), *map(Parcel.open, parcels)])
-    return records.take(sort_fingerprints(records[0])[0], axis=1)
+def _entry_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcel in parcels_in(batches):
+        columns = [to_lists(np.array([0, len(values)]), values) for values in parcel.open()]
+        yield pa.record_batch(columns, names=_ENTRY_FIELDS)
 
 
 def _table_entries(batches: Iterator[pa.RecordBatch]) -> Outgoing:
-    for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            entries = np.stack([column.values.to_numpy().view(np.int64) for column in row])
-            yield Records(_ENTRIES, entries[0], entries)
+    for parcel in parcels_in(batches):
+        entries = parcel.open()
+        yield Records(parcel.kind, entries[0], entries)
 
 
 def _request(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
@@ -309,11 +408,7 @@ def _request(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
     for chunk in text_chunks(batches):
         doc_ids = chunk["doc_id"].to_numpy()
         tokens, depths = _tokens(chunk["text"])
-        ngrams = [tokens]
-        for back in range(1, order):
-            longer = mix_pair(np.roll(ngrams[-1], 1), ngrams[-1])
-            ngrams.append(np.where(depths >= back, longer, _NO_WORD))
-        keys, numbers = distinct_fingerprints(np.concatenate(ngrams))
+        keys, numbers = distinct_fingerprints(np.concatenate(_ngram_keys(tokens, depths, order)))
 
         bundle = doc_ids[:1]
         requests = np.stack(np.broadcast_arrays(keys, bundle, np.arange(len(keys))))
@@ -324,17 +419,13 @@ def _request(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
 
 
 def _reply(parcels: Iterator[Parcel]) -> Outgoing:
-    by_kind: dict[int, list[Parcel]] = {_ENTRIES: [], _REQUESTS: [], _TOKENS: []}
-    for parcel in parcels:
-        by_kind[parcel.kind].append(parcel)
-    yield from by_kind[_TOKENS]
-    if by_kind[_ENTRIES]:
-        entries = _sorted_records(by_kind[_ENTRIES], 3)
-        for requests in in_loads(map(Parcel.open, by_kind[_REQUESTS])):
-            at = np.searchsorted(entries[0, :-1], requests[0])
-            found = np.flatnonzero(entries[0, at] == requests[0])
-            replies = np.vstack([requests[1:].take(found, 1), entries[1:].take(at[found], 1)])
-            yield Records(_REPLIES, mix(replies[0]), replies)
+    arrived = list(parcels)
+    yield from (parcel for parcel in arrived if parcel.kind == _TOKENS)
+    stored = [parcel for parcel in arrived if parcel.kind in (_WORDS, _CONTEXTS, _LEAVES)]
+    for requests in in_loads(parcel.open() for parcel in arrived if parcel.kind == _REQUESTS):
+        entries = _look_up(requests[0], map(Parcel.open, stored), 3)
+        replies = np.vstack([requests[1:], entries]).compress(entries[0] > 0, axis=1)
+        yield Records(_REPLIES, mix(replies[0]), replies)
 
 
 def _evaluate(summary: Summary, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -343,11 +434,23 @@ def _evaluate(summary: Summary, parcels: Iterator[Parcel]) -> Iterator[pa.Record
     for tokens in (parcel.open() for parcel in arrived if parcel.kind == _TOKENS):
         for bundle in np.split(tokens, np.flatnonzero(opens_run(tokens[0]))[1:], axis=1):
             numbers = bundle[2:]
-            counts, backoffs = np.zeros(numbers.max() + 1, np.int64), np.ones(numbers.max() + 1)
+            entries = np.zeros((3, numbers.max() + 1), np.int64)
             for replies in opened:
-                _, at, counts[at], bits = replies.compress(replies[0] == bundle[0, 0], axis=1)
-                backoffs[at] = bits.view(np.float64)
-            yield _score_documents(summary, bundle[1], counts[numbers], backoffs[numbers[:-1]])
+                own = replies.compress(replies[0] == bundle[0, 0], axis=1)
+                entries[:, own[1]] = own[2:]
+            counts = entries[0, numbers]
+            backoffs = _backoffs(summary, counts[:-1], *entries[1:].take(numbers[:-1], axis=1))
+            yield _score_documents(summary, bundle[1], counts, backoffs)
+
+
+def _backoffs(
+    summary: Summary, counts: np.ndarray, left_overs: np.ndarray, lower_masses: np.ndarray
+) -> np.ndarray:
+    """A backoff weight is the mass that a context leaves over that which its suffix has left."""
+    suffix_counts = np.vstack([np.full_like(counts[0], summary.n_tokens), counts[:-1]])
+    total, lower_total = np.maximum(counts, 1) * _UNIT, np.maximum(suffix_counts, 1) * _UNIT
+    weights = (left_overs / total) / ((lower_total - lower_masses) / lower_total)
+    return np.where(left_overs > 0, weights, 1.0)
 
 
 def _score_documents(

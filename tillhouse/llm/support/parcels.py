@@ -28,8 +28,8 @@ from tillhouse.llm.support.corpus import ship_library
 
 BUCKET_RECORDS = 1 << 19
 HOP_BITS = 10
+SCHEMA = "bucket int, kind int, content binary"
 
-_SCHEMA = "bucket int, kind int, content binary"
 _ARROW_SCHEMA = pa.schema({"bucket": pa.int32(), "kind": pa.int32(), "content": pa.binary()})
 _MAX_BUCKETS_PER_TASK = 64
 _BATCH_BYTES = 4 << 20
@@ -63,6 +63,7 @@ class Parcel(NamedTuple):
 
 
 Outgoing = Iterable[Records | Parcel]
+Staying = Iterable[tuple[int, np.ndarray]]
 BucketStep = Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]]
 
 
@@ -82,13 +83,19 @@ class Parcels:
         A task may be repeated after some of its parcels were read. If the records depend on the
         order of the rows, that order must therefore be fixed.
         """
+        return cls.send_to(rows, produce, bucket_bits(size))
+
+    @classmethod
+    def send_to(
+        cls, rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Outgoing], bits: int
+    ) -> Parcels:
+        """Like ``send``, to a given number of buckets."""
         ship_library(rows.sparkSession)
-        bits = (size // BUCKET_RECORDS).bit_length()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(produce(batches), bits, origin=TaskContext.get().partitionId())
 
-        return cls(rows.mapInArrow(pack, _SCHEMA), bits)
+        return cls(rows.mapInArrow(pack, SCHEMA), bits)
 
     def union(self, other: Parcels) -> Parcels:
         """The parcels of both tables, which were sent with the same ``size``."""
@@ -100,6 +107,28 @@ class Parcels:
         rows = self._delivered()._each_bucket(lambda at, parcels: _pack(step(parcels), bits, at))
         return replace(self, rows=rows)
 
+    def resend_beside(
+        self, settled: DataFrame, step: Callable[[Iterator[Parcel]], Outgoing]
+    ) -> Parcels:
+        """``resend`` along with settled parcels, which are not shuffled if stored by bucket."""
+        bits = self.bits
+
+        def apply(key: tuple[pa.Scalar, ...], arrived: pa.Table, resident: pa.Table) -> pa.Table:
+            parcels = parcels_in([*arrived.to_batches(), *resident.to_batches()])
+            return pa.Table.from_batches(_pack(step(parcels), bits, key[0].as_py()), _ARROW_SCHEMA)
+
+        buckets = self._delivered().rows.groupBy("bucket").cogroup(settled.groupBy("bucket"))
+        return replace(self, rows=buckets.applyInArrow(apply, SCHEMA))
+
+    def settle(self, step: Callable[[Iterator[Parcel]], Staying]) -> Parcels:
+        """The records that ``step`` makes of each bucket, by kind, as parcels of that bucket."""
+
+        def stay(at: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+            for kind, fields in step(parcels):
+                yield from _as_batches(_hop(kind, fields, np.full(fields.shape[1], at), 0, at))
+
+        return replace(self, rows=self._delivered()._each_bucket(stay))
+
     def receive(
         self, step: Callable[[Iterator[Parcel]], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
@@ -113,15 +142,13 @@ class Parcels:
             parcels = replace(self, rows=relayed)
         return parcels
 
-    def _each_bucket(self, step: BucketStep, schema: str = _SCHEMA) -> DataFrame:
+    def _each_bucket(self, step: BucketStep, schema: str = SCHEMA) -> DataFrame:
         """Buckets are dealt to the tasks in turn, which is more even than hashing their numbers."""
 
         def apply(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            columns = (batch.to_pydict().values() for batch in batches)
-            parcels = (parcel for values in columns for parcel in map(Parcel, *values))
-            yield from step(key[0].as_py(), parcels)
+            yield from step(key[0].as_py(), parcels_in(batches))
 
         n_buckets = 1 << self.bits
         usual = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -130,6 +157,17 @@ class Parcels:
         return dealt.groupBy("bucket").applyInArrow(apply, schema)
 
 
+def bucket_bits(size: int) -> int:
+    """The bits that number enough buckets for about ``size`` records."""
+    return (size // BUCKET_RECORDS).bit_length()
+
+
+def parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    """The rows of a table of parcels."""
+    for batch in batches:
+        yield from map(Parcel, *batch.to_pydict().values())
+
+
 def in_loads(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Concatenate matrices up to twice a bucket's usual size, so that a hot one is streamed."""
     load, n_records = [], 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -9,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.filesystem import FileSystem
 from tillhouse.sources.scratch import scratch_folder, working_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -42,6 +44,30 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, path: str, schema: str, key: str, n_partitions: int
+) -> Iterator[str]:
+    """Gives a name under which a folder is written, and read without a shuffle, by ``key``.
+
+    The table is external: the name goes when the block ends, and the files stay.
+    """
+    name = f"tillhouse_{uuid.uuid4().hex}"
+    layout = f"CLUSTERED BY ({key}) INTO {n_partitions} BUCKETS"
+    location = {"path": FileSystem(spark).qualified(path)}
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :path", location)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def append_to_table(rows: DataFrame, name: str) -> None:
+    """Add ``rows`` to a named table. Their shuffle files are freed at once."""
+    with _step_settings(rows.sparkSession):
+        rows.write.insertInto(name)
+
+
 def with_total_before(
     rows: DataFrame, order: Sequence[Column | str], value: Column, name: str, store: Store
 ) -> DataFrame:
