@@ -109,6 +109,25 @@ def test_strict_silver_shuffles_only_the_lines_in_doubt(spark, delivery, tmp_pat
     assert workload.shuffled_bytes < ALL_BYTES / 4
 
 
+def test_a_rejected_line_is_staged_without_its_typed_values(spark, tmp_path):
+    names = spark.range(2000, numPartitions=1).withColumn("customer_name", padding())
+    lines = names.selectExpr(
+        "id AS line_no",
+        "'C' || id AS customer_id",
+        "customer_name",
+        "'ada@shop.example' AS email",
+        "'TX' AS state",
+        "'someday' AS signup_date",
+    )
+    job = workspace.strict_job(spark, str(tmp_path))
+    with measured(spark) as workload:
+        table = job.silver.build_dataset(job.new_run(), STRICT["customers"], lines, {})
+
+    assert_same_rows(table.quarantine.select(lines.columns), lines)
+    stored_bytes = sum(part.stat().st_size for part in tmp_path.rglob("part-*.parquet"))
+    assert workload.written_bytes < 2.5 * stored_bytes
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_keys_too_many_to_broadcast_shuffle_only_their_own_stored_rows(spark, remarks):
     store, table = remarks

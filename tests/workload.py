@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
-    """What the jobs of a block wrote to shuffle files."""
+    """What the jobs of a block wrote to shuffles and to tables."""
 
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    written_bytes: int = 0
 
 
 @contextmanager
@@ -30,6 +31,7 @@ def measured(spark: SparkSession) -> Iterator[Workload]:
             totals = store.lastStageAttempt(stage)
             workload.shuffled_rows += totals.shuffleWriteRecords()
             workload.shuffled_bytes += totals.shuffleWriteBytes()
+            workload.written_bytes += totals.outputBytes()
 
 
 def _marking_stage(spark: SparkSession) -> int:
