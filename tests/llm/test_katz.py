@@ -134,6 +134,23 @@ def test_spreading_frequent_words_changes_no_score(spark, tmp_path, monkeypatch,
         KatzModel.train(documents(spark, scored), folder)
 
 
+@pytest.mark.usefixtures("many_buckets")
+def test_the_passes_share_the_shuffle_partitions(spark, configure, tmp_path, monkeypatch):
+    n_partitions = 30
+    configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(katz, "_BYTES_WORTH_A_PASS", 1000)
+    random = Random(8)
+    docs = documents(spark, {number: " ".join(prose(random, 1000, 10**5)) for number in range(60)})
+    model = KatzModel.train(docs, str(tmp_path))
+    with measured(spark) as workload:
+        rows = model.score(docs).collect()
+
+    assert [row.n_known for row in rows] == [1001] * 60
+    assert 1 << model.summary.bucket_bits >= n_partitions
+    assert workload.tasks < katz._MAX_PASSES * n_partitions
+
+
 def test_the_probabilities_after_a_context_sum_to_one(spark, tmp_path):
     random = Random(4)
     texts = [" ".join(prose(random, random.randrange(12), 30)) for _ in range(300)]

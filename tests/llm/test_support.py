@@ -106,3 +106,14 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     vocabulary = {"a": 0, " ": 1, "a ": 2}
     encoder = tokenizer.Encoder(Tokenizer(models.BPE(vocabulary, [("a", " ")])))
     assert encoder.encode(pa.array(["a a"]))[1].tolist() == [2, 0]
+
+
+FINGERPRINTS = st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-20, 20), max_size=40)
+
+
+@given(FINGERPRINTS.filter(bool), FINGERPRINTS)
+def test_an_index_finds_exactly_its_keys_however_they_are_spread(known, others):
+    keys, wanted = sorted(set(known)), [*others, *known]
+    found, places = arrays.FingerprintIndex(np.array(keys)).find(np.array(wanted))
+    expected = [(at, keys.index(key)) for at, key in enumerate(wanted) if key in keys]
+    assert list(zip(found, places, strict=True)) == expected

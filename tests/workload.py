@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
-    """What the jobs of a block wrote to shuffles and to tables."""
+    """What the jobs of a block wrote to shuffles and to tables, and how many tasks they ran."""
 
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_bytes: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -32,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Workload]:
             workload.shuffled_rows += totals.shuffleWriteRecords()
             workload.shuffled_bytes += totals.shuffleWriteBytes()
             workload.written_bytes += totals.outputBytes()
+            workload.tasks += totals.numCompleteTasks()
 
 
 def _marking_stage(spark: SparkSession) -> int:

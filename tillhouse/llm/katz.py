@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.support.arrays import (
+    FingerprintIndex,
     distinct_fingerprints,
     mix,
     mix_pair,
@@ -74,6 +76,12 @@ _TOKEN_DISCOUNT = _UNIT // 256
 _MAX_PASSES = 6
 _BYTES_WORTH_A_PASS = 32 << 20
 
+# Training passes use the room that the table doesn't take yet, so each is smaller than the last.
+_MAX_TRAINING_PASSES, _NEXT_PASS_SIZE = 4, 0.8
+_LOTS = 1 << 16
+# A pass's share of one chunk of text would make parcels that are mostly overhead.
+_RECORDS_WORTH_SENDING = 1 << 18
+
 # A bucket of the table is filled and read a parcel at a time, so it may be this many usual ones.
 _TABLE_BUCKET_SIZE = 8
 _BUCKETS_PER_PARTITION, _MAX_PARTITIONS = 4, 1 << 16
@@ -144,17 +152,19 @@ class KatzModel:
         if FileSystem(spark).exists(f"{folder}/ngrams"):
             raise FileExistsError(f"{folder} holds a model already")
         bits = bucket_bits(order * corpus.estimated_words // _TABLE_BUCKET_SIZE)
-        n_passes = _passes(corpus)
+        n_tasks = _tasks_per_pass(corpus)
         with staging(spark, "ngrams") as store:
             tallies = Parcels.send_to(corpus.rows, partial(_tally, order), bits)
             census = store(tallies.settle(partial(_take_census, _FREQUENT_COUNT)).rows)
-            summary, frequent = _summarize(census, order, min_count, bits), _frequent_words(census)
+            summary = _summarize(census, order, min_count, bits, n_tasks)
+            frequent = _frequent_words(census)
             words = Parcels(census.where(F.col("kind") == _WORDS), bits)
             report = partial(_report_to_contexts, summary, min_count, frequent)
             with _open_table(spark, folder, summary) as table:
-                for number in range(n_passes):
-                    count = partial(_count_locally, order, number, n_passes, frequent[0])
-                    shares = Parcels.send_to(corpus.rows, count, bits).union(words).resend(report)
+                for lots in _training_lots(_passes(corpus)):
+                    count = partial(_count_locally, order, lots, frequent[0])
+                    counts = Parcels.send_to(corpus.rows, count, bits).in_tasks(n_tasks)
+                    shares = counts.union(words).resend(report)
                     append_to_table(shares.settle(partial(_entries, min_count)).rows, table)
         FileSystem(spark).create_text(f"{folder}/summary.json", json.dumps(asdict(summary)))
         return cls(spark, folder)
@@ -166,16 +176,17 @@ class KatzModel:
         and n_known, those seen in training. Odd rows are treated as in ``train``.
         """
         corpus = Corpus.of(docs)
-        n_passes = _passes(corpus)
+        n_passes, n_tasks = _passes(corpus), _tasks_per_pass(corpus)
         size = self.summary.order * corpus.estimated_words // n_passes
         request, bits = partial(_request, self.summary.order), self.summary.bucket_bits
 
         def answered(rows: DataFrame, stored: DataFrame) -> Parcels:
             if bucket_bits(size) <= bits + 1:
-                return Parcels.send_to(rows, request, bits).resend_beside(stored, _reply)
+                requests = Parcels.send_to(rows, request, bits).in_tasks(n_tasks)
+                return requests.resend_beside(stored, _reply)
             # The requests would overfill the buckets of a model that is small beside them.
             entries = Parcels.send(stored, _table_entries, size)
-            return Parcels.send(rows, request, size).union(entries).resend(_reply)
+            return Parcels.send(rows, request, size).in_tasks(n_tasks).union(entries).resend(_reply)
 
         def scores(number: int, stored: DataFrame) -> DataFrame:
             share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
@@ -209,6 +220,20 @@ def _passes(corpus: Corpus) -> int:
     return min(corpus.n_bytes // _BYTES_WORTH_A_PASS + 1, _MAX_PASSES)
 
 
+def _tasks_per_pass(corpus: Corpus) -> int:
+    """A pass gets its share of the shuffle partitions, but enough tasks to keep all cores busy."""
+    spark = corpus.rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(usual, max(usual // _passes(corpus), 2 * spark.sparkContext.defaultParallelism))
+
+
+def _training_lots(n_even_passes: int) -> list[range]:
+    """The words are dealt into lots. Each pass takes the contexts that end in a range of them."""
+    sizes = _NEXT_PASS_SIZE ** np.arange(min(n_even_passes, _MAX_TRAINING_PASSES))
+    ends = np.rint(np.cumsum(sizes) / sizes.sum() * _LOTS).astype(int).tolist()
+    return [range(start, end) for start, end in pairwise([0, *ends])]
+
+
 def _open_table(spark: SparkSession, folder: str, summary: Summary) -> AbstractContextManager[str]:
     return bucketed_table(spark, f"{folder}/ngrams", SCHEMA, "bucket", summary.n_partitions)
 
@@ -292,15 +317,14 @@ def _as_rows(census: DataFrame, kind: int, *names: str) -> DataFrame:
     return census.where(F.col("kind") == kind).mapInArrow(opened, schema)
 
 
-def _summarize(census: DataFrame, order: int, min_count: int, bits: int) -> Summary:
+def _summarize(census: DataFrame, order: int, min_count: int, bits: int, n_tasks: int) -> Summary:
     levels = _as_rows(census, _SPECTRUM, "order", "level", "n_ngrams", "count")
     totals = levels.groupBy("order", "level").agg(F.sum("n_ngrams"), F.sum("count")).collect()
     spectra = [{row[1]: row[2] for row in totals if row[0] == n} for n in range(1, order + 1)]
     discounts = [good_turing_discounts(spectrum) for spectrum in spectra]
     n_tokens = sum(row[3] for row in totals if row[0] == 1)
     left_over = sum(n * discounts[0][min(c, GOOD_TURING_RANGE + 1)] for c, n in spectra[0].items())
-    usual = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = max(min(usual, 1 << bits), (1 << bits) // _BUCKETS_PER_PARTITION)
+    n_partitions = max(min(n_tasks, 1 << bits), (1 << bits) // _BUCKETS_PER_PARTITION)
     return Summary(
         n_tokens=n_tokens,
         n_distinct_tokens=sum(spectra[0].values()),
@@ -320,16 +344,20 @@ def _frequent_words(census: DataFrame) -> np.ndarray:
 
 
 def _count_locally(
-    order: int, number: int, n_passes: int, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
+    order: int, lots: range, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Outgoing:
     """Send a pass's longest n-grams to where they meet their suffixes and last word's count."""
-    for chunk in text_chunks(batches):
+
+    def ngrams(chunk: pa.RecordBatch) -> np.ndarray:
         tokens, depths = _tokens(chunk["text"])
-        lots = np.roll(tokens.astype(np.uint16), 1) % n_passes
-        ends = np.flatnonzero((lots == number) & (depths > 0))
+        lot = np.roll(tokens.astype(np.uint16), 1)
+        ends = np.flatnonzero((lot >= lots[0]) & (lot <= lots[-1]) & (depths > 0))
         back = np.arange(order)[::-1, None]
         words = np.where(depths[ends] >= back, tokens.take(ends - back, mode="clip"), _NO_WORD)
-        counts = _summed(np.vstack([words, np.ones_like(ends)]))
+        return np.vstack([words, np.ones_like(ends)])
+
+    for load in in_loads(map(ngrams, text_chunks(batches)), _RECORDS_WORTH_SENDING):
+        counts = _summed(load)
         # Runs of one last word compress well.
         counts = counts.take(sort_fingerprints(counts[-2])[0], axis=1)
         last = counts[-2]
@@ -384,10 +412,11 @@ def _look_up(wanted: np.ndarray, tables: Iterable[np.ndarray], n_values: int) ->
     """The values that follow each wanted key in one of the tables, or zeros if none has it."""
     keys, places = distinct_fingerprints(wanted)
     values = np.zeros((n_values, len(keys)), np.int64)
+    index = FingerprintIndex(keys)
     for records in tables:
-        at = np.searchsorted(keys[:-1], records[0])
-        found = np.flatnonzero(keys[at] == records[0])
-        values[:, at[found]] = records[1:].take(found, axis=1)
+        found, at = index.find(records[0])
+        for known, field in zip(values, records[1:], strict=True):
+            known[at] = field[found]
     return values.take(places, axis=1)
 
 
@@ -437,39 +466,40 @@ def _evaluate(summary: Summary, parcels: Iterator[Parcel]) -> Iterator[pa.Record
             entries = np.zeros((3, numbers.max() + 1), np.int64)
             for replies in opened:
                 own = replies.compress(replies[0] == bundle[0, 0], axis=1)
-                entries[:, own[1]] = own[2:]
-            counts = entries[0, numbers]
-            backoffs = _backoffs(summary, counts[:-1], *entries[1:].take(numbers[:-1], axis=1))
-            yield _score_documents(summary, bundle[1], counts, backoffs)
-
-
-def _backoffs(
-    summary: Summary, counts: np.ndarray, left_overs: np.ndarray, lower_masses: np.ndarray
-) -> np.ndarray:
-    """A backoff weight is the mass that a context leaves over that which its suffix has left."""
-    suffix_counts = np.vstack([np.full_like(counts[0], summary.n_tokens), counts[:-1]])
-    total, lower_total = np.maximum(counts, 1) * _UNIT, np.maximum(suffix_counts, 1) * _UNIT
-    weights = (left_overs / total) / ((lower_total - lower_masses) / lower_total)
-    return np.where(left_overs > 0, weights, 1.0)
+                for known, field in zip(entries, own[2:], strict=True):
+                    known[own[1]] = field
+            yield _score_documents(summary, bundle[1], numbers, entries)
 
 
 def _score_documents(
-    summary: Summary, doc_ids: np.ndarray, counts: np.ndarray, backoffs: np.ndarray
+    summary: Summary, doc_ids: np.ndarray, numbers: np.ndarray, entries: np.ndarray
 ) -> pa.RecordBatch:
-    """Row ``n - 1`` of ``counts`` and ``backoffs`` is for the n-gram that ends at each token."""
+    """Row ``n - 1`` of ``numbers`` names the entry of the n-gram that ends at each token."""
+    counts, left_overs, lower_masses = entries
 
-    def probability(order: int) -> np.ndarray:
-        if order == 1:
-            context_counts, backed_off = summary.n_tokens, summary.unknown_probability
-        else:
-            context_counts = np.roll(counts[order - 2], 1)
-            backed_off = np.roll(backoffs[order - 2], 1) * probability(order - 1)
-        seen = counts[order - 1]
-        direct = summary.discounted(order, seen) / (np.maximum(context_counts, 1) * _UNIT)
-        return np.where(seen > 0, direct, backed_off)
+    def context_mass(order: int, at: np.ndarray) -> np.ndarray:
+        seen = counts[numbers[order - 2][at - 1]] if order > 1 else summary.n_tokens
+        return np.maximum(seen, 1) * _UNIT
 
-    is_start = opens_run(doc_ids)
-    add_one = (counts[0] + 1) / (summary.n_tokens + summary.n_distinct_tokens + 1)
+    def backed_off(order: int, at: np.ndarray) -> np.ndarray | float:
+        """A backoff weight is the mass that a context leaves over that which its suffix has."""
+        if order == 1:
+            return summary.unknown_probability
+        contexts = numbers[order - 2][at - 1]
+        left, taken = left_overs[contexts], lower_masses[contexts]
+        total, lower_total = context_mass(order, at), context_mass(order - 1, at)
+        weights = (left / total) / ((lower_total - taken) / lower_total)
+        return np.where(left > 0, weights, 1.0) * probability(order - 1, at)
+
+    def probability(order: int, at: np.ndarray) -> np.ndarray:
+        seen = counts[numbers[order - 1][at]]
+        direct = summary.discounted(order, seen) / context_mass(order, at)
+        unseen = np.flatnonzero(seen == 0)
+        direct[unseen] = backed_off(order, at[unseen])
+        return direct
+
+    is_start, word_counts = opens_run(doc_ids), counts[numbers[0]]
+    add_one = (word_counts + 1) / (summary.n_tokens + summary.n_distinct_tokens + 1)
 
     def per_document(values: np.ndarray | int) -> np.ndarray:
         return np.add.reduceat(np.where(is_start, 0, values), np.flatnonzero(is_start))
@@ -478,8 +508,8 @@ def _score_documents(
         {
             "doc_id": doc_ids[is_start],
             "n_tokens": per_document(1),
-            "n_known": per_document(counts[0] > 0),
+            "n_known": per_document(word_counts > 0),
             "unigram_score": per_document(np.log10(add_one)),
-            "score": per_document(np.log10(probability(summary.order))),
+            "score": per_document(np.log10(probability(summary.order, np.arange(len(doc_ids))))),
         }
     )

@@ -90,7 +90,45 @@ def sum_by_fingerprint(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray
     """In key order: the index of each distinct key's first occurrence, and its summed values."""
     order, ordered = sort_fingerprints(keys)
     starts = np.flatnonzero(opens_run(ordered))
-    return order[starts], np.add.reduceat(values.take(order, axis=-1), starts, axis=-1)
+    running = values.take(order, axis=-1)
+    np.cumsum(running, axis=-1, out=running)
+    # Most keys occur once, and for such short runs differences are faster than reductions.
+    return order[starts], np.diff(running.take(np.roll(starts, -1) - 1, axis=-1), prepend=0)
+
+
+class FingerprintIndex:
+    """Finds keys among some distinct fingerprints, which are in order.
+
+    Fingerprints are spread evenly, so a key's leading bits nearly always tell its place. Only the
+    few keys that they leave open take a binary search.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys = keys
+        span = int(keys[-1]) - int(keys[0])
+        self._shift = np.uint64(max(span.bit_length() - len(keys).bit_length() - 1, 1))
+        slots = self._slots(keys)
+        firsts = np.flatnonzero(opens_run(slots))
+        self._firsts = np.full(slots[-1] + 1, len(keys) - 1)
+        self._firsts[slots[firsts]] = firsts
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indexes of the ``wanted`` keys that are there, and their places."""
+        keys = self._keys
+        at = self._firsts.take(self._slots(wanted), mode="clip")
+        nearest = keys[at]
+        later = np.flatnonzero(nearest < wanted)
+        at[later] = np.minimum(at[later] + 1, len(keys) - 1)
+        crowded = later[keys[at[later]] < wanted[later]]
+        at[crowded] = np.searchsorted(keys[:-1], wanted[crowded])
+        nearest[later] = keys[at[later]]
+        found = np.flatnonzero(nearest == wanted)
+        return found, at[found]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys - self._keys[0]).view(np.uint64)
+        slots >>= self._shift
+        return slots.view(np.int64)
 
 
 def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -73,6 +73,7 @@ class Parcels:
 
     rows: DataFrame
     bits: int
+    n_tasks: int | None = None
 
     @classmethod
     def send(
@@ -97,6 +98,10 @@ class Parcels:
 
         return cls(rows.mapInArrow(pack, SCHEMA), bits)
 
+    def in_tasks(self, n_tasks: int) -> Parcels:
+        """These parcels, with ``n_tasks`` in place of the session's shuffle partitions."""
+        return replace(self, n_tasks=n_tasks)
+
     def union(self, other: Parcels) -> Parcels:
         """The parcels of both tables, which were sent with the same ``size``."""
         return replace(self, rows=self.rows.union(other.rows))
@@ -152,7 +157,7 @@ class Parcels:
 
         n_buckets = 1 << self.bits
         usual = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = max(min(usual, n_buckets), n_buckets // _MAX_BUCKETS_PER_TASK)
+        n_tasks = max(min(self.n_tasks or usual, n_buckets), n_buckets // _MAX_BUCKETS_PER_TASK)
         dealt = self.rows.repartitionById(n_tasks, "bucket")
         return dealt.groupBy("bucket").applyInArrow(apply, schema)
 
@@ -168,13 +173,13 @@ def parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
         yield from map(Parcel, *batch.to_pydict().values())
 
 
-def in_loads(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Concatenate matrices up to twice a bucket's usual size, so that a hot one is streamed."""
+def in_loads(matrices: Iterable[np.ndarray], size: int | None = None) -> Iterator[np.ndarray]:
+    """Concatenate matrices up to ``size`` or twice a bucket's, so that a hot one is streamed."""
     load, n_records = [], 0
     for fields in matrices:
         load.append(fields)
         n_records += fields.shape[1]
-        if n_records >= 2 * BUCKET_RECORDS:
+        if n_records >= (size or 2 * BUCKET_RECORDS):
             yield np.hstack(load)
             load, n_records = [], 0
     if load:
@@ -224,8 +229,10 @@ def _hop(
     if open_bits:
         kind, fields = ~kind, np.vstack([fields, buckets])
     settled = buckets >> open_bits
-    order = np.argsort(settled.astype(np.uint16), kind="stable")
-    settled, fields = settled[order], fields.take(order, axis=1)
+    if (settled[1:] < settled[:-1]).any():
+        order = np.argsort(settled.astype(np.uint16), kind="stable")
+        settled, fields = settled[order], fields.take(order, axis=1)
+    fields = np.ascontiguousarray(fields)
 
     # Byte by byte, ids and counts compress well, and bytes that never vary need not be sent.
     varying = np.bitwise_or.reduce(fields, axis=1) ^ np.bitwise_and.reduce(fields, axis=1)

@@ -42,6 +42,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def is_any_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
     """Whether each byte is one of ``wanted``."""
+    if wanted == WHITESPACE:
+        return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     table = bytes(value in wanted for value in range(256))
     return np.frombuffer(data.tobytes().translate(table), bool)
 
