@@ -6,11 +6,13 @@ from functools import cache
 from random import Random
 
 import pytest
+import zstandard
 
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose
 from tests.workload import measured
 from tillhouse.llm import katz, queries
 from tillhouse.llm.katz import KatzModel
+from tillhouse.llm.support import parcels
 
 END = None
 
@@ -151,6 +153,50 @@ def test_the_passes_share_the_shuffle_partitions(spark, configure, tmp_path, mon
     assert workload.tasks < katz._MAX_PASSES * n_partitions
 
 
+def test_small_splits_do_not_each_cost_a_task_in_every_pass(spark, tmp_path, monkeypatch):
+    n_splits = 100
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(katz, "_BYTES_WORTH_A_PASS", 20_000)
+    texts = dict(enumerate(phrases(Random(9), 150)))
+    rows = spark.sparkContext.parallelize(texts.items(), n_splits)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").localCheckpoint()
+    with measured(spark) as training:
+        model = KatzModel.train(docs, str(tmp_path / "many splits"))
+    with measured(spark) as scoring:
+        scores = model.score(docs).collect()
+
+    in_few_splits = documents(spark, texts)
+    expected = KatzModel.train(in_few_splits, str(tmp_path / "few splits")).score(in_few_splits)
+    assert sorted(scores) == sorted(expected.collect())
+    assert training.tasks < 2 * n_splits
+    assert scoring.tasks < 2 * n_splits
+
+
+def test_ngrams_seen_once_leave_little_but_their_keys_to_decode(spark, tmp_path):
+    random = Random(10)
+    texts = {number: " ".join(prose(random, 1000, 10**5)) for number in range(60)}
+    model = KatzModel.train(documents(spark, texts), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "ngrams")).collect()
+
+    decoded_bytes = sum(len(zstandard.decompress(row.content)) for row in stored)
+    assert decoded_bytes < 12 * model.summary.n_entries
+
+
+def test_scores_are_the_same_when_parcels_travel_in_hops(spark, tmp_path, monkeypatch):
+    random = Random(11)
+    stock = [word * 35 for word in prose(random, 40, 30)]
+    texts = {number: " ".join(random.choices(stock, k=number)) for number in range(35)}
+    docs = documents(spark, texts)
+    direct = KatzModel.train(docs.where("doc_id != 20"), str(tmp_path / "direct")).score(docs)
+    monkeypatch.setattr(parcels, "BUCKET_RECORDS", 1)
+    monkeypatch.setattr(parcels, "_MAX_BUCKETS_PER_TASK", 1 << 14)
+    monkeypatch.setattr(katz, "_BUCKETS_PER_PARTITION", 1 << 14)
+    model = KatzModel.train(docs.where("doc_id != 20"), str(tmp_path / "in hops"))
+
+    assert model.summary.bucket_bits > parcels.HOP_BITS + 1
+    assert sorted(model.score(docs).collect()) == sorted(direct.collect())
+
+
 def test_the_probabilities_after_a_context_sum_to_one(spark, tmp_path):
     random = Random(4)
     texts = [" ".join(prose(random, random.randrange(12), 30)) for _ in range(300)]

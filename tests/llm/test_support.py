@@ -74,6 +74,18 @@ def test_parcels_bring_equal_routes_together_in_any_number_of_hops(spark, monkey
     assert rows_of(totals) == [(key, -sum(range(key, 1000, 50))) for key in range(50)]
 
 
+@pytest.mark.parametrize("random_bytes", [0, 6, 8, 100])
+@pytest.mark.parametrize("n_records", [1, 5, 3000])
+def test_records_arrive_whole_however_many_bytes_stay_uncompressed(random_bytes, n_records):
+    numbers = np.arange(n_records)
+    fields = np.stack([arrays.mix(numbers), -numbers, numbers // 1000])
+    batches = parcels._pack([Records(0, fields[0], fields, random_bytes)], bits=3, origin=0)
+    arrived = list(parcels.parcels_in(batches))
+    opened = np.hstack([parcel.open() for parcel in arrived])
+    assert len({parcel.bucket for parcel in arrived}) == len(arrived)
+    assert sorted(opened.T.tolist()) == sorted(fields.T.tolist())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_cross_ranges_and_staged_tables_go_with_their_block(spark):
     with staging(spark, "test") as store:
@@ -111,6 +123,15 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
 FINGERPRINTS = st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-20, 20), max_size=40)
 
 
+@given(FINGERPRINTS)
+def test_values_are_summed_by_fingerprint(keys):
+    values = np.arange(2 * len(keys)).reshape(2, len(keys))
+    firsts, sums = arrays.sum_by_fingerprint(np.array(keys, np.int64), values)
+    distinct = sorted(set(keys))
+    assert firsts.tolist() == [keys.index(key) for key in distinct]
+    assert sums.T.tolist() == [values[:, np.equal(keys, key)].sum(1).tolist() for key in distinct]
+
+
 @given(FINGERPRINTS.filter(bool), FINGERPRINTS)
 def test_an_index_finds_exactly_its_keys_however_they_are_spread(known, others):
     keys, wanted = sorted(set(known)), [*others, *known]

@@ -25,7 +25,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -41,13 +41,13 @@ from tillhouse.llm.support.arrays import (
     mix_pair,
     offsets_of,
     opens_run,
-    ranges,
-    sort_fingerprints,
+    order_by_leading_bits,
     sum_by_fingerprint,
     to_lists,
 )
 from tillhouse.llm.support.corpus import Corpus, ship_library
 from tillhouse.llm.support.parcels import (
+    HOP_BITS,
     SCHEMA,
     Outgoing,
     Parcel,
@@ -75,12 +75,17 @@ _TOKEN_DISCOUNT = _UNIT // 256
 # Large inputs are worked through in passes, each of which frees its shuffle space for the next.
 _MAX_PASSES = 6
 _BYTES_WORTH_A_PASS = 32 << 20
+_BYTES_WORTH_A_TASK = 64 << 20
 
 # Training passes use the room that the table doesn't take yet, so each is smaller than the last.
 _MAX_TRAINING_PASSES, _NEXT_PASS_SIZE = 4, 0.8
 _LOTS = 1 << 16
 # A pass's share of one chunk of text would make parcels that are mostly overhead.
-_RECORDS_WORTH_SENDING = 1 << 18
+_RECORDS_WORTH_SENDING, _TOKENS_WORTH_TALLYING = 1 << 18, 1 << 19
+# The working arrays for this much text stay in the processor's cache.
+_CACHED_TEXT_BYTES = 1 << 18
+# Sorting fingerprints makes only their leading bytes compressible.
+_RANDOM_KEY_BYTES = 6
 
 # A bucket of the table is filled and read a parcel at a time, so it may be this many usual ones.
 _TABLE_BUCKET_SIZE = 8
@@ -88,9 +93,12 @@ _BUCKETS_PER_PARTITION, _MAX_PARTITIONS = 4, 1 << 16
 
 # N-grams that end in one of the most frequent words are spread over the buckets by their last two.
 _FREQUENT_COUNT, _MAX_FREQUENT_WORDS = 1 << 14, 1 << 16
+# The bits of a route that are too low to tell the next stop of its record.
+_BELOW_ROUTE = (1 << (64 - HOP_BITS)) - 1
 
 _NO_WORD, _END = 0, int(mix(np.array([1]))[0])
-_WORDS, _CONTEXTS, _LEAVES, _SPECTRUM, _FREQUENT, _COUNTS, _REQUESTS, _REPLIES, _TOKENS = range(9)
+_WORDS, _CONTEXTS, _LEAVES, _SPECTRUM, _FREQUENT, _COUNTS, _REQUESTS, _TOKENS = range(8)
+_REPLIES = _FULL_REPLIES, _COUNT_REPLIES = 8, 9
 _ENTRY_FIELDS = ("keys", "counts", "left_overs", "lower_masses")
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -111,9 +119,8 @@ class Summary:
     def order(self) -> int:
         return len(self.discounts)
 
-    def discounted(self, order: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-        lost = np.array(self.discounts)[order - 1, np.minimum(counts, GOOD_TURING_RANGE + 1)]
-        return counts * _UNIT - lost
+    def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
+        return counts * _UNIT - np.take(self.discounts[order - 1], counts, mode="clip")
 
 
 class KatzModel:
@@ -152,19 +159,19 @@ class KatzModel:
         if FileSystem(spark).exists(f"{folder}/ngrams"):
             raise FileExistsError(f"{folder} holds a model already")
         bits = bucket_bits(order * corpus.estimated_words // _TABLE_BUCKET_SIZE)
-        n_tasks = _tasks_per_pass(corpus)
+        texts, n_tasks = _texts(corpus), _tasks_per_pass(corpus)
         with staging(spark, "ngrams") as store:
-            tallies = Parcels.send_to(corpus.rows, partial(_tally, order), bits)
+            tallies = Parcels.send_to(texts, partial(_tally, order), bits)
             census = store(tallies.settle(partial(_take_census, _FREQUENT_COUNT)).rows)
             summary = _summarize(census, order, min_count, bits, n_tasks)
             frequent = _frequent_words(census)
-            words = Parcels(census.where(F.col("kind") == _WORDS), bits)
+            words = _word_counts(census, bits)
             report = partial(_report_to_contexts, summary, min_count, frequent)
             with _open_table(spark, folder, summary) as table:
                 for lots in _training_lots(_passes(corpus)):
                     count = partial(_count_locally, order, lots, frequent[0])
-                    counts = Parcels.send_to(corpus.rows, count, bits).in_tasks(n_tasks)
-                    shares = counts.union(words).resend(report)
+                    counts = Parcels.send_to(texts, count, words.bits).in_tasks(n_tasks)
+                    shares = counts.union(words).resend_to(report, bits)
                     append_to_table(shares.settle(partial(_entries, min_count)).rows, table)
         FileSystem(spark).create_text(f"{folder}/summary.json", json.dumps(asdict(summary)))
         return cls(spark, folder)
@@ -189,7 +196,7 @@ class KatzModel:
             return Parcels.send(rows, request, size).in_tasks(n_tasks).union(entries).resend(_reply)
 
         def scores(number: int, stored: DataFrame) -> DataFrame:
-            share = corpus.rows.where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
+            share = _texts(corpus).where(F.pmod(F.xxhash64("doc_id"), n_passes) == number)
             replies = answered(share.sortWithinPartitions("doc_id"), stored)
             return keep(replies.receive(partial(_evaluate, self.summary), _SCORES))
 
@@ -227,6 +234,12 @@ def _tasks_per_pass(corpus: Corpus) -> int:
     return min(usual, max(usual // _passes(corpus), 2 * spark.sparkContext.defaultParallelism))
 
 
+def _texts(corpus: Corpus) -> DataFrame:
+    """Small splits are read together, as a pass's share of one is not worth a task and parcels."""
+    n_tasks = max(_tasks_per_pass(corpus), corpus.n_bytes // _BYTES_WORTH_A_TASK)
+    return corpus.rows.coalesce(n_tasks)
+
+
 def _training_lots(n_even_passes: int) -> list[range]:
     """The words are dealt into lots. Each pass takes the contexts that end in a range of them."""
     sizes = _NEXT_PASS_SIZE ** np.arange(min(n_even_passes, _MAX_TRAINING_PASSES))
@@ -239,23 +252,19 @@ def _open_table(spark: SparkSession, folder: str, summary: Summary) -> AbstractC
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' tokens, each text preceded by an end, and how many tokens precede each."""
+    """The texts' tokens, each text preceded by an end, and where those first ends are."""
     words = Words.of(pc.ascii_lower(texts))
-    offsets = offsets_of(words.counts + 2)
-    tokens = np.full(offsets[-1], _END)
-    tokens[ranges(offsets[:-1] + 1, words.counts)] = words.fingerprints()
-    return tokens, ranges(0, words.counts + 2)
+    tokens = np.insert(words.fingerprints(), np.repeat(words.offsets, 2)[1:-1], _END)
+    return tokens, offsets_of(words.counts + 2)[:-1]
 
 
-def _key(words: np.ndarray) -> np.ndarray:
-    """The fingerprints of n-grams, made from those of their context and their suffix."""
-    while len(words) > 1:
-        words = mix_pair(words[:-1], words[1:])
-    return words[0]
+def _key(records: np.ndarray) -> np.ndarray:
+    """The fingerprints of n-grams, from those of their ever shorter contexts and last word."""
+    return reduce(lambda suffixes, contexts: mix_pair(contexts, suffixes), records[::-1])
 
 
 def _summed(counts: np.ndarray) -> np.ndarray:
-    """Merge records of words and a count that have the same words."""
+    """Merge records of contexts, a last word and a count that are of the same n-gram."""
     firsts, sums = sum_by_fingerprint(_key(counts[:-1]), counts[-1])
     return np.vstack([counts[:-1].take(firsts, axis=1), sums])
 
@@ -263,7 +272,7 @@ def _summed(counts: np.ndarray) -> np.ndarray:
 def _summed_by_key(records: np.ndarray) -> np.ndarray:
     """Merge records that have the same first field, and sort them by it."""
     firsts, sums = sum_by_fingerprint(records[0], records[1:])
-    return np.vstack([records[0, firsts], sums])
+    return np.vstack([records[0][firsts], sums])
 
 
 def _totals(parcels: Iterator[Parcel]) -> Staying:
@@ -279,22 +288,30 @@ def _totals(parcels: Iterator[Parcel]) -> Staying:
         yield kind, totals
 
 
-def _ngram_keys(tokens: np.ndarray, depths: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length, the n-gram that ends at each token, if its text has one there."""
-    ngrams = [tokens]
-    for back in range(1, order):
-        longer = mix_pair(np.roll(ngrams[-1], 1), ngrams[-1])
-        ngrams.append(np.where(depths >= back, longer, _NO_WORD))
-    return ngrams
+def _ngram_keys(order: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """By length, the n-gram that ends at each token, if there is one; and where the texts start."""
+    tokens, starts = _tokens(chunk["text"])
+    ngrams = np.empty((order, len(tokens)), np.int64)
+    ngrams[0] = tokens
+    for back, (shorter, longer) in enumerate(pairwise(ngrams), 1):
+        longer[1:] = mix_pair(shorter[:-1], shorter[1:])
+        longer.put(starts[:, None] + np.arange(back), _NO_WORD, mode="clip")
+    return ngrams, starts
 
 
 def _tally(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
     """Send the fingerprint and count of every n-gram, with its length as the kind."""
-    for chunk in text_chunks(batches):
-        tokens, depths = _tokens(chunk["text"])
-        for length, ngrams in enumerate(_ngram_keys(tokens, depths, order), 1):
-            keys, counts = np.unique(ngrams[depths >= max(length - 1, 1)], return_counts=True)
-            yield Records(length, keys, np.stack([keys, counts]))
+
+    def counted(chunk: pa.RecordBatch) -> np.ndarray:
+        ngrams, starts = _ngram_keys(order, chunk)
+        ngrams[0, starts] = _NO_WORD
+        return ngrams
+
+    chunks = text_chunks(batches, _CACHED_TEXT_BYTES)
+    for load in in_loads(map(counted, chunks), _TOKENS_WORTH_TALLYING):
+        for length, ngrams in enumerate(load, 1):
+            keys, counts = np.unique(ngrams[ngrams != _NO_WORD], return_counts=True)
+            yield Records(length, keys, np.stack([keys, counts]), _RANDOM_KEY_BYTES)
 
 
 def _take_census(frequent_count: int, parcels: Iterator[Parcel]) -> Staying:
@@ -343,26 +360,39 @@ def _frequent_words(census: DataFrame) -> np.ndarray:
     return np.array(found, np.int64).reshape(-1, 2).T.copy()
 
 
+def _word_counts(census: DataFrame, bits: int) -> Parcels:
+    """The words' counts in the buckets of a training pass, each of which is two of the table's."""
+    words = census.where(F.col("kind") == _WORDS)
+    return Parcels(words.withColumn("bucket", F.shiftright("bucket", 1)), max(bits - 1, 0))
+
+
 def _count_locally(
     order: int, lots: range, frequent: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Outgoing:
     """Send a pass's longest n-grams to where they meet their suffixes and last word's count."""
+    # An index needs a key, also where no word is frequent.
+    index = FingerprintIndex(np.union1d(frequent, _NO_WORD))
 
     def ngrams(chunk: pa.RecordBatch) -> np.ndarray:
-        tokens, depths = _tokens(chunk["text"])
-        lot = np.roll(tokens.astype(np.uint16), 1)
-        ends = np.flatnonzero((lot >= lots[0]) & (lot <= lots[-1]) & (depths > 0))
-        back = np.arange(order)[::-1, None]
-        words = np.where(depths[ends] >= back, tokens.take(ends - back, mode="clip"), _NO_WORD)
-        return np.vstack([words, np.ones_like(ends)])
-
-    for load in in_loads(map(ngrams, text_chunks(batches)), _RECORDS_WORTH_SENDING):
-        counts = _summed(load)
-        # Runs of one last word compress well.
-        counts = counts.take(sort_fingerprints(counts[-2])[0], axis=1)
-        last = counts[-2]
-        is_frequent = np.searchsorted(frequent, last) < np.searchsorted(frequent, last, "right")
-        yield Records(_COUNTS, np.where(is_frequent, _key(counts[-3:-1]), last), counts)
+        contexts, starts = _ngram_keys(order - 1, chunk)
+        lot = contexts[0].astype(np.uint16)
+        is_taken = (lot >= lots[0]) & (lot <= lots[-1])
+        is_taken[starts - 1] = False
+        taken = np.flatnonzero(is_taken)
+        records = np.vstack([contexts.take(taken, axis=1)[::-1], contexts[0, 1:][taken]])
+        routes, spread = records[-1].copy(), index.find(records[-1])[0]
+        routes[spread] = _key(records[-2:].take(spread, axis=1))
+        return np.vstack([routes, _key(records), records])
+
+    chunks = text_chunks(batches, _CACHED_TEXT_BYTES)
+    for load in in_loads(map(ngrams, chunks), _RECORDS_WORTH_SENDING):
+        routes, keys = load[:2]
+        # One sort lines up the buckets and nearly all repeats. The receiver merges the others.
+        lined_up = order_by_leading_bits(routes ^ (keys & _BELOW_ROUTE))
+        runs = np.flatnonzero(opens_run(keys[lined_up]))
+        firsts = lined_up[runs]
+        counts = np.vstack([load[2:].take(firsts, axis=1), np.diff(runs, append=len(keys))])
+        yield Records(_COUNTS, routes[firsts], counts, 8 * order)
 
 
 def _report_to_contexts(
@@ -371,117 +401,143 @@ def _report_to_contexts(
     """Count the n-grams, and send each one's share of its context's entry.
 
     A context's count is that of its continuations. Only the leaves, which nothing continues, send
-    an entry of their own.
+    an entry of their own, which has no masses.
     """
     vocabulary: list[Parcel] = []
     records = np.empty((summary.order + 1, 0), np.int64)
     for load in in_loads(open_kind(parcels, _COUNTS, vocabulary)):
-        records = np.hstack([_summed(records), load])
+        records = np.hstack([_summed(records), load]) if records.size else load
     if not records.size:
         return
-    words = np.hstack([frequent, *map(Parcel.open, vocabulary)])
-    suffix_counts = _look_up(records[-2], [words], 1)[0]
-
-    for order in range(2, summary.order + 1):
-        is_long_enough = records[-1 - order] != _NO_WORD
-        records, suffix_counts = records.compress(is_long_enough, 1), suffix_counts[is_long_enough]
-        contexts, suffixes = _key(records[-1 - order : -2]), _key(records[-order:-1])
-        keys, places = distinct_fingerprints(mix_pair(contexts, suffixes))
-        counts = np.bincount(places, records[-1]).astype(np.int64)
+    suffixes, ends_text = records[-2], records[-2] == _END
+    words, places = distinct_fingerprints(suffixes)
+    [totals] = _look_up(words, [frequent, *map(Parcel.open, vocabulary)], 1)
+
+    for order, contexts in enumerate(records[-3::-1], 2):
+        suffix_counts, ngrams = totals[places], mix_pair(contexts, suffixes)
+        keys, places = distinct_fingerprints(ngrams)
+        totals = np.bincount(places, records[-1]).astype(np.int64)
         examples = np.empty(len(keys), np.int64)
         examples[places] = np.arange(len(places))
+        is_long_enough = (contexts != _NO_WORD)[examples]
+        keys, counts, examples = (field[is_long_enough] for field in (keys, totals, examples))
 
-        is_leaf = (records[-2, examples] == _END) | (order == summary.order)
-        leaves = np.stack(np.broadcast_arrays(keys[is_leaf], counts[is_leaf], 0, 0))
-        yield Records(_LEAVES, leaves[0], leaves)
+        is_leaf = ends_text[examples] | (order == summary.order)
+        leaves = np.stack([keys[is_leaf], counts[is_leaf]])
+        yield Records(_LEAVES, leaves[0], leaves, _RANDOM_KEY_BYTES)
 
         is_kept = counts >= min_count
         left_over = counts * _UNIT - is_kept * summary.discounted(order, counts)
         lower = is_kept * summary.discounted(order - 1, suffix_counts[examples])
         shares = _summed_by_key(np.stack([contexts[examples], counts, left_over, lower]))
-        yield Records(_WORDS if order == 2 else _CONTEXTS, shares[0], shares)
-        suffix_counts = counts[places]
+        yield Records(_WORDS if order == 2 else _CONTEXTS, shares[0], shares, _RANDOM_KEY_BYTES)
+        suffixes = ngrams
 
 
 def _entries(min_count: int, parcels: Iterator[Parcel]) -> Staying:
     for kind, entries in _totals(parcels):
-        yield kind, entries.compress((entries[1] >= min_count) | (kind == _WORDS), axis=1)
+        is_kept = (entries[1] >= min_count) | (kind == _WORDS)
+        # Most n-grams are seen once. Stored apart, they have little but their keys to decode.
+        for is_alike in (entries[1] == 1, entries[1] > 1):
+            yield kind, entries.compress(is_kept & is_alike, axis=1)
 
 
-def _look_up(wanted: np.ndarray, tables: Iterable[np.ndarray], n_values: int) -> np.ndarray:
-    """The values that follow each wanted key in one of the tables, or zeros if none has it."""
-    keys, places = distinct_fingerprints(wanted)
+def _look_up(keys: np.ndarray, tables: Iterable[np.ndarray], n_values: int) -> np.ndarray:
+    """The values that follow distinct, ordered keys in one of the tables. Missing ones are zero."""
     values = np.zeros((n_values, len(keys)), np.int64)
     index = FingerprintIndex(keys)
     for records in tables:
         found, at = index.find(records[0])
-        for known, field in zip(values, records[1:], strict=True):
+        for known, field in zip(values, records[1:], strict=False):
             known[at] = field[found]
-    return values.take(places, axis=1)
+    return values
 
 
 def _entry_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcel in parcels_in(batches):
-        columns = [to_lists(np.array([0, len(values)]), values) for values in parcel.open()]
+        stored = parcel.open()
+        entries = np.pad(stored, [(0, len(_ENTRY_FIELDS) - len(stored)), (0, 0)])
+        columns = [to_lists(np.array([0, len(values)]), values) for values in entries]
         yield pa.record_batch(columns, names=_ENTRY_FIELDS)
 
 
 def _table_entries(batches: Iterator[pa.RecordBatch]) -> Outgoing:
     for parcel in parcels_in(batches):
         entries = parcel.open()
-        yield Records(parcel.kind, entries[0], entries)
+        yield Records(parcel.kind, entries[0], entries, _RANDOM_KEY_BYTES)
 
 
 def _request(order: int, batches: Iterator[pa.RecordBatch]) -> Outgoing:
     """Number a bundle's distinct n-grams. Its tokens go ahead to where the replies will arrive."""
     for chunk in text_chunks(batches):
+        pieces = [_ngram_keys(order, piece) for piece in text_chunks([chunk], _CACHED_TEXT_BYTES)]
+        lengths = np.hstack([np.diff(starts, append=keys.shape[1]) for keys, starts in pieces])
         doc_ids = chunk["doc_id"].to_numpy()
-        tokens, depths = _tokens(chunk["text"])
-        keys, numbers = distinct_fingerprints(np.concatenate(_ngram_keys(tokens, depths, order)))
-
-        bundle = doc_ids[:1]
+        bundle = mix(doc_ids[:1])
+
+        numbered = np.empty((2 + order, lengths.sum()), np.int64)
+        numbered[0], numbered[1] = bundle, np.repeat(doc_ids, lengths)
+        np.concatenate([keys for keys, _ in pieces], axis=1, out=numbered[2:])
+        # Entries of one length are alike, so their replies compress best side by side.
+        wanted: list[np.ndarray] = []
+        for ngrams in numbered[2:]:
+            keys, places = distinct_fingerprints(ngrams)
+            np.add(places, sum(map(len, wanted)), out=ngrams)
+            wanted.append(keys)
+        keys = np.concatenate(wanted)
         requests = np.stack(np.broadcast_arrays(keys, bundle, np.arange(len(keys))))
-        yield Records(_REQUESTS, keys, requests)
-        of_doc = doc_ids[np.cumsum(depths == 0) - 1]
-        numbered = np.stack(np.broadcast_arrays(bundle, of_doc, *numbers.reshape(order, -1)))
-        yield Records(_TOKENS, np.repeat(mix(bundle), len(tokens)), numbered)
+        yield Records(_REQUESTS, keys, requests, _RANDOM_KEY_BYTES)
+        yield Records(_TOKENS, numbered[0], numbered)
 
 
 def _reply(parcels: Iterator[Parcel]) -> Outgoing:
     arrived = list(parcels)
     yield from (parcel for parcel in arrived if parcel.kind == _TOKENS)
     stored = [parcel for parcel in arrived if parcel.kind in (_WORDS, _CONTEXTS, _LEAVES)]
-    for requests in in_loads(parcel.open() for parcel in arrived if parcel.kind == _REQUESTS):
-        entries = _look_up(requests[0], map(Parcel.open, stored), 3)
-        replies = np.vstack([requests[1:], entries]).compress(entries[0] > 0, axis=1)
-        yield Records(_REPLIES, mix(replies[0]), replies)
+    asked = (parcel.open() for parcel in arrived if parcel.kind == _REQUESTS)
+    # In the order of their bundles, the replies need no sorting for the way back.
+    for requests in in_loads(sorted(asked, key=lambda records: records[1, 0])):
+        keys, places = distinct_fingerprints(requests[0])
+        entries = _look_up(keys, map(Parcel.open, stored), 3)
+        is_seen, has_masses = entries[:2] > 0
+        for kind, is_of_kind, values in (
+            (_FULL_REPLIES, has_masses, entries),
+            (_COUNT_REPLIES, is_seen & ~has_masses, entries[:1]),
+        ):
+            at = np.flatnonzero(is_of_kind[places])
+            replies = np.vstack([requests[1:].take(at, axis=1), values.take(places[at], axis=1)])
+            yield Records(kind, replies[0], replies)
 
 
 def _evaluate(summary: Summary, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
     arrived = list(parcels)
-    opened = [parcel.open() for parcel in arrived if parcel.kind == _REPLIES]
-    for tokens in (parcel.open() for parcel in arrived if parcel.kind == _TOKENS):
-        for bundle in np.split(tokens, np.flatnonzero(opens_run(tokens[0]))[1:], axis=1):
-            numbers = bundle[2:]
-            entries = np.zeros((3, numbers.max() + 1), np.int64)
-            for replies in opened:
-                own = replies.compress(replies[0] == bundle[0, 0], axis=1)
-                for known, field in zip(entries, own[2:], strict=True):
-                    known[own[1]] = field
-            yield _score_documents(summary, bundle[1], numbers, entries)
+    tokens = (parcel.open() for parcel in arrived if parcel.kind == _TOKENS)
+    bundles = [bundle for records in tokens for bundle in _by_bundle(records)]
+    entries = {bundle[0, 0]: np.zeros((3, bundle[2:].max() + 1), np.int64) for bundle in bundles}
+    for records in (parcel.open() for parcel in arrived if parcel.kind in _REPLIES):
+        for replies in _by_bundle(records):
+            for known, field in zip(entries[replies[0, 0]], replies[2:], strict=False):
+                known[replies[1]] = field
+    for bundle in bundles:
+        yield _score_documents(summary, bundle[1], bundle[2:], entries.pop(bundle[0, 0]))
 
 
-def _score_documents(
-    summary: Summary, doc_ids: np.ndarray, numbers: np.ndarray, entries: np.ndarray
-) -> pa.RecordBatch:
-    """Row ``n - 1`` of ``numbers`` names the entry of the n-gram that ends at each token."""
-    counts, left_overs, lower_masses = entries
+def _by_bundle(records: np.ndarray) -> list[np.ndarray]:
+    starts = np.flatnonzero(opens_run(records[0])).tolist()
+    return [records[:, start:end] for start, end in pairwise([*starts, None])]
+
+
+def _probabilities(
+    summary: Summary, numbers: np.ndarray, entries: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """Those of the tokens ``at`` some places, by as many orders as ``numbers`` has rows."""
+    order, (counts, left_overs, lower_masses) = len(numbers), entries
 
     def context_mass(order: int, at: np.ndarray) -> np.ndarray:
         seen = counts[numbers[order - 2][at - 1]] if order > 1 else summary.n_tokens
         return np.maximum(seen, 1) * _UNIT
 
-    def backed_off(order: int, at: np.ndarray) -> np.ndarray | float:
+    def backed_off(at: np.ndarray) -> np.ndarray | float:
         """A backoff weight is the mass that a context leaves over that which its suffix has."""
         if order == 1:
             return summary.unknown_probability
@@ -489,16 +545,21 @@ def _score_documents(
         left, taken = left_overs[contexts], lower_masses[contexts]
         total, lower_total = context_mass(order, at), context_mass(order - 1, at)
         weights = (left / total) / ((lower_total - taken) / lower_total)
-        return np.where(left > 0, weights, 1.0) * probability(order - 1, at)
+        return np.where(left > 0, weights, 1.0) * _probabilities(summary, numbers[:-1], entries, at)
+
+    seen = counts[numbers[-1][at]]
+    direct = summary.discounted(order, seen) / context_mass(order, at)
+    unseen = np.flatnonzero(seen == 0)
+    direct[unseen] = backed_off(at[unseen])
+    return direct
 
-    def probability(order: int, at: np.ndarray) -> np.ndarray:
-        seen = counts[numbers[order - 1][at]]
-        direct = summary.discounted(order, seen) / context_mass(order, at)
-        unseen = np.flatnonzero(seen == 0)
-        direct[unseen] = backed_off(order, at[unseen])
-        return direct
 
-    is_start, word_counts = opens_run(doc_ids), counts[numbers[0]]
+def _score_documents(
+    summary: Summary, doc_ids: np.ndarray, numbers: np.ndarray, entries: np.ndarray
+) -> pa.RecordBatch:
+    """Row ``n - 1`` of ``numbers`` names the entry of the n-gram that ends at each token."""
+    probabilities = _probabilities(summary, numbers, entries, np.arange(len(doc_ids)))
+    is_start, word_counts = opens_run(doc_ids), entries[0][numbers[0]]
     add_one = (word_counts + 1) / (summary.n_tokens + summary.n_distinct_tokens + 1)
 
     def per_document(values: np.ndarray | int) -> np.ndarray:
@@ -510,6 +571,6 @@ def _score_documents(
             "n_tokens": per_document(1),
             "n_known": per_document(word_counts > 0),
             "unigram_score": per_document(np.log10(add_one)),
-            "score": per_document(np.log10(probability(summary.order, np.arange(len(doc_ids))))),
+            "score": per_document(np.log10(probabilities)),
         }
     )

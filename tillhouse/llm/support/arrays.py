@@ -10,6 +10,8 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+_CROWDED = -1
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that each bit depends on all the others."""
@@ -60,16 +62,24 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
-def sort_fingerprints(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of ``keys``, and the keys in that order.
+def order_by_leading_bits(keys: np.ndarray) -> np.ndarray:
+    """The stable order of ``keys`` by all but as many low bits as it takes to number them.
 
     Sorting values is much faster than sorting indexes, so each index rides in its key's low bits.
-    Fingerprints rarely agree in all the other bits, and a second sort mends those that do.
     """
     index_mask = (1 << len(keys).bit_length()) - 1
     order = (keys & ~index_mask) | np.arange(len(keys))
     order.sort()
     order &= index_mask
+    return order
+
+
+def sort_fingerprints(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of ``keys``, and the keys in that order.
+
+    Fingerprints rarely agree in all their leading bits, and a second sort mends those that do.
+    """
+    order = order_by_leading_bits(keys)
     keys = keys[order]
     if (keys[1:] < keys[:-1]).any():
         mended = np.argsort(keys, kind="stable")
@@ -89,11 +99,14 @@ def distinct_fingerprints(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sum_by_fingerprint(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In key order: the index of each distinct key's first occurrence, and its summed values."""
     order, ordered = sort_fingerprints(keys)
-    starts = np.flatnonzero(opens_run(ordered))
-    running = values.take(order, axis=-1)
-    np.cumsum(running, axis=-1, out=running)
-    # Most keys occur once, and for such short runs differences are faster than reductions.
-    return order[starts], np.diff(running.take(np.roll(starts, -1) - 1, axis=-1), prepend=0)
+    opens = opens_run(ordered)
+    firsts, repeats = order.compress(opens), np.flatnonzero(~opens)
+    sums = values.take(firsts, axis=-1)
+    # Most keys occur once, so only their repeats are added.
+    places, later = repeats - np.arange(1, len(repeats) + 1), order[repeats]
+    for total, field in zip(np.atleast_2d(sums), np.atleast_2d(values), strict=True):
+        np.add.at(total, places, field[later])
+    return firsts, sums
 
 
 class FingerprintIndex:
@@ -106,23 +119,18 @@ class FingerprintIndex:
     def __init__(self, keys: np.ndarray) -> None:
         self._keys = keys
         span = int(keys[-1]) - int(keys[0])
-        self._shift = np.uint64(max(span.bit_length() - len(keys).bit_length() - 1, 1))
+        self._shift = np.uint64(max(span.bit_length() - len(keys).bit_length() - 2, 1))
         slots = self._slots(keys)
-        firsts = np.flatnonzero(opens_run(slots))
-        self._firsts = np.full(slots[-1] + 1, len(keys) - 1)
-        self._firsts[slots[firsts]] = firsts
+        self._places = np.zeros(slots[-1] + 1, np.int32)
+        self._places[slots] = np.arange(len(keys), dtype=np.int32)
+        self._places[slots.compress(~opens_run(slots))] = _CROWDED
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of the ``wanted`` keys that are there, and their places."""
-        keys = self._keys
-        at = self._firsts.take(self._slots(wanted), mode="clip")
-        nearest = keys[at]
-        later = np.flatnonzero(nearest < wanted)
-        at[later] = np.minimum(at[later] + 1, len(keys) - 1)
-        crowded = later[keys[at[later]] < wanted[later]]
-        at[crowded] = np.searchsorted(keys[:-1], wanted[crowded])
-        nearest[later] = keys[at[later]]
-        found = np.flatnonzero(nearest == wanted)
+        at = self._places.take(self._slots(wanted), mode="clip").astype(np.int64)
+        crowded = np.flatnonzero(at == _CROWDED)
+        at[crowded] = np.searchsorted(self._keys[:-1], wanted[crowded])
+        found = np.flatnonzero(self._keys.take(at) == wanted)
         return found, at[found]
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:

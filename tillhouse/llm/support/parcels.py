@@ -38,11 +38,16 @@ _DECOMPRESSOR = zstandard.ZstdDecompressor()
 
 
 class Records(NamedTuple):
-    """Records of one kind to be sent. Those with equal ``routes`` arrive in the same bucket."""
+    """Records of one kind to be sent. Those with equal ``routes`` arrive in the same bucket.
+
+    All records of a kind have the same fields. No time is spent on compressing their first
+    ``random_bytes``, such as those of a fingerprint.
+    """
 
     kind: int
     routes: np.ndarray
     fields: np.ndarray
+    random_bytes: int = 0
 
 
 class Parcel(NamedTuple):
@@ -53,12 +58,16 @@ class Parcel(NamedTuple):
     content: bytes
 
     def open(self) -> np.ndarray:
-        data = np.frombuffer(_DECOMPRESSOR.decompress(self.content), np.uint8)
+        # The random bytes follow the compressed ones as they are.
+        regular = _DECOMPRESSOR.decompress(self.content, allow_extra_data=True)
+        data = np.frombuffer(regular, np.uint8)
         n_fields, n_records = data[:16].view(np.int64)
         first, varying = data[16 : 16 + 16 * n_fields].view(np.int64).reshape(2, n_fields, 1)
         fields = np.repeat(first, n_records, axis=1)
-        planes = data[16 + 16 * n_fields :].reshape(-1, n_records)
-        _byte_planes(fields)[varying.view(np.uint8) != 0] = planes
+        planes, is_sent = data[16 + 16 * n_fields :], varying.view(np.uint8) != 0
+        if n_random := np.count_nonzero(is_sent) * n_records - len(planes):
+            planes = np.concatenate([np.frombuffer(self.content, np.uint8)[-n_random:], planes])
+        _byte_planes(fields)[is_sent] = planes.reshape(-1, n_records)
         return fields
 
 
@@ -108,9 +117,12 @@ class Parcels:
 
     def resend(self, step: Callable[[Iterator[Parcel]], Outgoing]) -> Parcels:
         """The records that ``step`` makes of each bucket."""
-        bits = self.bits
+        return self.resend_to(step, self.bits)
+
+    def resend_to(self, step: Callable[[Iterator[Parcel]], Outgoing], bits: int) -> Parcels:
+        """Like ``resend``, to a given number of buckets."""
         rows = self._delivered()._each_bucket(lambda at, parcels: _pack(step(parcels), bits, at))
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, bits=bits)
 
     def resend_beside(
         self, settled: DataFrame, step: Callable[[Iterator[Parcel]], Outgoing]
@@ -201,8 +213,10 @@ def _pack(outgoing: Outgoing, bits: int, origin: int) -> Iterator[pa.RecordBatch
             if isinstance(item, Parcel):
                 yield item
             else:
-                buckets = (item.routes >> (64 - bits)) & ((1 << bits) - 1)
-                yield from _hop(item.kind, item.fields, buckets, max(bits - HOP_BITS, 0), origin)
+                kind, routes, fields, random_bytes = item
+                buckets = (routes >> (64 - bits)) & ((1 << bits) - 1)
+                open_bits = max(bits - HOP_BITS, 0)
+                yield from _hop(kind, fields, buckets, open_bits, origin, random_bytes)
 
     return _as_batches(parcels())
 
@@ -221,7 +235,12 @@ def _relay(open_bits: int, origin: int, arrived: Iterator[Parcel]) -> Iterator[p
 
 
 def _hop(
-    kind: int, fields: np.ndarray, buckets: np.ndarray, open_bits: int, origin: int
+    kind: int,
+    fields: np.ndarray,
+    buckets: np.ndarray,
+    open_bits: int,
+    origin: int,
+    random_bytes: int = 0,
 ) -> Iterator[Parcel]:
     """Parcels for the next stops, whose last ``open_bits`` are still those of ``origin``."""
     if not len(buckets):
@@ -229,18 +248,24 @@ def _hop(
     if open_bits:
         kind, fields = ~kind, np.vstack([fields, buckets])
     settled = buckets >> open_bits
-    if (settled[1:] < settled[:-1]).any():
+    starts = np.flatnonzero(opens_run(settled))
+    # Records in the order of their routes need no sorting, although the negative routes come first.
+    if len(starts) > 1 << HOP_BITS or len(np.unique(settled[starts])) < len(starts):
         order = np.argsort(settled.astype(np.uint16), kind="stable")
         settled, fields = settled[order], fields.take(order, axis=1)
+        starts = np.flatnonzero(opens_run(settled))
     fields = np.ascontiguousarray(fields)
 
     # Byte by byte, ids and counts compress well, and bytes that never vary need not be sent.
-    varying = np.bitwise_or.reduce(fields, axis=1) ^ np.bitwise_and.reduce(fields, axis=1)
-    planes = _byte_planes(fields)[varying.view(np.uint8).reshape(-1, 8) != 0]
-    layout = fields[:, 0].tobytes() + varying.tobytes()
-    for start, end in pairwise([*np.flatnonzero(opens_run(settled)).tolist(), len(settled)]):
-        shape = np.array([len(fields), end - start], np.int64).tobytes()
-        content = _COMPRESSOR.compress(b"".join([shape, layout, planes[:, start:end].copy()]))
+    varying = np.bitwise_or.reduceat(fields, starts, 1) ^ np.bitwise_and.reduceat(fields, starts, 1)
+    varying, firsts = varying.T.copy(), fields[:, starts].T.copy()
+    is_sent = varying.view(np.uint8).reshape(len(starts), -1, 8) != 0
+    all_planes = _byte_planes(fields)
+    for at, (start, end) in enumerate(pairwise([*starts.tolist(), len(settled)])):
+        shape = np.array([len(fields), end - start], np.int64)
+        planes = np.ascontiguousarray(all_planes[is_sent[at], start:end])
+        regular = b"".join([shape, firsts[at], varying[at], planes[random_bytes:]])
+        content = b"".join([_COMPRESSOR.compress(regular), planes[:random_bytes]])
         yield Parcel(int(settled[start]) << open_bits | origin % (1 << open_bits), kind, content)
 
 

@@ -50,10 +50,12 @@ def bucketed_table(
 ) -> Iterator[str]:
     """Gives a name under which a folder is written, and read without a shuffle, by ``key``.
 
-    The table is external: the name goes when the block ends, and the files stay.
+    The table is external: the name goes when the block ends, and the files stay. It is meant for
+    values that are compressed already, and stores them as they are.
     """
     name = f"tillhouse_{uuid.uuid4().hex}"
-    layout = f"CLUSTERED BY ({key}) INTO {n_partitions} BUCKETS"
+    options = "compression 'uncompressed', parquet.enable.dictionary 'false'"
+    layout = f"OPTIONS ({options}) CLUSTERED BY ({key}) INTO {n_partitions} BUCKETS"
     location = {"path": FileSystem(spark).qualified(path)}
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION :path", location)
     try:

@@ -23,11 +23,13 @@ _LONGEST_VECTORIZED = 40
 _GOLDEN_RATIO_INVERSE = np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64))
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of text. No text is ever cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` or ``CHUNK_BYTES`` of text. No text is cut."""
     for batch in batches:
         _, offsets = utf8_bytes(batch["text"])
-        starts = np.flatnonzero(opens_run(offsets[:-1] // CHUNK_BYTES))
+        starts = np.flatnonzero(opens_run(offsets[:-1] // (size or CHUNK_BYTES)))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
